@@ -15,7 +15,3 @@ class SchemaError(FeedweirError):
 
 class GateError(FeedweirError):
     """A batch is not fit to be loaded."""
-
-
-class FetchError(FeedweirError):
-    """A feed cannot be fetched safely."""

@@ -94,13 +94,14 @@ class RecordSchema:
         values, errors = {}, []
         for field in self.fields:
             values[field.name], code = _value_and_error_code(field)
-            errors.append(F.when(code.isNotNull(), _error(field.key, code)))
-        not_object = F.array(_error(WHOLE_RECORD, F.lit(NOT_OBJECT)))
+            errors.append(F.when(code.isNotNull(), error_entry(field.key, code)))
+        not_object = F.array(error_entry(WHOLE_RECORD, F.lit(NOT_OBJECT)))
         field_errors = F.array_compact(F.array(*errors))
         return {**values, ERRORS: F.when(F.isnull("_record"), not_object).otherwise(field_errors)}
 
 
-def _error(field_name: str, code: Column) -> Column:
+def error_entry(field_name: str, code: Column) -> Column:
+    """One element of ``errors``."""
     return F.struct(F.lit(field_name).alias("field_name"), code.alias("error_code"))
 
 

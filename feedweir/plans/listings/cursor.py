@@ -116,7 +116,7 @@ def ingest_pulls(attempts: DataFrame, listings: Table, quarantine: Table, report
         quarantine.append(error_rows(records, "pull_id", "page_no", "item_no", "raw_json"))
         listings.create_if_absent(PULLED_SCHEMA).append(valid_rows(records))
     if failed := report.metrics["failed"]:
-        log.warning("%d of %d pulls failed, see %s", failed, report.metrics["rows"], reports.path)
+        log.warning("%d of %d pulls failed, see %s", failed, report.rows, reports.path)
     return failed
 
 

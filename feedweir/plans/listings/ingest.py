@@ -88,7 +88,7 @@ def ingest_listings(
             quarantine.append(listing_errors(records).withColumn("ingestion_ts", stamp))
         if counts[VALID]:
             new_rows = as_homes(valid_rows(records), stamp, F.lit(homes.next_version))
-            loaded = homes.append(new_rows).metrics["rows"]
+            loaded = homes.append(new_rows).rows
     report = IngestReport(counts[TOTAL], counts[VALID], counts[INVALID], loaded)
     if report.failed:
         log.warning("listing batch failed, as it has no valid listing: %s", report)

@@ -56,7 +56,7 @@ def capture_notes(sheet: DataFrame, history: Table, run_time: datetime) -> int:
     """Append every annotated row, changed or not, and return how many there were."""
     stamp = {"ts_job": instant(run_time), "load_no": F.lit(history.next_version)}
     notes = annotated_rows(sheet).withColumnRenamed(SHEET_ROW, "note_id").withColumns(stamp)
-    captured = history.append(notes).metrics["rows"]
+    captured = history.append(notes).rows
     log.info("captured %d annotated rows", captured)
     return captured
 

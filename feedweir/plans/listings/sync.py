@@ -42,13 +42,13 @@ class CurrentNotes:
         """Reduce a notes history to what holds now."""
         return cls(newest_notes(history, [PHONE], [OPT_OUT]), newest_notes(history, PAIR))
 
-    def attach_to(self, homes: DataFrame) -> DataFrame:
+    def attach_to(self, homes: DataFrame, row_id: str = "home_id") -> DataFrame:
         """Add the structs ``agent_note`` and ``listing_note``, null where there is none."""
         lookups = {
             AGENT_NOTE: Lookup(self.by_agent, [PHONE]),
             LISTING_NOTE: Lookup(self.by_listing, PAIR),
         }
-        return join_lookups(homes, ["home_id"], **lookups)
+        return join_lookups(homes, [row_id], **lookups)
 
 
 def take_notes(attached: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def synced(homes: DataFrame, history: DataFrame, run_time: datetime) -> DataFram
 
 def sync_homes(homes: Table, history: DataFrame, run_time: datetime) -> int:
     """Replace the listing table with its synced rows in one commit, and return their number."""
-    return homes.replace(synced(homes.read(), history, run_time)).metrics["rows"]
+    return homes.replace(synced(homes.read(), history, run_time)).rows
 
 
 def annotation_sync(

@@ -24,6 +24,8 @@ from feedweir.storage.snapshots import as_struct, counted, empty_frame
 
 DELETED = "_deleted"
 
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -40,6 +42,11 @@ class Commit:
     imported: str | None
     metrics: dict[str, Any]
 
+    @property
+    def rows(self) -> int:
+        """The number of rows that this change wrote."""
+        return self.metrics.get("rows", 0)
+
 
 class Table:
     """A table that changes by whole appends and whole replacements.
@@ -81,13 +88,11 @@ class Table:
         """The table as of its newest commit."""
         if self.head is None:
             raise StorageError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(self.head.schema)
-        folders = [f"{self.path}/data/{part}" for part in self.head.parts]
-        if self.head.imported:
-            folders.append(self.head.imported)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read_parts(list(self.head.parts), self.head.imported)
+
+    def read_last_write(self) -> DataFrame:
+        """Only the rows that the newest commit wrote."""
+        return self._read_parts(list(self.head.parts)[-1:], None)
 
     def append(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Add ``rows`` under the declared schema without rewriting stored rows."""
@@ -106,6 +111,13 @@ class Table:
             if part not in live and int(part.partition("-")[0]) < self.next_version
         ]
 
+    def _read_parts(self, parts: Sequence[str], imported: str | None) -> DataFrame:
+        schema = StructType.fromJson(self.head.schema)
+        folders = [f"{self.path}/data/{part}" for part in parts] + ([imported] if imported else [])
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _write(
         self, rows: DataFrame, label: str | None, metrics: dict[str, Column], keep_stored: bool
     ) -> Commit:
@@ -140,29 +152,32 @@ class KeyedTable:
 
     MAX_PARTS = 64
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str
+    ) -> None:
+        stored = StructType(list(as_struct(schema))).add(DELETED, "boolean").add(_VERSION, "long")
         self.keys = list(keys)
-        self.table = Table(spark, path)
+        self.table = Table(spark, path).create_if_absent(stored)
 
     @property
-    def exists(self) -> bool:
-        """Whether any batch has been applied."""
-        return self.table.head is not None
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return not self.table.head.parts
 
     def read(self) -> DataFrame:
         """The current row of every key that is not deleted."""
         stored = self.table.read()
         if len(self.table.head.parts) > 1:
-            stored = last_per_key(stored, self.keys, ["_version"])
-        return stored.where(~F.col(DELETED)).drop(DELETED, "_version")
+            stored = last_per_key(stored, self.keys, [_VERSION])
+        return stored.where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
     def apply(self, changes: DataFrame, label: str | None = None) -> Commit:
         """Insert or replace one row per key, or delete the key where ``_deleted`` is true."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        changes = changes.withColumn("_version", F.lit(self.table.next_version).cast("long"))
-        sizes = list(self.table.head.parts.values()) if self.exists else []
+        changes = changes.withColumn(_VERSION, F.lit(self.table.next_version))
+        sizes = list(self.table.head.parts.values())
         if len(sizes) < 2 or (len(sizes) < self.MAX_PARTS and sum(sizes[1:]) <= sizes[0]):
             return self.table.append(changes, label)
-        merged = last_per_key(changes.unionByName(self.table.read()), self.keys, ["_version"])
+        merged = last_per_key(changes.unionByName(self.table.read()), self.keys, [_VERSION])
         return self.table.replace(merged.where(~F.col(DELETED)), label)
