@@ -128,7 +128,7 @@ def _value_and_error_code(field: Field) -> tuple[Column, Column]:
         .otherwise(BAD_VALUE)
     )
     if field.default is not None:
-        value = F.when(sent.isNull(), field.default).otherwise(value)
+        value = F.when(sent.isNull() & F.isnotnull("_record"), field.default).otherwise(value)
     return value, code
 
 

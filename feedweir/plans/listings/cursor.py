@@ -6,6 +6,7 @@ A pull is one walk along the cursor. It is loaded whole or not at all.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from feedweir.plans.listings.schema import LISTING
 from feedweir.sources import responses
 from feedweir.sources.tables import read_table
 from feedweir.storage.scratch import cached, cut_lineage, scratch_path
+from feedweir.storage.snapshots import as_struct
 from feedweir.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,20 @@ PULLED_SCHEMA = f"pull_id bigint, page_no int, item_no int, {LISTING.ddl}, inges
 _PAGE = ("pull_id", "page_link")
 
 
+@dataclass(frozen=True)
+class PullStore:
+    """The loaded listings, the rejected records, and one report row per pull dealt with."""
+
+    listings: Table
+    quarantine: Table
+    reports: Table
+
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> PullStore:
+        """The three tables below ``root``, each named as its attribute."""
+        return cls(*(Table(spark, f"{root}/{name}") for name in cls.__dataclass_fields__))
+
+
 def _node(link: Column) -> Column:
     return F.concat(F.lit("link:"), link)
 
@@ -103,20 +119,32 @@ def _pull_report(pages: DataFrame, records: DataFrame) -> DataFrame:
     return report.withColumns({"total_records": adding_up(expected), "passed": has_valid_records()})
 
 
-def ingest_pulls(attempts: DataFrame, listings: Table, quarantine: Table, reports: Table) -> int:
-    """Append the valid listings of complete pulls, and return how many pulls failed.
+def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
+    if table.head is None:
+        return rows
+    stored = Lookup(table.read().groupBy("pull_id").count(), ["pull_id"])
+    spread_by = [name for name in ("response_id", "page_no") if name in rows.columns]
+    return join_lookups(rows, spread_by, stored=stored).where(F.isnull("stored")).drop("stored")
 
-    A pull fails if its walk breaks off or it has no valid listing. Every pull gets a row in
-    ``reports``; writing those checks each pull's counts, before any listing is stored.
+
+def ingest_pulls(attempts: DataFrame, store: PullStore) -> int:
+    """Append the valid listings of the new complete pulls, and return how many new pulls failed.
+
+    A pull fails if its walk breaks off or it has no valid listing. Each pull's counts are checked
+    before anything is stored, and its report comes last. No table takes a pull that it has
+    already, so a stopped run can simply be run again.
     """
+    attempts = _not_yet_in(store.reports, attempts)
     pages = cut_lineage(walk_pages(attempts))
-    validated = LISTING.validate(pulled_records(attempts, pages))
-    with cached(without_valid_text(validated)) as records:
-        report = reports.append(_pull_report(pages, records), failed=F.count_if(~F.col("passed")))
-        quarantine.append(error_rows(records, "pull_id", "page_no", "item_no", "raw_json"))
-        listings.create_if_absent(PULLED_SCHEMA).append(valid_rows(records))
-    if failed := report.metrics["failed"]:
-        log.warning("%d of %d pulls failed, see %s", failed, report.rows, reports.path)
+    with cached(without_valid_text(LISTING.validate(pulled_records(attempts, pages)))) as records:
+        report = cut_lineage(_pull_report(pages, records))
+        rejects = error_rows(records, "pull_id", "page_no", "item_no", "raw_json")
+        listings = valid_rows(records).to(as_struct(PULLED_SCHEMA))
+        store.quarantine.append(_not_yet_in(store.quarantine, rejects))
+        store.listings.append(_not_yet_in(store.listings, listings))
+    reported = store.reports.append(report, failed=F.count_if(~F.col("passed")))
+    if failed := reported.metrics["failed"]:
+        log.warning("%d of %d pulls failed, see %s", failed, reported.rows, store.reports.path)
     return failed
 
 
@@ -127,9 +155,6 @@ def listing_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings of all complete pulls, and return them as stored."""
-    root = scratch_path(spark, "pulls")
-    listings, quarantine, reports = (
-        Table(spark, f"{root}/{name}") for name in ("listings", "quarantine", "reports")
-    )
-    ingest_pulls(read_table(spark, data_dir, "listing_pages"), listings, quarantine, reports)
-    return listings.read()
+    store = PullStore.under(spark, scratch_path(spark, "pulls"))
+    ingest_pulls(read_table(spark, data_dir, "listing_pages"), store)
+    return store.listings.read()

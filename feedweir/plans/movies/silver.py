@@ -38,10 +38,10 @@ def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_accounts(validated: DataFrame) -> DataFrame:
     """Each run's verdict at the gate, and what cleaning does with each of its records."""
-    movie, copies, dated = F.col("id"), F.col("copies"), F.col("dated")
+    movie, copies, has_date = F.col("id"), F.col("copies"), F.col("has_date")
     per_movie = validated.groupBy("run_date", F.when(is_valid(), movie).alias("id")).agg(
         F.count("*").alias("copies"),
-        F.min_by(F.isnotnull("release_date"), "arrival").alias("dated"),
+        F.min_by(F.isnotnull("release_date"), "arrival").alias("has_date"),
     )
     valid = movie.isNotNull()
     per_run = per_movie.groupBy("run_date").agg(
@@ -49,8 +49,8 @@ def run_accounts(validated: DataFrame) -> DataFrame:
         F.sum(F.when(valid, copies).otherwise(0)).alias(VALID),
         F.sum(F.when(~valid, copies).otherwise(0)).alias(INVALID),
         F.sum(F.when(valid, copies - 1).otherwise(0)).alias("repeats_dropped"),
-        F.count_if(valid & ~dated).alias("undated_dropped"),
-        F.count_if(valid & dated).alias("cleaned"),
+        F.count_if(valid & ~has_date).alias("undated_dropped"),
+        F.count_if(valid & has_date).alias("cleaned"),
     )
     return per_run.select(
         "run_date",
@@ -71,9 +71,19 @@ def first_copies(valid: DataFrame) -> DataFrame:
     return first_per_key(records, ["run_date", "id"], ["arrival"]).drop("arrival")
 
 
+def with_defaults(movies: DataFrame) -> DataFrame:
+    """Fill in a null title or popularity. An empty title is left as it is."""
+    return movies.fillna(DEFAULTS)
+
+
+def dated(movies: DataFrame) -> DataFrame:
+    """The movies that have a release date."""
+    return movies.dropna(subset=["release_date"])
+
+
 def clean(valid: DataFrame) -> DataFrame:
     """Silver rows. Repeats go first, so a movie whose first copy is undated is lost."""
-    return first_copies(valid).fillna(DEFAULTS).dropna(subset=["release_date"])
+    return dated(with_defaults(first_copies(valid)))
 
 
 def build_silver(bronze: DataFrame, lake: MovieLake) -> list[Row]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,9 @@ SCHEMAS = {
 _BYTES_WORTH_A_TASK = 256 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# Jobs that share a session may offer different rows under the same name.
+_naming = threading.Lock()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
@@ -90,8 +94,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def expose(rows: DataFrame, name: str) -> DataFrame:
     """Offer ``rows`` to SQL under ``name`` without copying them, and read them by that name."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _naming:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 def external_table(spark: SparkSession, name: str, path: str) -> DataFrame:

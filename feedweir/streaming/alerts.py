@@ -72,7 +72,7 @@ def run_alerts(
             sent = tables.outbox.append(digests.withColumns({"digest_id": digest_id, **marks}), label)
             dead = tables.dead_letters.append(deliveries.where(~is_accepted()).withColumns(marks), label)
         log.info("%s: %d digests, %d dead letters", label, sent.rows, dead.rows)
-        if deliver and sent.rows:
+        if deliver:
             deliver(tables.outbox.read_last_write())
 
     run_stream(decoded, root, write, every)
