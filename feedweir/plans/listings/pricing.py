@@ -14,7 +14,7 @@ from feedweir.functions.dates import instant, start_of_previous_day
 from feedweir.functions.text import blank_to_null, postal_area
 from feedweir.plans.listings.schema import is_priced, read_homes
 from feedweir.sources.tables import DEFAULT_RUN_TIME
-from feedweir.storage.models import save_model
+from feedweir.storage.models import ModelFolder
 from feedweir.storage.scratch import cut_lineage, scratch_path
 
 _RIDGE = 0.01
@@ -95,6 +95,7 @@ def listing_price_model(
         F.avg(F.abs(F.ln(guess / F.col("list_price")))).alias(name)
         for name, guess in guesses.items()
     )
-    scores = predicted.where(is_priced()).agg(*errors).first().asDict()
-    save_model(spark, model_path or scratch_path(spark, "price-model"), model, scores)
+    folder = ModelFolder(spark, model_path or scratch_path(spark, "price-model"))
+    folder.save_model(model)
+    folder.report(predicted.where(is_priced()).agg(*errors).first().asDict())
     return predicted.select("home_id", "list_price", "predicted_price")

@@ -8,8 +8,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from feedweir.plans.listings.outreach import newest_per_listing
 from feedweir.plans.listings.pricing import hash_buckets, place_and_office
 from feedweir.plans.listings.schema import CO_PHONE, PAIR, PHONE, is_priced, read_homes, read_notes
 from feedweir.plans.listings.sync import is_opted_out
-from feedweir.storage.models import save_model
+from feedweir.storage.models import ModelFolder
 from feedweir.storage.scratch import cut_lineage, scratch_path
 from feedweir.storage.snapshots import write_snapshot
 
@@ -82,13 +82,16 @@ def optout_risk_model(
         .join(labels, list(PAIR), "left")
         .fillna({"data_split": "unlabelled"})
     )
-    model = train_risk_model(listings.where(F.col("data_split") == "train"))
-    scored = predict_risk(model, listings)
+    folder = ModelFolder(spark, model_path or scratch_path(spark, "risk-model"))
+    folder.save_model(train_risk_model(listings.where(F.col("data_split") == "train")))
+    # A freshly fitted classifier holds on to its session, which Spark 4.1 cannot send to a task
+    # once that session has observed a write. The stored copy is free of it.
+    scored = predict_risk(folder.load_model(), listings)
 
     test = scored.where(F.col("data_split") == "test")
     held_out = test.select("risk", F.col("opted_out").cast("double").alias("label"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out)
-    save_model(spark, model_path or scratch_path(spark, "risk-model"), model, {"test_auc": area})
+    folder.report({"test_auc": area})
     return scored.select(*PAIR, "data_split", "opted_out", "risk")
 
 
@@ -105,16 +108,18 @@ def agent_profiles(homes: DataFrame) -> DataFrame:
 
 def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add a ``segment`` from 0, found by k-means over the standardised traits."""
-    profiles = cut_lineage(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+    # Sums differ in their last digits with their order, and scaling must not blow that noise up.
+    point = F.array(*(F.round(trait, 9) for trait in AGENT_TRAITS))
+    points = cut_lineage(profiles.withColumn("point", point))
+    if not points.agg(F.min("point") < F.max("point")).first()[0]:
+        return points.select(*profiles.columns, F.lit(0).alias("segment"))
     stages = [
-        VectorAssembler(inputCols=list(AGENT_TRAITS), outputCol="traits"),
-        StandardScaler(inputCol="traits", outputCol="features", withMean=True),
+        StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=segments, seed=0, maxIter=20, tol=0.02, predictionCol="segment"),
     ]
-    model = Pipeline(stages=stages).fit(profiles)
-    return model.transform(profiles).select(*profiles.columns, "segment")
+    vectors = points.withColumn("point", array_to_vector("point"))
+    model = Pipeline(stages=stages).fit(vectors)
+    return model.transform(vectors).select(*profiles.columns, "segment")
 
 
 def agent_segments(

@@ -52,7 +52,8 @@ def approx_frequent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("alerts"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row, and so no empty sketch, if there are no alerts.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_TEXTS})").alias("sketch"),
         F.sum("alerts").alias("total_alerts"),
     )

@@ -62,11 +62,12 @@ def run_medallion(
 
 
 def _land(pages: DataFrame, lake: MovieLake, ledger: Ledger) -> None:
-    entries = {
-        run.run_date: ledger_entry(FETCH_FAILED if run.failed_pages else LANDED, run)
-        for run in land_bronze(pages, lake)
-    }
-    ledger.record(entries, afresh=True)
+    if not pages.isEmpty():
+        entries = {
+            run.run_date: ledger_entry(FETCH_FAILED if run.failed_pages else LANDED, run)
+            for run in land_bronze(pages, lake)
+        }
+        ledger.record(entries, afresh=True)
 
 
 def _clean(spark: SparkSession, lake: MovieLake, ledger: Ledger) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedweir.plans.movies.catalogue import is_rated
 from feedweir.plans.movies.marts import movie_facts
 from feedweir.plans.movies.schema import RATING_BUCKETS
-from feedweir.storage.models import save_model
+from feedweir.storage.models import ModelFolder
 from feedweir.storage.scratch import scratch_path
 
 # Room for every genre and language, and few enough for the solver that needs only one pass.
@@ -79,6 +79,7 @@ def movie_rating_model(
         F.sqrt(F.avg((guess - F.col("vote_average")) ** 2)).alias(name)
         for name, guess in guesses.items()
     )
-    scores = predicted.where("rated").agg(*errors).first().asDict()
-    save_model(spark, model_path or scratch_path(spark, "rating-model"), model, scores)
+    folder = ModelFolder(spark, model_path or scratch_path(spark, "rating-model"))
+    folder.save_model(model)
+    folder.report(predicted.where("rated").agg(*errors).first().asDict())
     return predicted.select("id", "rated", "vote_average", "predicted_rating", "predicted_bucket")

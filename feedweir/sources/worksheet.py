@@ -15,14 +15,26 @@ from feedweir.storage.snapshots import counted, refuse_own_input
 SHEET_ROW = "sheet_row"
 
 # Quotes are doubled as spreadsheets do it, so a backslash is plain text, and spaces are content.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# On a local or mounted disk Hadoop keeps a checksum beside each file, and then refuses the file
+# once someone has edited it. Other file systems ignore these options.
+_EDITABLE = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_worksheet(rows: DataFrame, path: str, *, header: bool = True) -> int:
     """Replace the worksheet at ``path`` and return its number of rows. Null is a blank cell."""
     refuse_own_input(rows, path)
     observed, observation = counted(rows)
-    observed.write.mode("overwrite").csv(path, header=header, quoteAll=True, **_DIALECT)
+    writer = observed.write.mode("overwrite").options(**_EDITABLE)
+    writer.csv(path, header=header, quoteAll=True, **_DIALECT)
     return observation.get["rows"]
 
 

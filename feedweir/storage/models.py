@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -14,18 +15,28 @@ from feedweir.storage import files
 log = logging.getLogger(__name__)
 
 
-def save_model(
-    spark: SparkSession, path: str, model: PipelineModel | None, scores: Mapping[str, Any]
-) -> None:
-    """Store and log the scores, and store the model if there was anything to train it on."""
-    if model is not None:
-        model.write().save(f"{path}/model")
-    files.write_marker(spark, f"{path}/scores.json", dict(scores))
-    log.info("model at %s: %s", path, dict(scores))
+@dataclass(frozen=True)
+class ModelFolder:
+    """The folder of one training. It is written once; train again into a new one."""
 
+    spark: SparkSession
+    path: str
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel | None, dict[str, Any]]:
-    """What :func:`save_model` stored."""
-    trained = files.exists(spark, f"{path}/model")
-    model = PipelineModel.load(f"{path}/model") if trained else None
-    return model, files.read_marker(spark, f"{path}/scores.json")
+    def save_model(self, model: PipelineModel | None) -> None:
+        """Store the model, if there was anything to train one on."""
+        if model is not None:
+            model.write().save(f"{self.path}/model")
+
+    def load_model(self) -> PipelineModel | None:
+        """The stored model, if there is one."""
+        path = f"{self.path}/model"
+        return PipelineModel.load(path) if files.exists(self.spark, path) else None
+
+    def report(self, scores: Mapping[str, Any]) -> None:
+        """Store and log how well the model did."""
+        files.write_marker(self.spark, f"{self.path}/scores.json", dict(scores))
+        log.info("model at %s: %s", self.path, dict(scores))
+
+    def scores(self) -> dict[str, Any]:
+        """What :meth:`report` stored."""
+        return files.read_marker(self.spark, f"{self.path}/scores.json")

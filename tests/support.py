@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -12,20 +12,40 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedweir.sources.tables import SCHEMAS, table_path
+from feedweir.storage.snapshots import small_frame
 
 Record = Mapping[str, Any]
 
 
+class Stop(Exception):
+    """Stands for anything that ends a job part-way."""
+
+
+def stop(*_: object, **__: object) -> None:
+    """Take the place of a step at which a job is to be stopped."""
+    raise Stop
+
+
 def at(text: str) -> datetime:
     """A UTC time. Text such as ``31 12:00`` is a day and time of January 2024."""
     return datetime.fromisoformat(text if "-" in text else f"2024-01-{text}").replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """Local rows in several partitions, so that Spark runs them through its generated code."""
+    return small_frame(spark, rows, schema).repartition(3)
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file below ``folder`` was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Record]) -> None:
     """Write one Parquet file of an input table. Columns that a row leaves out are null."""
     schema, rows = to_arrow_schema(StructType.fromDDL(SCHEMAS[table])), list(rows)
