@@ -158,7 +158,8 @@ def _fetch(
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return requests.repartition(feed.connections).mapInArrow(fetch, schema)
+    per_connection = requests.repartition(feed.connections).sortWithinPartitions("url")
+    return per_connection.mapInArrow(fetch, schema)
 
 
 def fetch_pages(requests: DataFrame, feed: Feed) -> DataFrame:
