@@ -21,7 +21,7 @@ from feedweir.functions.dates import as_utc
 from feedweir.operators.checks import FAIL
 from feedweir.plans.feeds import fetch
 from feedweir.plans.listings.call_list import CallListStore, run_call_list
-from feedweir.plans.listings.cursor import PullStore, ingest_pulls
+from feedweir.plans.listings.cursor import PullStore, as_change_feed, ingest_pulls, pulls_of_day
 from feedweir.plans.movies.backfill import backfill_gold
 from feedweir.plans.movies.bronze import read_bronze
 from feedweir.plans.movies.medallion import CHECKED, run_medallion
@@ -83,9 +83,12 @@ def _pulls(spark: SparkSession, args: Arguments) -> int:
 
 
 def _call_list(spark: SparkSession, args: Arguments) -> int:
-    """Save the worksheet's notes, ingest listing_feed, sync, and publish the call list."""
+    """Save the worksheet's notes, ingest listings, sync, and publish the call list."""
     store = CallListStore.under(args.root, args.imported_homes, args.imported_notes)
-    report = run_call_list(read_table(spark, args.data_dir, "listing_feed"), store, args.run_time)
+    feed = read_table(spark, args.data_dir, args.source)
+    if args.source == "listing_pages":
+        feed = as_change_feed(pulls_of_day(feed, args.run_time), args.run_time)
+    report = run_call_list(feed, store, args.run_time)
     return _report(asdict(report), needs_attention=report.listings.failed)
 
 
@@ -153,6 +156,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--layout", choices=("snapshot", "lines", "arrays"), default="snapshot")
     command("pulls", _pulls, data, root)
     call_list = command("call-list", _call_list, data, root, timed)
+    sources = ("listing_feed", "listing_pages")
+    call_list.add_argument("--source", choices=sources, default=sources[0], help="the input table")
     call_list.add_argument("--imported-homes", help="Parquet rows to start the listing table with")
     call_list.add_argument("--imported-notes", help="Parquet rows to start the notes history with")
     alerts = command("alerts", _alerts, data, root)

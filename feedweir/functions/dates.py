@@ -104,7 +104,7 @@ def midnight(day: Column) -> Column:
 
 def month_label(day: Column | str) -> Column:
     """A day's month as ``yyyy-MM``."""
-    return F.date_format(F.date_add(F.trunc(day, "month"), 14), "yyyy-MM")
+    return F.substring(F.trunc(day, "month").cast("string"), 1, 7)
 
 
 def months_since_year_zero(day: Column | str) -> Column:

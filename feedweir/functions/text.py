@@ -31,9 +31,15 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_ascii(text: Column | str) -> Column:
+    """Whether every character is ASCII."""
+    return F.octet_length(text) == F.length(text)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other letter alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def trimmed_if_listed(text: Column, allowed: Iterable[str]) -> Column:

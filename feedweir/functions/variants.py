@@ -19,6 +19,7 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 EMPTY_VALUES = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_PLAIN_INTEGERS = r"\A\[(?:[0-9]{1,18}+[,\]])++\z"
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
@@ -40,22 +41,21 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def is_missing(value: Column) -> Column:
-    """Whether the value is absent or an explicit null."""
-    return value.isNull() | F.is_variant_null(value)
+def display_text(value: Column) -> Column:
+    """Strings as they are, null as null, and other values as compact JSON with sorted keys."""
+    return value.try_cast("string")
 
 
-def is_empty(value: Column) -> Column:
-    """Whether the value is absent, null, false, zero, or an empty string, array or object."""
-    text = value.try_cast("string")
-    return F.when(is_missing(value), True).otherwise(
-        F.when(is_string(value), text == "").otherwise(text.isin(*EMPTY_VALUES))
-    )
+def json_unless_empty(value: Column) -> Column:
+    """The value as JSON text; null if it is absent, null, false, zero or has nothing in it."""
+    text = F.to_json(value)
+    return F.when(~text.isin(*EMPTY_VALUES), text)
 
 
-def display_text(value: Column) -> Column:
-    """Strings as they are, null as null, and other values as compact JSON with sorted keys."""
-    return value.try_cast("string")
+def text_unless_empty(value: Column) -> Column:
+    """Like :func:`json_unless_empty`, but a string is given as it is."""
+    as_it_is = F.nullif(display_text(value), F.lit(""))
+    return F.when(is_string(value), as_it_is).otherwise(json_unless_empty(value))
 
 
 def quote_numbers(json_text: Column) -> Column:
@@ -116,4 +116,8 @@ def as_boolean(value: Column) -> Column:
 def as_long_array(value: Column) -> Column:
     """Arrays of which :func:`as_long` accepts every element, in their order."""
     elements = F.transform(value.try_cast("array<variant>"), as_long)
-    return F.when(F.forall(elements, F.isnotnull), elements)
+    # Functions over elements are interpreted, so the usual array of plain integers is just cast.
+    is_plain = value.try_cast("string").rlike(_PLAIN_INTEGERS)
+    return F.when(is_plain, value.try_cast("array<bigint>")).when(
+        F.forall(elements, F.isnotnull), elements
+    )

@@ -35,7 +35,8 @@ def build_filter(rows: DataFrame, value: str) -> DataFrame:
     values = present.agg(F.approx_count_distinct(value)).first()[0]
     words = values * BITS_PER_VALUE // 64 + 16
     by_word = present.groupBy(_word_no(value, words).alias("word_no"))
-    return by_word.agg(F.bit_or(_bits(value)).alias("bits"), F.lit(words).cast("long").alias("words"))
+    bits = by_word.agg(F.bit_or(_bits(value)).alias("bits"))
+    return bits.withColumn("words", F.lit(words).cast("long"))
 
 
 def probe_filter(rows: DataFrame, value: str, bloom: DataFrame, name: str) -> DataFrame:

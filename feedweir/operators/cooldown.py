@@ -37,7 +37,8 @@ def fire_with_cooldown(
     time, tiebreak = order
     timed = rows.withColumns({"_owner": F.struct(key), "node": F.unix_micros(time)})
     moments = cut_lineage(first_per_key(timed, ["_owner", "node"], [tiebreak], _rows=F.count("*")))
-    few, many = split_by_size(moments.select("_owner", "node", "_rows"), "_owner", max_times_in_a_row)
+    times = moments.select("_owner", "node", "_rows")
+    few, many = split_by_size(times, "_owner", max_times_in_a_row)
     fired = _fold_in_rows(few, micros(wait))
     if many is not None:
         fired = fired.unionByName(_follow_as_chain(cut_lineage(many), micros(wait)))
@@ -80,7 +81,8 @@ def _follow_as_chain(moments: DataFrame, wait: int) -> DataFrame:
         )
 
     waited = moments.withColumn("ready", F.col("node") + wait)
-    starts = moments.groupBy("_owner").agg(F.min("node").alias("node"), F.lit(True).alias("is_start"))
+    firsts = moments.groupBy("_owner").agg(F.min("node").alias("node"))
+    starts = firsts.withColumn("is_start", F.lit(True))
     links = nearest(waited, "ready", moments, "forward").join(starts, ["_owner", "node"], "left")
     fired = number_by_doubling(links.withColumn("successor", F.col("nearest.node")), "_owner")
     by_alert = nearest(moments, "node", fired, "backward").groupBy("_owner", "nearest.node")

@@ -12,15 +12,6 @@ from feedweir.operators.validation import is_valid
 TOTAL, VALID, INVALID = "total_records", "valid_records", "invalid_records"
 
 
-def record_counts() -> list[Column]:
-    """Aggregates that count validated rows: all of them, the valid and the invalid."""
-    return [
-        F.count("*").alias(TOTAL),
-        F.count_if(is_valid()).alias(VALID),
-        F.count_if(~is_valid()).alias(INVALID),
-    ]
-
-
 def adding_up(total: Column) -> Column:
     """``total``, or an error if the valid and the invalid records do not add up to it."""
     message = F.format_string(

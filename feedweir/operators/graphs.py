@@ -49,7 +49,8 @@ def connected_components(
     for leaders in reversed(contractions):
         later = Lookup(components.toDF("component", "merged"), ["component"])
         merged = F.coalesce("later.merged", "component").alias("component")
-        components = cut_lineage(join_lookups(leaders, ["node"], later=later).select("node", merged))
+        relabelled = join_lookups(leaders, ["node"], later=later).select("node", merged)
+        components = cut_lineage(relabelled)
     return components
 
 
@@ -100,7 +101,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     if has_hubs:
         sized = join_lookups(links, ["other"], sender=Lookup(degrees, ["node"]))
         lane = F.pmod(F.xxhash64("other"), F.ceil(F.col("sender.degree") / lane_size))
-        links, route = cut_lineage(sized.select("node", "other", lane.alias("lane"))), ["node", "lane"]
+        links = cut_lineage(sized.select("node", "other", lane.alias("lane")))
+        route.append("lane")
 
     share = (F.col("score") / F.col("degree")).alias("share")
     lanes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("degree") / lane_size) - 1)).alias("lane")

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.names import quoted
+
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that later filters can test without computing them again.
@@ -15,13 +17,15 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     would parse a record once for every field tested. It does not push through a generator, while
     filters on the other columns still reach the scan.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(packed)))
+    names = quoted(columns)
+    return rows.withColumns(dict(columns)).selectExpr(
+        f"* EXCEPT ({names})", f"inline(array(struct({names})))"
+    )
 
 
 def object_with(keys: Iterable[str]) -> str:
     """The shape of a JSON object of which ``keys`` are wanted, each as a variant."""
-    fields = ", ".join(f"`{key.replace('`', '``')}`: variant" for key in keys)
+    fields = ", ".join(f"{quoted([key])}: variant" for key in keys)
     return f"struct<{fields}>"
 
 

@@ -6,11 +6,13 @@ only a few rows per task to the one that finishes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedweir.functions.names import quoted
+
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -19,30 +21,30 @@ def last_per_key(
 
     Null is a key like any other, and sorts lowest in ``order``.
     """
-    return _one_per_key(rows, keys, order, F.max_by, aggregates)
+    return _one_per_key(rows, keys, order, "max_by", aggregates)
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Like :func:`last_per_key`, for the row that is lowest in ``order``."""
-    return _one_per_key(rows, keys, order, F.min_by, aggregates)
+    return _one_per_key(rows, keys, order, "min_by", aggregates)
 
 
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
+    pick: str,
     aggregates: dict[str, Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys).agg(
-        pick(F.struct(*others), F.struct(*order)).alias("_row"),
+        F.expr(f"{pick}(struct({quoted(others)}), struct({quoted(order)})) AS _row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    columns = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns]
-    return grouped.select(*columns, *aggregates)
+    columns = [("" if name in keys else "_row.") + quoted([name]) for name in rows.columns]
+    return grouped.selectExpr(*columns, *aggregates)
 
 
 def top_per_key(

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.functions.names import quoted
 from feedweir.session import shuffle_partitions
 from feedweir.storage.scratch import cut_lineage
 
@@ -22,6 +23,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _HOT_KEYS_PER_PARTITION = 4
+# Salts are hashed to tasks, so a few tasks need many more salts than that to fill evenly.
+_MIN_SALTS = 128
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -39,7 +42,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[Column | No
     spark = rows.sparkSession
     threshold = hot_key_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    hashes = ["xxhash64(`" + "`, `".join(keys) + "`)" for keys in key_sets]
+    hashes = [f"xxhash64({quoted(keys)})" for keys in key_sets]
     largest = (
         rows.sample(fraction, seed=0)
         .selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key_set, key)")
@@ -56,6 +59,19 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[Column | No
     return tests
 
 
+def _salt(is_hot: Column, spread_by: Sequence[str], salts: int) -> Column:
+    return F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
+
+
+def gather_by(
+    rows: DataFrame, keys: Sequence[str], is_hot: Column | None, spread_by: Sequence[str]
+) -> DataFrame:
+    """Bring each ordinary key into one task, say to write one file for it, and spread hot ones."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    salt = [] if is_hot is None else [_salt(is_hot, spread_by, tasks)]
+    return rows.repartition(tasks, *keys, *salt)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with at most one row per value of ``keys``.
@@ -75,14 +91,13 @@ def join_lookups(facts: DataFrame, spread_by: Sequence[str], **lookups: Lookup)
     them apart, and only that key's lookup row is copied to each. The salt is a function of the
     row, so a task that is run again sends every row to the same place.
     """
-    salts = shuffle_partitions(facts.sparkSession)
+    salts = max(_MIN_SALTS, shuffle_partitions(facts.sparkSession))
     hot_tests = find_hot_keys(facts, *(lookup.keys for lookup in lookups.values()))
     for (name, lookup), is_hot in zip(lookups.items(), hot_tests, strict=True):
         keys, table = list(lookup.keys), lookup.rows
         found = F.struct(*(column for column in table.columns if column not in keys))
         if is_hot is not None:
-            salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
-            facts = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+            facts = facts.withColumn("_salt", _salt(is_hot, spread_by, salts))
             highest = F.when(is_hot, salts - 1).otherwise(0)
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), highest)))
             keys.append("_salt")

@@ -91,13 +91,14 @@ class RecordSchema:
 
     @cached_property
     def _outputs(self) -> dict[str, Column]:
-        values, errors = {}, []
-        for field in self.fields:
-            values[field.name], code = _value_and_error_code(field)
-            errors.append(F.when(code.isNotNull(), error_entry(field.key, code)))
-        not_object = F.array(error_entry(WHOLE_RECORD, F.lit(NOT_OBJECT)))
-        field_errors = F.array_compact(F.array(*errors))
-        return {**values, ERRORS: F.when(F.isnull("_record"), not_object).otherwise(field_errors)}
+        values, codes = zip(*map(_value_and_error_code, self.fields), strict=True)
+        per_field = F.array(*map(error_entry, self.keys, codes))
+        errors = (
+            F.when(F.isnull("_record"), F.array(error_entry(WHOLE_RECORD, F.lit(NOT_OBJECT))))
+            .when(F.coalesce(*codes).isNull(), F.array())
+            .otherwise(F.filter(per_field, lambda entry: entry["error_code"].isNotNull()))
+        )
+        return {**dict(zip(self.columns, values, strict=True)), ERRORS: errors}
 
 
 def error_entry(field_name: str, code: Column) -> Column:

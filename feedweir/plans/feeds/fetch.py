@@ -18,7 +18,7 @@ from feedweir.storage.snapshots import as_struct, counted, read_snapshot, small_
 
 log = logging.getLogger(__name__)
 
-# What the movie feed is asked for: popular titles first, in English, without adult titles or videos.
+# What the movie feed is asked for: popular titles first, in English, no adult titles or videos.
 MOVIE_QUERY = {
     "include_adult": "false",
     "include_video": "false",

@@ -43,7 +43,8 @@ def address_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes that the call list shows more than once, under different spellings of one address."""
-    keyed = current_homes(read_homes(spark, data_dir)).withColumn("address_key", address_key(ADDRESS))
+    homes = current_homes(read_homes(spark, data_dir))
+    keyed = homes.withColumn("address_key", address_key(ADDRESS))
     listed = cut_lineage(keyed.where(has_text("address_key")))
     groups = listed.groupBy("address_key").agg(
         F.count("*").alias("spellings"),

@@ -22,7 +22,8 @@ def identity_clusters(homes: DataFrame, history: DataFrame) -> DataFrame:
 
     # Linking a mailbox's phones to its first one connects them all, with one edge each.
     first_phones = Lookup(uses.groupBy("mailbox").agg(F.min(node).alias("phone")), ["mailbox"])
-    linked = cut_lineage(join_lookups(uses, ["node"], first=first_phones).select(node, "first.phone"))
+    with_first = join_lookups(uses, ["node"], first=first_phones)
+    linked = cut_lineage(with_first.select(node, "first.phone"))
     owned_mailboxes = F.count_if(node == F.col("phone")).alias("mailboxes")
     opted_out = history.where(is_opted_out()).select(digits, F.lit(True).alias("opted_out"))
     phones = cut_lineage(

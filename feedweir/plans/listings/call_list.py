@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.operators.ranking import last_per_key
+from feedweir.plans.listings.cursor import as_change_feed
 from feedweir.plans.listings.ingest import IngestReport, ingest_listings, open_homes
 from feedweir.plans.listings.notes import capture_notes, open_notes, read_sheet_notes
 from feedweir.plans.listings.schema import ADDRESS, HOME_ORDER, LISTING, NOTES, read_homes
@@ -103,7 +104,8 @@ def run_call_list(feed: DataFrame, store: CallListStore, run_time: datetime) ->
     return CycleReport(captured, ingested, stored, publish(homes.read(), store.worksheet))
 
 
-def _run_from_tables(spark: SparkSession, data_dir: str, *run_times: datetime) -> DataFrame:
+def _run_from_tables(data_dir: str, feed: DataFrame, *run_times: datetime) -> DataFrame:
+    spark = feed.sparkSession
     store = CallListStore.under(
         scratch_path(spark, "call-list"),
         imported_homes=table_path(data_dir, "sold_homes"),
@@ -111,7 +113,7 @@ def _run_from_tables(spark: SparkSession, data_dir: str, *run_times: datetime) -
     )
     write_worksheet(read_table(spark, data_dir, "call_sheet"), store.worksheet)
     for run_time in run_times:
-        run_call_list(read_table(spark, data_dir, "listing_feed"), store, run_time)
+        run_call_list(feed, store, run_time)
     return call_list(Table(spark, store.homes).read())
 
 
@@ -119,14 +121,23 @@ def call_list_cycle(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Run the listing job once, and return the list that it published."""
-    return _run_from_tables(spark, data_dir, run_time)
+    return _run_from_tables(data_dir, read_table(spark, data_dir, "listing_feed"), run_time)
+
+
+def call_list_from_pulls(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Run the listing job on the stored pulls from the cursor-paged feed, and return its list."""
+    attempts = read_table(spark, data_dir, "listing_pages")
+    return _run_from_tables(data_dir, as_change_feed(attempts, run_time), run_time)
 
 
 def call_list_next_day(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Run the listing job on two days, the second from stored state only, and return its list."""
-    return _run_from_tables(spark, data_dir, run_time, run_time + timedelta(days=1))
+    feed = read_table(spark, data_dir, "listing_feed")
+    return _run_from_tables(data_dir, feed, run_time, run_time + timedelta(days=1))
 
 
 def call_list_export(spark: SparkSession, data_dir: str) -> DataFrame:

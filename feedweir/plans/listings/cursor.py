@@ -7,17 +7,22 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.functions.dates import instant, start_of_day
 from feedweir.functions.variants import as_text
 from feedweir.operators.chains import follow_chains
 from feedweir.operators.gates import INVALID, VALID, adding_up, has_valid_records
+from feedweir.operators.ordered import scan_keys
 from feedweir.operators.ranking import last_per_key
 from feedweir.operators.skew import Lookup, join_lookups
 from feedweir.operators.validation import error_rows, is_valid, valid_rows, without_valid_text
+from feedweir.plans.listings.ingest import STATUS, SYSTEM
 from feedweir.plans.listings.schema import LISTING
+from feedweir.session import side_by_side
 from feedweir.sources import responses
 from feedweir.sources.tables import read_table
 from feedweir.storage.scratch import cached, cut_lineage, scratch_path
@@ -96,18 +101,49 @@ def pull_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def pulled_records(attempts: DataFrame, pages: DataFrame) -> DataFrame:
-    """The raw records of complete pulls, in cursor order, stamped with the pull's last request."""
+def _loadable_pages(attempts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pages on the walks of complete pulls, stamped with their pull's last request."""
     complete = pull_outcomes(pages).where(F.col("outcome") == COMPLETE)
     stamps = attempts.groupBy("pull_id").agg(F.max("requested_at").alias("ingestion_ts"))
     pulls = Lookup(stamps.join(complete, "pull_id", "semi"), ["pull_id"])
-    wanted = (
-        join_lookups(pages.where(F.isnotnull("step")), ["response_id"], pull=pulls)
-        .where(F.isnotnull("pull"))
-        .select("response_id", F.col("step").cast("int").alias("page_no"), "pull.ingestion_ts")
+    walked = join_lookups(pages.where(F.isnotnull("step")), ["response_id"], pull=pulls)
+    page_no = F.col("step").cast("int").alias("page_no")
+    return walked.where(F.isnotnull("pull")).select(
+        "pull_id", "response_id", page_no, "records", "pull.ingestion_ts"
+    )
+
+
+def _records_of(attempts: DataFrame, loadable: DataFrame, *columns: str) -> DataFrame:
+    read = attempts.join(loadable, ["pull_id", "response_id"])
+    return responses.page_records(read, RECORDS_KEY, "pull_id", "page_no", "ingestion_ts", *columns)
+
+
+def as_change_feed(attempts: DataFrame, run_time: datetime) -> DataFrame:
+    """The records of the complete pulls, in the shape of feed that the call list job takes.
+
+    The feed has filtered them already, so all count as pending and as changed at ``run_time``.
+    ``record_id`` rises with pull, page and place in the page.
+    """
+    loadable = cut_lineage(_loadable_pages(attempts, cut_lineage(walk_pages(attempts))))
+    size = F.zeroifnull("records")
+    summed = scan_keys(loadable, [], ["pull_id", "page_no"], running_sum={"so_far": size})
+    records = _records_of(attempts, summed.withColumn("offset", F.col("so_far") - size), "offset")
+    return records.select(
+        (F.col("offset") + F.col("item_no")).alias("record_id"),
+        F.concat_ws("/", "pull_id", "page_no", "item_no").alias("listing_key"),
+        F.lit(SYSTEM).alias("originating_system_name"),
+        F.lit(STATUS).alias("standard_status"),
+        instant(run_time).alias("modification_ts"),
+        "raw_json",
+    )
+
+
+def pulls_of_day(attempts: DataFrame, run_time: datetime) -> DataFrame:
+    """The attempts made on the UTC day of ``run_time``. A pull across midnight is not whole."""
+    midnight, requested_at = start_of_day(run_time), F.col("requested_at")
+    return attempts.where(
+        (requested_at >= instant(midnight)) & (requested_at < instant(midnight + timedelta(days=1)))
     )
-    read = attempts.join(wanted, "response_id")
-    return responses.page_records(read, RECORDS_KEY, "pull_id", "page_no", "ingestion_ts")
 
 
 def _pull_report(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -136,12 +172,16 @@ def ingest_pulls(attempts: DataFrame, store: PullStore) -> int:
     """
     attempts = _not_yet_in(store.reports, attempts)
     pages = cut_lineage(walk_pages(attempts))
-    with cached(without_valid_text(LISTING.validate(pulled_records(attempts, pages)))) as records:
+    raw = _records_of(attempts, _loadable_pages(attempts, pages))
+    with cached(without_valid_text(LISTING.validate(raw))) as records:
         report = cut_lineage(_pull_report(pages, records))
         rejects = error_rows(records, "pull_id", "page_no", "item_no", "raw_json")
         listings = valid_rows(records).to(as_struct(PULLED_SCHEMA))
-        store.quarantine.append(_not_yet_in(store.quarantine, rejects))
-        store.listings.append(_not_yet_in(store.listings, listings))
+        side_by_side(
+            attempts.sparkSession,
+            lambda: store.quarantine.append(_not_yet_in(store.quarantine, rejects)),
+            lambda: store.listings.append(_not_yet_in(store.listings, listings)),
+        )
     reported = store.reports.append(report, failed=F.count_if(~F.col("passed")))
     if failed := reported.metrics["failed"]:
         log.warning("%d of %d pulls failed, see %s", failed, reported.rows, store.reports.path)
@@ -149,7 +189,7 @@ def ingest_pulls(attempts: DataFrame, store: PullStore) -> int:
 
 
 def listing_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every pull to its end, and report it as complete, failed, missing a page or looping."""
+    """Follow every pull to its end: complete, failed, missing a page or caught in a loop."""
     return pull_outcomes(walk_pages(read_table(spark, data_dir, "listing_pages")))
 
 

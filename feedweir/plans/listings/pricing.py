@@ -24,7 +24,7 @@ _MAX_BUCKETS = 2**22
 
 
 def place_and_office() -> dict[str, Column]:
-    """A listing's categories, freed of case and padding. Blank ones are null and carry no effect."""
+    """A listing's categories without case and padding. Blank ones are null and have no effect."""
     categories = {
         "in_area": postal_area(F.trim("postal_code")),
         "in_city": F.col("city"),

@@ -45,7 +45,8 @@ def _at(day: str, hours: int) -> str:
 
 def _field(column: str, key: str) -> tuple[str, str]:
     sent = f"json_type(record, '$.{key}')"
-    value = converted(f"json_extract(record, '$.{key}')", "double" if "price" in column else "string")
+    sql_type = "double" if "price" in column else "string"
+    value = converted(f"json_extract(record, '$.{key}')", sql_type)
     error = f"CASE WHEN {sent} <> 'NULL' AND {column} IS NULL THEN ['{key}', 'bad_value'] END"
     if column == "county_or_parish":
         space = r"[\t-\r\x{85}\pZ]*"
@@ -69,7 +70,8 @@ def _validated(records: str) -> str:
 
 
 def _newest(rows: str, keys: str, order: str) -> str:
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1)"
+    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order})"
+    return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"
 
 
 def _captured(history: str, sheet: str, day: str, load_no: int) -> str:
@@ -82,7 +84,8 @@ def _captured(history: str, sheet: str, day: str, load_no: int) -> str:
 def _ingested(homes: str, day: str, load_no: int) -> str:
     return f"""(
         SELECT * FROM {homes} UNION ALL BY NAME
-        SELECT record_id AS home_id, {_COLUMNS}, {_at(day, 12)} AS ingestion_ts, {load_no} AS load_no
+        SELECT record_id AS home_id, {_COLUMNS}, {_at(day, 12)} AS ingestion_ts,
+               {load_no} AS load_no
         FROM ({_validated("listing_feed")})
         WHERE valid AND {IS_PENDING} AND modification_ts >= {_at(day, -24)})"""
 
@@ -118,12 +121,14 @@ def _call_list(homes: str) -> str:
 
 def _as_cells(columns: str) -> str:
     return ", ".join(
-        name if "price" in name else f"coalesce({name}, '') AS {name}" for name in columns.split(", ")
+        name if "price" in name else f"coalesce({name}, '') AS {name}"
+        for name in columns.split(", ")
     )
 
 
 _CURRENT_HOMES = f"""(
-    SELECT * FROM {_newest(_HOMES, "unparsed_address", _NEWEST_HOME)} WHERE unparsed_address <> '')"""
+    SELECT * FROM {_newest(_HOMES, "unparsed_address", _NEWEST_HOME)}
+    WHERE unparsed_address <> '')"""
 
 LISTING_VALIDATE = f"SELECT record_id, {_COLUMNS} FROM ({_validated('listing_feed')}) WHERE valid"
 
@@ -250,6 +255,14 @@ _HOMES_TODAY = _synced(_ingested(_HOMES, _TODAY, 1), _HISTORY_TODAY, _TODAY)
 
 CALL_LIST_CYCLE = _call_list(_HOMES_TODAY)
 
+CALL_LIST_FROM_PULLS = f"""
+    WITH homes AS (
+        SELECT * FROM {_HOMES} UNION ALL BY NAME
+        SELECT row_number() OVER (ORDER BY pull_id, page_no, item_no) AS home_id, {_COLUMNS},
+               {_at(_TODAY, 12)} AS ingestion_ts, 1 AS load_no
+        FROM ({LISTING_CURSOR_INGEST}))
+    {_call_list(_synced("homes", _HISTORY_TODAY, _TODAY))}"""
+
 CALL_LIST_NEXT_DAY = f"""
     WITH homes AS {_HOMES_TODAY},
     sheet AS (
@@ -331,8 +344,8 @@ MARKET_PRICE_ROLLUP = f"""
 
 OFFICE_MARKET_SHARE = f"""
     SELECT left(postal_code, 5) AS postal_area,
-           CAST(row_number() OVER (PARTITION BY postal_area ORDER BY count(*) DESC, list_office_name)
-                AS INTEGER) AS place,
+           CAST(row_number() OVER (PARTITION BY postal_area
+                                   ORDER BY count(*) DESC, list_office_name) AS INTEGER) AS place,
            list_office_name, count(*) AS homes,
            count(*) / sum(count(*)) OVER (PARTITION BY postal_area) AS market_share
     FROM {_CURRENT_HOMES} WHERE postal_code <> '' AND list_office_name <> ''
@@ -394,7 +407,8 @@ ADDRESS_DUPLICATE_GROUPS = rf"""
 
 AGENT_IDENTITY_CLUSTERS = f"""
     WITH RECURSIVE uses AS (
-        SELECT DISTINCT {_DIGITS} AS digits, nullif(lower(trim(list_agent_email, ' ')), '') AS mailbox
+        SELECT DISTINCT {_DIGITS} AS digits,
+               nullif(lower(trim(list_agent_email, ' ')), '') AS mailbox
         FROM sold_homes WHERE digits IS NOT NULL),
     reached AS (
         SELECT digits AS phone_digits, digits FROM uses
@@ -414,7 +428,8 @@ COLISTING_INFLUENCE = f"""
         WHERE phone <> '' AND partner <> '' AND phone <> partner),
     links AS (SELECT phone, partner FROM shown UNION SELECT partner, phone FROM shown),
     ranks AS (
-        SELECT 0 AS iteration, phone, count(*) AS partners, count(*) OVER () AS n, 1 / n AS influence
+        SELECT 0 AS iteration, phone, count(*) AS partners, count(*) OVER () AS n,
+               1 / n AS influence
         FROM links GROUP BY phone
         UNION ALL
         SELECT iteration + 1, partner, count(*), n, 0.15 / n + 0.85 * sum(influence / partners)

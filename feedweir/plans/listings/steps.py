@@ -88,7 +88,8 @@ def merge_update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_update_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listings with only their own newest note merged in."""
-    homes, notes = read_table(spark, data_dir, "sold_homes"), latest_note_per_listing(spark, data_dir)
+    homes = read_table(spark, data_dir, "sold_homes")
+    notes = latest_note_per_listing(spark, data_dir)
     return update_matched(homes, notes, PAIR, NOTES, spread_by=["home_id"])
 
 

@@ -44,9 +44,11 @@ class CurrentNotes:
 
     def attach_to(self, homes: DataFrame, row_id: str = "home_id") -> DataFrame:
         """Add the structs ``agent_note`` and ``listing_note``, null where there is none."""
+        # Staleness does not depend on the agent's note, so in this order Spark can drop stale
+        # rows, which are most of the table, between the two joins.
         lookups = {
-            AGENT_NOTE: Lookup(self.by_agent, [PHONE]),
             LISTING_NOTE: Lookup(self.by_listing, PAIR),
+            AGENT_NOTE: Lookup(self.by_agent, [PHONE]),
         }
         return join_lookups(homes, [row_id], **lookups)
 
@@ -72,7 +74,7 @@ def is_stale(run_time: datetime) -> Column:
 def synced(homes: DataFrame, history: DataFrame, run_time: datetime) -> DataFrame:
     """The rows that survive both merges and both deletes, with their notes still attached."""
     merged = take_notes(CurrentNotes.of(history).attach_to(homes))
-    return delete_where(merged, is_opted_out() | is_stale(run_time))
+    return delete_where(delete_where(merged, is_opted_out()), is_stale(run_time))
 
 
 def sync_homes(homes: Table, history: DataFrame, run_time: datetime) -> int:

@@ -41,9 +41,10 @@ def _with_risk_features(listings: DataFrame) -> DataFrame:
 
 
 def train_risk_model(labelled: DataFrame) -> PipelineModel | None:
-    """Logistic regression of ``opted_out`` on office, place and price; None if there are no rows."""
+    """Logistic regression of ``opted_out`` on office, place and price; None without any rows."""
     rows = _with_risk_features(labelled).withColumn("label", F.col("opted_out").cast("double"))
-    count, *categories = rows.agg(F.count("*"), *map(F.approx_count_distinct, _RISK_CATEGORIES)).first()
+    sizes = rows.agg(F.count("*"), *map(F.approx_count_distinct, _RISK_CATEGORIES))
+    count, *categories = sizes.first()
     if not count:
         return None
     hasher = FeatureHasher(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import is_iso_timestamp, parse_instant, wall_clock_minute
-from feedweir.functions.text import ascii_lower
-from feedweir.functions.variants import display_text, is_empty
+from feedweir.functions.text import is_ascii
+from feedweir.functions.variants import display_text, json_unless_empty, text_unless_empty
 from feedweir.operators.parsing import evaluate_once, object_with, with_parsed_json
 from feedweir.sources.tables import read_for_parsing
 
@@ -35,57 +35,47 @@ _PAYLOAD_KEYS = ("textPayload", "jsonPayload", "protoPayload")
 
 
 def severity_rank(severity: Column) -> Column:
-    """A severity's rank from 0 to 8, whatever its case; null for any other text."""
-    known = F.lit([name.lower() for name in SEVERITIES])
-    return (F.nullif(F.array_position(known, ascii_lower(severity)), F.lit(0)) - 1).cast("int")
+    """A severity's rank from 0 to 8, whatever its ASCII case; null for any other text."""
+    place = F.array_position(F.lit(SEVERITIES), F.upper(severity)).cast("int")
+    return F.when((place > 0) & is_ascii(severity), place - 1)
 
 
-def _proto_and_status(entry: Column) -> tuple[Column, Column]:
-    proto = entry["protoPayload"].try_cast(object_with(["status"]))
-    return proto, proto["status"].try_cast(object_with(["message"]))
-
-
-def payload_text(entry: Column) -> Column:
+def payload_text(entry: Column, status: Column) -> Column:
     """The best text that an entry offers: its own, its status message, or a payload as JSON."""
-    _, status = _proto_and_status(entry)
-    return (
-        F.when(~is_empty(entry["textPayload"]), display_text(entry["textPayload"]))
-        .when(~is_empty(status["message"]), display_text(status["message"]))
-        .when(~is_empty(entry["jsonPayload"]), F.to_json(entry["jsonPayload"]))
-        .otherwise(F.coalesce(F.to_json(entry["protoPayload"]), F.lit("{}")))
+    return F.coalesce(
+        text_unless_empty(entry["textPayload"]),
+        text_unless_empty(status["message"]),
+        json_unless_empty(entry["jsonPayload"]),
+        F.to_json(entry["protoPayload"]),
+        F.lit("{}"),
     )
 
 
 @cache
-def _reject_reason() -> Column:
-    entry = F.col("_entry")
-    proto, status = _proto_and_status(entry)
-    readable_time = is_iso_timestamp(display_text(entry["timestamp"])).eqNullSafe(True)
-    lacks_key = F.greatest(*(entry[key].isNull() for key in _REQUIRED_KEYS))
+def _expressions() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns that filters test, and those that are computed only if they are selected."""
+    entry, timestamp = F.col("_entry"), F.col("_timestamp")
+    proto = entry["protoPayload"].try_cast(object_with(["status"]))
+    status = proto["status"].try_cast(object_with(["message"]))
     bad_proto = entry["protoPayload"].isNotNull() & proto.isNull()
     # The status is only looked at where the entry has no text of its own.
-    bad_status = proto["status"].isNotNull() & status.isNull() & is_empty(entry["textPayload"])
-    return (
+    without_text = text_unless_empty(entry["textPayload"]).isNull()
+    bad_status = proto["status"].isNotNull() & status.isNull() & without_text
+    reason = (
         F.when(~F.is_valid_utf8(F.col("payload").cast("string")), "bad_encoding")
         .when(entry.isNull(), "not_object")
-        .when(lacks_key, "missing_key")
-        .when(~readable_time, "bad_timestamp")
+        .when(F.greatest(*(entry[key].isNull() for key in _REQUIRED_KEYS)), "missing_key")
+        .when(~is_iso_timestamp(timestamp).eqNullSafe(True), "bad_timestamp")
         .when(bad_proto | bad_status, "bad_proto")
     )
-
-
-@cache
-def _fields() -> dict[str, Column]:
-    entry = F.col("_entry")
-    severity, timestamp = display_text(entry["severity"]), display_text(entry["timestamp"])
-    return {
+    on_demand = {
         "message_id": display_text(entry["insertId"]),
-        "severity": severity,
-        "severity_rank": severity_rank(severity),
-        "text_payload": payload_text(entry),
+        "severity_rank": severity_rank(F.col("severity")),
+        "text_payload": payload_text(entry, status),
         "publish_time": wall_clock_minute(timestamp),
         "event_ts": F.when(is_accepted(), parse_instant(timestamp, LOCAL_ZONE)),
     }
+    return {"reason": reason, "severity": display_text(entry["severity"])}, on_demand
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -94,9 +84,10 @@ def decode(messages: DataFrame) -> DataFrame:
     ``publish_time`` is the clock reading that the sender wrote, and ``event_ts`` the instant that
     it stands for. Nothing that a payload holds can make this fail.
     """
-    text = F.col("payload").cast("string")
+    text, (tested, on_demand) = F.col("payload").cast("string"), _expressions()
     parsed = with_parsed_json(messages, "_entry", text, object_with(_REQUIRED_KEYS + _PAYLOAD_KEYS))
-    return evaluate_once(parsed, {"reason": _reject_reason()}).withColumns(_fields()).drop("_entry")
+    timed = parsed.withColumn("_timestamp", display_text(F.col("_entry.timestamp")))
+    return evaluate_once(timed, tested).withColumns(on_demand).drop("_entry", "_timestamp")
 
 
 def is_accepted() -> Column:

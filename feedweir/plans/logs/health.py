@@ -35,7 +35,8 @@ def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     lag = F.col("lag")
     counts = (
         decoded_messages(spark, data_dir)
-        .groupBy("service_name", "queue_id", micros_between("event_ts", "published_at").alias("lag"))
+        .withColumn("lag", micros_between("event_ts", "published_at"))
+        .groupBy("service_name", "queue_id", "lag")
         .count()
         .groupBy("service_name", "lag")
         .agg(F.sum("count").alias("deliveries"), F.count("*").alias("messages"))
@@ -62,7 +63,8 @@ def log_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = distinct_events(spark, data_dir, ERROR).groupBy("service_name", hour).count()
 
     # A service has one row per hour at most. Silent hours have none and add nothing to the sums.
-    day_before = Window.partitionBy("service_name").orderBy("hour").rangeBetween(-BASELINE_HOURS, -1)
+    by_hour = Window.partitionBy("service_name").orderBy("hour")
+    day_before = by_hour.rangeBetween(-BASELINE_HOURS, -1)
     errors = F.col("count").cast("decimal(12, 0)")
     total = F.zeroifnull(F.sum(errors).over(day_before))
     squares = F.zeroifnull(F.sum(errors * errors).over(day_before))

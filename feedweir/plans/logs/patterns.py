@@ -58,5 +58,6 @@ def approx_frequent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("alerts").alias("total_alerts"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {int(1 / FREQUENT_SHARE) + 1})")
-    estimates = merged.select(F.inline(top).alias("text_payload", "estimated_count"), "total_alerts")
+    items = F.inline(top).alias("text_payload", "estimated_count")
+    estimates = merged.select(items, "total_alerts")
     return estimates.where(F.col("estimated_count") >= F.col("total_alerts") * FREQUENT_SHARE)

@@ -86,7 +86,8 @@ LOG_RECENT_WARNINGS = f"""
 LOG_DELIVERY_LAG = f"""
     WITH queued AS (
         SELECT service_name, queue_id, count(*) AS copies,
-               CASE WHEN reason IS NULL THEN epoch_us(published_at) - epoch_us(event_ts) END AS lag_us
+               CASE WHEN reason IS NULL THEN epoch_us(published_at) - epoch_us(event_ts) END
+                   AS lag_us
         FROM ({DECODED_DELIVERIES}) GROUP BY ALL),
     services AS (
         SELECT service_name, CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS messages,
@@ -115,8 +116,8 @@ LOG_ERROR_SIGNATURES = rf"""
     SELECT trim(regexp_replace(translate(
                regexp_replace(split_part(text_payload, chr(10), 1),
                               '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g'),
-               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[ \t]+', ' ', 'g'), ' ')
-               AS signature,
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[ \t]+', ' ', 'g'), ' ') AS signature,
            count(*) AS event_count, count(DISTINCT service_name) AS services,
            min(event_ts) AS first_seen, max(event_ts) AS last_seen, max(severity_rank) AS top_rank
     FROM ({LOG_EVENTS}) WHERE severity_rank >= 4 GROUP BY signature"""

@@ -14,6 +14,7 @@ from feedweir.functions.variants import as_text
 from feedweir.operators.parsing import object_with, with_parsed_json
 from feedweir.operators.ranking import last_per_key
 from feedweir.plans.movies.schema import MovieLake
+from feedweir.session import side_by_side
 from feedweir.sources import responses
 from feedweir.sources.json_files import read_json_arrays, read_json_lines
 from feedweir.sources.tables import read_for_parsing, read_table
@@ -99,9 +100,17 @@ def land_bronze(pages: DataFrame, lake: MovieLake) -> list[Row]:
 
     Returns ``run_date``, ``failed_pages``, ``skipped_pages`` and ``fetched_records`` per run.
     """
-    run_date, outcome = F.col("run_date"), F.col("outcome")
     outcomes = cut_lineage(page_outcomes(pages))
-    replace_partitions(outcomes, lake.page_report, "run_date")
+    _, runs = side_by_side(
+        pages.sparkSession,
+        lambda: replace_partitions(outcomes, lake.page_report, "run_date"),
+        lambda: _land_whole_runs(pages, outcomes, lake),
+    )
+    return runs
+
+
+def _land_whole_runs(pages: DataFrame, outcomes: DataFrame, lake: MovieLake) -> list[Row]:
+    run_date, outcome = F.col("run_date"), F.col("outcome")
     per_run = outcomes.groupBy("run_date").agg(
         F.count_if(outcome == FAILED).alias("failed_pages"),
         F.count_if(outcome == SKIPPED).alias("skipped_pages"),

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import month_label, months_since_year_zero, years_and_months
+from feedweir.operators.skew import find_hot_keys, gather_by
 from feedweir.plans.movies.gold import with_release_day
 from feedweir.plans.movies.schema import POPULARITY_TIERS, RATING_BUCKETS, MovieLake
+from feedweir.session import side_by_side
 from feedweir.sources.tables import expose, read_table
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.snapshots import read_snapshot, replace_partitions, write_snapshot
@@ -80,8 +82,11 @@ def expose_views(silver: DataFrame) -> dict[str, DataFrame]:
 def build_marts(silver: DataFrame, lake: MovieLake) -> None:
     """Replace both marts in full."""
     enriched = expose_views(silver)["enriched"]
-    write_snapshot(fact_rows(enriched), lake.fact_mart)
-    write_snapshot(language_rows(enriched), lake.language_mart)
+    side_by_side(
+        silver.sparkSession,
+        lambda: write_snapshot(fact_rows(enriched), lake.fact_mart),
+        lambda: write_snapshot(language_rows(enriched), lake.language_mart),
+    )
 
 
 def open_models(silver: DataFrame, lake: MovieLake) -> dict[str, DataFrame]:
@@ -99,9 +104,10 @@ def refresh_months(enriched: DataFrame, path: str, load_no: int) -> None:
 
     ``enriched`` must hold each of its months whole. A month too large for one task is split.
     """
-    rows = language_rows(enriched.fillna({"yr_mo": UNDATED}), "yr_mo")
-    marked = rows.withColumn("load_no", F.lit(load_no))
-    replace_partitions(marked.hint("rebalance", "yr_mo"), path, "yr_mo")
+    by_month = enriched.fillna({"yr_mo": UNDATED})
+    (is_large,) = find_hot_keys(by_month, ["yr_mo"])
+    rows = language_rows(by_month, "yr_mo").withColumn("load_no", F.lit(load_no))
+    replace_partitions(gather_by(rows, ["yr_mo"], is_large, rows.columns), path, "yr_mo")
 
 
 def movie_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from feedweir.operators.ranking import first_per_key
 from feedweir.operators.validation import error_rows, is_valid, valid_rows, without_valid_text
 from feedweir.plans.movies.bronze import read_bronze, write_bronze
 from feedweir.plans.movies.schema import MOVIE, MovieLake
+from feedweir.session import side_by_side
 from feedweir.sources.tables import read_for_parsing
 from feedweir.storage.scratch import cached, scratch_path
 from feedweir.storage.snapshots import read_snapshot, replace_partitions, write_snapshot
@@ -96,22 +97,26 @@ def build_silver(bronze: DataFrame, lake: MovieLake) -> list[Row]:
         runs = sorted(run_accounts(records).collect())
         for run in runs:
             log.log(logging.INFO if run.passed else logging.WARNING, "gated %s", run.asDict())
-        replace_partitions(
-            error_rows(records, "run_date", "arrival", "raw_json"),
-            lake.quarantine,
-            "run_date",
-            emptied=[run.run_date for run in runs if not run[INVALID]],
-        )
-        passed = F.col("run_date").isin([run.run_date for run in runs if run.passed])
-        replace_partitions(
-            clean(valid_rows(records.where(passed))),
-            lake.silver,
-            "run_date",
-            emptied=[run.run_date for run in runs if run.passed and not run.cleaned],
+        side_by_side(
+            bronze.sparkSession,
+            lambda: _write_quarantine(records, runs, lake),
+            lambda: _write_snapshots(records, [run for run in runs if run.passed], lake),
         )
     return runs
 
 
+def _write_quarantine(records: DataFrame, runs: list[Row], lake: MovieLake) -> None:
+    rejects = error_rows(records, "run_date", "arrival", "raw_json")
+    flawless = [run.run_date for run in runs if not run[INVALID]]
+    replace_partitions(rejects, lake.quarantine, "run_date", emptied=flawless)
+
+
+def _write_snapshots(records: DataFrame, runs: list[Row], lake: MovieLake) -> None:
+    of_runs = records.where(F.col("run_date").isin([run.run_date for run in runs]))
+    all_undated = [run.run_date for run in runs if not run.cleaned]
+    replace_partitions(clean(valid_rows(of_runs)), lake.silver, "run_date", emptied=all_undated)
+
+
 def read_silver(spark: SparkSession, lake: MovieLake) -> DataFrame:
     """All stored silver snapshots. A filter on ``run_date`` reads only those runs' files."""
     return read_snapshot(spark, lake.silver, SILVER_SCHEMA)

@@ -66,7 +66,8 @@ def _silver(records: str) -> str:
 def _upserted(snapshots: str) -> str:
     return f"""
         WITH versions AS (
-            SELECT id, DATE '0001-01-01' AS run_date, title, release_date, {_METRICS} FROM movie_gold
+            SELECT id, DATE '0001-01-01' AS run_date, title, release_date, {_METRICS}
+            FROM movie_gold
             UNION ALL SELECT id, run_date, title, release_date, {_METRICS} FROM {snapshots})
         SELECT id, first_value(title) OVER by_day AS title,
                first_value(release_date) OVER by_day AS release_date, {_METRICS}
@@ -109,7 +110,8 @@ PAGE_FLATTEN = f"""
     WHERE http_status = 200"""
 
 UNION_BATCHES = f"""
-    SELECT run_date, row_number() OVER (PARTITION BY run_date ORDER BY page_no, item_no) AS record_no,
+    SELECT run_date,
+           row_number() OVER (PARTITION BY run_date ORDER BY page_no, item_no) AS record_no,
            raw_json
     FROM (SELECT run_date, page_no, {_ELEMENTS} FROM ({_PAGE_OUTCOMES}))"""
 
@@ -135,7 +137,8 @@ MOVIE_RUN_GATE = f"""
            count(*) FILTER (valid AND copy_no > 1) AS repeats_dropped,
            count(*) FILTER (valid AND copy_no = 1 AND release_date IS NULL) AS undated_dropped,
            count(*) FILTER (valid AND copy_no = 1 AND release_date IS NOT NULL) AS cleaned
-    FROM (SELECT *, row_number() OVER (PARTITION BY run_date, valid, id ORDER BY record_id) AS copy_no
+    FROM (SELECT *,
+                 row_number() OVER (PARTITION BY run_date, valid, id ORDER BY record_id) AS copy_no
           FROM ({_validated("movie_bronze")}))
     GROUP BY run_date"""
 
@@ -313,8 +316,8 @@ MOVIE_LANGUAGE_SUMMARY = """
     WHERE id IS NOT NULL GROUP BY original_language"""
 
 MOVIE_GENRE_SUMMARY = f"""
-    SELECT genre_id, CAST(year(release_date) // 10 * 10 AS INTEGER) AS decade, count(*) AS fact_rows,
-           count(DISTINCT id) AS movies,
+    SELECT genre_id, CAST(year(release_date) // 10 * 10 AS INTEGER) AS decade,
+           count(*) AS fact_rows, count(DISTINCT id) AS movies,
            count(*) FILTER (rating_bucket = 'well_rated') / count(*) AS well_rated_share,
            median(popularity) AS median_popularity
     FROM (SELECT *, unnest(CASE WHEN list_count(genre_ids) > 0 THEN list_distinct(genre_ids)
@@ -323,8 +326,8 @@ MOVIE_GENRE_SUMMARY = f"""
     GROUP BY genre_id, decade"""
 
 MOVIE_RELEASE_CUBE = f"""
-    SELECT CAST(grouping(release_year, original_language, popularity_tier, rating_bucket) AS INTEGER)
-               AS rolled_up,
+    SELECT CAST(grouping(release_year, original_language, popularity_tier, rating_bucket)
+                AS INTEGER) AS rolled_up,
            release_year, original_language, popularity_tier, rating_bucket, count(*) AS fact_rows,
            count(DISTINCT id) AS movies, CAST(coalesce(sum(vote_count), 0) AS BIGINT) AS votes
     FROM (SELECT *, CAST(year(release_date) AS INTEGER) AS release_year FROM ({MOVIE_FACT_MART}))

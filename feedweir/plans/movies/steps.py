@@ -31,7 +31,8 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.col("record_count")
     summed = scan_keys(supplied, ["run_date"], ["page_no"], running_sum={"so_far": size})
     offsets = summed.select("response_id", (F.col("so_far") - size).alias("offset"))
-    records = page_records(pages.join(offsets, "response_id"), bronze.RECORDS_KEY, "run_date", "offset")
+    placed = pages.join(offsets, "response_id")
+    records = page_records(placed, bronze.RECORDS_KEY, "run_date", "offset")
     record_no = (F.col("offset") + F.col("item_no") + 1).alias("record_no")
     return records.select("run_date", record_no, "raw_json")
 

@@ -1,7 +1,7 @@
 """Building blocks for the ``sql`` modules, which state in DuckDB SQL what each query returns.
 
-That SQL is the plainest statement of a result, with no thought for scale. It shares no code with the
-Spark jobs, and the tests compare the two.
+That SQL is the plainest statement of a result, with no thought for scale. It shares no code with
+the Spark jobs, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def json_object_or_null(text: str) -> str:
 def converted(value: str, sql_type: str) -> str:
     """SQL for the JSON ``value`` as ``sql_type``, or null if it cannot be converted."""
     if sql_type == "array<bigint>":
-        elements = f"list_transform(json_extract({value}, '$[*]'), lambda e: {converted('e', 'bigint')})"
+        element = converted("e", "bigint")
+        elements = f"list_transform(json_extract({value}, '$[*]'), lambda e: {element})"
         whole = f"json_type({value}) = 'ARRAY' AND list_count({elements}) = len({elements})"
         return f"CASE WHEN {whole} THEN {elements} END"
     text = f"json_extract_string({value}, '$')"

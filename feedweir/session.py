@@ -1,11 +1,13 @@
-"""Spark session settings. Results do not depend on them; speed does."""
+"""The Spark session and its settings. Results do not depend on the settings; speed does."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -15,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets silver files that pandas wrote, with dates as nanosecond timestamps, be read at all.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Iterative jobs checkpoint on every pass; let Spark drop the passes that nothing needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Replays and micro-batches run the same plans again and again.
@@ -48,3 +52,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

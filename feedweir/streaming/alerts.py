@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweir.plans.logs.decode import ALERT_COLUMNS, decode, is_accepted
 from feedweir.plans.logs.digests import fold_digests
+from feedweir.session import side_by_side
 from feedweir.storage.scratch import cached, scratch_path
 from feedweir.storage.table import Table
 from feedweir.streaming.runner import run_stream, stream_table, upsert_stream
@@ -42,6 +43,13 @@ class AlertTables:
         )
 
 
+def _digests(alerts: DataFrame, batch_label: str) -> DataFrame:
+    # Numbering within each input split needs no shuffle, and a split is always read in the same
+    # order, so a task that is run again fills the same digests.
+    digests = fold_digests(alerts, F.monotonically_increasing_id())
+    return digests.withColumn("digest_id", F.concat_ws("-", F.lit(batch_label), "digest_no"))
+
+
 def run_alerts(
     messages: DataFrame,
     root: str,
@@ -56,21 +64,21 @@ def run_alerts(
     batch adds none. ``run_no`` marks the rows of this run. ``deliver`` gets each batch's digests
     once they are stored, say to mail them; if it fails it gets them again on the next run.
     """
-    tables = AlertTables.under(messages.sparkSession, root)
+    tables, mark = AlertTables.under(messages.sparkSession, root), {"run_no": F.lit(run_no)}
     rejected_payload = F.when(~is_accepted(), F.col("payload")).alias("payload")
     decoded = decode(messages).select(
         "queue_id", "published_at", "service_name", "reason", rejected_payload, *ALERT_COLUMNS
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        marks = {"run_no": F.lit(run_no)}
         with cached(batch) as deliveries:
-            # Numbering within each input split needs no shuffle, and a split is always read in
-            # the same order, so a task that is run again fills the same digests.
-            digests = fold_digests(deliveries.where(is_accepted()), F.monotonically_increasing_id())
-            digest_id = F.concat_ws("-", F.lit(label), "digest_no")
-            sent = tables.outbox.append(digests.withColumns({"digest_id": digest_id, **marks}), label)
-            dead = tables.dead_letters.append(deliveries.where(~is_accepted()).withColumns(marks), label)
+            digests = _digests(deliveries.where(is_accepted()), label)
+            rejected = deliveries.where(~is_accepted())
+            sent, dead = side_by_side(
+                batch.sparkSession,
+                lambda: tables.outbox.append(digests.withColumns(mark), label),
+                lambda: tables.dead_letters.append(rejected.withColumns(mark), label),
+            )
         log.info("%s: %d digests, %d dead letters", label, sent.rows, dead.rows)
         if deliver:
             deliver(tables.outbox.read_last_write())
@@ -97,7 +105,8 @@ def maintain_dead_letters(messages: DataFrame, root: str, every: str | None = No
 
 def log_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue, and return the outbox with one row per line of a digest."""
-    tables = run_alerts(stream_table(spark, data_dir, "log_messages"), scratch_path(spark, "alerts"))
+    messages = stream_table(spark, data_dir, "log_messages")
+    tables = run_alerts(messages, scratch_path(spark, "alerts"))
     return tables.outbox.read().select("digest_id", "subject", F.inline("lines"))
 
 

@@ -50,9 +50,8 @@ def maintain_pending_listings(feed: DataFrame, root: str, every: str | None = No
     pending_text = F.when(is_pending(), F.col("raw_json")).alias("raw_json")
     versions = feed.where(from_our_system()).select("listing_key", *version, pending_text)
     current = LISTING.validate(last_per_key(versions, ["listing_key"], version))
-    changes = current.select(
-        "listing_key", "record_id", "modification_ts", *LISTING.columns, (~is_valid()).alias(DELETED)
-    )
+    listing = ("listing_key", "record_id", "modification_ts", *LISTING.columns)
+    changes = current.select(*listing, (~is_valid()).alias(DELETED))
     return upsert_stream(changes, root, ["listing_key"], every)
 
 
@@ -106,7 +105,7 @@ def _revised_contacts(arrivals: Table) -> DataFrame:
     span = arrivals.head.metrics
     first, last = (F.lit(span[end]).cast("long") for end in ("first", "last"))
     reach = micros(CONTACT_WITHIN)
-    near = F.col("time").between(F.timestamp_micros(first - reach), F.timestamp_micros(last + reach))
+    near = F.col("time").between(*map(F.timestamp_micros, (first - reach, last + reach)))
     touched = Lookup(arrivals.read_last_write().groupBy(*PAIR).count(), PAIR)
     related = join_lookups(arrivals.read().where(near), ["home_id", "note_id"], touched=touched)
     contacts = first_contacts(cut_lineage(related.where(F.isnotnull("touched")).drop("touched")))
@@ -122,7 +121,8 @@ def maintain_first_contacts(
     too, but would emit every call to a listing for every row of it.
     """
     listed = homes.select(*PAIR, F.col("ingestion_ts").alias("time"), "home_id")
-    called = notes.where(has_text("already_called")).select(*PAIR, F.col("ts_job").alias("time"), "note_id")
+    calls = notes.where(has_text("already_called"))
+    called = calls.select(*PAIR, F.col("ts_job").alias("time"), "note_id")
     both = listed.unionByName(called, allowMissingColumns=True)
     arrivals = Table(homes.sparkSession, f"{root}/arrivals")
     contacts = KeyedTable(homes.sparkSession, f"{root}/table", ["home_id"], _CONTACT_SCHEMA)

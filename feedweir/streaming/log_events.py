@@ -20,15 +20,16 @@ def maintain_events(messages: DataFrame, root: str, every: str | None = None) ->
 
 def maintain_window_counts(messages: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Keep each service's events, warnings and errors per hour, starting every quarter hour."""
-    rank = F.col("severity_rank")
-    events = first_arrivals(delivered_events(messages), ["service_name", "event_ts", "severity_rank"])
+    rank, needed = F.col("severity_rank"), ["service_name", "event_ts", "severity_rank"]
+    events = first_arrivals(delivered_events(messages), needed)
     counts = events.groupBy("service_name", F.window("event_ts", WINDOW_LENGTH, WINDOW_STEP)).agg(
         F.count("*").alias("event_count"),
         F.count_if(rank == WARNING).alias("warnings"),
         F.count_if(rank >= ERROR).alias("errors"),
         F.max(rank).alias("top_rank"),
     )
-    flat = counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    start = F.col("window.start").alias("window_start")
+    flat = counts.select("service_name", start, "event_count", "warnings", "errors", "top_rank")
     return upsert_stream(flat, root, ["service_name", "window_start"], every)
 
 

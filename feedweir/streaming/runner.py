@@ -22,6 +22,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -98,7 +99,9 @@ def append_stream(stream: DataFrame, root: str, every: str | None) -> DataFrame:
     return table.read()
 
 
-def upsert_stream(stream: DataFrame, root: str, keys: Sequence[str], every: str | None) -> DataFrame:
+def upsert_stream(
+    stream: DataFrame, root: str, keys: Sequence[str], every: str | None
+) -> DataFrame:
     """Keep the newest row of each key in the table below ``root``, and return that table."""
     table = KeyedTable(stream.sparkSession, f"{root}/table", keys, stream.drop(DELETED).schema)
     run_stream(stream, root, _once(table.table, table.apply), every)

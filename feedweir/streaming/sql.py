@@ -41,7 +41,8 @@ STREAM_LOG_INCIDENTS = f"""
 
 STREAM_ALERT_COOLDOWN = f"""
     WITH RECURSIVE warnings AS (
-        SELECT *, row_number() OVER (PARTITION BY service_name ORDER BY published_at, queue_id) AS n,
+        SELECT *,
+               row_number() OVER (PARTITION BY service_name ORDER BY published_at, queue_id) AS n,
                count(*) OVER (PARTITION BY service_name ORDER BY epoch_us(published_at)
                               RANGE BETWEEN CURRENT ROW AND 1799999999 FOLLOWING) AS covered
         FROM (SELECT DISTINCT queue_id, service_name, published_at, text_payload
@@ -52,12 +53,14 @@ STREAM_ALERT_COOLDOWN = f"""
         SELECT w.* FROM fired f
         JOIN warnings w ON w.service_name IS NOT DISTINCT FROM f.service_name
                        AND w.n = f.n + f.covered)
-    SELECT queue_id, service_name, published_at, text_payload, covered - 1 AS suppressed FROM fired"""
+    SELECT queue_id, service_name, published_at, text_payload, covered - 1 AS suppressed
+    FROM fired"""
 
 STREAM_SILENT_SERVICES = """
     WITH gaps AS (
         SELECT service_name, published_at AS last_heard,
-               lead(published_at) OVER (PARTITION BY service_name ORDER BY published_at) AS resumed_at,
+               lead(published_at) OVER (PARTITION BY service_name ORDER BY published_at)
+                   AS resumed_at,
                epoch_us(coalesce(resumed_at, TIMESTAMPTZ '2024-01-31 12:00:00+00'))
                    - epoch_us(published_at) AS length_us
         FROM log_messages

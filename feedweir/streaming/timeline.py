@@ -44,8 +44,9 @@ class Timeline:
 
     def maintain(self, stream: DataFrame, root: str, every: str | None) -> DataFrame:
         """Keep the results of ``stream`` current in a table below ``root``, and return them."""
-        points = Table(stream.sparkSession, f"{root}/points")
-        results = KeyedTable(stream.sparkSession, f"{root}/table", [self.key, self.start], self.schema)
+        spark = stream.sparkSession
+        points = Table(spark, f"{root}/points")
+        results = KeyedTable(spark, f"{root}/table", [self.key, self.start], self.schema)
 
         def write(batch: DataFrame, label: str) -> None:
             points.append(self.condense(batch), label)
@@ -74,7 +75,7 @@ class Timeline:
         return first_per_key(changes, [self.key, self.start], [DELETED])
 
     def _anchors(self, new_points: DataFrame, stored: DataFrame) -> DataFrame:
-        """Per key touched, its last stored start before its new points, or else their first time."""
+        """Per key touched, its last stored start before its new points, else their first time."""
         touched = new_points.groupBy(self.key).agg(F.min(self.time).alias("since"))
         starts = stored.select(self.key, self.start)
         earlier = join_lookups(starts, [self.start], new=self._lookup(touched)).where(

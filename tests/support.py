@@ -96,7 +96,7 @@ def _comparable(rows: Iterable[Record]) -> list[list[Any]]:
         return content
 
     def order(row: list[Any]) -> tuple[str, list[float]]:
-        exact = [item if item is None else "" if isinstance(item, float) else str(item) for item in row]
+        exact = ["" if isinstance(item, float) else (item is None, str(item)) for item in row]
         return repr(exact), [item for item in row if isinstance(item, float)]
 
     return sorted(([value(*item) for item in row.items()] for row in rows), key=order)
@@ -114,7 +114,7 @@ def assert_same_rows(actual: Iterable[Record], expected: Iterable[Record]) -> No
         for our, their in zip(our_row, their_row, strict=True):
             both_doubles = isinstance(our, float) and isinstance(their, float)
             same = math.isclose(our, their, abs_tol=1e-12) if both_doubles else our == their
-            assert same, f"{our!r:.200} is not {their!r:.200} in\n{our_row!r:.900}\n{their_row!r:.900}"
+            assert same, f"{our!r:.200} is not {their!r:.200} in {our_row!r:.900}"
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
 
 

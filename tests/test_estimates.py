@@ -100,7 +100,8 @@ def test_templates_hide_names_paths_and_traces_but_keep_messages_apart(spark):
         **{f"user {n} left team {n[::-1]}x today": "user <*> left team <*> today" for n in names},
         **{f"Mail to {n} {n}son  bounced": "mail to <*> <*> bounced" for n in names},
         **{f"cannot open /srv/{n}/part.json\n  in {n}, line 3": "cannot open <*>" for n in names},
-        **{text: text for text in ("run began", "run ended", "disk full", "quota used up", "", "⚠")},
+        **{text: text for text in ("run began", "run ended", "disk full", "quota used up")},
+        **{text: text for text in ("", "⚠")},
         "gave up\n  in retry\nafter 30s": "gave up after <*>",
     }
     found = with_templates(frame(spark, zip(expected), "text string"), "text", ["text"])

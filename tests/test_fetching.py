@@ -57,7 +57,8 @@ def test_numbered_pages_are_retried_by_the_policy_that_reads_them(spark, tmp_pat
 
 def test_cursors_stop_at_their_end_a_refusal_a_loop_or_another_host(spark, tmp_path):
     def page(link=None):
-        return Response(200, json.dumps({"value": [{}], **({"@odata.nextLink": link} if link else {})}))
+        onward = {"@odata.nextLink": link} if link else {}
+        return Response(200, json.dumps({"value": [{}], **onward}))
 
     script = {
         **{"/1": [page(f"{HOST}/1b")], "/1b": [Response(502), page("1c")], "/1c": [page()]},
@@ -67,7 +68,8 @@ def test_cursors_stop_at_their_end_a_refusal_a_loop_or_another_host(spark, tmp_p
     }
     requests = frame(spark, [(n, f"{HOST}/{n}") for n in range(1, 5)], "pull_id long, url string")
     fetch.fetch_listing_pulls(requests, scripted(script), str(tmp_path))
-    assert tuples(listing_cursor_walk(spark, str(tmp_path)), "pull_id", "outcome", "pages_read") == [
+    pulls = listing_cursor_walk(spark, str(tmp_path))
+    assert tuples(pulls, "pull_id", "outcome", "pages_read") == [
         (1, "complete", 3),
         (2, "failed", 1),
         (3, "loop", 2),
@@ -100,10 +102,10 @@ def test_connections_share_the_rate_limit(spark):
 def test_listing_slices_cover_the_time_since_yesterday_once(spark):
     requests = tuples(fetch.listing_slice_requests(spark, HOST, at("31 12:00"), 2, first_pull_id=8))
     start = f"{HOST}?$filter=OriginatingSystemName eq 'mfrmls' and ModificationTimestamp ge"
-    end = "and StandardStatus eq 'Pending'"
+    middle, end = "2024-01-30T18:00:00Z", "and StandardStatus eq 'Pending'"
     assert [(pull_id, unquote(url)) for pull_id, url in requests] == [
-        (8, f"{start} 2024-01-30T00:00:00Z and ModificationTimestamp lt 2024-01-30T18:00:00Z {end}"),
-        (9, f"{start} 2024-01-30T18:00:00Z {end}"),
+        (8, f"{start} 2024-01-30T00:00:00Z and ModificationTimestamp lt {middle} {end}"),
+        (9, f"{start} {middle} {end}"),
     ]
 
 

@@ -33,10 +33,11 @@ def test_cells_come_back_as_they_were_written(spark, tmp_path):
 
 
 def test_a_spreadsheet_download_with_the_feeds_keys_is_understood(spark, tmp_path):
-    header = "ListAgentDirectPhone City UnparsedAddress EXCLUDE_FROM_CALLS ALREADY_CALLED SEND_EMAIL"
+    header = ["ListAgentDirectPhone", "City", "UnparsedAddress"]
+    header += ["EXCLUDE_FROM_CALLS", "ALREADY_CALLED", "SEND_EMAIL", "NOTES"]
     rows = [["007", "x", "1 Elm", "", " ", "", 'said "no",\nthen yes'], [""] * 7, ["1"] * 7]
     with open(tmp_path / "sheet.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([[*header.split(), "NOTES"], *rows])
+        csv.writer(file).writerows([header, *rows])
     assert tuples(read_sheet_notes(spark, str(tmp_path / "sheet.csv"))) == [
         (number, row[0], *row[2:]) for number, row in enumerate(rows, 2)
     ]
@@ -58,7 +59,8 @@ def test_json_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     lines = [json.dumps({"id": -n}) for n in range(600)] + ['{"cut off']
     for number, start in ((2, 0), (10, 250), (11, 500)):
-        (tmp_path / f"part-{number}.json").write_text("\n".join(lines[start : start + 250]) + "\n\n")
+        text = "\n".join(lines[start : start + 250])
+        (tmp_path / f"part-{number}.json").write_text(f"{text}\n\n")
     assert in_arrival_order(read_json_lines(session, str(tmp_path))) == lines
 
 
@@ -67,7 +69,8 @@ def test_json_arrays_keep_their_order_and_odd_elements(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps(elements[:3], indent=4))
     (tmp_path / "b.json").write_text(json.dumps(elements[3:]))
     (tmp_path / "c.json").write_text("[]")
-    assert list(map(json.loads, in_arrival_order(read_json_arrays(spark, str(tmp_path))))) == elements
+    texts = in_arrival_order(read_json_arrays(spark, str(tmp_path)))
+    assert list(map(json.loads, texts)) == elements
 
 
 @pytest.mark.parametrize("text", ['[{"id": 1}', '{"id": 1}', "[1] [2]"])

@@ -51,7 +51,8 @@ def test_month_label(check):
 def test_loose_date_takes_short_months_and_days_but_nothing_else(check):
     refused = ["", "2021", "2021-01", "2021-02-30", " 2021-01-05", "2021-01-05\n", "0000-01-01"]
     accepted = {"2021-1-5": date(2021, 1, 5), "2020-02-29": date(2020, 2, 29)}
-    check(dates.loose_date, "string", {**dict.fromkeys([*refused, "2021-01-05T00", None]), **accepted})
+    cases = {**dict.fromkeys([*refused, "2021-01-05T00", None]), **accepted}
+    check(dates.loose_date, "string", cases)
 
 
 def test_epoch_nanos_go_to_the_nearest_second_with_halves_away_from_zero(check):
@@ -68,7 +69,10 @@ def test_epoch_nanos_go_to_the_nearest_second_with_halves_away_from_zero(check):
 
 
 def test_days_are_utc_days(check):
-    cases = {at("30 23:59:59.999999"): date(2024, 1, 30), at("1969-12-31 12:00"): date(1969, 12, 31)}
+    cases = {
+        at("30 23:59:59.999999"): date(2024, 1, 30),
+        at("1969-12-31 12:00"): date(1969, 12, 31),
+    }
     check(dates.utc_date, "timestamp", cases)
     cases = {at("30 23:59:59"): True, at("31 00:00"): False, None: False}
     check(lambda time: dates.before_day_of(time, at("31 12:00")), "timestamp", cases)

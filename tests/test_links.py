@@ -60,7 +60,8 @@ def test_connected_components(spark, max_edges_in_a_task):
             found |= new
         return frozenset(found)
 
-    labelled = tuples(connected_components(frame(spark, edges, "a int, b int"), max_edges_in_a_task))
+    graph = frame(spark, edges, "a int, b int")
+    labelled = tuples(connected_components(graph, max_edges_in_a_task))
     components = {frozenset(n for n, c in labelled if c == label) for _, label in labelled}
     assert [node for node, _ in labelled] == sorted(neighbours)
     assert components == set(map(reachable, neighbours))
@@ -103,11 +104,15 @@ def test_no_spelling_within_two_edits_is_missed(spark, small_block):
     def mistype(text):
         for _ in range(draw.randrange(4)):
             place = draw.randrange(len(text) + 1)
-            text = text[:place] + draw.choice(["", "", *letters]) + text[place + draw.randrange(2) :]
+            typed, skipped = draw.choice(["", "", *letters]), draw.randrange(2)
+            text = text[:place] + typed + text[place + skipped :]
         return text
 
     probes = {mistype(text) for text in sorted(candidates) * 8}
-    sides = (frame(spark, [(0, t) for t in side], "block int, text string") for side in (probes, candidates))
+    sides = (
+        frame(spark, [(0, text) for text in side], "block int, text string")
+        for side in (probes, candidates)
+    )
     found = nearest_spelling(*sides, ["block"], "text", small_block)
     expected = [(text, *nearest(text, candidates)) for text in sorted(probes)]
     assert tuples(found.drop("block")) == [row for row in expected if row[1] is not None]
@@ -126,7 +131,7 @@ def test_orphan_notes_find_their_nearest_address(spark, test_data, tmp_path):
 
     listed = pairs("sold_homes")
     expected = [
-        (*pair, count, *nearest(pair[1], [home[1] for home in listed if block(*home) == block(*pair)]))
+        (*pair, count, *nearest(pair[1], [a for p, a in listed if block(p, a) == block(*pair)]))
         for pair, count in sorted(pairs("note_history").items())
         if pair not in listed
     ]

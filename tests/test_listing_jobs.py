@@ -18,7 +18,7 @@ from feedweir.plans.listings.cursor import PullStore, ingest_pulls
 from feedweir.plans.listings.ingest import IngestReport, ingest_listings, open_homes
 from feedweir.plans.listings.schema import ADDRESS, OPT_OUT, PHONE, read_notes
 from feedweir.plans.listings.sync import annotation_sync, sync_homes
-from feedweir.sources.tables import SCHEMAS, read_table
+from feedweir.sources.tables import SCHEMAS
 from feedweir.storage.table import Table
 from tests.support import Stop, at, file_states, frame, records, stop, tuples
 
@@ -106,7 +106,8 @@ def test_callers_edits_carry_over_from_day_to_day(spark, tmp_path):
     edit_worksheet(store, {"a": {"notes": ""}})
     third = run_call_list(feed, store, at("03 12:00"))
     assert third.listings.failed
-    assert {address: row["notes"] for address, row in edit_worksheet(store, {}).items()} == {"a": typed}
+    sheet = edit_worksheet(store, {})
+    assert (list(sheet), sheet["a"]["notes"]) == (["a"], typed)
 
 
 def test_nothing_changes_if_the_notes_cannot_be_saved(spark, tmp_path):
@@ -127,7 +128,8 @@ def test_the_one_pass_backfill_equals_running_day_by_day(spark, tables, tmp_path
         return draw.choice(["a", "b", "c", "", None]), draw.choice(["1", "2", "3", "4", None]), time
 
     def cells():
-        return {OPT_OUT: draw.choice(["", "", None, "x"]), "notes": draw.choice(["n", "m", "", None])}
+        opt_out = draw.choice(["", "", None, "x"])
+        return {OPT_OUT: opt_out, "notes": draw.choice(["n", "m", "", None])}
 
     drawn = [keys_and_time() for _ in range(150)]
     feed = feed_of(spark, *(listing(n, time, *keys) for n, (*keys, time) in enumerate(drawn)))

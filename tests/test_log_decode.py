@@ -21,8 +21,9 @@ def assert_decodes(spark, column, cases):
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    bad_times = [None, 1704100000, "", "soon", "2024-01-05", "2024-01-05T10:00", "2024-02-30 10:00:00"]
-    bad_times += [f"2024-01-05T{end}" for end in ("24:00:00", "10:00:60", "10:00:00.", "10:00:00+05")]
+    bad_clocks = ("10:00", "24:00:00", "10:00:60", "10:00:00.", "10:00:00+05")
+    bad_times = [None, 1704100000, "", "soon", "2024-01-05", "2024-02-30 10:00:00"]
+    bad_times += [f"2024-01-05T{clock}" for clock in bad_clocks]
     cases = [
         (payload(), None),
         (payload(insertId=None, severity=None), None),

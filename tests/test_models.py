@@ -83,7 +83,8 @@ def test_risk_ranks_later_opt_outs_above_the_rest(spark, sample, tmp_path):
 
     test = found[found.data_split == "test"]
     opted_out = test.opted_out.astype(bool)
-    area = (np.sign(np.subtract.outer(test.risk[opted_out].values, test.risk[~opted_out].values)).mean() + 1) / 2
+    gaps = np.subtract.outer(test.risk[opted_out].values, test.risk[~opted_out].values)
+    area = (np.sign(gaps).mean() + 1) / 2
     assert area >= 0.62
     assert ModelFolder(spark, str(tmp_path)).scores()["test_auc"] == pytest.approx(area, abs=0.01)
 
@@ -119,7 +120,9 @@ def test_a_single_bare_training_row_is_enough(spark, tables):
             {"home_id": 1, PHONE: "1", ADDRESS: "a", **settled},
             {"home_id": 2, PHONE: "2", ADDRESS: "b", "list_price": 100.0, "city": "unseen"},
         ],
-        note_history=[{"note_id": 1, PHONE: "1", ADDRESS: "a", OPT_OUT: "x", "ts_job": at("02 06:00")}],
+        note_history=[
+            {"note_id": 1, PHONE: "1", ADDRESS: "a", OPT_OUT: "x", "ts_job": at("02 06:00")}
+        ],
         movie_source=[{"id": 1, **rated}, {"id": 2, "popularity": -5.0, "genre_ids": [None, 9]}],
     )
     assert tuples(listing_price_model(spark, data_dir)) == [(2, 100.0, pytest.approx(100))]

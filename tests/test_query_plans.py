@@ -73,4 +73,4 @@ def test_steps_over_one_key_share_one_shuffle(plan_of, name):
     "name", ["fetch_failure_context", "notes_as_of_ingestion", "sync_delete_audit"]
 )
 def test_range_and_as_of_matches_need_no_broadcast_and_no_nested_loop(plan_of, name):
-    assert not [found for found in operators(plan_of(name)) if re.match("Broadcast|Cartesian", found)]
+    assert not re.search("Broadcast|Cartesian", " ".join(operators(plan_of(name))))

@@ -15,7 +15,7 @@ from feedweir.operators.asof import join_as_of
 from feedweir.operators.cooldown import fire_with_cooldown
 from feedweir.operators.ordered import scan_keys, stretches, with_session_start
 from feedweir.operators.quantiles import Histogram
-from tests.support import at, frame, records, tuples
+from tests.support import at, frame, tuples
 
 SCHEMA = "key string, time timestamp, id int, value int"
 MINUTE = timedelta(minutes=1)
@@ -118,7 +118,8 @@ def test_exact_quantiles(spark, either_way):
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     counts = frame(spark, [*rows, (0, None)], "key int, value int").groupBy("key", "value").count()
     histogram = Histogram(counts, ["key"], "value", "count")
-    found = histogram.groups().agg(histogram.median().alias("m"), histogram.percentile(95).alias("p"))
+    quantiles = (histogram.median().alias("median"), histogram.percentile(95).alias("p95"))
+    found = histogram.groups().agg(*quantiles)
     assert tuples(found) == [(0, None, None)] + [
         (size, statistics.median(values), sorted(values)[math.ceil(size * 95 / 100) - 1])
         for size, values in groups.items()
@@ -137,4 +138,4 @@ def test_cooldown(spark, max_times_in_a_row):
     fired = fire_with_cooldown(
         frame(spark, rows, SCHEMA), "key", ("time", "id"), wait, max_times_in_a_row
     )
-    assert sorted((row["id"], row["suppressed"]) for row in records(fired)) == sorted(expected.items())
+    assert tuples(fired, "id", "suppressed") == sorted(expected.items())

@@ -25,7 +25,8 @@ def test_a_table_is_created_once_and_starts_empty(spark, tmp_path):
     table = Table(spark, str(tmp_path)).create_if_absent("id bigint, note string")
     assert (table.read().columns, table.read().count()) == (["id", "note"], 0)
     table.append(spark.range(2))
-    assert tuples(Table(spark, str(tmp_path)).create_if_absent("x int").read()) == [(0, None), (1, None)]
+    reopened = Table(spark, str(tmp_path)).create_if_absent("x int")
+    assert tuples(reopened.read()) == [(0, None), (1, None)]
 
 
 def test_appending_touches_neither_imported_nor_stored_files(spark, tmp_path):

@@ -45,7 +45,7 @@ def silences(messages, root):
     return services.silences(services.maintain_gaps(heard, root), DEFAULT_RUN_TIME)
 
 
-LOG, FEED, NOTES = ["log_messages"], ["listing_feed"], ["note_history"]
+LOG, FEED, HOMES, NOTES = ["log_messages"], ["listing_feed"], ["sold_homes"], ["note_history"]
 JOBS = {
     "alerts": (outbox_lines, LOG, LOG_NORMALIZE),
     "dead letters": (alerts.maintain_dead_letters, LOG, sql.LOG_DEAD_LETTERS),
@@ -58,7 +58,7 @@ JOBS = {
     "notes": (listings.maintain_note_state, NOTES, sql.STREAM_NOTE_STATE),
     "pending": (listings.maintain_pending_listings, FEED, sql.STREAM_LISTING_STATE),
     "callable": (listings.maintain_callable_listings, FEED, sql.STREAM_CALLABLE_LISTINGS),
-    "contacts": (listings.maintain_first_contacts, ["sold_homes", *NOTES], sql.STREAM_FIRST_CONTACT),
+    "contacts": (listings.maintain_first_contacts, HOMES + NOTES, sql.STREAM_FIRST_CONTACT),
 }
 
 
@@ -97,9 +97,10 @@ def test_parts_restarts_and_a_replay_change_nothing(session, data_dir, tmp_path,
             file = Path(table_path(tmp_path, table), f"{part}.parquet")
             write_rows(file, table, stored_rows(data_dir, table)[part::3])
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+            with monkeypatch.context() as patch:
                 stop_after_each_batch(patch)
-                run()
+                with pytest.raises(StreamingQueryException, match=Stop.__name__):
+                    run()
         else:
             result = run()
     assert_matches_sql(result, statement, data_dir)
@@ -123,7 +124,7 @@ def deliver(session, folder, *times):
 def test_an_open_incident_grows_and_a_late_error_joins_two(session, tmp_path):
     def incidents(*times):
         found = services.maintain_incidents(deliver(session, tmp_path, *times), f"{tmp_path}/job")
-        return [(f"{start:%H:%M}", errors) for start, errors in tuples(found, "started_at", "errors")]
+        return [(f"{start:%H:%M}", n) for start, n in tuples(found, "started_at", "errors")]
 
     assert incidents("05 08:00", "05 10:00") == [("08:00", 1), ("10:00", 1)]
     assert incidents("05 10:10", "05 10:30") == [("08:00", 1), ("10:00", 2), ("10:30", 1)]
@@ -133,7 +134,8 @@ def test_an_open_incident_grows_and_a_late_error_joins_two(session, tmp_path):
 
 def test_the_cooldown_lasts_across_a_restart(session, tmp_path):
     def fired(*times):
-        found = services.maintain_fired_alerts(deliver(session, tmp_path, *times), f"{tmp_path}/job")
+        queue = deliver(session, tmp_path, *times)
+        found = services.maintain_fired_alerts(queue, f"{tmp_path}/job")
         return [(f"{time:%H:%M}", n) for time, n in tuples(found, "published_at", "suppressed")]
 
     assert fired("05 08:00", "05 10:00", "05 10:05") == [("08:00", 0), ("10:00", 1)]
@@ -148,11 +150,13 @@ def test_digests_are_bounded_and_delivered_again_after_a_failure(session, data_d
         run(stop)
     sent = []
     tables = run(lambda digests: sent.extend(records(digests)))
-    assert len({digest["digest_id"] for digest in sent}) == len(sent) == tables.outbox.read().count()
+    assert sorted((d["digest_id"],) for d in sent) == tuples(tables.outbox.read(), "digest_id")
+    assert len({digest["digest_id"] for digest in sent}) == len(sent)
     for digest in sent:
         assert 1 <= len(digest["lines"]) <= 100 and digest["subject"].endswith(">= WARNING")
         assert all(line["text_payload"] in digest["body_text"] for line in digest["lines"])
-    handled = [line for digest in sent for line in digest["lines"]] + records(tables.dead_letters.read())
+    handled = [line for digest in sent for line in digest["lines"]]
+    handled += records(tables.dead_letters.read())
     assert Counter(row["queue_id"] for row in handled) == Counter(
         row["queue_id"] for row in stored_rows(data_dir, *LOG)
     )

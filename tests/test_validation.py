@@ -17,6 +17,7 @@ from feedweir.plans.movies.schema import MOVIE
 from tests.support import frame, records
 
 BAD = ["bad_value"]
+JSON_NUMBER = r"-?(0|[1-9][0-9]{0,20})(\.[019]{1,22})?([eE][+-]?[0-2]?[0-9])?"
 
 CONVERSIONS = {
     "string": {'" é\\n"': " é\n", '""': "", "null": None, "32801": BAD, "true": BAD, "[]": BAD},
@@ -71,13 +72,7 @@ def test_conversions(spark, sql_type):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(
-    st.lists(
-        st.from_regex(r"-?(0|[1-9][0-9]{0,20})(\.[019]{1,22})?([eE][+-]?[0-2]?[0-9])?", fullmatch=True),
-        min_size=25,
-        max_size=40,
-    )
-)
+@given(st.lists(st.from_regex(JSON_NUMBER, fullmatch=True), min_size=25, max_size=40))
 def test_integers_agree_with_exact_arithmetic(spark, numbers):
     def exactly(text):
         number = Decimal(text)
@@ -96,7 +91,9 @@ def test_only_one_whole_json_object_is_a_record(spark):
 
 def test_a_record_gets_all_of_its_errors(spark):
     texts = ['{"ID": 1, "title": 5, "genre_ids": [null, "x"], "unknown": []}', '{"id": null}']
-    several, null_id = ([tuple(e.values()) for e in r["errors"]] for r in validate(spark, MOVIE, texts))
+    several, null_id = (
+        [tuple(error.values()) for error in row["errors"]] for row in validate(spark, MOVIE, texts)
+    )
     assert several == [("id", "missing"), ("genre_ids", "bad_value"), ("title", "bad_value")]
     assert null_id == [("id", "missing")]
 

@@ -1,7 +1,7 @@
 """A copy of the sample tables made as awkward as their guarantees allow.
 
-A third of the rows share one key, every column that may be null sometimes is, times tie, rows repeat
-where they may, and the order is shuffled. The damaged text is made up for the tests.
+A third of the rows share one key, every column that may be null sometimes is, times tie, rows
+repeat where they may, and the order is shuffled. The damaged text is made up for the tests.
 """
 
 from __future__ import annotations
