@@ -43,7 +43,7 @@ from feedweir.plans.listings.sync import (
     is_opted_out,
     take_notes,
 )
-from feedweir.sources.tables import read_table
+from feedweir.sources.tables import read_for_parsing
 from feedweir.storage.scratch import cut_lineage, scratch_path
 from feedweir.storage.table import Table
 
@@ -159,7 +159,7 @@ def call_list_backfill(
 ) -> DataFrame:
     """Replay a month of daily runs, store the final listing table, and count each day's rows."""
     return backfill_homes(
-        read_table(spark, data_dir, "listing_feed"),
+        read_for_parsing(spark, data_dir, "listing_feed"),
         read_notes(spark, data_dir),
         open_homes(spark, scratch_path(spark, "homes")),
         DailyRuns(first_run, days),

@@ -15,7 +15,7 @@ from feedweir.plans.listings.ingest import IngestReport, ingest_listings, open_h
 from feedweir.plans.listings.notes import capture_notes, open_notes, read_sheet_notes
 from feedweir.plans.listings.schema import ADDRESS, HOME_ORDER, LISTING, NOTES, read_homes
 from feedweir.plans.listings.sync import sync_homes
-from feedweir.sources.tables import DEFAULT_RUN_TIME, read_table, table_path
+from feedweir.sources.tables import DEFAULT_RUN_TIME, read_for_parsing, read_table, table_path
 from feedweir.sources.worksheet import read_cells, write_worksheet
 from feedweir.storage import files
 from feedweir.storage.scratch import scratch_path
@@ -121,14 +121,14 @@ def call_list_cycle(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Run the listing job once, and return the list that it published."""
-    return _run_from_tables(data_dir, read_table(spark, data_dir, "listing_feed"), run_time)
+    return _run_from_tables(data_dir, read_for_parsing(spark, data_dir, "listing_feed"), run_time)
 
 
 def call_list_from_pulls(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Run the listing job on the stored pulls from the cursor-paged feed, and return its list."""
-    attempts = read_table(spark, data_dir, "listing_pages")
+    attempts = read_for_parsing(spark, data_dir, "listing_pages")
     return _run_from_tables(data_dir, as_change_feed(attempts, run_time), run_time)
 
 
@@ -136,7 +136,7 @@ def call_list_next_day(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Run the listing job on two days, the second from stored state only, and return its list."""
-    feed = read_table(spark, data_dir, "listing_feed")
+    feed = read_for_parsing(spark, data_dir, "listing_feed")
     return _run_from_tables(data_dir, feed, run_time, run_time + timedelta(days=1))
 
 

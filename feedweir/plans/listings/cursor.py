@@ -24,7 +24,7 @@ from feedweir.plans.listings.ingest import STATUS, SYSTEM
 from feedweir.plans.listings.schema import LISTING
 from feedweir.session import side_by_side
 from feedweir.sources import responses
-from feedweir.sources.tables import read_table
+from feedweir.sources.tables import read_for_parsing
 from feedweir.storage.scratch import cached, cut_lineage, scratch_path
 from feedweir.storage.snapshots import as_struct
 from feedweir.storage.table import Table
@@ -124,7 +124,10 @@ def as_change_feed(attempts: DataFrame, run_time: datetime) -> DataFrame:
     The feed has filtered them already, so all count as pending and as changed at ``run_time``.
     ``record_id`` rises with pull, page and place in the page.
     """
-    loadable = cut_lineage(_loadable_pages(attempts, cut_lineage(walk_pages(attempts))))
+    pages = cut_lineage(walk_pages(attempts))
+    if broken := pull_outcomes(pages).where(F.col("outcome") != COMPLETE).count():
+        log.warning("%d pulls broke off and are left out", broken)
+    loadable = cut_lineage(_loadable_pages(attempts, pages))
     size = F.zeroifnull("records")
     summed = scan_keys(loadable, [], ["pull_id", "page_no"], running_sum={"so_far": size})
     records = _records_of(attempts, summed.withColumn("offset", F.col("so_far") - size), "offset")
@@ -190,11 +193,11 @@ def ingest_pulls(attempts: DataFrame, store: PullStore) -> int:
 
 def listing_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every pull to its end: complete, failed, missing a page or caught in a loop."""
-    return pull_outcomes(walk_pages(read_table(spark, data_dir, "listing_pages")))
+    return pull_outcomes(walk_pages(read_for_parsing(spark, data_dir, "listing_pages")))
 
 
 def listing_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings of all complete pulls, and return them as stored."""
     store = PullStore.under(spark, scratch_path(spark, "pulls"))
-    ingest_pulls(read_table(spark, data_dir, "listing_pages"), store)
+    ingest_pulls(read_for_parsing(spark, data_dir, "listing_pages"), store)
     return store.listings.read()

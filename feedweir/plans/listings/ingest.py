@@ -14,7 +14,7 @@ from feedweir.operators.gates import INVALID, TOTAL, VALID, reconciled_counts
 from feedweir.operators.validation import valid_rows, without_valid_text
 from feedweir.plans.listings.schema import HOMES_SCHEMA, LISTING, NOTES, with_origin
 from feedweir.plans.listings.validation import listing_errors
-from feedweir.sources.tables import DEFAULT_RUN_TIME, read_table, table_path
+from feedweir.sources.tables import DEFAULT_RUN_TIME, read_for_parsing, table_path
 from feedweir.storage.scratch import cached, scratch_path
 from feedweir.storage.table import Table
 
@@ -103,6 +103,6 @@ def listing_ingest(
     """Append the day's listings, and return the whole table with the origin of each row."""
     root = scratch_path(spark, "listings")
     homes = open_homes(spark, f"{root}/homes", table_path(data_dir, "sold_homes"))
-    feed = read_table(spark, data_dir, "listing_feed")
+    feed = read_for_parsing(spark, data_dir, "listing_feed")
     ingest_listings(feed, homes, Table(spark, f"{root}/quarantine"), run_time)
     return with_origin(homes.read(), "home_id", imported="stored", appended="feed")

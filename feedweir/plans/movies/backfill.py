@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.errors import GateError
 from feedweir.plans.movies.gold import load_gold, open_gold
-from feedweir.plans.movies.medallion import CLEANED, REJECTED, ledger_entry
+from feedweir.plans.movies.medallion import CLEANED, REJECTED, ledger_entry, silver_entries
 from feedweir.plans.movies.schema import MovieLake
 from feedweir.plans.movies.silver import build_silver, landed_records, read_silver
 from feedweir.storage.ledger import Ledger
@@ -21,36 +24,35 @@ _REPORT_SCHEMA = """
     gold_votes bigint"""
 
 
-def clean_archive(bronze: DataFrame, lake: MovieLake) -> None:
-    """Write silver, in one pass, for all archived runs that the ledger does not know yet."""
+def clean_archive(bronze: DataFrame, lake: MovieLake) -> list[date]:
+    """Write silver for all runs that are new to the ledger, and return those waiting for gold."""
     ledger = Ledger(bronze.sparkSession, lake.ledger)
     new = bronze.where(~F.col("run_date").isin(list(ledger.entries)))
     if not new.isEmpty():
-        ledger.record(
-            {
-                run.run_date: ledger_entry(CLEANED if run.passed else REJECTED, run)
-                for run in build_silver(new, lake)
-            }
-        )
+        ledger.record(silver_entries(build_silver(new, lake)))
+    return ledger.runs(CLEANED)
 
 
-def backfill_gold(bronze: DataFrame, lake: MovieLake) -> DataFrame:
-    """Clean and upsert every run not yet loaded, one commit each, and report on all runs.
+def load_runs(spark: SparkSession, lake: MovieLake, runs: Sequence[date]) -> None:
+    """Upsert the silver of ``runs``, oldest first, with a commit and a ledger entry for each.
 
-    A stopped backfill is resumed by calling this again. Each commit is labelled with its run, so
-    even a stop between a commit and its ledger entry neither repeats nor skips a run.
+    Each commit is labelled with its run, so even a stop between a commit and its ledger entry
+    neither repeats nor skips a run.
     """
-    spark = bronze.sparkSession
-    clean_archive(bronze, lake)
     ledger, gold = Ledger(spark, lake.ledger), open_gold(spark, lake.gold)
-    waiting, loaded = ledger.runs(CLEANED), ledger.runs(LOADED)
-    if waiting and loaded and waiting[0] < loaded[-1]:
-        raise GateError(f"the run of {waiting[0]} is older than gold; backfill into a new folder")
     silver = read_silver(spark, lake)
-    for run in waiting:
+    for run in sorted(runs):
+        if any(loaded > run for loaded in ledger.runs(LOADED)):
+            raise GateError(f"the run of {run} is older than gold; backfill into a new folder")
         commit = load_gold(gold, silver.where(F.col("run_date") == run), label=run.isoformat())
         ledger.record({run: {**ledger_entry(LOADED), **commit.metrics}})
-    return _report(spark, ledger)
+
+
+def backfill_gold(bronze: DataFrame, lake: MovieLake) -> DataFrame:
+    """Clean and load every run not yet loaded, and report on all runs. Call again to resume."""
+    spark = bronze.sparkSession
+    load_runs(spark, lake, clean_archive(bronze, lake))
+    return _report(spark, Ledger(spark, lake.ledger))
 
 
 def _report(spark: SparkSession, ledger: Ledger) -> DataFrame:
@@ -65,11 +67,12 @@ def _report(spark: SparkSession, ledger: Ledger) -> DataFrame:
 
 
 def movie_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill gold in two sittings, of which the first stops once silver is written.
+    """Backfill gold in two sittings, of which the first stops halfway through the upserts.
 
     Returns per run whether it was loaded or rejected, its inserts and updates, and gold's rows
     and votes after it.
     """
-    lake = MovieLake.under(scratch_path(spark, "movies"))
-    clean_archive(landed_records(spark, data_dir), lake)
-    return backfill_gold(landed_records(spark, data_dir), lake)
+    archive, lake = landed_records(spark, data_dir), MovieLake.under(scratch_path(spark, "movies"))
+    waiting = clean_archive(archive, lake)
+    load_runs(spark, lake, waiting[: len(waiting) // 2])
+    return backfill_gold(archive, lake)

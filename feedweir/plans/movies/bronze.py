@@ -17,7 +17,7 @@ from feedweir.plans.movies.schema import MovieLake
 from feedweir.session import side_by_side
 from feedweir.sources import responses
 from feedweir.sources.json_files import read_json_arrays, read_json_lines
-from feedweir.sources.tables import read_for_parsing, read_table
+from feedweir.sources.tables import read_for_parsing
 from feedweir.storage.scratch import cut_lineage, scratch_path
 from feedweir.storage.snapshots import read_snapshot, replace_partitions
 
@@ -142,7 +142,7 @@ def movie_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the movie feed's pages as bronze snapshots, and list the records as stored."""
     lake = MovieLake.under(scratch_path(spark, "movies"))
-    land_bronze(read_table(spark, data_dir, "movie_pages"), lake)
+    land_bronze(read_for_parsing(spark, data_dir, "movie_pages"), lake)
     stored = read_bronze(spark, lake.bronze)
     return with_parsed_json(stored, "record", F.col("raw_json"), object_with(["title"])).select(
         "run_date",

@@ -34,6 +34,7 @@ def movie_discover_top(spark: SparkSession, data_dir: str, pages: int = 3) -> Da
         .orderBy(*order)
         .limit(pages * PAGE_SIZE)
     )
+    # Only the rows of those pages are left to be numbered.
     position = F.col("position")
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1).select(
         "id",

@@ -11,7 +11,7 @@ from feedweir.functions.dates import month_label, months_since_year_zero, years_
 from feedweir.operators.skew import find_hot_keys, gather_by
 from feedweir.plans.movies.gold import with_release_day
 from feedweir.plans.movies.schema import POPULARITY_TIERS, RATING_BUCKETS, MovieLake
-from feedweir.session import side_by_side
+from feedweir.session import default_settings, side_by_side
 from feedweir.sources.tables import expose, read_table
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.snapshots import read_snapshot, replace_partitions, write_snapshot
@@ -110,6 +110,15 @@ def refresh_months(enriched: DataFrame, path: str, load_no: int) -> None:
     replace_partitions(gather_by(rows, ["yr_mo"], is_large, rows.columns), path, "yr_mo")
 
 
+def read_months(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The SQL ``columns`` of a mart stored by month."""
+    # By default Spark starts a task for each folder that it lists, and a century has 1,200.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with default_settings(spark, listing_tasks):
+        return read_snapshot(spark, path, columns)
+
+
 def movie_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the fact mart, computed on demand, so a report reads only the columns it uses."""
     return fact_rows(enrich(stage(read_table(spark, data_dir, "movie_source"))))
@@ -148,7 +157,7 @@ def movie_mart_incremental(
     refresh_months(enriched.where(released.isNull() | (released < loaded_before)), path, 1)
     for _ in range(2):
         refresh_months(enriched.where(released >= refreshed_from.replace(day=1)), path, 2)
-    stored = read_snapshot(spark, path, "yr_mo string, id bigint, load_no int")
+    stored = read_months(spark, path, "yr_mo string, id bigint, load_no int")
     return stored.groupBy("yr_mo").agg(
         F.count("*").alias("mart_rows"),
         F.count_distinct("id").alias("movies"),

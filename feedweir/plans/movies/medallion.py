@@ -19,7 +19,7 @@ from feedweir.plans.movies.marts import build_marts, open_models
 from feedweir.plans.movies.quality import check_models
 from feedweir.plans.movies.schema import MovieLake
 from feedweir.plans.movies.silver import build_silver, read_silver
-from feedweir.sources.tables import read_table, table_path
+from feedweir.sources.tables import read_for_parsing, table_path
 from feedweir.storage.ledger import Ledger
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.snapshots import read_snapshot
@@ -36,6 +36,11 @@ def ledger_entry(status: str, counts: Row | None = None) -> dict[str, Any]:
     return {"status": status, **kept}
 
 
+def silver_entries(runs: list[Row]) -> dict[date, dict[str, Any]]:
+    """The ledger entries of runs that have been through the gate."""
+    return {run.run_date: ledger_entry(CLEANED if run.passed else REJECTED, run) for run in runs}
+
+
 def run_medallion(
     pages: DataFrame,
     lake: MovieLake,
@@ -73,10 +78,8 @@ def _land(pages: DataFrame, lake: MovieLake, ledger: Ledger) -> None:
 def _clean(spark: SparkSession, lake: MovieLake, ledger: Ledger) -> None:
     if waiting := ledger.runs(LANDED):
         bronze = read_bronze(spark, lake.bronze).where(F.col("run_date").isin(waiting))
-        entries = dict.fromkeys(waiting, ledger_entry(REJECTED))
-        for run in build_silver(bronze, lake):
-            entries[run.run_date] = ledger_entry(CLEANED if run.passed else REJECTED, run)
-        ledger.record(entries)
+        if_empty = dict.fromkeys(waiting, ledger_entry(REJECTED))
+        ledger.record(if_empty | silver_entries(build_silver(bronze, lake)))
 
 
 def _merge(spark: SparkSession, lake: MovieLake, ledger: Ledger, imported: str | None) -> None:
@@ -108,7 +111,7 @@ def _current_silver(spark: SparkSession, lake: MovieLake, ledger: Ledger) -> Dat
 def movie_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole movie job, and return gold with each movie's bands from the fact mart."""
     lake = MovieLake.under(scratch_path(spark, "movies"))
-    pages = read_table(spark, data_dir, "movie_pages")
+    pages = read_for_parsing(spark, data_dir, "movie_pages")
     run_medallion(pages, lake, imported_gold=table_path(data_dir, "movie_gold"))
     bands = "id bigint, popularity_tier string, rating_bucket string"
     gold = open_gold(spark, lake.gold).read()

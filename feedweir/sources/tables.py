@@ -79,19 +79,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for a table of raw JSON that is about to be parsed.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the batch or stream that is read from ``path`` over the cores, if it needs that.
 
-    A table of fewer row groups than there are cores would leave most of them idle during the
-    costliest step, so it is spread out first. A larger table is not shuffled.
+    A table of fewer row groups than there are cores would leave most of them idle while its JSON
+    is parsed, which is the costliest step. A larger table is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    size = files.total_bytes(spark, table_path(data_dir, name))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = max(len(rows.inputFiles()), size // _ROW_GROUP_BYTES)
+    size, file_count = files.usage(rows.sparkSession, path)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    splits = max(file_count, size // _ROW_GROUP_BYTES)
     return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a table of raw JSON that is about to be parsed."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def expose(rows: DataFrame, name: str) -> DataFrame:
     """Offer ``rows`` to SQL under ``name`` without copying them, and read them by that name."""
     with _naming:

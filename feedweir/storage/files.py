@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from feedweir.errors import StorageError
 
 
+class Usage(NamedTuple):
+    """How much is stored at a path."""
+
+    total_bytes: int
+    file_count: int
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -40,10 +47,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def usage(spark: SparkSession, path: str) -> Usage:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return Usage(summary.getLength(), summary.getFileCount())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -14,7 +14,7 @@ from feedweir.plans.logs.digests import fold_digests
 from feedweir.session import side_by_side
 from feedweir.storage.scratch import cached, scratch_path
 from feedweir.storage.table import Table
-from feedweir.streaming.runner import run_stream, stream_table, upsert_stream
+from feedweir.streaming.runner import run_stream, stream_for_parsing, upsert_stream
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +44,9 @@ class AlertTables:
 
 
 def _digests(alerts: DataFrame, batch_label: str) -> DataFrame:
-    # Numbering within each input split needs no shuffle, and a split is always read in the same
-    # order, so a task that is run again fills the same digests.
-    digests = fold_digests(alerts, F.monotonically_increasing_id())
+    # Each task numbers its own alerts. Sorting them first makes a task that is run again fill the
+    # same digests.
+    digests = fold_digests(alerts.sortWithinPartitions("queue_id"), F.monotonically_increasing_id())
     return digests.withColumn("digest_id", F.concat_ws("-", F.lit(batch_label), "digest_no"))
 
 
@@ -105,12 +105,12 @@ def maintain_dead_letters(messages: DataFrame, root: str, every: str | None = No
 
 def log_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue, and return the outbox with one row per line of a digest."""
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_for_parsing(spark, data_dir, "log_messages")
     tables = run_alerts(messages, scratch_path(spark, "alerts"))
     return tables.outbox.read().select("digest_id", "subject", F.inline("lines"))
 
 
 def log_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue, and return each message that had to be set aside."""
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_for_parsing(spark, data_dir, "log_messages")
     return maintain_dead_letters(messages, scratch_path(spark, "dead-letters"))

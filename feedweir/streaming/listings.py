@@ -19,7 +19,7 @@ from feedweir.plans.listings.sync import CurrentNotes, is_opted_out, take_notes
 from feedweir.plans.listings.validation import listing_errors
 from feedweir.storage.scratch import cached, cut_lineage, scratch_path
 from feedweir.storage.table import DELETED, KeyedTable, Table
-from feedweir.streaming.runner import run_stream, stream_table, upsert_stream
+from feedweir.streaming.runner import run_stream, stream_for_parsing, stream_table, upsert_stream
 
 CONTACT_WITHIN = timedelta(hours=72)
 
@@ -147,13 +147,13 @@ def stream_note_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into the set of currently pending listings."""
-    feed = stream_table(spark, data_dir, "listing_feed")
+    feed = stream_for_parsing(spark, data_dir, "listing_feed")
     return maintain_pending_listings(feed, scratch_path(spark, "pending-listings"))
 
 
 def stream_callable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into the pending listings that callers may ring."""
-    feed, history = stream_table(spark, data_dir, "listing_feed"), read_notes(spark, data_dir)
+    feed, history = stream_for_parsing(spark, data_dir, "listing_feed"), read_notes(spark, data_dir)
     return maintain_callable_listings(feed, history, scratch_path(spark, "callable-listings"))
 
 

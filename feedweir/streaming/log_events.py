@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedweir.plans.logs.decode import ERROR, EVENT_COLUMNS, WARNING, delivered_events
 from feedweir.storage.scratch import scratch_path
 from feedweir.streaming.dedup import first_arrivals
-from feedweir.streaming.runner import append_stream, stream_table, upsert_stream
+from feedweir.streaming.runner import append_stream, stream_for_parsing, upsert_stream
 
 WINDOW_LENGTH, WINDOW_STEP = "1 hour", "15 minutes"
 
@@ -35,11 +35,11 @@ def maintain_window_counts(messages: DataFrame, root: str, every: str | None = N
 
 def stream_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into distinct events with true instants and ranked severities."""
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_for_parsing(spark, data_dir, "log_messages")
     return maintain_events(messages, scratch_path(spark, "log-events"))
 
 
 def stream_log_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into sliding one-hour counts, in which late events still count."""
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_for_parsing(spark, data_dir, "log_messages")
     return maintain_window_counts(messages, scratch_path(spark, "window-counts"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.session import default_settings
-from feedweir.sources.tables import SCHEMAS, read_table, table_path
+from feedweir.sources.tables import SCHEMAS, read_table, spread_if_small, table_path
 from feedweir.storage import files
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.table import DELETED, KeyedTable, Table
@@ -34,7 +34,9 @@ def stream_files(
         folder, _, name = files.absolute(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"  # The file source takes a pattern, but not a plain file.
     limit = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+    # By default a file is passed over if it turns up with a date a week older than the newest.
+    options = {"maxBytesPerTrigger": limit, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +44,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`stream_table`, for a table of raw JSON that is about to be parsed."""
+    return spread_if_small(stream_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_in_batches(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
     """One input table as a stream of about ``batches`` batches.
 
@@ -52,7 +59,7 @@ def stream_in_batches(spark: SparkSession, data_dir: str, name: str, batches: in
         path = scratch_path(spark, name)
         share = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
         rows.withColumn("share", share).write.partitionBy("share").parquet(path)
-    batch_bytes = files.total_bytes(spark, path) // batches + 1
+    batch_bytes = files.usage(spark, path).total_bytes // batches + 1
     return stream_files(spark, path, SCHEMAS[name], batch_bytes).select(rows.columns)
 
 

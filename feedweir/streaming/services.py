@@ -20,7 +20,7 @@ from feedweir.plans.logs.decode import ERROR, WARNING, decode, delivered_events,
 from feedweir.sources.tables import DEFAULT_RUN_TIME
 from feedweir.storage.scratch import cut_lineage, scratch_path
 from feedweir.streaming.dedup import row_digest
-from feedweir.streaming.runner import stream_table
+from feedweir.streaming.runner import stream_for_parsing, stream_table
 from feedweir.streaming.timeline import Timeline
 
 INCIDENT_GAP = timedelta(minutes=10)
@@ -122,13 +122,13 @@ def silences(gaps: DataFrame, now: datetime) -> DataFrame:
 
 def stream_log_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into incidents: errors of one service at most ten minutes apart."""
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_for_parsing(spark, data_dir, "log_messages")
     return maintain_incidents(messages, scratch_path(spark, "incidents"))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into the alerts that fire under a 30-minute cooldown per service."""
-    messages = stream_table(spark, data_dir, "log_messages")
+    messages = stream_for_parsing(spark, data_dir, "log_messages")
     return maintain_fired_alerts(messages, scratch_path(spark, "fired-alerts"))
 
 

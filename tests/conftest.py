@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -49,3 +50,31 @@ def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Make a data folder from lists of rows, by table name. The other tables are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(scope="session")
+def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future[None]]]]:
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def in_threads(
+    request: pytest.FixtureRequest,
+    started_cases: tuple[ThreadPoolExecutor, dict[str, Future[None]]],
+) -> Callable[[Callable[..., None]], None]:
+    """Run a check on all selected parameters of this test at once, and await this case's.
+
+    Small queries spend their time planning, on one core each. A check must use its own session.
+    """
+    (pool, cases), test = started_cases, request.node
+
+    def run(check: Callable[..., None]) -> None:
+        if test.nodeid not in cases:
+            for case in request.session.items:
+                if case.function is test.function:
+                    cases[case.nodeid] = pool.submit(check, **case.callspec.params)
+        cases[test.nodeid].result()
+
+    return run

@@ -36,6 +36,14 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2024-01-{text}").replace(tzinfo=UTC)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, so that ``settings`` and view names affect no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Local rows in several partitions, so that Spark runs them through its generated code."""
     return small_frame(spark, rows, schema).repartition(3)

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from feedweir.cli import main
+from tests.support import at
 
 
 @pytest.fixture
@@ -30,6 +31,18 @@ def test_an_empty_batch_of_listings_needs_attention(run):
     assert status == 1 and report["listings"]["selected"] == 0
 
 
+def test_the_call_list_can_take_the_days_pulls(run, tables):
+    def pull(number, requested_at):
+        body = json.dumps({"value": [{"UnparsedAddress": f"{number} Elm St"}, {"City": 7}]})
+        ids = {"response_id": number, "pull_id": number}
+        return {**ids, "requested_at": at(requested_at), "http_status": 200, "body_text": body}
+
+    data_dir = tables(listing_pages=[pull(1, "30 06:00"), pull(2, "31 06:00")])
+    options = ("--source", "listing_pages", "--run-time", "2024-01-31T12:00")
+    status, report = run("call-list", *options, data_dir=data_dir)
+    assert (status, report["listings"]["selected"], report["rows_published"]) == (0, 2, 1)
+
+
 def test_a_second_alert_run_adds_nothing(run):
     first = run("alerts")
     assert first[1]["outbox"] > 0 and run("alerts") == first

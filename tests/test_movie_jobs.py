@@ -6,6 +6,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from feedweir.plans.movies.gold import load_gold, open_gold
 from feedweir.plans.movies.quality import MOVIE_CHECKS
 from feedweir.plans.movies.schema import MovieLake
 from feedweir.plans.movies.silver import build_silver, read_silver
-from feedweir.sources.tables import SCHEMAS, read_table
+from feedweir.sources.tables import SCHEMAS, external_table, read_table
 from feedweir.storage.ledger import Ledger
 from tests.support import Stop, at, file_states, frame, stop, tuples
 
@@ -84,6 +85,16 @@ def test_gold_refuses_a_snapshot_with_a_movie_twice_and_stays_whole(spark, lake)
     assert gold_rows(spark, lake) == [(1, "one", 5)]
 
 
+def test_silver_written_by_pandas_loads_into_gold(spark, lake, tmp_path):
+    columns = {"id": [1], "title": "t", "release_date": pd.Timestamp("1969-07-20").as_unit("ns")}
+    metrics = {"popularity": 1.0, "vote_average": 2.0, "vote_count": 3}
+    pd.DataFrame({**columns, **metrics}).to_parquet(tmp_path / "outside.parquet")
+    outside = external_table(spark, "outside", str(tmp_path / "outside.parquet"))
+    gold = open_gold(spark, lake.gold)
+    load_gold(gold, outside.withColumn("run_date", F.lit(day(1))))
+    assert tuples(gold.read()) == [(1, "t", date(1969, 7, 20), 1.0, 2.0, 3)]
+
+
 def test_the_job_resumes_at_whichever_stage_stopped_it(spark, lake, monkeypatch):
     newer = movie(1, title="second", original_language="xx")
     feed = pages(spark, {1: [movie(1, vote_count=3), movie(2)], 2: [newer], 3: 401, 4: [], 5: [7]})

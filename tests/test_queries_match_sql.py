@@ -1,13 +1,7 @@
-"""Every query that SQL can state returns what that SQL returns.
-
-Small queries spend their time planning, on one core each, so the cases are worked off by a few
-threads, each in a session of its own.
-"""
+"""Every query that SQL can state returns what that SQL returns."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from feedweir.catalog import ready_made_queries
@@ -17,7 +11,7 @@ from feedweir.plans.listings import sql as listing_sql
 from feedweir.plans.logs import sql as log_sql
 from feedweir.plans.movies import sql as movie_sql
 from feedweir.streaming import sql as stream_sql
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, session_with, write_tables
 from tests.unruly import write_unruly_tables
 
 QUERIES = ready_made_queries()
@@ -41,26 +35,19 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, test_data, tmp_path_factory):
-    folders = {
+def folders(spark, test_data, tmp_path_factory):
+    return {
         "sample": str(test_data / "sf0.01"),
         "unruly": write_unruly_tables(test_data / "sf0.01", tmp_path_factory.mktemp("unruly")),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
-    def compare(name, data):
-        session = spark.newSession()
-        for key, value in SETTINGS[data].items():
-            session.conf.set(key, value)
-        assert_matches_sql(QUERIES[name](session, folders[data]), STATEMENTS[name], folders[data])
-
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
 
 @pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name, data):
-    comparisons[name, data].result()
+def test_query_matches_its_sql(spark, folders, in_threads, name, data):
+    def check(name, data):
+        session = session_with(spark, SETTINGS[data])
+        assert_matches_sql(QUERIES[name](session, folders[data]), STATEMENTS[name], folders[data])
+
+    in_threads(check)

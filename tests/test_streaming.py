@@ -6,7 +6,9 @@ stopped once, after it has written a batch and before it has saved its position.
 
 from __future__ import annotations
 
+import os
 import shutil
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -27,6 +29,7 @@ from tests.support import (
     at,
     file_states,
     records,
+    session_with,
     stop,
     stored_rows,
     tuples,
@@ -45,6 +48,7 @@ def silences(messages, root):
     return services.silences(services.maintain_gaps(heard, root), DEFAULT_RUN_TIME)
 
 
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
 LOG, FEED, HOMES, NOTES = ["log_messages"], ["listing_feed"], ["sold_homes"], ["note_history"]
 JOBS = {
     "alerts": (outbox_lines, LOG, LOG_NORMALIZE),
@@ -69,41 +73,44 @@ def data_dir(spark, test_data, tmp_path_factory):
 
 @pytest.fixture
 def session(spark):
-    narrow = spark.newSession()
-    narrow.conf.set("spark.sql.shuffle.partitions", "2")
-    return narrow
+    return session_with(spark, FEW_STATE_STORES)
 
 
-def stop_after_each_batch(patch):
-    register = DataStreamWriter.foreachBatch
+@pytest.fixture(scope="module")
+def this_thread():
+    """While ``this_thread.stops`` is set, the jobs that it starts fail after writing a batch."""
+    register, thread = DataStreamWriter.foreachBatch, threading.local()
 
     def register_stopping(writer, write):
-        return register(writer, lambda batch, number: stop(write(batch, number)))
+        stops = getattr(thread, "stops", False)
+        return register(writer, (lambda *batch: stop(write(*batch))) if stops else write)
 
-    patch.setattr(DataStreamWriter, "foreachBatch", register_stopping)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", register_stopping)
+        yield thread
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_parts_restarts_and_a_replay_change_nothing(session, data_dir, tmp_path, monkeypatch, name):
-    job, inputs, statement = JOBS[name]
-    static = [read_notes(session, data_dir)] if name == "callable" else []
-
-    def run():
-        streams = [stream_table(session, tmp_path, table) for table in inputs]
-        return job(*streams, *static, str(tmp_path / "job"))
-
-    for part in range(3):
-        for table in inputs:
-            file = Path(table_path(tmp_path, table), f"{part}.parquet")
-            write_rows(file, table, stored_rows(data_dir, table)[part::3])
-        if part == 1:
-            with monkeypatch.context() as patch:
-                stop_after_each_batch(patch)
-                with pytest.raises(StreamingQueryException, match=Stop.__name__):
-                    run()
-        else:
-            result = run()
-    assert_matches_sql(result, statement, data_dir)
+def test_parts_restarts_and_a_replay_change_nothing(spark, data_dir, this_thread, in_threads, name):
+    def check(name):
+        (job, inputs, statement), folder = JOBS[name], Path(data_dir, name)
+        session = session_with(spark, FEW_STATE_STORES)
+        static = [read_notes(session, data_dir)] if name == "callable" else []
+
+        def run(part):
+            this_thread.stops = part == 1
+            for table in inputs:
+                file = Path(table_path(folder, table), f"{part}.parquet")
+                write_rows(file, table, stored_rows(data_dir, table)[part::3])
+            streams = [stream_table(session, folder, table) for table in inputs]
+            return job(*streams, *static, str(folder / "job"))
+
+        run(0)
+        with pytest.raises(StreamingQueryException, match=Stop.__name__):
+            run(1)
+        assert_matches_sql(run(2), statement, data_dir)
+
+    in_threads(check)
 
 
 def deliver(session, folder, *times):
@@ -180,6 +187,13 @@ def test_batches_are_bounded_by_their_bytes(session, data_dir, tmp_path):
     assert len(Table(session, f"{tmp_path}/job/table").head.parts) == 2
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_still_read(session, tmp_path):
+    append_stream(deliver(session, tmp_path, "05 10:00"), f"{tmp_path}/job", None)
+    queue = deliver(session, tmp_path, "05 11:00")
+    os.utime(max(Path(table_path(tmp_path, *LOG)).iterdir()), (1e9, 1e9))
+    assert append_stream(queue, f"{tmp_path}/job", None).count() == 2
+
+
 def test_a_single_file_can_be_streamed_in_several_batches(session, data_dir, tmp_path):
     stream = stream_in_batches(session, data_dir, "movie_snapshots", 3)
     assert_matches_sql(append_stream(stream, str(tmp_path), None), "FROM movie_snapshots", data_dir)
