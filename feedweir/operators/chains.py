@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.parsing import evaluate_once
-from feedweir.operators.skew import split_by_size
+from feedweir.operators.skew import Lookup, join_lookups, split_by_size
 from feedweir.storage.scratch import cut_lineage
 
 MAX_NODES_IN_A_ROW = 4096
@@ -39,28 +39,28 @@ def follow_chains(
 
 def number_by_doubling(links: DataFrame, key: str) -> DataFrame:
     """The ``key``, ``node`` and ``step`` of every node reached, with no key ever in one task."""
-    step, ahead = F.col("step"), F.col("ahead")
     first_step = F.when(F.col("is_start"), F.lit(1).cast("long")).alias("step")
-    state = cut_lineage(links.select(key, "node", F.col("successor").alias("ahead"), first_step))
+    nodes = cut_lineage(links.select(key, "node", F.col("successor").alias("ahead"), first_step))
     span = 1
-    while not state.where(step == span).isEmpty():
-        onward = state.select(key, F.col("node").alias("ahead"), ahead.alias("further"))
-        jumped = state.join(onward, [key, "ahead"]).select(
-            key, "node", F.col("further").alias("ahead")
-        )
-        numbered = state.where(step.isNotNull())
-        reached = numbered.join(onward, [key, "ahead"], "semi").select(
-            key, ahead.alias("node"), (step + span).alias("step")
-        )
-        steps = numbered.drop("ahead").unionByName(reached)
-        state = cut_lineage(
-            steps.unionByName(jumped, allowMissingColumns=True)
-            .unionByName(state.select(key, "node"), allowMissingColumns=True)
-            .groupBy(key, "node")
-            .agg(F.max("ahead").alias("ahead"), F.min("step").alias("step"))
-        )
+    while not nodes.where(F.col("step") == span).isEmpty():
+        nodes = cut_lineage(_double(nodes, key, span))
         span *= 2
-    return state.where(step.isNotNull()).select(key, "node", "step")
+    return nodes.where(F.isnotnull("step")).select(key, "node", "step")
+
+
+def _double(nodes: DataFrame, key: str, span: int) -> DataFrame:
+    """Each node numbers the one ``span`` links ahead of it, and learns what is ahead of that."""
+    targets = nodes.select(key, "node", "ahead").toDF(key, "ahead", "further")
+    # Where chains merge, a great many nodes have the same one ahead.
+    joined = join_lookups(nodes, ["node"], target=Lookup(targets, [key, "ahead"]))
+    own = F.struct("node", F.col("target.further").alias("ahead"), "step")
+    passed_on = F.struct(
+        F.when(F.isnotnull("target") & F.isnotnull("step"), F.col("ahead")).alias("node"),
+        F.lit(None).alias("ahead"),
+        (F.col("step") + span).alias("step"),
+    )
+    news = joined.select(key, F.inline(F.array(own, passed_on))).where(F.isnotnull("node"))
+    return news.groupBy(key, "node").agg(F.max("ahead").alias("ahead"), F.min("step").alias("step"))
 
 
 def _follow_in_rows(links: DataFrame, key: str) -> DataFrame:

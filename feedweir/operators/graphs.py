@@ -109,8 +109,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     new_score = ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
     for iteration in range(1, iterations + 1):
         shares = scores.select("node", share, *([lanes] if has_hubs else []))
-        # Every edge runs both ways, so a node receives as many shares as it has edges.
+        # Hashing the narrow shares spares sorting the edges again in every iteration.
         received = links.join(shares.hint("shuffle_hash"), route)
+        # Every edge runs both ways, so a node receives as many shares as it has edges.
         scores = received.groupBy(F.col("other").alias("node")).agg(
             F.count("*").alias("degree"), new_score
         )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.dates import micros, micros_between
 from feedweir.operators.skew import find_hot_keys
-from feedweir.session import shuffle_partitions
 from feedweir.storage.scratch import cut_lineage
 
 Measures = Mapping[str, Column]
@@ -86,8 +85,8 @@ class KeyOrder:
         return carried.withColumns(columns).drop("_carry")
 
     def _cut_into_slices(self, rows: DataFrame) -> DataFrame:
-        slices = shuffle_partitions(rows.sparkSession)
-        ranged = rows.repartitionByRange(slices, *self.keys, *self.order)
+        """Spark draws the ranges from a sample, so store the result before reading it twice."""
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
         key = F.struct(*self.keys) if self.keys else F.lit(0)
         return ranged.withColumns({_KEY: key, _SLICE: F.spark_partition_id()})
 

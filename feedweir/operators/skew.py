@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.errors import SchemaError
 from feedweir.functions.names import quoted
 from feedweir.session import shuffle_partitions
 from feedweir.storage.scratch import cut_lineage
@@ -91,24 +92,33 @@ def join_lookups(facts: DataFrame, spread_by: Sequence[str], **lookups: Lookup)
     them apart, and only that key's lookup row is copied to each. The salt is a function of the
     row, so a task that is run again sends every row to the same place.
     """
-    salts = max(_MIN_SALTS, shuffle_partitions(facts.sparkSession))
     hot_tests = find_hot_keys(facts, *(lookup.keys for lookup in lookups.values()))
     for (name, lookup), is_hot in zip(lookups.items(), hot_tests, strict=True):
-        keys, table = list(lookup.keys), lookup.rows
-        found = F.struct(*(column for column in table.columns if column not in keys))
-        if is_hot is not None:
-            facts = facts.withColumn("_salt", _salt(is_hot, spread_by, salts))
-            highest = F.when(is_hot, salts - 1).otherwise(0)
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), highest)))
-            keys.append("_salt")
-        theirs = {key: f"_their_{key}" for key in keys}
-        table = table.select(*keys, found.alias(name)).withColumnsRenamed(theirs)
-        equal = F.equal_null if lookup.match_nulls else operator.eq
-        matches = reduce(operator.and_, (equal(F.col(a), F.col(b)) for a, b in theirs.items()))
-        facts = facts.join(table, matches, "left").drop("_salt", *theirs.values())
+        facts = _join_lookup(facts, name, lookup, is_hot, spread_by)
     return facts
 
 
+def _join_lookup(
+    facts: DataFrame, name: str, lookup: Lookup, is_hot: Column | None, spread_by: Sequence[str]
+) -> DataFrame:
+    keys, table = list(lookup.keys), lookup.rows
+    # Equal values of different types hash differently, so they would be salted differently.
+    if differing := [key for key in keys if dict(facts.dtypes)[key] != dict(table.dtypes)[key]]:
+        raise SchemaError(f"the lookup {name} has another type for {', '.join(differing)}")
+    found = F.struct(*(column for column in table.columns if column not in keys))
+    if is_hot is not None:
+        salts = max(_MIN_SALTS, shuffle_partitions(facts.sparkSession))
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        facts = facts.withColumn("_salt", _salt(is_hot, spread_by, salts))
+        table = table.withColumn("_salt", F.explode(every_salt))
+        keys.append("_salt")
+    theirs = {key: f"_their_{key}" for key in keys}
+    table = table.select(*keys, found.alias(name)).withColumnsRenamed(theirs)
+    equal = F.equal_null if lookup.match_nulls else operator.eq
+    matches = reduce(operator.and_, (equal(F.col(a), F.col(b)) for a, b in theirs.items()))
+    return facts.join(table, matches, "left").drop("_salt", *theirs.values())
+
+
 def split_by_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``limit`` rows, and those of larger keys if there are any.
 

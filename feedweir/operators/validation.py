@@ -79,13 +79,18 @@ class RecordSchema:
         """
         records = records.withColumn("_text", F.col(source))
         parsed = with_parsed_json(records, "_record", F.col("_text"), object_with(self.keys))
-        checked = evaluate_once(parsed.withColumns(self._converted), self._outputs)
-        return checked.drop("_text", "_record", *self._converted)
+        converted = parsed.withColumns(self._sent).withColumns(self._converted)
+        checked = evaluate_once(converted, self._outputs)
+        return checked.drop("_text", "_record", *self._sent, *self._converted)
+
+    @cached_property
+    def _sent(self) -> dict[str, Column]:
+        return {f"_sent_{field.name}": _with_all_digits(field) for field in self.fields}
 
     @cached_property
     def _converted(self) -> dict[str, Column]:
         return {
-            f"_as_{field.name}": _CONVERTERS[field.sql_type](_with_all_digits(field))
+            f"_as_{field.name}": _CONVERTERS[field.sql_type](F.col(f"_sent_{field.name}"))
             for field in self.fields
         }
 

@@ -11,7 +11,7 @@ from feedweir.functions.dates import month_label, months_since_year_zero, years_
 from feedweir.operators.skew import find_hot_keys, gather_by
 from feedweir.plans.movies.gold import with_release_day
 from feedweir.plans.movies.schema import POPULARITY_TIERS, RATING_BUCKETS, MovieLake
-from feedweir.session import default_settings, side_by_side
+from feedweir.session import side_by_side, temporary_settings, unless_set
 from feedweir.sources.tables import expose, read_table
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.snapshots import read_snapshot, replace_partitions, write_snapshot
@@ -115,7 +115,7 @@ def read_months(spark: SparkSession, path: str, columns: str) -> DataFrame:
     # By default Spark starts a task for each folder that it lists, and a century has 1,200.
     cores = str(spark.sparkContext.defaultParallelism)
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with default_settings(spark, listing_tasks):
+    with temporary_settings(spark, unless_set(spark, listing_tasks)):
         return read_snapshot(spark, path, columns)
 
 

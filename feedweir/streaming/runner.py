@@ -7,13 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.session import default_settings
+from feedweir.session import temporary_settings, unless_set
 from feedweir.sources.tables import SCHEMAS, read_table, spread_if_small, table_path
 from feedweir.storage import files
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.table import DELETED, KeyedTable, Table
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# Each partition of a stream's state is a store to commit in every batch, so the default is one per
+# core. Spark fixes the number at a stream's first start; set it if the cluster is still to grow.
+STREAM_PARTITIONS = "spark.feedweir.streamPartitions"
 
 _STATE = "spark.sql.streaming.stateStore"
 # State has one entry per key and grows with the data, so it is kept on disk and not on the heap.
@@ -77,8 +80,9 @@ def run_stream(
         .option("checkpointLocation", f"{root}/position")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}):
+    partitions = spark.conf.get(STREAM_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    settings = {**unless_set(spark, _STATE_ON_DISK), "spark.sql.shuffle.partitions": partitions}
+    with temporary_settings(spark, settings):  # A query keeps the settings that it starts with.
         query = writer.start()
     try:
         query.awaitTermination()

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedweir.operators.skew import HOT_KEY_ROWS
-from feedweir.session import build_session
-from tests.support import write_tables
+from feedweir.session import build_session, temporary_settings
+from tests.support import KEEP_SLICES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -40,10 +41,9 @@ def test_data() -> Path:
 @pytest.fixture(params=["plain", "split"])
 def either_way(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once as is, and once with every key of three rows or more treated as hot."""
-    if request.param == "split":
-        spark.conf.set(HOT_KEY_ROWS, "3")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS)
+    settings = {HOT_KEY_ROWS: "3", **KEEP_SLICES} if request.param == "split" else {}
+    with temporary_settings(spark, settings):
+        yield
 
 
 @pytest.fixture

@@ -21,6 +21,9 @@ from feedweir.storage.snapshots import small_frame
 
 Record = Mapping[str, Any]
 
+# Left to itself, Spark merges the slices of so small a table into one.
+KEEP_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class Stop(Exception):
     """Stands for anything that ends a job part-way."""

@@ -17,7 +17,7 @@ from feedweir.sources.worksheet import read_worksheet, write_worksheet
 from tests.support import frame, tuples
 
 
-def test_cells_come_back_as_they_were_written(spark, tmp_path):
+def test_cells_come_back_as_they_were_written(spark, either_way, tmp_path):
     draw = random.Random(0)
     pieces = [*'",\\\n\r\t #\'é😀\x00\ufeff x', "\r\n", '""', "null", "NULL", "\\N"]
     cells = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(3000)]

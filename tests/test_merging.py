@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from feedweir.errors import SchemaError
 from feedweir.operators.merge import delete_where, update_matched, upsert
 from feedweir.operators.ranking import first_per_key, last_per_key
 from feedweir.operators.skew import Lookup, find_hot_keys, join_lookups
@@ -44,6 +45,12 @@ def test_null_keys_match_only_on_request(spark, either_way, match_nulls):
     assert tuples(joined, "id", "found.text") == list(enumerate(map(texts.get, keys)))
 
 
+def test_a_lookup_with_another_key_type_is_refused(spark):
+    narrower = Lookup(frame(spark, [(1, "a", 1)], SCHEMA), ["id"])
+    with pytest.raises(SchemaError, match="another type for id"):
+        join_lookups(spark.range(3), ["id"], found=narrower)
+
+
 def test_upsert_overwrites_only_the_named_columns_even_with_null(spark):
     target = frame(spark, [(1, "old", 5), (2, "untouched", 6)], SCHEMA)
     source = frame(spark, [(1, "new", None), (3, "added", 7)], SCHEMA)

@@ -11,7 +11,8 @@ from feedweir.plans.listings import sql as listing_sql
 from feedweir.plans.logs import sql as log_sql
 from feedweir.plans.movies import sql as movie_sql
 from feedweir.streaming import sql as stream_sql
-from tests.support import assert_matches_sql, session_with, write_tables
+from feedweir.streaming.runner import STREAM_PARTITIONS
+from tests.support import KEEP_SLICES, assert_matches_sql, session_with, write_tables
 from tests.unruly import write_unruly_tables
 
 QUERIES = ready_made_queries()
@@ -29,8 +30,9 @@ SETTINGS = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         HOT_KEY_ROWS: "20",
+        **KEEP_SLICES,
     },
-    "empty": {},
+    "empty": {STREAM_PARTITIONS: "1"},
 }
 
 

@@ -15,7 +15,7 @@ from feedweir.operators.asof import join_as_of
 from feedweir.operators.cooldown import fire_with_cooldown
 from feedweir.operators.ordered import scan_keys, stretches, with_session_start
 from feedweir.operators.quantiles import Histogram
-from tests.support import at, frame, tuples
+from tests.support import KEEP_SLICES, at, frame, session_with, tuples
 
 SCHEMA = "key string, time timestamp, id int, value int"
 MINUTE = timedelta(minutes=1)
@@ -63,6 +63,15 @@ def test_scan(spark, either_way, keys):
     assert tuples(scanned, "id", "before", "after", "so_far", "size") == sorted(expected)
 
 
+def test_a_key_with_a_third_of_the_rows_is_scanned_by_many_tasks(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "32", **KEEP_SLICES})
+    rows = session.range(300_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key")
+    hot = scan_keys(rows, ["key"], ["id"], running_sum={"place": F.lit(1)}).where("key = -1")
+    right = F.count_if(F.col("place") == F.col("id") / 3 + 1)
+    per_task = [row[1] for row in hot.groupBy(F.spark_partition_id()).agg(right).collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 50_000
+
+
 def test_stretches(spark, either_way):
     rows = draw_rows(2) + [("constant", at("02 00:00"), 1000 + n, 5) for n in range(200)]
     expected = []

@@ -22,7 +22,13 @@ from feedweir.plans.logs.sql import LOG_NORMALIZE
 from feedweir.sources.tables import DEFAULT_RUN_TIME, SCHEMAS, table_path
 from feedweir.storage.table import Table
 from feedweir.streaming import alerts, gold, listings, log_events, services, sql
-from feedweir.streaming.runner import append_stream, stream_files, stream_in_batches, stream_table
+from feedweir.streaming.runner import (
+    STREAM_PARTITIONS,
+    append_stream,
+    stream_files,
+    stream_in_batches,
+    stream_table,
+)
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -48,7 +54,7 @@ def silences(messages, root):
     return services.silences(services.maintain_gaps(heard, root), DEFAULT_RUN_TIME)
 
 
-FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
+FEW_STATE_STORES = {STREAM_PARTITIONS: "2"}
 LOG, FEED, HOMES, NOTES = ["log_messages"], ["listing_feed"], ["sold_homes"], ["note_history"]
 JOBS = {
     "alerts": (outbox_lines, LOG, LOG_NORMALIZE),
