@@ -22,6 +22,7 @@ from feedweir.operators.checks import FAIL
 from feedweir.plans.feeds import fetch
 from feedweir.plans.listings.call_list import CallListStore, run_call_list
 from feedweir.plans.listings.cursor import PullStore, as_change_feed, ingest_pulls, pulls_of_day
+from feedweir.plans.listings.schema import read_notes
 from feedweir.plans.movies.backfill import backfill_gold
 from feedweir.plans.movies.bronze import read_bronze
 from feedweir.plans.movies.medallion import CHECKED, run_medallion
@@ -29,11 +30,26 @@ from feedweir.plans.movies.schema import MovieLake
 from feedweir.session import build_session
 from feedweir.sources.rest import Feed
 from feedweir.sources.tables import read_table
-from feedweir.streaming.alerts import run_alerts
+from feedweir.streaming import alerts, gold, listings, log_events, services
 from feedweir.streaming.runner import stream_table
 
 Arguments = argparse.Namespace
 
+# Each streaming job with the input tables that it follows.
+STREAMS = {
+    "dead-letters": (alerts.maintain_dead_letters, "log_messages"),
+    "events": (log_events.maintain_events, "log_messages"),
+    "window-counts": (log_events.maintain_window_counts, "log_messages"),
+    "incidents": (services.maintain_incidents, "log_messages"),
+    "fired-alerts": (services.maintain_fired_alerts, "log_messages"),
+    "gaps": (services.maintain_gaps, "log_messages"),
+    "gold": (gold.maintain_gold, "movie_snapshots"),
+    "note-state": (listings.maintain_note_state, "note_history"),
+    "pending-listings": (listings.maintain_pending_listings, "listing_feed"),
+    "callable-listings": (listings.maintain_callable_listings, "listing_feed"),
+    "first-contacts": (listings.maintain_first_contacts, "sold_homes", "note_history"),
+}
+
 
 def _report(content: object, *, needs_attention: bool = False) -> int:
     print(json.dumps(content, default=str))
@@ -95,10 +111,19 @@ def _call_list(spark: SparkSession, args: Arguments) -> int:
 def _alerts(spark: SparkSession, args: Arguments) -> int:
     """Drain log_messages into the outbox and the dead letters."""
     messages = stream_table(spark, args.data_dir, "log_messages")
-    tables = run_alerts(messages, args.root, run_no=args.run_no, every=args.every)
+    tables = alerts.run_alerts(messages, args.root, run_no=args.run_no, every=args.every)
     return _report({name: sum(table.head.parts.values()) for name, table in vars(tables).items()})
 
 
+def _stream(spark: SparkSession, args: Arguments) -> int:
+    """Bring the table that a streaming job keeps in ROOT/table up to date."""
+    job, *followed = STREAMS[args.name]
+    inputs = [stream_table(spark, args.data_dir, table) for table in followed]
+    if job is listings.maintain_callable_listings:
+        inputs.append(read_notes(spark, args.data_dir))
+    return _report({"rows": job(*inputs, args.root, args.every).count()})
+
+
 def _query(spark: SparkSession, args: Arguments) -> int:
     """Show a ready-made query's first rows, or write them all to a new Parquet folder."""
     query = ready_made_queries().get(args.name)
@@ -125,7 +150,7 @@ def _utc_time(text: str) -> datetime:
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    data, root, timed, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, root, timed, live, paced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data-dir", required=True, help="the folder of the input tables")
     root.add_argument("--root", required=True, help="the folder that the job owns and writes to")
     timed.add_argument("--run-time", type=_utc_time, default=datetime.now(UTC), help="default: now")
@@ -133,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--token-variable", required=True, help="the variable that holds the token")
     live.add_argument("--connections", type=int, default=Feed.connections)
     live.add_argument("--requests-per-second", type=float, default=Feed.requests_per_second)
+    paced.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'")
 
     parser = argparse.ArgumentParser(prog="feedweir", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -160,9 +186,10 @@ def build_parser() -> argparse.ArgumentParser:
     call_list.add_argument("--source", choices=sources, default=sources[0], help="the input table")
     call_list.add_argument("--imported-homes", help="Parquet rows to start the listing table with")
     call_list.add_argument("--imported-notes", help="Parquet rows to start the notes history with")
-    alerts = command("alerts", _alerts, data, root)
-    alerts.add_argument("--run-no", type=int, default=1, help="marks the rows that this run writes")
-    alerts.add_argument("--every", help="keep running, with a batch this often, e.g. '1 minute'")
+    alerting = command("alerts", _alerts, data, root, paced)
+    alerting.add_argument("--run-no", type=int, default=1, help="marks the rows of this run")
+    stream = command("stream", _stream, data, root, paced)
+    stream.add_argument("name", choices=STREAMS)
     query = command("query", _query, data, timed)
     query.add_argument("name")
     query.add_argument("--out", help="a folder that does not exist yet")

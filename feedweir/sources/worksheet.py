@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedweir.errors import SchemaError
 from feedweir.functions.text import natural_order
 from feedweir.operators.ordered import scan_keys
-from feedweir.storage.snapshots import counted, refuse_own_input
+from feedweir.storage.snapshots import check_replaceable, counted
 
 SHEET_ROW = "sheet_row"
 
@@ -30,8 +30,8 @@ _EDITABLE = {
 
 
 def write_worksheet(rows: DataFrame, path: str, *, header: bool = True) -> int:
-    """Replace the worksheet at ``path`` and return its number of rows. Null is a blank cell."""
-    refuse_own_input(rows, path)
+    """Replace the worksheet in the folder ``path`` and count its rows. Null is a blank cell."""
+    check_replaceable(rows, path, "*.csv")
     observed, observation = counted(rows)
     writer = observed.write.mode("overwrite").options(**_EDITABLE)
     writer.csv(path, header=header, quoteAll=True, **_DIALECT)

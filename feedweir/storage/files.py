@@ -63,6 +63,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` is absent, or all of its entries are hidden or match the glob pattern."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return True
+    expected = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{{{pattern},_*,.*}}")
+    all_match = len(system.listStatus(location, expected)) == len(system.listStatus(location))
+    return all_match and system.isDirectory(location)
+
+
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a file made by :func:`write_marker`."""
     system, location = _locate(spark, path)

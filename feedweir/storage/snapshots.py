@@ -44,10 +44,15 @@ def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
     return rows.observe(observation, *named), observation
 
 
-def refuse_own_input(rows: DataFrame, path: str) -> None:
-    """Stop an overwrite of files that ``rows`` reads, since Spark would clear them first."""
+def check_replaceable(rows: DataFrame, path: str, pattern: str) -> None:
+    """Refuse to overwrite anything but an earlier output, whose files match ``pattern``.
+
+    Spark clears the folder before it reads anything, so ``rows`` must not come from it either.
+    """
+    if not files.holds_only(rows.sparkSession, path, pattern):
+        raise StorageError(f"cannot replace {path}, which is not a folder of {pattern} files")
     target = files.uri(rows.sparkSession, path).rstrip("/") + "/"
-    if any(f"{source}/".startswith(target) for source in rows.inputFiles()):
+    if any(source.startswith(target) for source in rows.inputFiles()):
         raise StorageError(f"cannot replace {path} with rows that are read from it")
 
 
@@ -63,7 +68,7 @@ def read_snapshot(
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet snapshot at ``path`` in full, and return it as stored."""
-    refuse_own_input(rows, path)
+    check_replaceable(rows, path, "part-*.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

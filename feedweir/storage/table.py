@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,15 +32,17 @@ class Commit:
     """The state of a table after one change.
 
     ``parts`` maps each live folder to its row count. ``imported`` is a Parquet dataset elsewhere
-    that is still part of the table. ``metrics`` were measured on the rows written.
+    that is still part of the table. ``keys`` are those of a :class:`KeyedTable`. ``metrics`` were
+    measured on the rows written.
     """
 
     version: int
-    label: str | None
     schema: dict[str, Any]
-    parts: dict[str, int]
-    imported: str | None
-    metrics: dict[str, Any]
+    keys: Sequence[str] = ()
+    imported: str | None = None
+    parts: dict[str, int] = field(default_factory=dict)
+    label: str | None = None
+    metrics: dict[str, Any] = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
@@ -73,15 +75,16 @@ class Table:
         """Whether the newest change was made under ``label``."""
         return label is not None and self.head is not None and self.head.label == label
 
-    def create_if_absent(self, schema: StructType | str, imported: str | None = None) -> Table:
+    def create_if_absent(
+        self, schema: StructType | str, imported: str | None = None, keys: Sequence[str] = ()
+    ) -> Table:
         """Declare the table. It starts empty, or with the Parquet rows at ``imported``.
 
         Imported rows are read in place and never copied or changed; columns they lack are null.
         """
         if self.head is None:
-            fields = as_struct(schema)
             source = imported and files.absolute(self.spark, imported)
-            self._commit(Commit(0, None, fields.toNullable().jsonValue(), {}, source, {}))
+            self._commit(Commit(0, as_struct(schema).toNullable().jsonValue(), keys, source))
         return self
 
     def read(self) -> DataFrame:
@@ -131,8 +134,9 @@ class Table:
         kept = self.head if keep_stored else None
         parts = {**(kept.parts if kept else {}), part: measured["rows"]}
         imported = kept.imported if kept else None
+        keys = self.head.keys if self.head else ()
         return self._commit(
-            Commit(self.next_version, label, schema.jsonValue(), parts, imported, measured)
+            Commit(self.next_version, schema.jsonValue(), keys, imported, parts, label, measured)
         )
 
     def _commit(self, commit: Commit) -> Commit:
@@ -146,8 +150,7 @@ class KeyedTable:
     """A table of one row per key, for streams that change a few keys in each batch.
 
     A batch writes only its own changes, and readers take the newest change of each key. The table
-    is rewritten once changes outnumber the rows beneath them, so a batch costs what it holds and
-    not what the table holds.
+    is rewritten only when changes outnumber the rows beneath them, or fill ``MAX_PARTS`` folders.
     """
 
     MAX_PARTS = 64
@@ -157,7 +160,7 @@ class KeyedTable:
     ) -> None:
         stored = StructType(list(as_struct(schema))).add(DELETED, "boolean").add(_VERSION, "long")
         self.keys = list(keys)
-        self.table = Table(spark, path).create_if_absent(stored)
+        self.table = Table(spark, path).create_if_absent(stored, keys=self.keys)
 
     @property
     def is_new(self) -> bool:
@@ -166,10 +169,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key that is not deleted."""
-        stored = self.table.read()
-        if len(self.table.head.parts) > 1:
-            stored = last_per_key(stored, self.keys, [_VERSION])
-        return stored.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+        return _current_rows(self.table)
 
     def apply(self, changes: DataFrame, label: str | None = None) -> Commit:
         """Insert or replace one row per key, or delete the key where ``_deleted`` is true."""
@@ -181,3 +181,17 @@ class KeyedTable:
             return self.table.append(changes, label)
         merged = last_per_key(changes.unionByName(self.table.read()), self.keys, [_VERSION])
         return self.table.replace(merged.where(~F.col(DELETED)), label)
+
+
+def _current_rows(table: Table) -> DataFrame:
+    stored = table.read()
+    if not table.head.keys:
+        return stored
+    if len(table.head.parts) > 1:
+        stored = last_per_key(stored, table.head.keys, [_VERSION])
+    return stored.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``, keyed or not. Safe while a job writes to it."""
+    return _current_rows(Table(spark, path))

@@ -48,6 +48,11 @@ def test_a_second_alert_run_adds_nothing(run):
     assert first[1]["outbox"] > 0 and run("alerts") == first
 
 
+def test_a_stream_keeps_its_table_between_runs(run):
+    first = run("stream", "callable-listings")
+    assert first[1]["rows"] > 0 and run("stream", "callable-listings") == first
+
+
 def test_a_backfill_reads_files_from_elsewhere(spark, tmp_path, capsys):
     folder = tmp_path / "bronze" / "run_date=2024-01-05"
     folder.mkdir(parents=True)

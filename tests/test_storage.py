@@ -13,7 +13,7 @@ from feedweir.errors import StorageError
 from feedweir.storage.ledger import Ledger
 from feedweir.storage.scratch import scratch_path, shared_folder
 from feedweir.storage.snapshots import read_snapshot, replace_partitions, write_snapshot
-from feedweir.storage.table import KeyedTable, Table
+from feedweir.storage.table import KeyedTable, Table, read_stored
 from tests.support import file_states, frame, tuples
 
 
@@ -74,6 +74,7 @@ def test_a_keyed_table_follows_its_changes_through_rewrites(spark, tmp_path):
         expected.update({key: None if deleted else value for key, value, deleted in changes})
         assert tuples(table.read()) == sorted(row for row in expected.items() if row[1] is not None)
     assert len(table.table.head.parts) < 4
+    assert tuples(read_stored(spark, str(tmp_path))) == tuples(table.read())
 
 
 def test_a_snapshot_is_not_replaced_with_rows_read_from_it(spark, tmp_path):
@@ -84,6 +85,16 @@ def test_a_snapshot_is_not_replaced_with_rows_read_from_it(spark, tmp_path):
     assert ids(write_snapshot(stored, f"{path} 2")) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("target", ["", "precious.parquet"])
+def test_a_snapshot_replaces_nothing_but_an_earlier_snapshot(spark, tmp_path, target):
+    (tmp_path / "precious.parquet").write_text("not ours")
+    with pytest.raises(StorageError, match="not a folder of"):
+        write_snapshot(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "precious.parquet").read_text() == "not ours"
+    for size in (3, 1):
+        assert ids(write_snapshot(spark.range(size), f"{tmp_path}/ours")) == list(range(size))
+
+
 def test_only_covered_partitions_are_replaced(spark, tmp_path):
     path, schema = str(tmp_path), "id int, day string"
     replace_partitions(frame(spark, [(1, "a"), (2, "b"), (3, "c")], schema), path, "day")
