@@ -1,52 +1,113 @@
 """Find the nearest spelling within two edits, without comparing all pairs of a large block.
 
-Cut a candidate into eight segments. Two edits touch two segments at most, so the other six appear
-unchanged in any text that close to it, moved by a known few places. Each choice of two segments to
-leave out gives a signature, and only texts that share a signature are compared. No match is lost,
-and the number of signatures does not grow with the length of the text.
+Texts are compared only within small groups. A large group is broken up in two steps, neither of
+which loses the nearest match:
+
+1. Cut a candidate into eight segments. Two edits touch two segments at most, so the other six
+   appear unchanged in any text that close to it, moved by a known few places. Each choice of two
+   segments to leave out gives a group.
+2. Texts that differ only in a short stretch, such as the flats of one building, still share one
+   of those groups. Their left-out rests are written with a wildcard for each possible edit. All
+   candidates that fit one such pattern are equally near through it, so only the first is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.skew import Lookup, join_lookups
+from feedweir.session import shuffle_partitions
 from feedweir.storage.scratch import cut_lineage
 
 MAX_EDITS = 2
-# Up to this many texts, a block has fewer pairs than it would have signatures.
-SMALL_BLOCK = 64
+# Up to these sizes, comparing a group's texts is less work than the step that would break it up.
+SMALL_GROUPS = (64, 1024)
 
 _SEGMENTS = 8
+# The number of patterns grows with the square of the length, so longer texts are compared instead.
+_MAX_LENGTH_FOR_PATTERNS = 160
+# The texts are in lower case by then, so these cannot occur in them.
+_WILDCARD, _GAP = "W", "G"
 
 
-def _signatures(text: Column, growths: Sequence[int]) -> Column:
-    """Signatures of the texts that become ``text`` when two segments each grow by ``growths``."""
+def _segment_groups(text: Column, growths: Sequence[int]) -> Column:
+    """The groups of the candidates that become ``text`` if two segments grow by ``growths``."""
     pairs = combinations(range(_SEGMENTS), 2)
     choices = (f"array({i}, {j}, {x}, {y})" for (i, j), x, y in product(pairs, growths, growths))
 
-    def signature(choice: Column) -> Column:
-        first, second, early_growth, late_growth = (choice[n] for n in range(4))
-        length = F.length(text) - early_growth - late_growth
-
-        def segments(begin: Column, end: Column, moved_by: Column) -> Column:
-            start, stop = (F.floor(length * edge / _SEGMENTS).cast("int") for edge in (begin, end))
-            return F.substring(text, start + moved_by + 1, stop - start)
-
-        return F.xxhash64(
-            length,
-            first,
-            second,
-            segments(F.lit(0), first, F.lit(0)),
-            segments(first + 1, second, early_growth),
-            segments(second + 1, F.lit(_SEGMENTS), early_growth + late_growth),
+    def group(choice: Column) -> Column:
+        first, second, early, late = (choice[n] for n in range(4))
+        length = F.length(text) - early - late
+        edges = ((first, 0), (first + 1, early), (second, early), (second + 1, early + late))
+        inner = [F.floor(length * edge / _SEGMENTS).cast("int") + moved for edge, moved in edges]
+        head, out_first, middle, out_second, tail = (
+            F.substring(text, start + 1, stop - start)
+            for start, stop in zip([F.lit(0), *inner], [*inner, F.length(text)], strict=True)
         )
+        return F.struct(
+            F.xxhash64(length, first, second, head, middle, tail).alias("group"),
+            F.concat_ws("", out_first, F.when(middle != "", _GAP), out_second).alias("rest"),
+            (length <= _MAX_LENGTH_FOR_PATTERNS).alias("divisible"),
+        )
+
+    return F.transform(F.expr(f"array({', '.join(choices)})"), group)
+
+
+def _patterns(rest: Column, edits: Sequence[tuple[str, int]]) -> Column:
+    """``rest`` after up to two ``edits``, each a text to put in and a count to take out."""
+
+    def edited_once(text: Column) -> Column:
+        def everywhere(new: str, old: int) -> Column:
+            places = F.array_repeat(F.lit(new), F.length(text) + 1 - old)
+            return F.transform(places, lambda put_in, at: F.overlay(text, put_in, at + 1, old))
+
+        return F.concat(F.array(text), *(everywhere(*edit) for edit in edits))
 
-    return F.array_distinct(F.transform(F.expr(f"array({', '.join(choices)})"), signature))
+    patterns = F.array_distinct(F.flatten(F.transform(edited_once(rest), edited_once)))
+    return F.filter(patterns, lambda pattern: pattern.contains(_GAP) == rest.contains(_GAP))
+
+
+def _by_segments(texts: DataFrame) -> DataFrame:
+    folded = F.col("folded")
+    groups = F.when(F.col("is_candidate"), _segment_groups(folded, [0])).otherwise(
+        _segment_groups(folded, [-1, 0, 1])
+    )
+    lowered = texts.withColumn("folded", F.lower("text"))
+    return cut_lineage(lowered.select("block", "text", "is_candidate", F.inline(groups)))
+
+
+def _by_patterns(texts: DataFrame) -> DataFrame:
+    def regrouped(side: DataFrame, *edits: tuple[str, int]) -> DataFrame:
+        patterned = side.withColumn("rest", F.explode(_patterns(F.col("rest"), edits)))
+        return patterned.withColumn("group", F.xxhash64("group", "rest")).drop("rest", "divisible")
+
+    substitute, insert, delete = (_WILDCARD, 1), (_WILDCARD, 0), ("", 1)
+    probes = regrouped(texts.where(~F.col("is_candidate")), substitute, insert, delete)
+    candidates = regrouped(texts.where("is_candidate"), substitute)
+    firsts = candidates.groupBy("block", "group", "is_candidate").agg(F.min("text").alias("text"))
+    return probes.unionByName(firsts)
+
+
+def _in_small_groups(texts: DataFrame, limits: tuple[int, int]) -> DataFrame:
+    settled, key = [], ["block", "group"]
+    for break_up, limit in zip((_by_segments, _by_patterns), limits, strict=True):
+        has_both_sides = F.min("is_candidate") != F.max("is_candidate")
+        is_large = (has_both_sides & (F.count("*") > limit)).alias("is_large")
+        large = texts.where("divisible").groupBy(*key).agg(is_large).where("is_large")
+        if large.isEmpty():
+            break
+        marked = join_lookups(texts, ["text"], large=Lookup(cut_lineage(large), key))
+        settled.append(marked.where(F.isnull("large")))
+        # A row is about to become hundreds, so its size says nothing about the work it makes.
+        crowded = marked.where(F.isnotnull("large")).drop("large")
+        texts = break_up(crowded.repartition(shuffle_partitions(texts.sparkSession), *key, "text"))
+    parts = (part.select(*key, "text", "is_candidate") for part in (*settled, texts))
+    return reduce(DataFrame.union, parts)
 
 
 def nearest_spelling(
@@ -54,36 +115,28 @@ def nearest_spelling(
     candidates: DataFrame,
     block: Sequence[str],
     text: str,
-    small_block: int = SMALL_BLOCK,
+    small_groups: tuple[int, int] = SMALL_GROUPS,
 ) -> DataFrame:
     """For each probe, the ``nearest`` candidate of its block and its ``distance``, ignoring case.
 
     Both sides hold distinct rows of ``block`` and ``text``. Ties go to the first candidate in
     code point order, and probes with no candidate within two edits are left out.
     """
-    keys = list(block)
-    probes, candidates = (side.select(*block, text).dropna() for side in (probes, candidates))
-    sizes = probes.union(candidates).groupBy(*block).count()
-    crowded = sizes.where(F.col("count") > small_block)
-    if not crowded.isEmpty():
-        crowd = Lookup(cut_lineage(crowded), block)
-
-        def signed(side: DataFrame, growths: Sequence[int]) -> DataFrame:
-            signatures = F.when(F.isnull("_crowd"), F.array(F.lit(0))).otherwise(
-                _signatures(F.col("_folded"), growths)
-            )
-            marked = join_lookups(side, [text], _crowd=crowd).withColumn("_folded", F.lower(text))
-            return marked.select(*block, text, F.explode(signatures).alias("_signature"))
-
-        probes, candidates = signed(probes, (-1, 0, 1)), signed(candidates, (0,))
-        keys.append("_signature")
-
-    distance = F.levenshtein(F.lower(text), F.lower("nearest"), MAX_EDITS)
+
+    def as_texts(side: DataFrame, is_candidate: bool) -> DataFrame:
+        columns = (F.struct(*block), text, F.lit(is_candidate), F.lit(0).cast("long"), F.lit(True))
+        complete = side.dropna(subset=[*block, text])
+        return complete.select(*columns).toDF("block", "text", "is_candidate", "group", "divisible")
+
+    both = as_texts(probes, False).union(as_texts(candidates, True))
+    texts = _in_small_groups(both, small_groups)
+    offered = texts.where("is_candidate").select("block", "group", F.col("text").alias("nearest"))
     return (
-        probes.join(candidates.withColumnRenamed(text, "nearest"), keys)
-        .withColumn("distance", distance)
+        texts.where(~F.col("is_candidate"))
+        .join(offered, ["block", "group"])
+        .withColumn("distance", F.levenshtein(F.lower("text"), F.lower("nearest"), MAX_EDITS))
         .where(F.col("distance") >= 0)
-        .groupBy(*block, text)
+        .groupBy("block", "text")
         .agg(F.min(F.struct("distance", "nearest")).alias("best"))
-        .select(*block, text, "best.nearest", "best.distance")
+        .select("block.*", F.col("text").alias(text), "best.nearest", "best.distance")
     )

@@ -96,10 +96,11 @@ def nearest(text, candidates):
     return best[::-1] if best[0] <= 2 else (None, None)
 
 
-@pytest.mark.parametrize("small_block", [10_000, 1])
-def test_no_spelling_within_two_edits_is_missed(spark, small_block):
+@pytest.mark.parametrize("small_groups", [(10_000, 10_000), (1, 10_000), (1, 1)])
+def test_no_spelling_within_two_edits_is_missed(spark, small_groups):
     draw, letters = random.Random(3), "abcÉé😀 "
     candidates = {"".join(draw.choices(letters, k=size % 30 + 1)) for size in range(90)}
+    candidates |= {f"{draw.choice('aAb')} long road, flat {draw.randrange(300)}" for _ in range(40)}
 
     def mistype(text):
         for _ in range(draw.randrange(4)):
@@ -108,12 +109,12 @@ def test_no_spelling_within_two_edits_is_missed(spark, small_block):
             text = text[:place] + typed + text[place + skipped :]
         return text
 
-    probes = {mistype(text) for text in sorted(candidates) * 8}
+    probes = {mistype(text) for text in sorted(candidates) * 6}
     sides = (
         frame(spark, [(0, text) for text in side], "block int, text string")
         for side in (probes, candidates)
     )
-    found = nearest_spelling(*sides, ["block"], "text", small_block)
+    found = nearest_spelling(*sides, ["block"], "text", small_groups)
     expected = [(text, *nearest(text, candidates)) for text in sorted(probes)]
     assert tuples(found.drop("block")) == [row for row in expected if row[1] is not None]
 
