@@ -21,6 +21,8 @@ from feedweir.storage.snapshots import small_frame
 
 Record = Mapping[str, Any]
 
+ABSENT = object()
+
 # Left to itself, Spark merges the slices of so small a table into one.
 KEEP_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -39,6 +41,12 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2024-01-{text}").replace(tzinfo=UTC)
 
 
+def payload(**members: Any) -> bytes:
+    """A made-up log entry. ``members`` add to or replace its keys, and ``ABSENT`` removes one."""
+    entry = {"insertId": "a", "severity": "ERROR", "timestamp": "2024-01-05T10:00:00Z", **members}
+    return json.dumps({key: value for key, value in entry.items() if value is not ABSENT}).encode()
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own, so that ``settings`` and view names affect no other test."""
     session = spark.newSession()

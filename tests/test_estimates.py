@@ -15,8 +15,7 @@ from feedweir.plans.listings import sketches
 from feedweir.plans.listings.schema import ADDRESS, OPT_OUT, PHONE, read_homes
 from feedweir.plans.logs.patterns import approx_frequent_alerts, log_template_mining
 from feedweir.plans.logs.sql import LOG_EVENTS
-from tests.support import at, frame, records, run_sql, stored_rows, tuples
-from tests.test_log_decode import payload
+from tests.support import at, frame, payload, records, run_sql, stored_rows, tuples
 from tests.unruly import write_unruly_tables
 
 

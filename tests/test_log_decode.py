@@ -2,17 +2,8 @@
 
 from __future__ import annotations
 
-import json
-
 from feedweir.plans.logs.decode import decode
-from tests.support import frame, records
-
-ABSENT = object()
-
-
-def payload(**members) -> bytes:
-    entry = {"insertId": "a", "severity": "ERROR", "timestamp": "2024-01-05T10:00:00Z", **members}
-    return json.dumps({key: value for key, value in entry.items() if value is not ABSENT}).encode()
+from tests.support import ABSENT, frame, payload, records
 
 
 def assert_decodes(spark, column, cases):

@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedweir.operators.skew import HOT_KEY_ROWS
 from feedweir.plans.listings.schema import read_notes
 from feedweir.plans.logs.sql import LOG_NORMALIZE
 from feedweir.sources.tables import DEFAULT_RUN_TIME, SCHEMAS, table_path
@@ -30,10 +31,12 @@ from feedweir.streaming.runner import (
     stream_table,
 )
 from tests.support import (
+    KEEP_SLICES,
     Stop,
     assert_matches_sql,
     at,
     file_states,
+    payload,
     records,
     session_with,
     stop,
@@ -41,7 +44,6 @@ from tests.support import (
     tuples,
     write_rows,
 )
-from tests.test_log_decode import payload
 from tests.unruly import write_unruly_tables
 
 
@@ -100,7 +102,7 @@ def this_thread():
 def test_parts_restarts_and_a_replay_change_nothing(spark, data_dir, this_thread, in_threads, name):
     def check(name):
         (job, inputs, statement), folder = JOBS[name], Path(data_dir, name)
-        session = session_with(spark, FEW_STATE_STORES)
+        session = session_with(spark, {**FEW_STATE_STORES, HOT_KEY_ROWS: "50", **KEEP_SLICES})
         static = [read_notes(session, data_dir)] if name == "callable" else []
 
         def run(part):
