@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,9 @@ from feedweir.storage import files
 from feedweir.storage.snapshots import as_struct, counted, empty_frame
 
 DELETED = "_deleted"
+# A stream adds a folder with every batch. From this many on, folders are merged.
+MAX_PARTS = 64
+SMALL_PART_ROWS = 1_000_000
 
 _VERSION = "_version"
 
@@ -101,6 +104,18 @@ class Table:
         """Add ``rows`` under the declared schema without rewriting stored rows."""
         return self._write(rows, label, metrics, keep_stored=True)
 
+    def append_batch(self, rows: DataFrame, label: str, **metrics: Column) -> Commit:
+        """Append a stream's batch, after merging the small folders of earlier ones if many."""
+        parts = self.head.parts if self.head else {}
+        small = [part for part, size in parts.items() if size < SMALL_PART_ROWS]
+        if len(small) >= MAX_PARTS and not self.is_replay(label):
+            merged, measured = self._write_part(self._read_parts(small, None), {})
+            kept = {part: size for part, size in parts.items() if part not in small}
+            kept[merged] = measured["rows"]
+            unlabelled = replace(self.head, label=None, metrics=measured)
+            self._commit(replace(unlabelled, version=self.next_version, parts=kept))
+        return self.append(rows, label, **metrics)
+
     def replace(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
         return self._write(rows, label, metrics, keep_stored=False)
@@ -126,19 +141,24 @@ class Table:
     ) -> Commit:
         if self.is_replay(label):
             return self.head
-        schema = StructType.fromJson(self.head.schema) if self.head else rows.schema.toNullable()
-        part = f"{self.next_version:010d}-{uuid.uuid4().hex[:8]}"
-        observed, observation = counted(rows, **metrics)
-        observed.to(schema).write.parquet(f"{self.path}/data/{part}")
-        measured = observation.get
-        kept = self.head if keep_stored else None
-        parts = {**(kept.parts if kept else {}), part: measured["rows"]}
-        imported = kept.imported if kept else None
-        keys = self.head.keys if self.head else ()
+        part, measured = self._write_part(rows, metrics)
+        before = self.head or Commit(0, rows.schema.toNullable().jsonValue())
+        if not keep_stored:
+            before = replace(before, imported=None, parts={})
+        parts = {**before.parts, part: measured["rows"]}
         return self._commit(
-            Commit(self.next_version, schema.jsonValue(), keys, imported, parts, label, measured)
+            replace(before, version=self.next_version, parts=parts, label=label, metrics=measured)
         )
 
+    def _write_part(
+        self, rows: DataFrame, metrics: dict[str, Column]
+    ) -> tuple[str, dict[str, Any]]:
+        part = f"{self.next_version:010d}-{uuid.uuid4().hex[:8]}"
+        observed, observation = counted(rows, **metrics)
+        declared = observed.to(StructType.fromJson(self.head.schema)) if self.head else observed
+        declared.write.parquet(f"{self.path}/data/{part}")
+        return part, observation.get
+
     def _commit(self, commit: Commit) -> Commit:
         marker = f"{self.path}/commits/{commit.version:010d}.json"
         files.write_marker(self.spark, marker, asdict(commit))
@@ -153,8 +173,6 @@ class KeyedTable:
     is rewritten only when changes outnumber the rows beneath them, or fill ``MAX_PARTS`` folders.
     """
 
-    MAX_PARTS = 64
-
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str
     ) -> None:
@@ -177,7 +195,7 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.withColumn(_VERSION, F.lit(self.table.next_version))
         sizes = list(self.table.head.parts.values())
-        if len(sizes) < 2 or (len(sizes) < self.MAX_PARTS and sum(sizes[1:]) <= sizes[0]):
+        if len(sizes) < 2 or (len(sizes) < MAX_PARTS and sum(sizes[1:]) <= sizes[0]):
             return self.table.append(changes, label)
         merged = last_per_key(changes.unionByName(self.table.read()), self.keys, [_VERSION])
         return self.table.replace(merged.where(~F.col(DELETED)), label)

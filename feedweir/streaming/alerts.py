@@ -76,8 +76,8 @@ def run_alerts(
             rejected = deliveries.where(~is_accepted())
             sent, dead = side_by_side(
                 batch.sparkSession,
-                lambda: tables.outbox.append(digests.withColumns(mark), label),
-                lambda: tables.dead_letters.append(rejected.withColumns(mark), label),
+                lambda: tables.outbox.append_batch(digests.withColumns(mark), label),
+                lambda: tables.dead_letters.append_batch(rejected.withColumns(mark), label),
             )
         log.info("%s: %d digests, %d dead letters", label, sent.rows, dead.rows)
         if deliver:

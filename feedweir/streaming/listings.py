@@ -70,10 +70,10 @@ def maintain_callable_listings(
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch) as records:
-            quarantine.append(listing_errors(records), label)
+            quarantine.append_batch(listing_errors(records), label)
             listings = valid_rows(records).select("record_id", "listing_key", *PAIR, "list_price")
             noted = take_notes(notes.attach_to(listings.withColumns(no_notes), "record_id"))
-            callable_listings.append(noted.where(~is_opted_out()), label)
+            callable_listings.append_batch(noted.where(~is_opted_out()), label)
 
     run_stream(without_valid_text(LISTING.validate(feed.where(is_pending()))), root, write, every)
     return callable_listings.read()
@@ -129,7 +129,7 @@ def maintain_first_contacts(
     time = F.unix_micros("time")
 
     def write(batch: DataFrame, label: str) -> None:
-        arrivals.append(batch, label, first=F.min(time), last=F.max(time))
+        arrivals.append_batch(batch, label, first=F.min(time), last=F.max(time))
         if contacts.is_new:
             contacts.apply(first_contacts(arrivals.read()), label)
         elif not contacts.table.is_replay(label):

@@ -106,7 +106,7 @@ def _once(
 def append_stream(stream: DataFrame, root: str, every: str | None) -> DataFrame:
     """Append the stream's rows to the table below ``root``, and return that table."""
     table = Table(stream.sparkSession, f"{root}/table").create_if_absent(stream.schema)
-    run_stream(stream, root, _once(table, table.append), every)
+    run_stream(stream, root, _once(table, table.append_batch), every)
     return table.read()
 
 

@@ -49,7 +49,7 @@ class Timeline:
         results = KeyedTable(spark, f"{root}/table", [self.key, self.start], self.schema)
 
         def write(batch: DataFrame, label: str) -> None:
-            points.append(self.condense(batch), label)
+            points.append_batch(self.condense(batch), label)
             if results.is_new:
                 results.apply(self.derive(points.read()), label)
             elif not results.table.is_replay(label):

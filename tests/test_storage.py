@@ -57,6 +57,18 @@ def test_a_replayed_change_is_stored_once(spark, tmp_path):
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 0]
 
 
+def test_small_batches_are_merged_and_replays_still_skipped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedweir.storage.table.MAX_PARTS", 2)
+    monkeypatch.setattr("feedweir.storage.table.SMALL_PART_ROWS", 10)
+    (large,) = Table(spark, str(tmp_path)).append_batch(spark.range(10), "large").parts
+    for number in (10, 11, 11, 12, 12, 13):
+        table = Table(spark, str(tmp_path))
+        table.append_batch(spark.range(number, number + 1), f"batch-{number}")
+        assert ids(table.read_last_write()) == [number]
+    assert ids(table.read()) == list(range(14))
+    assert list(table.head.parts.values()) == [10, 3, 1] and large in table.head.parts
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     one.append(spark.range(1))
