@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.skew import Lookup, hot_key_rows, join_lookups
-from feedweir.storage.scratch import cut_lineage
-
-MAX_EDGES_IN_A_TASK = 100_000
+from feedweir.storage.scratch import cut_lineage, scratch_table
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -26,63 +21,49 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)))
 
 
-def connected_components(
-    edges: DataFrame, max_edges_in_a_task: int = MAX_EDGES_IN_A_TASK
-) -> DataFrame:
-    """Each ``node`` that has an edge, with a ``component`` shared by all nodes connected to it.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge, with a ``component``: one of the nodes connected to it.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    joins the neighbour with the lowest hash, which shrinks even a long chain by a constant
-    factor, and finished components drop out. Once the edges left have been counted and found few,
-    one task joins them up.
+    joins the neighbour with the lowest lot, which shrinks even a long chain by a constant factor,
+    until no edge is left. Lots are minimised before the shuffle, and both sides of every join are
+    stored, so adaptive execution can split a hub's edges.
     """
-    edges, contractions = cut_lineage(_distinct_edges(edges)), []
-    while edges.count() > max_edges_in_a_task:
-        leaders = cut_lineage(_choose_leaders(edges, seed=len(contractions)))
-        ends = {end: Lookup(leaders.withColumnRenamed("node", end), [end]) for end in "ab"}
-        moved = join_lookups(edges, ["a", "b"], new_a=ends["a"], new_b=ends["b"])
-        contracted = moved.select("new_a.component", "new_b.component").toDF("a", "b")
-        edges = cut_lineage(_distinct_edges(contracted))
+    edges, contractions = scratch_table(_distinct_edges(edges), "edges"), []
+    while not edges.isEmpty():
+        leaders = scratch_table(_choose_leaders(edges, len(contractions)), "leaders")
+        for end in "ab":
+            moved = edges.join(leaders.toDF(end, "leader"), end)
+            edges = moved.drop(end).withColumnRenamed("leader", end)
+        edges = scratch_table(_distinct_edges(edges), "edges")
         contractions.append(leaders)
 
-    components = _join_up_remainder(edges)
+    components = contractions.pop() if contractions else edges.toDF("node", "component")
     for leaders in reversed(contractions):
-        later = Lookup(components.toDF("component", "merged"), ["component"])
-        merged = F.coalesce("later.merged", "component").alias("component")
-        relabelled = join_lookups(leaders, ["node"], later=later).select("node", merged)
-        components = cut_lineage(relabelled)
-    return components
+        components = merge_components(leaders, components)
+    return scratch_table(components, "components") if contractions else components
+
 
+def merge_components(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Move on each row whose ``component`` is itself a ``node`` of a component in ``merged``."""
+    later = merged.select(F.col("node").alias("component"), F.col("component").alias("_merged"))
+    moved = members.join(later, "component", "left")
+    return moved.withColumn("component", F.coalesce("_merged", "component")).select(members.columns)
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+
+def _choose_leaders(edges: DataFrame, passes_done: int) -> DataFrame:
+    # A draw lasts for two passes, which is what a star needs. The first is the nodes' own order.
+    draw = passes_done // 2
     drawn = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        F.struct(
+            F.xxhash64(F.lit(draw), end if draw else F.lit(0)).alias("lot"),
+            F.col(end).alias("node"),
+        )
         for end in ("node", "other")
     ]
     return _both_ways(edges).groupBy("node").agg(F.min(F.least(*drawn))["node"].alias("component"))
 
 
-def _join_up_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, schema = {}, None
-
-        def root(node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")
-
-
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each ``node`` that has an edge, with its ``degree`` and its ``score``. Scores add up to 1.
 

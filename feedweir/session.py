@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,8 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Two overlapping changes would take each other's values for the ones to restore.
-_changing_settings = threading.RLock()
+# Two overlapping changes to one session would take each other's values for the ones to restore.
+_settings_locks: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 
 def build_session(
@@ -53,7 +54,7 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block."""
-    with _changing_settings:
+    with _settings_locks.setdefault(spark, threading.RLock()):
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

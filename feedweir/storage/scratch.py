@@ -11,6 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.errors import StorageError
+from feedweir.session import temporary_settings
+
+# Nothing reads a step's shuffle again once its result is stored, so Spark may free that disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +42,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`cut_lineage`, as Parquet: compressed, read by column, and of a known size."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are computed again."""

@@ -50,8 +50,7 @@ def draw_edges():
     return edges, neighbours
 
 
-@pytest.mark.parametrize("max_edges_in_a_task", [1000, 12])
-def test_connected_components(spark, max_edges_in_a_task):
+def test_connected_components(spark):
     edges, neighbours = draw_edges()
 
     def reachable(node):
@@ -61,7 +60,7 @@ def test_connected_components(spark, max_edges_in_a_task):
         return frozenset(found)
 
     graph = frame(spark, edges, "a int, b int")
-    labelled = tuples(connected_components(graph, max_edges_in_a_task))
+    labelled = tuples(connected_components(graph))
     components = {frozenset(n for n, c in labelled if c == label) for _, label in labelled}
     assert [node for node, _ in labelled] == sorted(neighbours)
     assert components == set(map(reachable, neighbours))
