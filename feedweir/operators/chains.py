@@ -4,90 +4,46 @@ The input has one row per ``key`` and ``node``, with the node's ``successor`` or
 ``is_start`` true for at most one node of a key. Links may loop, merge or lead nowhere.
 
 Chains are followed by pointer doubling: after k passes every node knows the node 2**k links
-ahead, and the first 2**k nodes of each chain are numbered.
+ahead, and the first 2**k nodes of each chain are numbered. No key is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.operators.parsing import evaluate_once
-from feedweir.operators.skew import Lookup, join_lookups, split_by_size
 from feedweir.storage.scratch import cut_lineage
 
-MAX_NODES_IN_A_ROW = 4096
 
-
-def follow_chains(
-    links: DataFrame, key: str, max_nodes_in_a_row: int = MAX_NODES_IN_A_ROW
-) -> DataFrame:
+def follow_chains(links: DataFrame, key: str) -> DataFrame:
     """Add ``step``, a node's place on the walk from 1 or null if it is not reached.
 
     Also adds ``leads_on``: whether the successor is a node. On a walk's last node that means a
-    loop. Small keys are walked inside one row after a single shuffle, and the others by joins.
+    loop. The passes shuffle three numbers per node, however wide the rows are.
     """
-    small, large = split_by_size(cut_lineage(links), key, max_nodes_in_a_row)
-    walked = _follow_in_rows(small, key)
-    if large is None:
-        return walked
-    targets = large.select(key, F.col("node").alias("successor"), F.lit(True).alias("leads_on"))
-    numbered = large.join(number_by_doubling(large, key), [key, "node"], "left")
-    linked = numbered.join(targets, [key, "successor"], "left").fillna({"leads_on": False})
-    return walked.unionByName(linked)
-
-
-def number_by_doubling(links: DataFrame, key: str) -> DataFrame:
-    """The ``key``, ``node`` and ``step`` of every node reached, with no key ever in one task."""
-    first_step = F.when(F.col("is_start"), F.lit(1).cast("long")).alias("step")
-    nodes = cut_lineage(links.select(key, "node", F.col("successor").alias("ahead"), first_step))
-    span = 1
-    while not nodes.where(F.col("step") == span).isEmpty():
-        nodes = cut_lineage(_double(nodes, key, span))
-        span *= 2
-    return nodes.where(F.isnotnull("step")).select(key, "node", "step")
-
-
-def _double(nodes: DataFrame, key: str, span: int) -> DataFrame:
-    """Each node numbers the one ``span`` links ahead of it, and learns what is ahead of that."""
-    targets = nodes.select(key, "node", "ahead").toDF(key, "ahead", "further")
-    # Where chains merge, a great many nodes have the same one ahead.
-    joined = join_lookups(nodes, ["node"], target=Lookup(targets, [key, "ahead"]))
-    own = F.struct("node", F.col("target.further").alias("ahead"), "step")
-    passed_on = F.struct(
-        F.when(F.isnotnull("target") & F.isnotnull("step"), F.col("ahead")).alias("node"),
-        F.lit(None).alias("ahead"),
-        (F.col("step") + span).alias("step"),
+    links = cut_lineage(links.withColumn("_id", F.monotonically_increasing_id()))
+    targets = links.select(key, "node", "_id").toDF(key, "successor", "ahead")
+    nodes = links.join(targets, [key, "successor"], "left").selectExpr(
+        "_id", "ahead", "if(is_start, 1L, NULL) AS step", "ahead IS NOT NULL AS leads_on"
     )
-    news = joined.select(key, F.inline(F.array(own, passed_on))).where(F.isnotnull("node"))
-    return news.groupBy(key, "node").agg(F.max("ahead").alias("ahead"), F.min("step").alias("step"))
+    nodes, span = cut_lineage(nodes), 1
+    while not nodes.where(f"step = {span} AND leads_on").isEmpty():
+        nodes, span = cut_lineage(_double(nodes, span)), 2 * span
+    return links.join(nodes.drop("ahead"), "_id").drop("_id")
 
 
-def _follow_in_rows(links: DataFrame, key: str) -> DataFrame:
-    link = F.struct(*(name for name in links.columns if name != key))
-    chains = links.groupBy(key).agg(F.collect_list(link).alias("_links"))
-    chains = evaluate_once(chains, {"_nodes": F.col("_links.node")})
-    successors = F.transform("_links.successor", lambda node: _index_of("_nodes", node))
-    chains = evaluate_once(chains, {"_next": successors})
+def _double(nodes: DataFrame, span: int) -> DataFrame:
+    """Each node numbers the one ``span`` links ahead of it, and learns what is ahead of that.
 
-    def double(state: Column, _: Column) -> Column:
-        def advance(indexes: Column) -> Column:
-            return F.transform(indexes, lambda index: F.get(state["ahead"], index))
-
-        path = F.concat(state["path"], advance(state["path"]))
-        return F.struct(path.alias("path"), advance(state["ahead"]).alias("ahead"))
-
-    start = F.array(_index_of("_links.is_start", F.lit(True)))
-    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size("_links"))).cast("int"))
-    walk = F.aggregate(passes, F.struct(start.alias("path"), F.col("_next").alias("ahead")), double)
-    placed = F.transform(
-        "_links",
-        lambda row, index: row.withField(
-            "step", F.nullif(F.array_position("_path", index), F.lit(0))
-        ).withField("leads_on", F.get("_next", index).isNotNull()),
+    Where chains merge, many nodes have the same one ahead. Both sides of the join are stored, so
+    adaptive execution can split that key.
+    """
+    asking = nodes.where("ahead IS NOT NULL")
+    further = asking.join(asking.selectExpr("_id AS ahead", "ahead AS further"), "ahead")
+    news = (
+        nodes.selectExpr("_id", "NULL AS ahead", "step", "leads_on")
+        .union(further.selectExpr("_id", "further", "NULL", "NULL"))
+        .union(asking.where("step > 0").selectExpr("ahead", "NULL", f"step + {span}", "NULL"))
     )
-    return evaluate_once(chains, {"_path": walk["path"]}).select(key, F.inline(placed))
-
-
-def _index_of(array: str, value: Column) -> Column:
-    return (F.nullif(F.array_position(array, value), F.lit(0)) - 1).cast("int")
+    merged = ("max(ahead) AS ahead", "min(step) AS step", "max(leads_on) AS leads_on")
+    return news.groupBy("_id").agg(*map(F.expr, merged))

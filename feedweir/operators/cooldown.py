@@ -1,89 +1,51 @@
 """Let one row per key fire, then suppress that key's rows for a while.
 
-Whether a row fires depends on the last one that did, so no window can express it. A key's times
-are folded inside one row if there are few enough. Otherwise each time is linked to the first one a
-whole wait later, and the rows that fire are the chain that starts at the key's first time.
+Whether a row fires depends on the last one that did, so no window can express it. Instead each time
+is linked to the first one a whole wait later, and the rows that fire are the chain that starts at
+the key's first time. A busy key is split over tasks in every step.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import micros
-from feedweir.operators.asof import join_as_of
-from feedweir.operators.chains import number_by_doubling
+from feedweir.operators.chains import follow_chains
+from feedweir.operators.ordered import scan_keys
 from feedweir.operators.ranking import first_per_key
-from feedweir.operators.skew import split_by_size
 from feedweir.storage.scratch import cut_lineage
 
-MAX_TIMES_IN_A_ROW = 500_000
-
 
 def fire_with_cooldown(
-    rows: DataFrame,
-    key: str,
-    order: tuple[str, str],
-    wait: timedelta,
-    max_times_in_a_row: int = MAX_TIMES_IN_A_ROW,
+    rows: DataFrame, key: str, order: tuple[str, str], wait: timedelta
 ) -> DataFrame:
     """The rows that fire, each with the number of rows that it ``suppressed``.
 
     ``order`` is a time and a tie-break. A key's first row fires, and then each row that comes at
     least ``wait`` after the last that fired. Null is a key like any other.
     """
-    time, tiebreak = order
+    (time, tiebreak), moment = order, ["_owner", "node"]
     timed = rows.withColumns({"_owner": F.struct(key), "node": F.unix_micros(time)})
-    moments = cut_lineage(first_per_key(timed, ["_owner", "node"], [tiebreak], _rows=F.count("*")))
-    times = moments.select("_owner", "node", "_rows")
-    few, many = split_by_size(times, "_owner", max_times_in_a_row)
-    fired = _fold_in_rows(few, micros(wait))
-    if many is not None:
-        fired = fired.unionByName(_follow_as_chain(cut_lineage(many), micros(wait)))
-    suppressed = (F.col("covered") - 1).alias("suppressed")
-    return moments.join(fired, ["_owner", "node"]).select(*rows.columns, suppressed)
-
-
-def _fold_in_rows(moments: DataFrame, wait: int) -> DataFrame:
-    def state(closed: Column, current: Column) -> Column:
-        return F.struct(closed.alias("closed"), current.alias("current"))
-
-    def all_alerts(so_far: Column) -> Column:
-        return F.concat(so_far["closed"], F.array(so_far["current"]))
-
-    def take(so_far: Column, moment: Column) -> Column:
-        current = so_far["current"]
-        extended = current.withField("covered", current["covered"] + moment["covered"])
-        fires = moment["node"] >= current["node"] + wait
-        return F.when(fires, state(all_alerts(so_far), moment)).otherwise(
-            state(so_far["closed"], extended)
-        )
-
-    moment = F.struct("node", F.col("_rows").alias("covered"))
-    keys = moments.groupBy("_owner").agg(F.sort_array(F.collect_list(moment)).alias("times"))
-    start = state(F.slice("times", 1, 0), F.get("times", 0))
-    alerts = F.aggregate(F.slice("times", 2, F.size("times")), start, take, all_alerts)
-    return keys.select("_owner", F.inline(alerts))
-
-
-def _follow_as_chain(moments: DataFrame, wait: int) -> DataFrame:
-    def nearest(rows: DataFrame, time: str, times: DataFrame, direction: str) -> DataFrame:
-        return join_as_of(
-            rows,
-            times.select("_owner", "node"),
-            ["_owner"],
-            row_order=(time, "node"),
-            fact_order=("node", "node"),
-            name="nearest",
-            direction=direction,
-        )
-
-    waited = moments.withColumn("ready", F.col("node") + wait)
-    firsts = moments.groupBy("_owner").agg(F.min("node").alias("node"))
-    starts = firsts.withColumn("is_start", F.lit(True))
-    links = nearest(waited, "ready", moments, "forward").join(starts, ["_owner", "node"], "left")
-    fired = number_by_doubling(links.withColumn("successor", F.col("nearest.node")), "_owner")
-    by_alert = nearest(moments, "node", fired, "backward").groupBy("_owner", "nearest.node")
-    return by_alert.agg(F.sum("_rows").alias("covered"))
+    moments = cut_lineage(first_per_key(timed, moment, [tiebreak], _rows=F.count("*")))
+
+    # Each moment is on the line twice: when it happens, and just before its wait would be over.
+    marks = f"stack(2, node, true, _rows, node + {micros(wait)}L, false, 0L) AS (time, real, rows)"
+    real, so_far = F.col("real"), F.col("so_far")
+    line = scan_keys(
+        moments.selectExpr(*moment, marks),
+        ["_owner"],
+        ["time", "real"],
+        following={"next": F.when(real, F.col("node"))},
+        running_sum={"so_far": F.col("rows")},
+    )
+    before = F.min(so_far - F.col("rows"))
+    links = line.groupBy(*moment).agg(
+        F.max(F.when(~real, F.col("next"))).alias("successor"),
+        (before == 0).alias("is_start"),
+        (F.max(so_far) - before - 1).alias("suppressed"),
+    )
+    fired = follow_chains(links, "_owner").where(F.isnotnull("step")).select(*moment, "suppressed")
+    return moments.join(fired, moment).select(*rows.columns, "suppressed")

@@ -1,121 +1,35 @@
-"""Find the nearest spelling within two edits, without comparing all pairs of a large block.
-
-Texts are compared only within small groups. A large group is broken up in two steps, neither of
-which loses the nearest match:
-
-1. Cut a candidate into eight segments. Two edits touch two segments at most, so the other six
-   appear unchanged in any text that close to it, moved by a known few places. Each choice of two
-   segments to leave out gives a group.
-2. Texts that differ only in a short stretch, such as the flats of one building, still share one
-   of those groups. Their left-out rests are written with a wildcard for each possible edit. All
-   candidates that fit one such pattern are equally near through it, so only the first is kept.
+"""Find the nearest spelling within two edits, without comparing the pairs of a block.
+
+Two texts that close need one edit where they first differ and one where they last differ. Picture a
+block's texts in a trie. At every node one text below it, drawn by lot, sets the *main* way on.
+Where two texts part, at least one leaves the main way, and that one can make the edit: it takes the
+main character, drops its own, or, if the other leaves too, both write a wildcard. A second trie, of
+the reversed texts, does the same for the last difference. So close texts always share an edited
+form.
+
+Of *n* texts, each is expected to leave the main way at most ln *n* times, however long it is, so it
+has few forms (after Cole, Gottlieb and Lewenstein, 2004). All candidates that reach one form at one
+cost are equally near through it, so only the first is kept and no form is a hot key of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.operators.skew import Lookup, join_lookups
 from feedweir.session import shuffle_partitions
 from feedweir.storage.scratch import cut_lineage
 
 MAX_EDITS = 2
-# Up to these sizes, comparing a group's texts is less work than the step that would break it up.
-SMALL_GROUPS = (64, 1024)
-
-_SEGMENTS = 8
-# The number of patterns grows with the square of the length, so longer texts are compared instead.
-_MAX_LENGTH_FOR_PATTERNS = 160
-# The texts are in lower case by then, so these cannot occur in them.
-_WILDCARD, _GAP = "W", "G"
-
-
-def _segment_groups(text: Column, growths: Sequence[int]) -> Column:
-    """The groups of the candidates that become ``text`` if two segments grow by ``growths``."""
-    pairs = combinations(range(_SEGMENTS), 2)
-    choices = (f"array({i}, {j}, {x}, {y})" for (i, j), x, y in product(pairs, growths, growths))
-
-    def group(choice: Column) -> Column:
-        first, second, early, late = (choice[n] for n in range(4))
-        length = F.length(text) - early - late
-        edges = ((first, 0), (first + 1, early), (second, early), (second + 1, early + late))
-        inner = [F.floor(length * edge / _SEGMENTS).cast("int") + moved for edge, moved in edges]
-        head, out_first, middle, out_second, tail = (
-            F.substring(text, start + 1, stop - start)
-            for start, stop in zip([F.lit(0), *inner], [*inner, F.length(text)], strict=True)
-        )
-        return F.struct(
-            F.xxhash64(length, first, second, head, middle, tail).alias("group"),
-            F.concat_ws("", out_first, F.when(middle != "", _GAP), out_second).alias("rest"),
-            (length <= _MAX_LENGTH_FOR_PATTERNS).alias("divisible"),
-        )
-
-    return F.transform(F.expr(f"array({', '.join(choices)})"), group)
-
-
-def _patterns(rest: Column, edits: Sequence[tuple[str, int]]) -> Column:
-    """``rest`` after up to two ``edits``, each a text to put in and a count to take out."""
-
-    def edited_once(text: Column) -> Column:
-        def everywhere(new: str, old: int) -> Column:
-            places = F.array_repeat(F.lit(new), F.length(text) + 1 - old)
-            return F.transform(places, lambda put_in, at: F.overlay(text, put_in, at + 1, old))
-
-        return F.concat(F.array(text), *(everywhere(*edit) for edit in edits))
 
-    patterns = F.array_distinct(F.flatten(F.transform(edited_once(rest), edited_once)))
-    return F.filter(patterns, lambda pattern: pattern.contains(_GAP) == rest.contains(_GAP))
-
-
-def _by_segments(texts: DataFrame) -> DataFrame:
-    folded = F.col("folded")
-    groups = F.when(F.col("is_candidate"), _segment_groups(folded, [0])).otherwise(
-        _segment_groups(folded, [-1, 0, 1])
-    )
-    lowered = texts.withColumn("folded", F.lower("text"))
-    return cut_lineage(lowered.select("block", "text", "is_candidate", F.inline(groups)))
-
-
-def _by_patterns(texts: DataFrame) -> DataFrame:
-    def regrouped(side: DataFrame, *edits: tuple[str, int]) -> DataFrame:
-        patterned = side.withColumn("rest", F.explode(_patterns(F.col("rest"), edits)))
-        return patterned.withColumn("group", F.xxhash64("group", "rest")).drop("rest", "divisible")
-
-    substitute, insert, delete = (_WILDCARD, 1), (_WILDCARD, 0), ("", 1)
-    probes = regrouped(texts.where(~F.col("is_candidate")), substitute, insert, delete)
-    candidates = regrouped(texts.where("is_candidate"), substitute)
-    firsts = candidates.groupBy("block", "group", "is_candidate").agg(F.min("text").alias("text"))
-    return probes.unionByName(firsts)
-
-
-def _in_small_groups(texts: DataFrame, limits: tuple[int, int]) -> DataFrame:
-    settled, key = [], ["block", "group"]
-    for break_up, limit in zip((_by_segments, _by_patterns), limits, strict=True):
-        has_both_sides = F.min("is_candidate") != F.max("is_candidate")
-        is_large = (has_both_sides & (F.count("*") > limit)).alias("is_large")
-        large = texts.where("divisible").groupBy(*key).agg(is_large).where("is_large")
-        if large.isEmpty():
-            break
-        marked = join_lookups(texts, ["text"], large=Lookup(cut_lineage(large), key))
-        settled.append(marked.where(F.isnull("large")))
-        # A row is about to become hundreds, so its size says nothing about the work it makes.
-        crowded = marked.where(F.isnotnull("large")).drop("large")
-        texts = break_up(crowded.repartition(shuffle_partitions(texts.sparkSession), *key, "text"))
-    parts = (part.select(*key, "text", "is_candidate") for part in (*settled, texts))
-    return reduce(DataFrame.union, parts)
+# The texts are in lower case by then, so this cannot occur in them.
+_WILDCARD = "W"
 
 
 def nearest_spelling(
-    probes: DataFrame,
-    candidates: DataFrame,
-    block: Sequence[str],
-    text: str,
-    small_groups: tuple[int, int] = SMALL_GROUPS,
+    probes: DataFrame, candidates: DataFrame, block: Sequence[str], text: str
 ) -> DataFrame:
     """For each probe, the ``nearest`` candidate of its block and its ``distance``, ignoring case.
 
@@ -124,19 +38,96 @@ def nearest_spelling(
     """
 
     def as_texts(side: DataFrame, is_candidate: bool) -> DataFrame:
-        columns = (F.struct(*block), text, F.lit(is_candidate), F.lit(0).cast("long"), F.lit(True))
+        columns = (F.struct(*block), text, F.lit(is_candidate))
         complete = side.dropna(subset=[*block, text])
-        return complete.select(*columns).toDF("block", "text", "is_candidate", "group", "divisible")
+        return complete.select(*columns).toDF("block", "text", "is_candidate")
 
     both = as_texts(probes, False).union(as_texts(candidates, True))
-    texts = _in_small_groups(both, small_groups)
-    offered = texts.where("is_candidate").select("block", "group", F.col("text").alias("nearest"))
+    sides = both.groupBy("block").agg((F.min("is_candidate") < F.max("is_candidate")).alias("two"))
+    contested = both.join(cut_lineage(sides.where("two")), "block", "semi")
+    # Ids rise with the text, so the lowest id is the first spelling.
+    ranged = contested.repartitionByRange(shuffle_partitions(both.sparkSession), "text", "block")
+    texts = ranged.sortWithinPartitions("text").withColumn("id", F.monotonically_increasing_id())
+    texts = cut_lineage(texts)
+
+    pairs = _meetings(texts).join(texts.selectExpr("id AS other", "text AS nearest"), "other")
     return (
-        texts.where(~F.col("is_candidate"))
-        .join(offered, ["block", "group"])
+        pairs.join(texts, "id")
         .withColumn("distance", F.levenshtein(F.lower("text"), F.lower("nearest"), MAX_EDITS))
         .where(F.col("distance") >= 0)
-        .groupBy("block", "text")
+        .groupBy("id", "block", "text")
         .agg(F.min(F.struct("distance", "nearest")).alias("best"))
         .select("block.*", F.col("text").alias(text), "best.nearest", "best.distance")
     )
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Each probe's ``id`` with the ``other`` id of each first candidate at one of its forms."""
+    turning = texts.join(_turns(texts), "id", "left")
+    # A row is about to become hundreds, so its size says nothing about the work it makes.
+    turning = cut_lineage(turning.repartition(shuffle_partitions(texts.sparkSession)))
+    offered = _forms(turning.where("is_candidate"), wildcard_cost=0)
+    asked = _forms(turning.where("NOT is_candidate"), wildcard_cost=1)
+    by_cost = (F.min(F.when(F.col("cost") == cost, F.col("id"))) for cost in range(MAX_EDITS + 1))
+    firsts = cut_lineage(offered.groupBy("form").agg(F.array(*by_cost).alias("firsts")))
+    affordable = F.explode(F.slice("firsts", 1, MAX_EDITS + 1 - F.col("cost"))).alias("other")
+    return asked.join(firsts, "form").select("id", affordable).dropna().distinct()
+
+
+def _turns(texts: DataFrame) -> DataFrame:
+    """Where each text leaves the main way, from either end, and its next two characters."""
+    folded = F.lower("text")
+    read = texts.select("id", "block", F.posexplode(F.array(folded, F.reverse(folded))))
+    depth, spelling = F.col("depth"), F.col("col")
+    visits = read.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length(spelling)))).select(
+        "id",
+        (F.col("pos") == 1).alias("from_end"),
+        "depth",
+        F.xxhash64("block", "pos", F.left(spelling, depth)).alias("node"),
+        F.substring(spelling, depth + 1, 2).alias("own"),
+    )
+    ways = visits.groupBy("node").agg(
+        F.min_by("own", F.xxhash64("id")).alias("main"),
+        F.expr("min(left(own, 1)) < max(left(own, 1)) AS forks"),
+    )
+    forks = cut_lineage(ways.where("forks").select("node", "main"))
+    turns = visits.join(forks, "node").where("left(own, 1) != left(main, 1)")
+    turn = F.struct("from_end", depth, "main")
+    return turns.groupBy("id").agg(F.collect_list(turn).alias("turns"))
+
+
+def _forms(texts: DataFrame, wildcard_cost: int) -> DataFrame:
+    """The hash of each text after at most one edit from either end, with the edits' ``cost``."""
+
+    def edit(depth: Column | int, removed: int, added: Column | str, cost: int) -> Column:
+        parts = {"kept": depth, "resumed": depth + removed, "added": added, "cost": cost}
+        return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+
+    def edits(from_end: bool) -> Column:
+        def at(turn: Column) -> Column:
+            main = F.substring(turn["main"], 1, 1)
+            kinds = [(1, main, 1), (0, main, 1), (1, "", 1), (1, _WILDCARD, wildcard_cost)]
+            # Two extra characters in a row are both the first difference and the last.
+            kinds += [] if from_end else [(2, "", 2), (0, turn["main"], 2)]
+            return F.array(*(edit(turn["depth"], *kind) for kind in kinds))
+
+        turns = F.filter(F.coalesce("turns", F.array()), lambda turn: turn["from_end"] == from_end)
+        return F.explode(F.array_append(F.flatten(F.transform(turns, at)), edit(0, 0, "", 0)))
+
+    folded, head, tail = F.col("folded"), F.col("head"), F.col("tail")
+    between = F.length(folded) - head["resumed"] - tail["resumed"]
+    cost = head["cost"] + tail["cost"]
+    form = F.concat(
+        F.left(folded, head["kept"]),
+        head["added"],
+        F.substring(folded, head["resumed"] + 1, between),
+        tail["added"],
+        F.right(folded, tail["kept"]),
+    )
+    return (
+        texts.withColumn("folded", F.lower("text"))
+        .withColumn("head", edits(from_end=False))
+        .withColumn("tail", edits(from_end=True))
+        .where((between >= 0) & (cost <= MAX_EDITS))
+        .select("id", F.xxhash64("block", form).alias("form"), cost.alias("cost"))
+    )

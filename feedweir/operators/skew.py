@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedweir.errors import SchemaError
 from feedweir.functions.names import quoted
 from feedweir.session import shuffle_partitions
-from feedweir.storage.scratch import cut_lineage
 
 HOT_KEY_ROWS = "spark.feedweir.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -117,17 +116,3 @@ def _join_lookup(
     equal = F.equal_null if lookup.match_nulls else operator.eq
     matches = reduce(operator.and_, (equal(F.col(a), F.col(b)) for a, b in theirs.items()))
     return facts.join(table, matches, "left").drop("_salt", *theirs.values())
-
-
-def split_by_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with at most ``limit`` rows, and those of larger keys if there are any.
-
-    The sizes are exact, so a key of the first part may be gathered into one row. The key must not
-    be null.
-    """
-    sizes = rows.groupBy(key).count()
-    large = sizes.where(F.col("count") > limit).select(key)
-    if large.isEmpty():
-        return rows, None
-    large = cut_lineage(large)
-    return rows.join(large, key, "anti"), rows.join(large, key, "semi")

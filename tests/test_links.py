@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
+from feedweir.operators import fuzzy
 from feedweir.operators.chains import follow_chains
 from feedweir.operators.fuzzy import nearest_spelling
 from feedweir.operators.graphs import connected_components, page_rank
@@ -15,11 +17,12 @@ from feedweir.plans.listings.addresses import orphan_note_relink
 from tests.support import frame, stored_rows, tuples
 from tests.unruly import write_unruly_tables
 
+BLOCKED = "n int, text string"
 
-@pytest.mark.parametrize("max_nodes_in_a_row", [1000, 3])
-def test_chains_that_end_loop_merge_or_never_start(spark, max_nodes_in_a_row):
+
+def test_chains_that_end_loop_merge_or_never_start(spark):
     draw = random.Random(1)
-    chains = [{n: n + 1 for n in range(size)} for size in (1, 2, 4, 5, 16, 17)]
+    chains = [{n: n + 1 for n in range(size)} for size in (1, 2, 4, 5, 16, 17, 5000)]
     chains += [{0: 0}, {0: 1, 1: None, 2: 1, 3: 3}, {1: 2, 2: 3, 3: 4, 4: 1}]
     chains += [{n: draw.randrange(14) for n in range(12)} for _ in range(15)]
     rows, expected = [], []
@@ -32,7 +35,7 @@ def test_chains_that_end_loop_merge_or_never_start(spark, max_nodes_in_a_row):
             expected.append((key, node, steps.get(node), successor in successors))
     draw.shuffle(rows)
     links = frame(spark, rows, "key int, node int, successor int, is_start boolean")
-    walked = follow_chains(links, "key", max_nodes_in_a_row)
+    walked = follow_chains(links, "key")
     assert tuples(walked, "key", "node", "step", "leads_on") == expected
 
 
@@ -95,8 +98,7 @@ def nearest(text, candidates):
     return best[::-1] if best[0] <= 2 else (None, None)
 
 
-@pytest.mark.parametrize("small_groups", [(10_000, 10_000), (1, 10_000), (1, 1)])
-def test_no_spelling_within_two_edits_is_missed(spark, small_groups):
+def test_no_spelling_within_two_edits_is_missed(spark):
     draw, letters = random.Random(3), "abcÉé😀 "
     candidates = {"".join(draw.choices(letters, k=size % 30 + 1)) for size in range(90)}
     candidates |= {f"{draw.choice('aAb')} long road, flat {draw.randrange(300)}" for _ in range(40)}
@@ -113,11 +115,43 @@ def test_no_spelling_within_two_edits_is_missed(spark, small_groups):
         frame(spark, [(0, text) for text in side], "block int, text string")
         for side in (probes, candidates)
     )
-    found = nearest_spelling(*sides, ["block"], "text", small_groups)
+    found = nearest_spelling(*sides, ["block"], "text")
     expected = [(text, *nearest(text, candidates)) for text in sorted(probes)]
     assert tuples(found.drop("block")) == [row for row in expected if row[1] is not None]
 
 
+def test_every_pair_of_short_texts_in_a_block_of_its_own(spark):
+    texts = ["".join(letters) for size in range(6) for letters in product("ab", repeat=size)]
+    pairs = list(enumerate(product([*texts, "cac", "acb", "cbca"], repeat=2)))
+    sides = (frame(spark, [(n, pair[side]) for n, pair in pairs], BLOCKED) for side in (0, 1))
+    expected = [(n, probe, *nearest(probe, [other])) for n, (probe, other) in pairs]
+    found = nearest_spelling(*sides, ["n"], "text")
+    assert tuples(found) == [row for row in expected if row[2] is not None]
+
+
+@pytest.mark.parametrize("length", [35, 175])
+def test_the_flats_of_one_building_make_few_forms_and_pairs(spark, monkeypatch, length):
+    draw, street = random.Random(4), ("12 " + "long winding road " * 10)[: length - 10]
+    flats = [f"{street} flat {number}" for number in draw.sample(range(1000, 10_000), 1000)]
+    slips = [(draw.randrange(len(street)), flat) for flat in flats]
+    typed = {f"{flat[:place]}#{flat[place + 1 :]}": flat for place, flat in slips}
+    made = []
+
+    def counting(step):
+        def run(*arguments, **options):
+            made.append((rows := step(*arguments, **options)).count())
+            return rows
+
+        return run
+
+    for name in ("_forms", "_meetings"):
+        monkeypatch.setattr(fuzzy, name, counting(getattr(fuzzy, name)))
+    sides = (frame(spark, [(0, text) for text in side], BLOCKED) for side in (typed, flats))
+    found = nearest_spelling(*sides, ["n"], "text")
+    assert tuples(found.drop("n")) == [(*pair, 1) for pair in sorted(typed.items())]
+    assert max(made) < 500 * len(flats)
+
+
 def test_orphan_notes_find_their_nearest_address(spark, test_data, tmp_path):
     data_dir = write_unruly_tables(test_data / "sf0.001", tmp_path)
 

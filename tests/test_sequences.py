@@ -135,8 +135,7 @@ def test_exact_quantiles(spark, either_way):
     ]
 
 
-@pytest.mark.parametrize("max_times_in_a_row", [1000, 10])
-def test_cooldown(spark, max_times_in_a_row):
+def test_cooldown(spark, either_way):
     rows, wait, expected = draw_rows(7), 30 * MINUTE, {}
     for group in by_key(rows):
         fired_at = fired_id = None
@@ -144,7 +143,5 @@ def test_cooldown(spark, max_times_in_a_row):
             if fired_at is None or time - fired_at >= wait:
                 fired_at, fired_id = time, row_id
             expected[fired_id] = expected.get(fired_id, -1) + 1
-    fired = fire_with_cooldown(
-        frame(spark, rows, SCHEMA), "key", ("time", "id"), wait, max_times_in_a_row
-    )
+    fired = fire_with_cooldown(frame(spark, rows, SCHEMA), "key", ("time", "id"), wait)
     assert tuples(fired, "id", "suppressed") == sorted(expected.items())
