@@ -143,6 +143,13 @@ def scan_keys(
     return in_key_order(rows, keys, order, lambda part, along: along.scan(part, **measures))
 
 
+def scan_large_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measures
+) -> DataFrame:
+    """Like :func:`scan_keys` where any key is expected to be large: all are cut into ranges."""
+    return KeyOrder(keys, order, sliced=True).scan(rows, **measures).drop(_KEY, _SLICE)
+
+
 def stretches(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import threading
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedweir.storage import files
 
@@ -74,9 +75,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a list of SQL column definitions."""
+    return StructType.fromDDL(schema).names
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One input table under its declared schema, however its folders are partitioned."""
+    stored = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return stored.selectExpr(*column_names(SCHEMAS[name]))
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:

@@ -73,6 +73,13 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return all_match and system.isDirectory(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may be yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise StorageError(f"could not move {source} to {target}; is another run writing here?")
+
+
 def read_marker(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a file made by :func:`write_marker`."""
     system, location = _locate(spark, path)

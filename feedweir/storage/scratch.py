@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.errors import StorageError
-from feedweir.session import temporary_settings
+from feedweir.session import shuffle_partitions, temporary_settings
 
 # Nothing reads a step's shuffle again once its result is stored, so Spark may free that disk.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MAX_BUCKETS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +52,20 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed_scratch_table(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Like :func:`scratch_table`, in buckets of ``key``: a join on it does not shuffle these rows.
+
+    Spark knows of buckets only through its catalog, so the table has an entry there for a moment.
+    """
+    spark, name = rows.sparkSession, f"feedweir_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are computed again."""

@@ -11,6 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedweir.errors import StorageError
+from feedweir.functions.dates import period_number
 from feedweir.operators.ranking import last_per_key
 from feedweir.storage import files
 from feedweir.storage.snapshots import as_struct, counted, empty_frame
 
 DELETED = "_deleted"
+# Each value of this column gets files of its own, so a filter on it skips all others.
+DAY = "_day"
 # A stream adds a folder with every batch. From this many on, folders are merged.
 MAX_PARTS = 64
 SMALL_PART_ROWS = 1_000_000
@@ -30,6 +35,11 @@ SMALL_PART_ROWS = 1_000_000
 _VERSION = "_version"
 
 
+def day_number(time: Column | str) -> Column:
+    """The value of ``DAY`` for an instant."""
+    return period_number(time, timedelta(days=1))
+
+
 @dataclass(frozen=True)
 class Commit:
     """The state of a table after one change.
@@ -131,10 +141,13 @@ class Table:
 
     def _read_parts(self, parts: Sequence[str], imported: str | None) -> DataFrame:
         schema = StructType.fromJson(self.head.schema)
-        folders = [f"{self.path}/data/{part}" for part in parts] + ([imported] if imported else [])
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        found = []
+        if imported:
+            # Read by itself, since it may be partitioned in a way of its own.
+            found.append(self.spark.read.schema(schema).parquet(imported).select(schema.names))
+        if folders := [f"{self.path}/data/{part}" for part in parts]:
+            found.append(self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True))
+        return reduce(DataFrame.union, found) if found else empty_frame(self.spark, schema)
 
     def _write(
         self, rows: DataFrame, label: str | None, metrics: dict[str, Column], keep_stored: bool
@@ -154,9 +167,11 @@ class Table:
         self, rows: DataFrame, metrics: dict[str, Column]
     ) -> tuple[str, dict[str, Any]]:
         part = f"{self.next_version:010d}-{uuid.uuid4().hex[:8]}"
-        observed, observation = counted(rows, **metrics)
+        folders = {"day_folder": F.col(DAY)} if DAY in rows.columns else {}
+        observed, observation = counted(rows.hint("rebalance", DAY) if folders else rows, **metrics)
         declared = observed.to(StructType.fromJson(self.head.schema)) if self.head else observed
-        declared.write.parquet(f"{self.path}/data/{part}")
+        writer = declared.withColumns(folders).write.partitionBy(*folders)
+        writer.parquet(f"{self.path}/data/{part}")
         return part, observation.get
 
     def _commit(self, commit: Commit) -> Commit:
@@ -167,49 +182,62 @@ class Table:
 
 
 class KeyedTable:
-    """A table of one row per key, for streams that change a few keys in each batch.
+    """A table of one row per key, for jobs that change a few keys in each batch.
 
     A batch writes only its own changes, and readers take the newest change of each key. The table
     is rewritten only when changes outnumber the rows beneath them, or fill ``MAX_PARTS`` folders.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        imported: str | None = None,
     ) -> None:
         stored = StructType(list(as_struct(schema))).add(DELETED, "boolean").add(_VERSION, "long")
         self.keys = list(keys)
-        self.table = Table(spark, path).create_if_absent(stored, keys=self.keys)
+        self.table = Table(spark, path).create_if_absent(stored, imported, self.keys)
 
     @property
     def is_new(self) -> bool:
         """Whether no batch has been applied yet."""
         return not self.table.head.parts
 
-    def read(self) -> DataFrame:
-        """The current row of every key that is not deleted."""
-        return _current_rows(self.table)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key that is not deleted, or just of the keys in ``among``."""
+        return _current_rows(self.table, among)
 
-    def apply(self, changes: DataFrame, label: str | None = None) -> Commit:
+    def apply(self, changes: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Insert or replace one row per key, or delete the key where ``_deleted`` is true."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        changes = changes.withColumn(_VERSION, F.lit(self.table.next_version))
-        sizes = list(self.table.head.parts.values())
-        if len(sizes) < 2 or (len(sizes) < MAX_PARTS and sum(sizes[1:]) <= sizes[0]):
-            return self.table.append(changes, label)
-        merged = last_per_key(changes.unionByName(self.table.read()), self.keys, [_VERSION])
-        return self.table.replace(merged.where(~F.col(DELETED)), label)
+        if self._is_overgrown() and not self.table.is_replay(label):
+            self.table.replace(self._versioned(self.read().withColumn(DELETED, F.lit(False))))
+        return self.table.append(self._versioned(changes), label, **metrics)
+
+    def _is_overgrown(self) -> bool:
+        head = self.table.head
+        first, *later = head.parts.values() or [0]
+        outnumbered = not head.imported and len(later) > 1 and sum(later) > first
+        return outnumbered or len(head.parts) >= MAX_PARTS
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_VERSION, F.lit(self.table.next_version))
 
 
-def _current_rows(table: Table) -> DataFrame:
-    stored = table.read()
-    if not table.head.keys:
+def _current_rows(table: Table, among: DataFrame | None = None) -> DataFrame:
+    stored, head = table.read(), table.head
+    if not head.keys:
         return stored
-    if len(table.head.parts) > 1:
-        stored = last_per_key(stored, table.head.keys, [_VERSION])
-    return stored.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+    if among is not None:
+        stored = stored.join(among, list(head.keys), "semi")
+    if len(head.parts) + bool(head.imported) > 1:
+        stored = last_per_key(stored, head.keys, [_VERSION])
+    return stored.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _VERSION)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, keyed or not. Safe while a job writes to it."""
-    return _current_rows(Table(spark, path))
+    return _current_rows(Table(spark, path)).drop(DAY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -146,3 +146,25 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: Path | str) -> None:
     ]
     assert rows.dtypes == declared, f"{rows.dtypes} is not {declared}"
     assert_same_rows(records(rows), expected.to_pylist())
+
+
+def executed_scans(spark: SparkSession, action: Callable[[], object]) -> list[tuple[str, int]]:
+    """The description and the rows read of every Parquet scan that ``action`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> Any:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return listed(store.executionsList())
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    scans = {}
+    for number in [n for execution in executions() if (n := execution.executionId()) > before]:
+        figures = {pair._1(): pair._2() for pair in listed(store.executionMetrics(number).toList())}
+        for node in listed(store.planGraph(number).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                (rows,) = (m for m in listed(node.metrics()) if m.name() == "number of output rows")
+                if read := figures.get(rows.accumulatorId()):
+                    scans[number, rows.accumulatorId()] = node.desc(), int(read.replace(",", ""))
+    return list(scans.values())
