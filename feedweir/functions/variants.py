@@ -18,9 +18,22 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 # The JSON values that count as saying nothing, as Spark prints them.
 EMPTY_VALUES = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"\A{_ANY_NUMBER}\z"
 _PLAIN_INTEGERS = r"\A\[(?:[0-9]{1,18}+[,\]])++\z"
-_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+# A variant holds zero, and 38 digits without an exponent, exactly. Other numbers become doubles.
+_EXACT_NUMBER = r"-?(?:[0-9.]{1,38}+(?![0-9.eE])|0(?:\.0++)?[eE][+-]?[0-9]++)"
+_UP_TO_NEXT_INEXACT = (
+    rf'\G((?:{_STRING}|[^"0-9-]++|{_EXACT_NUMBER})*+)({_ANY_NUMBER})(?=\s*+[,\]}}])'
+)
+# Starts the string that stands in for such a number. It is random, so that no sent string has it.
+_SHIELD = "number-5f0c9a7e41d2b863:"
+
+# What Spark's JSON parser refuses: this depth, and longer strings, keys and numbers than these.
+_MAX_DEPTH, _MAX_STRING, _MAX_KEY, _MAX_DIGITS = 1000, 20_000_000, 50_000, 1000
 
 
 def json_type(value: Column) -> Column:
@@ -63,6 +76,38 @@ def quote_numbers(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
+def shield_numbers(json_text: Column) -> Column:
+    """JSON text in which the rare numbers that parsing would round are marked strings instead."""
+    return F.regexp_replace(json_text, _UP_TO_NEXT_INEXACT, f'$1"{_SHIELD}$2"')
+
+
+def unshield_numbers(printed: Column) -> Column:
+    """Text printed from a value that :func:`shield_numbers` marked, with those numbers as sent."""
+    return F.regexp_replace(printed, f'"?{_SHIELD}({_ANY_NUMBER})"?', "$1")
+
+
+def exceeds_parser_limits(json_text: Column) -> Column:
+    """Whether what looks like a whole object is too large or too deep for Spark to parse."""
+    bare = F.regexp_replace(json_text, f'{_STRING[:-1]}"?', "")
+    brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return depth + F.when(depth >= _MAX_DEPTH, 0).when(bracket.isin(*"[{"), 1).otherwise(-1)
+
+    too_much = (
+        (F.length(json_text) > _MAX_STRING)
+        | (F.aggregate(brackets, F.lit(0), deeper) >= _MAX_DEPTH)
+        | bare.rlike(rf"(?<![0-9])[0-9]{{{_MAX_DIGITS + 1}}}")
+        | json_text.rlike(rf'"[^"]{{{_MAX_KEY + 1},}}+"\s*+:')
+    )
+    return json_text.rlike(r"\A\s*+\{") & json_text.rlike(r"\}\s*+\z") & too_much
+
+
+def json_number(text: Column) -> Column:
+    """The double that a text spells as a JSON number; null for any other text."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def as_text(value: Column) -> Column:
     """JSON strings only, unchanged."""
     return F.when(is_string(value), value.try_cast("string"))

@@ -35,8 +35,9 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, shape: str) -> Da
     Spark's parser ignores whatever follows the first value. To refuse such text it is parsed as
     the first of two array elements, and its own checksum has to come out as the second.
     """
-    checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    checksum = F.xxhash64("_json")
+    pair = F.try_parse_json(F.concat(F.lit("["), "_json", F.lit(","), checksum, F.lit("]")))
     whole = F.try_variant_get("_pair", "$[1]", "long") == checksum
     parsed = F.when(whole, F.try_variant_get("_pair", "$[0]", shape))
-    return evaluate_once(rows.withColumn("_pair", pair), {name: parsed}).drop("_pair")
+    paired = rows.withColumn("_json", text).withColumn("_pair", pair)
+    return evaluate_once(paired, {name: parsed}).drop("_json", "_pair")

@@ -16,6 +16,7 @@ ERRORS = "errors"
 WHOLE_RECORD = "$"
 
 NOT_OBJECT = "not_object"
+TOO_LARGE = "too_large"
 MISSING = "missing"
 BAD_VALUE = "bad_value"
 NOT_ALLOWED = "not_allowed"
@@ -98,14 +99,20 @@ class RecordSchema:
     def _outputs(self) -> dict[str, Column]:
         values, codes = zip(*map(_value_and_error_code, self.fields), strict=True)
         per_field = F.array(*map(error_entry, self.keys, codes))
+        unparsed = why_unparsed(F.col("_text"))
         errors = (
-            F.when(F.isnull("_record"), F.array(error_entry(WHOLE_RECORD, F.lit(NOT_OBJECT))))
+            F.when(F.isnull("_record"), F.array(error_entry(WHOLE_RECORD, unparsed)))
             .when(F.coalesce(*codes).isNull(), F.array())
             .otherwise(F.filter(per_field, lambda entry: entry["error_code"].isNotNull()))
         )
         return {**dict(zip(self.columns, values, strict=True)), ERRORS: errors}
 
 
+def why_unparsed(text: Column) -> Column:
+    """The error code of a text that did not parse as a JSON object."""
+    return F.when(variants.exceeds_parser_limits(text), TOO_LARGE).otherwise(NOT_OBJECT)
+
+
 def error_entry(field_name: str, code: Column) -> Column:
     """One element of ``errors``."""
     return F.struct(F.lit(field_name).alias("field_name"), code.alias("error_code"))

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.dates import is_iso_timestamp, parse_instant, wall_clock_minute
 from feedweir.functions.text import is_ascii
-from feedweir.functions.variants import display_text, json_unless_empty, text_unless_empty
+from feedweir.functions.variants import (
+    display_text,
+    json_unless_empty,
+    shield_numbers,
+    text_unless_empty,
+    unshield_numbers,
+)
 from feedweir.operators.parsing import evaluate_once, object_with, with_parsed_json
+from feedweir.operators.validation import why_unparsed
 from feedweir.sources.tables import read_for_parsing
 
 # The severities of a log entry, mildest first. A severity's rank is its place here.
@@ -63,19 +70,20 @@ def _expressions() -> tuple[dict[str, Column], dict[str, Column]]:
     bad_status = proto["status"].isNotNull() & status.isNull() & without_text
     reason = (
         F.when(~F.is_valid_utf8(F.col("payload").cast("string")), "bad_encoding")
-        .when(entry.isNull(), "not_object")
+        .when(entry.isNull(), why_unparsed(F.col("payload").cast("string")))
         .when(F.greatest(*(entry[key].isNull() for key in _REQUIRED_KEYS)), "missing_key")
         .when(~is_iso_timestamp(timestamp).eqNullSafe(True), "bad_timestamp")
         .when(bad_proto | bad_status, "bad_proto")
     )
     on_demand = {
-        "message_id": display_text(entry["insertId"]),
+        "message_id": unshield_numbers(display_text(entry["insertId"])),
         "severity_rank": severity_rank(F.col("severity")),
-        "text_payload": payload_text(entry, status),
+        "text_payload": unshield_numbers(payload_text(entry, status)),
         "publish_time": wall_clock_minute(timestamp),
         "event_ts": F.when(is_accepted(), parse_instant(timestamp, LOCAL_ZONE)),
     }
-    return {"reason": reason, "severity": display_text(entry["severity"])}, on_demand
+    severity = unshield_numbers(display_text(entry["severity"]))
+    return {"reason": reason, "severity": severity}, on_demand
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def decode(messages: DataFrame) -> DataFrame:
     ``publish_time`` is the clock reading that the sender wrote, and ``event_ts`` the instant that
     it stands for. Nothing that a payload holds can make this fail.
     """
-    text, (tested, on_demand) = F.col("payload").cast("string"), _expressions()
+    text, (tested, on_demand) = shield_numbers(F.col("payload").cast("string")), _expressions()
     parsed = with_parsed_json(messages, "_entry", text, object_with(_REQUIRED_KEYS + _PAYLOAD_KEYS))
     timed = parsed.withColumn("_timestamp", display_text(F.col("_entry.timestamp")))
     return evaluate_once(timed, tested).withColumns(on_demand).drop("_entry", "_timestamp")

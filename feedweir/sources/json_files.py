@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions.text import natural_order
+from feedweir.functions.variants import shield_numbers, unshield_numbers
 from feedweir.operators.parsing import with_parsed_json
 
 
@@ -36,12 +37,13 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """
     documents = spark.read.text(path, wholetext=True)
     documents = documents.withColumn("_file", F.col("_metadata.file_path"))
-    parsed = with_parsed_json(documents, "_records", F.col("value"), "array<variant>")
+    text = shield_numbers(F.col("value"))
+    parsed = with_parsed_json(documents, "_records", text, "array<variant>")
     malformed = F.raise_error(F.concat(F.lit("not a JSON array: "), "_file"))
     elements = F.posexplode(F.coalesce("_records", malformed)).alias("_position", "_record")
     arrival = _arrival(F.col("_file"), F.lit(0).cast("long"), F.col("_position").cast("long"))
     return (
         parsed.select("*", elements)
-        .withColumns({"raw_json": F.to_json("_record"), "arrival": arrival})
+        .withColumns({"raw_json": unshield_numbers(F.to_json("_record")), "arrival": arrival})
         .drop("value", "_file", "_records", "_position", "_record")
     )

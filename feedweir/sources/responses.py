@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedweir.functions.variants import shield_numbers, unshield_numbers
 from feedweir.operators.parsing import with_parsed_json
 from feedweir.operators.ranking import top_per_key
 
@@ -22,7 +23,7 @@ NEXT_LINK_KEY = "@odata.nextLink"
 
 def with_body(responses: DataFrame, shape: str) -> DataFrame:
     """Add ``body``: a 200 response's JSON object as the struct type ``shape``, otherwise null."""
-    text = F.when(F.col("http_status") == OK, F.col("body_text"))
+    text = F.when(F.col("http_status") == OK, shield_numbers(F.col("body_text")))
     return with_parsed_json(responses, "body", text, shape)
 
 
@@ -38,13 +39,14 @@ def used_attempts(responses: DataFrame, page: Sequence[str], decides: Column) ->
     return used.where("_used").drop("_used")
 
 
-def page_records(responses: DataFrame, array_key: str, *columns: str) -> DataFrame:
-    """One row per element of each body's array, as ``item_no`` from 0 and ``raw_json``.
+def record_texts(array_key: str) -> Column:
+    """Each element of the array in ``body`` as JSON text of the same value, to the last digit.
 
-    A body that lacks the key, or holds anything but an array there, has no records.
+    It is null for a body that lacks the key or holds anything but an array there.
     """
-    parsed = with_body(responses, f"struct<`{array_key}`: array<variant>>")
-    elements = F.posexplode(F.col("body")[array_key]).alias("item_no", "_record")
-    return parsed.select(*columns, elements).select(
-        *columns, "item_no", F.to_json("_record").alias("raw_json")
-    )
+    return F.transform(F.col("body")[array_key], lambda one: unshield_numbers(F.to_json(one)))
+
+
+def unnest_records(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per element of ``records``, as ``item_no`` from 0 and ``raw_json``."""
+    return pages.select(*columns, F.posexplode("records").alias("item_no", "raw_json"))

@@ -54,3 +54,20 @@ def test_severity_ranks_ignore_only_ascii_case(spark):
 def test_ids_that_are_not_strings_become_json_text(spark):
     ids = [(None, None), (17, "17"), (True, "true"), (["a"], '["a"]'), ("", "")]
     assert_decodes(spark, "message_id", [(payload(insertId=sent), shown) for sent, shown in ids])
+
+
+def test_numbers_that_no_double_holds_keep_their_value(spark):
+    sent = ["1e400", "9" * 42, '{"a":[9007199254740993e0],"b":"1e5"}']
+    cases = [(payload(jsonPayload="?").replace(b'"?"', text.encode()), text) for text in sent]
+    assert_decodes(spark, "text_payload", cases)
+    broken = [payload(jsonPayload="?").replace(b'"?"', text) for text in (b"01e5", b"{1e5:2}")]
+    assert_decodes(spark, "reason", [(text, "not_object") for text in broken])
+
+
+def test_an_entry_beyond_the_parsers_limits_says_so(spark):
+    def nested(depth):
+        return payload(jsonPayload="?").replace(b'"?"', b"[" * depth + b"]" * depth)
+
+    too_large = [nested(1100), payload(textPayload="x" * 20_000_001)]
+    cases = [(nested(50), None), (payload(n=10**1200), None), (nested(1100)[:-1], "not_object")]
+    assert_decodes(spark, "reason", cases + [(sent, "too_large") for sent in too_large])
