@@ -6,7 +6,7 @@ for one key fail the job, since they would multiply the target's rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,25 +36,32 @@ def overwrite_from(rows: DataFrame, match: str, columns: Sequence[str]) -> DataF
     )
 
 
+def incoming(column: str) -> Column:
+    """A column of the source row, for the conditions of :func:`upsert`."""
+    return F.col("_source")[column]
+
+
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update: Sequence[str] | Mapping[str, Column],
 ) -> DataFrame:
     """Overwrite ``update`` in matched rows, insert new keys whole, and keep all other rows.
 
-    ``target`` has one row per key, and a source row without a key is left out. The added column
-    ``merge_action`` is ``update``, ``insert`` or ``keep``.
+    ``update`` may give each column a condition for overwriting it. ``target`` has one row per key,
+    and a source row without a key is left out. The added column ``merge_action`` is ``update``,
+    ``insert`` or ``keep``.
     """
     columns = [name for name in target.columns if name not in keys]
-    incoming = _one_row_per_key(source, keys, columns)
-    joined = target.withColumn("_stored", F.lit(True)).join(incoming, list(keys), "full")
-    is_new = F.isnull("_stored")
-    action = F.when(is_new, "insert").when(F.isnull("_source"), "keep").otherwise("update")
-    return (
-        joined.withColumn("_new", F.when(is_new, F.col("_source")))
-        .transform(overwrite_from, "_source", update)
-        .transform(overwrite_from, "_new", [name for name in columns if name not in update])
-        .select(*target.columns, action.alias(ACTION))
-    )
+    offered = _one_row_per_key(source, keys, columns)
+    joined = target.withColumn("_stored", F.lit(True)).join(offered, list(keys), "full")
+    is_new, is_offered = F.isnull("_stored"), F.isnotnull("_source")
+    conditions = update if isinstance(update, Mapping) else dict.fromkeys(update, True)
+    taken = {name: is_new | (is_offered & conditions.get(name, False)) for name in columns}
+    merged = {name: F.when(taken[name], incoming(name)).otherwise(F.col(name)) for name in columns}
+    action = F.when(is_new, "insert").when(is_offered, "update").otherwise("keep")
+    return joined.withColumns(merged).select(*target.columns, action.alias(ACTION))
 
 
 def update_matched(
@@ -68,8 +75,8 @@ def update_matched(
 
     ``spread_by`` tells apart the target rows of a hot key.
     """
-    incoming = _one_row_per_key(source, keys, update).select(*keys, "_source.*")
-    joined = join_lookups(target, spread_by, _source=Lookup(incoming, keys))
+    offered = _one_row_per_key(source, keys, update).select(*keys, "_source.*")
+    joined = join_lookups(target, spread_by, _source=Lookup(offered, keys))
     return overwrite_from(joined, "_source", update).drop("_source")
 
 

@@ -56,13 +56,13 @@ def backfill_gold(bronze: DataFrame, lake: MovieLake) -> DataFrame:
 
 
 def _report(spark: SparkSession, ledger: Ledger) -> DataFrame:
-    lines, gold_totals = [], (0, 0)
+    lines, rows, votes = [], 0, 0
     for run in ledger.runs(LOADED, REJECTED):
         entry = ledger.entries[run]
-        if entry["status"] == LOADED:
-            gold_totals = (entry["rows"], entry["votes"])
-        changed = (entry.get("inserted", 0), entry.get("updated", 0))
-        lines.append((run, entry["status"], *changed, *gold_totals))
+        inserted, updated = entry.get("inserted", 0), entry.get("updated", 0)
+        rows, votes = rows + inserted, votes + int(entry.get("votes_gained", 0))
+        if_it_fits = votes if -(2**63) <= votes < 2**63 else None
+        lines.append((run, entry["status"], inserted, updated, rows, if_it_fits))
     return small_frame(spark, lines, _REPORT_SCHEMA)
 
 

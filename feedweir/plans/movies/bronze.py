@@ -18,13 +18,15 @@ from feedweir.session import side_by_side
 from feedweir.sources import responses
 from feedweir.sources.json_files import read_json_arrays, read_json_lines
 from feedweir.sources.tables import read_for_parsing
-from feedweir.storage.scratch import cut_lineage, scratch_path
+from feedweir.storage.scratch import scratch_path, scratch_table
 from feedweir.storage.snapshots import read_snapshot, replace_partitions
 
 log = logging.getLogger(__name__)
 
 SUPPLIED, SKIPPED, FAILED = "supplied", "skipped", "failed"
 RECORDS_KEY = "results"
+# The column by which the fetch job tells the fetches of one day apart.
+FETCH_NO = "fetch_no"
 BRONZE_SCHEMA = "run_date date, arrival array<bigint>, raw_json string"
 
 BronzeLayout = Literal["snapshot", "lines", "arrays"]
@@ -32,7 +34,30 @@ BronzeLayout = Literal["snapshot", "lines", "arrays"]
 _PAGE = ("run_date", "page_no")
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
+def newest_fetches(pages: DataFrame) -> DataFrame:
+    """The attempts of each run's highest ``fetch_no``, with null as the lowest.
+
+    A day that is fetched again starts afresh, and its earlier attempts no longer count.
+    """
+    newest = pages.groupBy("run_date").agg(F.max(FETCH_NO).alias(FETCH_NO)).dropna().collect()
+    numbered = F.col("run_date").isin([run.run_date for run in newest])
+    names = [f"{run.run_date}/{run[FETCH_NO]}" for run in newest]
+    is_newest = F.concat_ws("/", "run_date", FETCH_NO).isin(names)
+    return pages.where(~numbered | is_newest).drop(FETCH_NO)
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add whether each response is ``readable``, its ``record_count`` and its ``records``."""
+    return responses.with_body(pages, f"struct<{RECORDS_KEY}: array<variant>>").withColumns(
+        {
+            "readable": F.isnotnull("body"),
+            "record_count": F.coalesce(F.array_size(f"body.{RECORDS_KEY}"), F.lit(0)),
+            "records": responses.record_texts(RECORDS_KEY),
+        }
+    )
+
+
+def page_outcomes(pages: DataFrame, *, with_records: bool = False) -> DataFrame:
     """What the retry policy makes of each page, from its first three attempts.
 
     A 200 with a JSON object supplies the page and a 401 fails it; a 200 with any other body is
@@ -41,13 +66,9 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     """
     status, attempt = F.col("http_status"), F.col("attempt")
     busy = status.isin(*responses.BUSY_STATUSES)
-    attempts = responses.with_body(pages, f"struct<{RECORDS_KEY}: array<variant>>").select(
-        *_PAGE,
-        "response_id",
-        "http_status",
-        "retry_after",
-        F.isnotnull("body").alias("readable"),
-        F.coalesce(F.array_size(f"body.{RECORDS_KEY}"), F.lit(0)).alias("record_count"),
+    carried = ["records"] if with_records else []
+    attempts = parse_pages(pages).select(
+        *_PAGE, "response_id", "http_status", "retry_after", "readable", "record_count", *carried
     )
     decides = F.col("readable") | (status == responses.UNAUTHORIZED)
     wait = F.when(busy & (attempt < responses.MAX_ATTEMPTS), F.coalesce("retry_after", attempt))
@@ -71,6 +92,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
         "record_count",
         "wait_seconds",
         "response_id",
+        *carried,
     )
 
 
@@ -100,16 +122,16 @@ def land_bronze(pages: DataFrame, lake: MovieLake) -> list[Row]:
 
     Returns ``run_date``, ``failed_pages``, ``skipped_pages`` and ``fetched_records`` per run.
     """
-    outcomes = cut_lineage(page_outcomes(pages))
+    outcomes = scratch_table(page_outcomes(pages, with_records=True), "pages")
     _, runs = side_by_side(
         pages.sparkSession,
-        lambda: replace_partitions(outcomes, lake.page_report, "run_date"),
-        lambda: _land_whole_runs(pages, outcomes, lake),
+        lambda: replace_partitions(outcomes.drop("records"), lake.page_report, "run_date"),
+        lambda: _land_whole_runs(outcomes, lake),
     )
     return runs
 
 
-def _land_whole_runs(pages: DataFrame, outcomes: DataFrame, lake: MovieLake) -> list[Row]:
+def _land_whole_runs(outcomes: DataFrame, lake: MovieLake) -> list[Row]:
     run_date, outcome = F.col("run_date"), F.col("outcome")
     per_run = outcomes.groupBy("run_date").agg(
         F.count_if(outcome == FAILED).alias("failed_pages"),
@@ -123,9 +145,7 @@ def _land_whole_runs(pages: DataFrame, outcomes: DataFrame, lake: MovieLake) ->
 
     whole = [run for run in runs if not run.failed_pages]
     in_whole_run = run_date.isin([run.run_date for run in whole])
-    supplying = outcomes.where(in_whole_run & (outcome == SUPPLIED)).select("response_id")
-    supplied = pages.where(in_whole_run).join(supplying, "response_id", "semi")
-    records = responses.page_records(supplied, RECORDS_KEY, *_PAGE)
+    records = responses.unnest_records(outcomes.where(in_whole_run), *_PAGE)
     write_bronze(
         records.withColumn("arrival", F.array("page_no", "item_no")),
         lake.bronze,

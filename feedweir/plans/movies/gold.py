@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import stored_date
-from feedweir.operators.merge import ACTION, refuse_repeats, upsert
+from feedweir.operators.merge import ACTION, incoming, refuse_repeats, upsert
 from feedweir.plans.movies.schema import METRICS
 from feedweir.sources.tables import SCHEMAS, expose, read_table, table_path
-from feedweir.storage.scratch import scratch_path
-from feedweir.storage.table import Commit, Table
+from feedweir.storage.scratch import cut_lineage, scratch_path
+from feedweir.storage.table import Commit, KeyedTable
 
 GOLD_SCHEMA = SCHEMAS["movie_gold"]
 SILVER_VIEW = "movies_silver"
@@ -40,26 +40,45 @@ def net_effect(snapshots: DataFrame, **aggregates: Column) -> DataFrame:
     ).select("id", "earliest.*", "latest.*", "first_seen", "last_seen", *aggregates)
 
 
-def merge_snapshots(gold: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Gold after ``snapshots``, with ``merge_action``. Fails if a run holds a movie twice."""
-    repeated = F.count("*") > F.size(F.collect_set("run_date"))
-    changes = net_effect(snapshots, sound=refuse_repeats(F.lit(True), repeated, ["id"]))
-    return upsert(gold, changes.where("sound"), ["id"], update=METRICS)
+def open_gold(spark: SparkSession, path: str, imported: str | None = None) -> KeyedTable:
+    """The gold table, created if absent: empty, or continuing the Parquet rows at ``imported``.
+
+    Beside its six columns it keeps the first and the last run that loaded each movie. An imported
+    movie has no first run.
+    """
+    schema = f"{GOLD_SCHEMA}, first_seen date, last_seen date"
+    return KeyedTable(spark, path, ["id"], schema, imported)
 
 
-def open_gold(spark: SparkSession, path: str, imported: str | None = None) -> Table:
-    """The gold table, created if absent: empty, or continuing the Parquet rows at ``imported``."""
-    return Table(spark, path).create_if_absent(GOLD_SCHEMA, imported)
+def gold_movies(gold: KeyedTable) -> DataFrame:
+    """The six columns of every movie."""
+    return gold.read().drop("first_seen", "last_seen")
 
 
-def load_gold(gold: Table, snapshots: DataFrame, label: str | None = None) -> Commit:
-    """Upsert ``snapshots`` in one commit, whose metrics tell what changed."""
-    return gold.replace(
-        merge_snapshots(gold.read(), expose(snapshots, SILVER_VIEW)),
+def load_gold(gold: KeyedTable, snapshots: DataFrame, label: str | None = None) -> Commit:
+    """Upsert ``snapshots`` in one commit, which writes only their movies and counts the changes.
+
+    Runs may come in any order: a late one supplies titles and dates, but no outdated metrics. Fails
+    if a run holds a movie twice.
+    """
+    repeated = F.count("*") > F.size(F.collect_set("run_date"))
+    sound = refuse_repeats(F.lit(True), repeated, ["id"])
+    changes = cut_lineage(net_effect(expose(snapshots, SILVER_VIEW), sound=sound))
+    is_earlier = incoming("first_seen") <= F.col("first_seen")
+    is_later = F.isnull("last_seen") | (incoming("last_seen") >= F.col("last_seen"))
+    update = {
+        **dict.fromkeys((*_DESCRIPTION, "first_seen"), is_earlier),
+        **dict.fromkeys((*METRICS, "last_seen"), is_later),
+    }
+    # As decimals, any number of counts can be added up.
+    votes = F.zeroifnull("vote_count").cast("decimal(38, 0)")
+    known = gold.read(among=changes.select("id")).withColumn("votes_before", votes)
+    return gold.apply(
+        upsert(known, changes.withColumn("votes_before", F.lit(0)), ["id"], update),
         label,
         inserted=F.count_if(F.col(ACTION) == "insert"),
         updated=F.count_if(F.col(ACTION) == "update"),
-        votes=F.coalesce(F.sum("vote_count"), F.lit(0)),
+        votes_gained=F.zeroifnull(F.sum(votes - F.col("votes_before"))).cast("string"),
     )
 
 
@@ -67,7 +86,7 @@ def movie_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily snapshots into gold, and return the stored table."""
     gold = open_gold(spark, scratch_path(spark, "gold"), table_path(data_dir, "movie_gold"))
     load_gold(gold, read_table(spark, data_dir, "movie_snapshots"))
-    return gold.read()
+    return gold_movies(gold)
 
 
 def movie_gold_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,16 @@ ledger. A stage can be repeated without harm, so a stopped job is resumed by sta
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.plans.movies.bronze import land_bronze, read_bronze
-from feedweir.plans.movies.gold import load_gold, open_gold
+from feedweir.plans.movies.bronze import land_bronze, newest_fetches, read_bronze
+from feedweir.plans.movies.gold import gold_movies, load_gold, open_gold
 from feedweir.plans.movies.marts import build_marts, open_models
 from feedweir.plans.movies.quality import check_models
 from feedweir.plans.movies.schema import MovieLake
@@ -24,6 +25,8 @@ from feedweir.storage.ledger import Ledger
 from feedweir.storage.scratch import scratch_path
 from feedweir.storage.snapshots import read_snapshot
 
+log = logging.getLogger(__name__)
+
 # A run's status after each stage, and the two ways in which it can end early.
 LANDED, CLEANED, MERGED, MODELLED, CHECKED = "landed", "cleaned", "merged", "modelled", "checked"
 FETCH_FAILED, REJECTED = "fetch_failed", "rejected"
@@ -66,6 +69,25 @@ def run_medallion(
     return ledger.entries
 
 
+def recover_failed_days(
+    spark: SparkSession, lake: MovieLake, fetch: Callable[[list[date]], DataFrame]
+) -> dict[date, dict[str, Any]]:
+    """Fetch afresh the days whose fetch the ledger has as failed, and take them through the job.
+
+    ``fetch`` is given those days, and returns attempts with their ``fetch_no``. No other day is
+    touched. Returns every run's status and counts.
+    """
+    ledger = Ledger(spark, lake.ledger)
+    if not (days := ledger.runs(FETCH_FAILED)):
+        return ledger.entries
+    pages = newest_fetches(fetch(days).where(F.col("run_date").isin(days)))
+    runs = run_medallion(pages, lake, redo=days)
+    for day in days:
+        if runs[day]["status"] != CHECKED:
+            log.warning("the run of %s still loads nothing: %s", day, runs[day])
+    return runs
+
+
 def _land(pages: DataFrame, lake: MovieLake, ledger: Ledger) -> None:
     if not pages.isEmpty():
         entries = {
@@ -85,9 +107,7 @@ def _clean(spark: SparkSession, lake: MovieLake, ledger: Ledger) -> None:
 def _merge(spark: SparkSession, lake: MovieLake, ledger: Ledger, imported: str | None) -> None:
     gold = open_gold(spark, lake.gold, imported)
     if waiting := ledger.runs(CLEANED):
-        # Runs newer than a late one are applied again, so that their metrics still win.
-        due = [run for run in ledger.runs(CLEANED, MERGED, MODELLED, CHECKED) if run >= waiting[0]]
-        load_gold(gold, read_silver(spark, lake).where(F.col("run_date").isin(due)))
+        load_gold(gold, read_silver(spark, lake).where(F.col("run_date").isin(waiting)))
         ledger.record(dict.fromkeys(waiting, ledger_entry(MERGED)))
 
 
@@ -114,5 +134,5 @@ def movie_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_for_parsing(spark, data_dir, "movie_pages")
     run_medallion(pages, lake, imported_gold=table_path(data_dir, "movie_gold"))
     bands = "id bigint, popularity_tier string, rating_bucket string"
-    gold = open_gold(spark, lake.gold).read()
+    gold = gold_movies(open_gold(spark, lake.gold))
     return gold.join(read_snapshot(spark, lake.fact_mart, bands), "id", "left")

@@ -63,7 +63,7 @@ def _silver(records: str) -> str:
         WHERE release_date IS NOT NULL"""
 
 
-def _upserted(snapshots: str) -> str:
+def upserted(snapshots: str) -> str:
     return f"""
         WITH versions AS (
             SELECT id, DATE '0001-01-01' AS run_date, title, release_date, {_METRICS}
@@ -156,7 +156,7 @@ SNAPSHOTS_BY_DAY = """
         AS release_date)
     FROM movie_snapshots"""
 
-MOVIE_GOLD_UPSERT = _upserted(f"({SNAPSHOTS_BY_DAY})")
+MOVIE_GOLD_UPSERT = upserted(f"({SNAPSHOTS_BY_DAY})")
 
 MOVIE_GOLD_CHANGES = f"""
     WITH versions AS (
@@ -178,12 +178,15 @@ MOVIE_GOLD_DRIFT = f"""
     JOIN ({SNAPSHOTS_BY_DAY} QUALIFY run_date = max(run_date) OVER (PARTITION BY id)) s USING (id)
     WHERE g.title IS DISTINCT FROM s.title OR g.release_date IS DISTINCT FROM s.release_date"""
 
-MOVIE_MEDALLION_RUN = f"""
+SILVER_OF_PAGES = f"""
     WITH bronze AS (SELECT run_date, [page_no, item_no] AS record_id, raw_json
-                    FROM ({MOVIE_BRONZE_INGEST})),
-    silver AS ({_silver("bronze")}),
+                    FROM ({MOVIE_BRONZE_INGEST}))
+    FROM ({_silver("bronze")})"""
+
+MOVIE_MEDALLION_RUN = f"""
+    WITH silver AS ({SILVER_OF_PAGES}),
     facts AS (SELECT id, {_BANDS} FROM silver WHERE run_date = (SELECT max(run_date) FROM silver))
-    SELECT * FROM ({_upserted("silver")}) LEFT JOIN facts USING (id)"""
+    SELECT * FROM ({upserted("silver")}) LEFT JOIN facts USING (id)"""
 
 MOVIE_BACKFILL_RESTART = f"""
     WITH versions AS (

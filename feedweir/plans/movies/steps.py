@@ -13,26 +13,25 @@ from feedweir.plans.movies.catalogue import is_discoverable
 from feedweir.plans.movies.gold import SILVER_VIEW, with_release_day
 from feedweir.plans.movies.quality import MOVIE_CHECKS
 from feedweir.plans.movies.schema import METRICS
-from feedweir.sources.responses import page_records
+from feedweir.sources.responses import unnest_records
 from feedweir.sources.tables import external_table, read_table, table_path
 from feedweir.storage.scratch import cut_lineage
 
 
 def page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in every readable response, whether or not the retry policy uses it."""
-    pages = read_table(spark, data_dir, "movie_pages")
-    return page_records(pages, bronze.RECORDS_KEY, "response_id")
+    pages = bronze.parse_pages(read_table(spark, data_dir, "movie_pages"))
+    return unnest_records(pages, "response_id")
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's supplied pages end to end, with its records numbered from 1. Repeats stay."""
-    pages = read_table(spark, data_dir, "movie_pages")
-    supplied = cut_lineage(bronze.page_outcomes(pages).where(F.col("outcome") == bronze.SUPPLIED))
+    pages = bronze.page_outcomes(read_table(spark, data_dir, "movie_pages"), with_records=True)
+    supplied = cut_lineage(pages.where(F.col("outcome") == bronze.SUPPLIED))
     size = F.col("record_count")
     summed = scan_keys(supplied, ["run_date"], ["page_no"], running_sum={"so_far": size})
-    offsets = summed.select("response_id", (F.col("so_far") - size).alias("offset"))
-    placed = pages.join(offsets, "response_id")
-    records = page_records(placed, bronze.RECORDS_KEY, "run_date", "offset")
+    placed = summed.withColumn("offset", F.col("so_far") - size)
+    records = unnest_records(placed, "run_date", "offset")
     record_no = (F.col("offset") + F.col("item_no") + 1).alias("record_no")
     return records.select("run_date", record_no, "raw_json")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from decimal import Decimal
+from itertools import permutations
 from pathlib import Path
 
 import pandas as pd
@@ -13,14 +15,14 @@ from pyspark.sql import functions as F
 from feedweir.errors import GateError
 from feedweir.operators import checks
 from feedweir.plans.movies import backfill, marts, medallion
-from feedweir.plans.movies.bronze import read_bronze
-from feedweir.plans.movies.gold import load_gold, open_gold
+from feedweir.plans.movies.bronze import land_bronze, read_bronze
+from feedweir.plans.movies.gold import gold_movies, load_gold, open_gold
 from feedweir.plans.movies.quality import MOVIE_CHECKS
 from feedweir.plans.movies.schema import MovieLake
 from feedweir.plans.movies.silver import build_silver, read_silver
 from feedweir.sources.tables import SCHEMAS, external_table, read_table
 from feedweir.storage.ledger import Ledger
-from tests.support import Stop, at, file_states, frame, stop, tuples
+from tests.support import Stop, at, executed_scans, file_states, frame, stop, tuples
 
 
 def day(number):
@@ -85,6 +87,43 @@ def test_gold_refuses_a_snapshot_with_a_movie_twice_and_stays_whole(spark, lake)
     assert gold_rows(spark, lake) == [(1, "one", 5)]
 
 
+def test_gold_is_the_same_in_every_order_of_runs_and_takes_any_count(spark, tmp_path):
+    imported = str(tmp_path / "imported")
+    earlier = [(movie_id, "kept", None, 0.0, 0.0, 1) for movie_id in (2, 3)]
+    frame(spark, earlier, SCHEMAS["movie_gold"]).write.parquet(imported)
+    votes = {1: None, 2: 5, 3: 2**63 - 1}
+    for order in permutations(votes):
+        gold = open_gold(spark, str(tmp_path / "".join(map(str, order))), imported)
+        for n in order:
+            rows = [(movie_id, day(n), f"title {n}", 0, 1.0, None, votes[n]) for movie_id in (1, 2)]
+            assert load_gold(gold, frame(spark, rows, SCHEMAS["movie_snapshots"])).rows == 2
+        expected = [(1, "title 1", votes[3]), (2, "kept", votes[3]), (3, "kept", 1)]
+        assert tuples(gold.read(), "id", "title", "vote_count") == expected
+
+
+def test_bronze_reads_each_body_once_and_keeps_every_number(spark, tables, lake):
+    numbers = ["9007199254740993e0", "1" * 42, "1e400", "-2.5E-400", f"0.{'3' * 40}", "0e9", "7"]
+    sent = [f'{{"note": "1e5, \\"2e5\\"", "id": {n} , "all": [{n}]}}' for n in numbers] + numbers
+    body = f'{{"results": [{", ".join(sent)}]}}'
+    stored = [{"run_date": day(1), "page_no": 1, "http_status": 200, "body_text": body}]
+    feed = read_table(spark, tables(movie_pages=stored), "movie_pages")
+    scans = executed_scans(spark, lambda: land_bronze(feed, lake))
+    assert sum("body_text" in scan for scan, _ in scans) == 1
+    landed = [text for _, text in tuples(read_bronze(spark, lake.bronze), "arrival", "raw_json")]
+    values = [[json.loads(text, parse_float=Decimal) for text in side] for side in (landed, sent)]
+    assert values[0] == values[1]
+
+
+def test_staging_settles_the_types_of_metrics_and_refuses_a_bad_one(spark, tables):
+    source = read_table(spark, tables(movie_source=[movie(1)]), "movie_source")
+    sent = {"popularity": F.lit("1.5"), "vote_average": F.lit(7), "vote_count": F.lit("12")}
+    staged = marts.stage(source.withColumns(sent)).select(*sent)
+    assert [kind for _, kind in staged.dtypes] == ["double", "double", "bigint"]
+    assert tuples(staged) == [(1.5, 7.0, 12)]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        marts.stage(source.withColumn("vote_count", F.col("title"))).collect()
+
+
 def test_silver_written_by_pandas_loads_into_gold(spark, lake, tmp_path):
     columns = {"id": [1], "title": "t", "release_date": pd.Timestamp("1969-07-20").as_unit("ns")}
     metrics = {"popularity": 1.0, "vote_average": 2.0, "vote_count": 3}
@@ -92,7 +131,7 @@ def test_silver_written_by_pandas_loads_into_gold(spark, lake, tmp_path):
     outside = external_table(spark, "outside", str(tmp_path / "outside.parquet"))
     gold = open_gold(spark, lake.gold)
     load_gold(gold, outside.withColumn("run_date", F.lit(day(1))))
-    assert tuples(gold.read()) == [(1, "t", date(1969, 7, 20), 1.0, 2.0, 3)]
+    assert tuples(gold_movies(gold)) == [(1, "t", date(1969, 7, 20), 1.0, 2.0, 3)]
 
 
 def test_the_job_resumes_at_whichever_stage_stopped_it(spark, lake, monkeypatch):
@@ -144,7 +183,7 @@ def test_a_backfill_stopped_right_after_a_commit_counts_that_run_once(spark, lak
         (day(3), "rejected", 0, 0, 2, 5),
         (day(4), "loaded", 1, 1, 3, 7),
     ]
-    labels = [commit.label for commit in open_gold(spark, lake.gold).history()]
+    labels = [commit.label for commit in open_gold(spark, lake.gold).table.history()]
     assert labels == ["2024-01-04", "2024-01-02", None]
     assert file_states(lake.silver) == silver_files
     with pytest.raises(GateError, match="older than gold"):
