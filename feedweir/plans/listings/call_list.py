@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.functions.text import all_blank, has_text
+from feedweir.functions.variants import json_number
 from feedweir.operators.ranking import last_per_key
 from feedweir.plans.listings.cursor import as_change_feed
 from feedweir.plans.listings.ingest import IngestReport, ingest_listings, open_homes
@@ -16,14 +19,25 @@ from feedweir.plans.listings.notes import capture_notes, open_notes, read_sheet_
 from feedweir.plans.listings.schema import ADDRESS, HOME_ORDER, LISTING, NOTES, read_homes
 from feedweir.plans.listings.sync import sync_homes
 from feedweir.sources.tables import DEFAULT_RUN_TIME, read_for_parsing, read_table, table_path
-from feedweir.sources.worksheet import read_cells, write_worksheet
+from feedweir.sources.worksheet import (
+    SHEET_ROW,
+    read_cells,
+    read_worksheet,
+    restore_worksheet,
+    write_worksheet,
+)
 from feedweir.storage import files
-from feedweir.storage.scratch import scratch_path
+from feedweir.storage.scratch import cut_lineage, scratch_path
+from feedweir.storage.snapshots import write_snapshot
 from feedweir.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 SHEET_COLUMNS = (*LISTING.columns, *NOTES)
+# The same columns as callers know them: the feed's keys, and the notes in capitals.
+CALLERS_HEADER = (*LISTING.keys, *map(str.upper, NOTES))
+
+_PRICES = [field.name for field in LISTING.fields if field.sql_type == "double"]
 
 
 @dataclass(frozen=True)
@@ -36,6 +50,7 @@ class CallListStore:
     homes: str
     notes: str
     quarantine: str
+    call_list: str
     worksheet: str
     imported_homes: str | None = None
     imported_notes: str | None = None
@@ -45,8 +60,8 @@ class CallListStore:
         cls, root: str, imported_homes: str | None = None, imported_notes: str | None = None
     ) -> CallListStore:
         """Every folder below ``root``, named as its attribute."""
-        folders = (f"{root}/{name}" for name in ("homes", "notes", "quarantine", "worksheet"))
-        return cls(*folders, imported_homes, imported_notes)
+        names = ("homes", "notes", "quarantine", "call_list", "worksheet")
+        return cls(*(f"{root}/{name}" for name in names), imported_homes, imported_notes)
 
 
 @dataclass(frozen=True)
@@ -73,48 +88,84 @@ def call_list(homes: DataFrame) -> DataFrame:
     return newest_per_address(homes, *SHEET_COLUMNS).select(*SHEET_COLUMNS)
 
 
-def publish(homes: DataFrame, path: str) -> int:
-    """Replace the worksheet with the call list, and return its number of rows.
+def publish(listed: DataFrame, path: str, header: Sequence[str] = SHEET_COLUMNS) -> int:
+    """Replace the worksheet with a call list under the names in ``header``, and count its rows.
 
     Rows are sorted by address, because row order settles ties among tomorrow's notes.
     """
-    published = write_worksheet(call_list(homes).orderBy(F.asc_nulls_first(ADDRESS)), path)
+    published = write_worksheet(listed.orderBy(F.asc_nulls_first(ADDRESS)).toDF(*header), path)
     log.info("published %d rows to %s", published, path)
     return published
 
 
-def run_call_list(feed: DataFrame, store: CallListStore, run_time: datetime) -> CycleReport:
+def run_call_list(
+    feed: DataFrame, store: CallListStore, run_time: datetime, header: Sequence[str] = SHEET_COLUMNS
+) -> CycleReport:
     """Save the worksheet's notes, ingest listings, sync, and publish a new worksheet.
 
-    Notes are saved first and any error stops the run, so the worksheet is never replaced while it
-    holds unsaved notes. There is nothing to save if no worksheet has been published yet. An empty
-    batch of listings is reported and the run goes on. A stopped run can simply be run again.
+    A malformed worksheet stops the run before anything is written. Notes are saved first and any
+    error stops the run, so the worksheet is never replaced while it holds unsaved notes. There is
+    nothing to save if no worksheet has been published yet. An empty batch of listings is reported
+    and the run goes on. A stopped run can simply be run again.
     """
-    spark = feed.sparkSession
-    history = open_notes(spark, store.notes, store.imported_notes)
-    captured = 0
+    spark, sheet = feed.sparkSession, None
+    restore_worksheet(spark, store.worksheet)
     if files.list_names(spark, store.worksheet):
-        captured = capture_notes(read_sheet_notes(spark, store.worksheet), history, run_time)
+        sheet = read_sheet_notes(spark, store.worksheet)
     else:
-        log.warning("there is no worksheet at %s, so no notes were captured", store.worksheet)
+        log.warning("there is no worksheet at %s, so no notes are captured", store.worksheet)
+    history = open_notes(spark, store.notes, store.imported_notes)
+    captured = 0 if sheet is None else capture_notes(sheet, history, run_time)
 
     homes = open_homes(spark, store.homes, store.imported_homes)
     ingested = ingest_listings(feed, homes, Table(spark, store.quarantine), run_time)
     stored = sync_homes(homes, history.read(), run_time)
-    return CycleReport(captured, ingested, stored, publish(homes.read(), store.worksheet))
+    listed = write_snapshot(call_list(homes.read()), store.call_list)
+    return CycleReport(captured, ingested, stored, publish(listed, store.worksheet, header))
 
 
-def _run_from_tables(data_dir: str, feed: DataFrame, *run_times: datetime) -> DataFrame:
-    spark = feed.sparkSession
+def sheet_changes(old: DataFrame, new: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The addresses that are added, removed or changed from one worksheet to the next.
+
+    Both are as :func:`~feedweir.sources.worksheet.read_worksheet` gives them. Of an address's rows
+    the last counts, and a blank address is none. ``changed_headers`` names the cells that differ, a
+    missing row being all blank. Prices compare as numbers, and all else exactly.
+    """
+
+    def by_address(sheet: DataFrame, name: str) -> DataFrame:
+        last = last_per_key(sheet.where(has_text(ADDRESS)), [ADDRESS], [SHEET_ROW])
+        return last.select(ADDRESS, F.struct(*SHEET_COLUMNS).alias(name))
+
+    def if_changed(column: str, name: str) -> Column:
+        before, after = (F.coalesce(F.col(side)[column], F.lit("")) for side in ("old", "new"))
+        if column not in _PRICES:
+            return F.when(before != after, name)
+        equal = all_blank([before, after]) | (json_number(before) == json_number(after))
+        return F.when(~equal.eqNullSafe(True), name)
+
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    changed = F.array_compact(F.array(*map(if_changed, SHEET_COLUMNS, header)))
+    both = by_address(old, "old").join(by_address(new, "new"), ADDRESS, "full")
+    compared = both.select(ADDRESS, kind.alias("change_kind"), changed.alias("changed_headers"))
+    return compared.where(F.size("changed_headers") > 0)
+
+
+def _store_over_tables(data_dir: str, sheet: DataFrame) -> CallListStore:
     store = CallListStore.under(
-        scratch_path(spark, "call-list"),
+        scratch_path(sheet.sparkSession, "call-list"),
         imported_homes=table_path(data_dir, "sold_homes"),
         imported_notes=table_path(data_dir, "note_history"),
     )
-    write_worksheet(read_table(spark, data_dir, "call_sheet"), store.worksheet)
+    write_worksheet(sheet, store.worksheet)
+    return store
+
+
+def _run_from_tables(data_dir: str, feed: DataFrame, *run_times: datetime) -> DataFrame:
+    spark = feed.sparkSession
+    store = _store_over_tables(data_dir, read_table(spark, data_dir, "call_sheet"))
     for run_time in run_times:
         run_call_list(feed, store, run_time)
-    return call_list(Table(spark, store.homes).read())
+    return spark.read.parquet(store.call_list)
 
 
 def call_list_cycle(
@@ -127,9 +178,10 @@ def call_list_cycle(
 def call_list_from_pulls(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Run the listing job on the stored pulls from the cursor-paged feed, and return its list."""
+    """Preview the list that the listing job would make from the stored pulls that are complete."""
     attempts = read_for_parsing(spark, data_dir, "listing_pages")
-    return _run_from_tables(data_dir, as_change_feed(attempts, run_time), run_time)
+    feed = as_change_feed(attempts, run_time, skip_broken=True)
+    return _run_from_tables(data_dir, feed, run_time)
 
 
 def call_list_next_day(
@@ -143,8 +195,21 @@ def call_list_next_day(
 def call_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored listings as they are, and return the worksheet as read back."""
     path = scratch_path(spark, "worksheet")
-    publish(read_homes(spark, data_dir), path)
-    prices = (field.name for field in LISTING.fields if field.sql_type == "double")
+    publish(call_list(read_homes(spark, data_dir)), path)
     return read_cells(spark, path).withColumns(
-        {price: F.col(price).try_cast("double") for price in prices}
+        {price: F.col(price).try_cast("double") for price in _PRICES}
     )
+
+
+def worksheet_republish(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Run the listing job on a worksheet with the callers' header, and tell what changed in it."""
+    rows = read_table(spark, data_dir, "call_sheet").orderBy(SHEET_ROW)
+    store = _store_over_tables(data_dir, rows.select(*SHEET_COLUMNS).toDF(*CALLERS_HEADER))
+    aliases = dict(zip(CALLERS_HEADER, SHEET_COLUMNS, strict=True))
+    old = cut_lineage(read_worksheet(spark, store.worksheet, SHEET_COLUMNS, aliases))
+    feed = read_for_parsing(spark, data_dir, "listing_feed")
+    run_call_list(feed, store, run_time, CALLERS_HEADER)
+    new = read_worksheet(spark, store.worksheet, SHEET_COLUMNS, aliases)
+    return sheet_changes(old, new, CALLERS_HEADER)

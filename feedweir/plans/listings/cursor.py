@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.errors import GateError
 from feedweir.functions.dates import instant, start_of_day
 from feedweir.functions.variants import as_text
 from feedweir.operators.chains import follow_chains
@@ -25,7 +26,7 @@ from feedweir.plans.listings.schema import LISTING
 from feedweir.session import side_by_side
 from feedweir.sources import responses
 from feedweir.sources.tables import read_for_parsing
-from feedweir.storage.scratch import cached, cut_lineage, scratch_path
+from feedweir.storage.scratch import cached, cut_lineage, scratch_path, scratch_table
 from feedweir.storage.snapshots import as_struct
 from feedweir.storage.table import Table
 
@@ -38,6 +39,14 @@ PULLED_SCHEMA = f"pull_id bigint, page_no int, item_no int, {LISTING.ddl}, inges
 _PAGE = ("pull_id", "page_link")
 
 
+class BrokenPulls(GateError):
+    """Some pulls did not reach their last page. ``counts`` has their number by outcome."""
+
+    def __init__(self, counts: dict[str, int]) -> None:
+        super().__init__(f"pulls broke off: {counts}")
+        self.counts = counts
+
+
 @dataclass(frozen=True)
 class PullStore:
     """The loaded listings, the rejected records, and one report row per pull dealt with."""
@@ -56,29 +65,33 @@ def _node(link: Column) -> Column:
     return F.concat(F.lit("link:"), link)
 
 
-def walk_pages(attempts: DataFrame) -> DataFrame:
-    """One row per page with its deciding attempt, and its ``step`` on the walk if it is reached.
+def decided_pages(attempts: DataFrame, *, with_records: bool = False) -> DataFrame:
+    """One row per page with what its deciding attempt says, and if asked for its ``records``.
 
     The first of three attempts that is neither a network error nor a busy feed decides a page.
     """
-    body, status = F.col("body"), F.col("http_status")
+    body, status, link = F.col("body"), F.col("http_status"), F.col("page_link")
     shape = f"struct<{RECORDS_KEY}: array<variant>, `{responses.NEXT_LINK_KEY}`: variant>"
     summaries = responses.with_body(attempts, shape).select(
         *_PAGE,
         "response_id",
         "http_status",
         body.isNotNull().alias("readable"),
-        F.array_size(body[RECORDS_KEY]).alias("records"),
+        F.array_size(body[RECORDS_KEY]).alias("record_count"),
         body[responses.NEXT_LINK_KEY].isNotNull().alias("has_link"),
         _node(as_text(body[responses.NEXT_LINK_KEY])).alias("successor"),
+        *([responses.record_texts(RECORDS_KEY).alias("records")] if with_records else []),
     )
     used = responses.used_attempts(summaries, _PAGE, ~status.isin(*responses.BUSY_STATUSES))
-    link = F.col("page_link")
     pages = last_per_key(used, _PAGE, ["attempt"]).withColumns(
         {"node": F.coalesce(_node(link), F.lit("start")), "is_start": link.isNull()}
     )
-    walked = follow_chains(pages.drop("page_link", "http_status", "attempt"), "pull_id")
-    return walked.drop("node", "successor", "is_start")
+    return pages.drop("page_link", "http_status", "attempt")
+
+
+def walk_pages(pages: DataFrame) -> DataFrame:
+    """The decided pages without their records, each with its ``step`` if the walk reaches it."""
+    return follow_chains(pages.drop("records"), "pull_id").drop("node", "successor", "is_start")
 
 
 def pull_outcomes(pages: DataFrame) -> DataFrame:
@@ -87,7 +100,7 @@ def pull_outcomes(pages: DataFrame) -> DataFrame:
     pulls = pages.groupBy("pull_id").agg(
         F.max_by(F.struct("readable", "has_link", "leads_on"), "step").alias("end"),
         F.count_if(read).alias("pages_read"),
-        F.coalesce(F.sum(F.when(read, F.col("records"))), F.lit(0)).alias("record_count"),
+        F.coalesce(F.sum(F.when(read, F.col("record_count"))), F.lit(0)).alias("record_count"),
         F.count_if(~read).alias("pages_unread"),
     )
     outcome = (
@@ -109,28 +122,41 @@ def _loadable_pages(attempts: DataFrame, pages: DataFrame) -> DataFrame:
     walked = join_lookups(pages.where(F.isnotnull("step")), ["response_id"], pull=pulls)
     page_no = F.col("step").cast("int").alias("page_no")
     return walked.where(F.isnotnull("pull")).select(
-        "pull_id", "response_id", page_no, "records", "pull.ingestion_ts"
+        "pull_id", "response_id", page_no, "record_count", "pull.ingestion_ts"
     )
 
 
-def _records_of(attempts: DataFrame, loadable: DataFrame, *columns: str) -> DataFrame:
-    read = attempts.join(loadable, ["pull_id", "response_id"])
-    return responses.page_records(read, RECORDS_KEY, "pull_id", "page_no", "ingestion_ts", *columns)
+def _parse_and_walk(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages with their records, from the one reading of their bodies, and the walked pages."""
+    parsed = scratch_table(decided_pages(attempts, with_records=True), "pages")
+    return parsed, cut_lineage(walk_pages(parsed))
 
 
-def as_change_feed(attempts: DataFrame, run_time: datetime) -> DataFrame:
-    """The records of the complete pulls, in the shape of feed that the call list job takes.
+def _records_of(parsed: DataFrame, loadable: DataFrame, *columns: str) -> DataFrame:
+    read = parsed.select("response_id", "records").join(loadable, "response_id")
+    return responses.unnest_records(read, "pull_id", "page_no", "ingestion_ts", *columns)
 
-    The feed has filtered them already, so all count as pending and as changed at ``run_time``.
+
+def as_change_feed(
+    attempts: DataFrame, run_time: datetime, *, skip_broken: bool = False
+) -> DataFrame:
+    """The records of the pulls, in the shape of feed that the call list job takes.
+
+    A list made without some pull would be partial, and the listings that it lacks would be purged.
+    So a pull that broke off raises :class:`BrokenPulls`, unless ``skip_broken`` accepts that. The
+    feed has filtered the records already, so all count as pending and as changed at ``run_time``.
     ``record_id`` rises with pull, page and place in the page.
     """
-    pages = cut_lineage(walk_pages(attempts))
-    if broken := pull_outcomes(pages).where(F.col("outcome") != COMPLETE).count():
-        log.warning("%d pulls broke off and are left out", broken)
+    parsed, pages = _parse_and_walk(attempts)
+    outcomes = pull_outcomes(pages).where(F.col("outcome") != COMPLETE).groupBy("outcome").count()
+    if broken := dict(sorted(outcomes.collect())):
+        if not skip_broken:
+            raise BrokenPulls(broken)
+        log.warning("pulls that broke off are left out: %s", broken)
     loadable = cut_lineage(_loadable_pages(attempts, pages))
-    size = F.zeroifnull("records")
+    size = F.zeroifnull("record_count")
     summed = scan_keys(loadable, [], ["pull_id", "page_no"], running_sum={"so_far": size})
-    records = _records_of(attempts, summed.withColumn("offset", F.col("so_far") - size), "offset")
+    records = _records_of(parsed, summed.withColumn("offset", F.col("so_far") - size), "offset")
     return records.select(
         (F.col("offset") + F.col("item_no")).alias("record_id"),
         F.concat_ws("/", "pull_id", "page_no", "item_no").alias("listing_key"),
@@ -141,12 +167,19 @@ def as_change_feed(attempts: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def pulls_of_day(attempts: DataFrame, run_time: datetime) -> DataFrame:
-    """The attempts made on the UTC day of ``run_time``. A pull across midnight is not whole."""
-    midnight, requested_at = start_of_day(run_time), F.col("requested_at")
-    return attempts.where(
-        (requested_at >= instant(midnight)) & (requested_at < instant(midnight + timedelta(days=1)))
-    )
+def pulls_of_day(
+    attempts: DataFrame, run_time: datetime, since: datetime | None = None
+) -> DataFrame:
+    """All attempts of the pulls whose last request falls on the UTC day of ``run_time``.
+
+    So a pull across midnight belongs, whole, to the later day. ``since`` moves the day's start, say
+    past broken pulls that have been fetched again.
+    """
+    midnight, ended = start_of_day(run_time), F.col("ended")
+    recent = attempts.where(F.col("requested_at") >= instant(since or midnight))
+    ends = recent.groupBy("pull_id").agg(F.max("requested_at").alias("ended"))
+    due = cut_lineage(ends.where(ended < instant(midnight + timedelta(days=1))))
+    return attempts.join(due, "pull_id", "semi")
 
 
 def _pull_report(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -174,8 +207,8 @@ def ingest_pulls(attempts: DataFrame, store: PullStore) -> int:
     already, so a stopped run can simply be run again.
     """
     attempts = _not_yet_in(store.reports, attempts)
-    pages = cut_lineage(walk_pages(attempts))
-    raw = _records_of(attempts, _loadable_pages(attempts, pages))
+    parsed, pages = _parse_and_walk(attempts)
+    raw = _records_of(parsed, _loadable_pages(attempts, pages))
     with cached(without_valid_text(LISTING.validate(raw))) as records:
         report = cut_lineage(_pull_report(pages, records))
         rejects = error_rows(records, "pull_id", "page_no", "item_no", "raw_json")
@@ -193,7 +226,8 @@ def ingest_pulls(attempts: DataFrame, store: PullStore) -> int:
 
 def listing_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every pull to its end: complete, failed, missing a page or caught in a loop."""
-    return pull_outcomes(walk_pages(read_for_parsing(spark, data_dir, "listing_pages")))
+    attempts = read_for_parsing(spark, data_dir, "listing_pages")
+    return pull_outcomes(walk_pages(decided_pages(attempts)))
 
 
 def listing_cursor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,15 +77,16 @@ def ingest_listings(
 ) -> IngestReport:
     """Append the valid, recently pending records to ``homes``, and the rest to ``quarantine``.
 
-    The windows of successive runs overlap and nothing is de-duplicated here; retention and the
-    call list's one row per address take care of the repeats.
+    The windows of successive runs overlap. A reject is stored once, but valid listings are appended
+    again; retention and the call list's one row per address take care of those repeats.
     """
     selected = recently_pending(feed, run_time).select("record_id", "listing_key", "raw_json")
     stamp, loaded = instant(run_time), 0
     with cached(without_valid_text(LISTING.validate(selected))) as records:
         counts = reconciled_counts(selected, records).first()
         if counts[INVALID]:
-            quarantine.append(listing_errors(records).withColumn("ingestion_ts", stamp))
+            rejects = _not_yet_quarantined(listing_errors(records), quarantine, run_time)
+            quarantine.append(rejects.withColumn("ingestion_ts", stamp))
         if counts[VALID]:
             new_rows = as_homes(valid_rows(records), stamp, F.lit(homes.next_version))
             loaded = homes.append(new_rows).rows
@@ -97,6 +98,14 @@ def ingest_listings(
     return report
 
 
+def _not_yet_quarantined(errors: DataFrame, quarantine: Table, run_time: datetime) -> DataFrame:
+    if quarantine.head is None:
+        return errors
+    since = instant(start_of_previous_day(run_time))
+    stored = quarantine.read().where(F.col("ingestion_ts") >= since)
+    return errors.join(stored, errors.columns, "anti")
+
+
 def listing_ingest(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

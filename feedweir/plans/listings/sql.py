@@ -255,6 +255,27 @@ _HOMES_TODAY = _synced(_ingested(_HOMES, _TODAY, 1), _HISTORY_TODAY, _TODAY)
 
 CALL_LIST_CYCLE = _call_list(_HOMES_TODAY)
 
+_HEADERS = JSON_KEYS | {note: note.upper() for note in NOTES.split(", ")}
+_SAME_TEXT = "coalesce(o.{0}, '') = coalesce(n.{0}, '')"
+_SAME_PRICE = r"""
+    coalesce(o.{0}, '') = '' AND n.{0} IS NULL OR TRY_CAST(o.{0} AS DOUBLE) = n.{0}
+        AND regexp_full_match(o.{0}, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')"""
+_IF_CHANGED = ", ".join(
+    f"if({(_SAME_PRICE if name.endswith('_price') else _SAME_TEXT).format(name)}, NULL, '{header}')"
+    for name, header in _HEADERS.items()
+)
+
+WORKSHEET_REPUBLISH = f"""
+    WITH o AS (FROM call_sheet
+               QUALIFY sheet_row = max(sheet_row) OVER (PARTITION BY unparsed_address)),
+    n AS ({CALL_LIST_CYCLE})
+    SELECT unparsed_address,
+           CASE WHEN o.unparsed_address IS NULL THEN 'added'
+                WHEN n.unparsed_address IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+           list_filter([{_IF_CHANGED}], lambda header: header IS NOT NULL) AS changed_headers
+    FROM o FULL JOIN n USING (unparsed_address)
+    WHERE unparsed_address <> '' AND len(changed_headers) > 0"""
+
 CALL_LIST_FROM_PULLS = f"""
     WITH homes AS (
         SELECT * FROM {_HOMES} UNION ALL BY NAME

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from feedweir.functions.dates import before_day_of
 from feedweir.functions.text import all_blank, has_text
 from feedweir.operators.merge import delete_where, overwrite_from
+from feedweir.operators.ranking import last_per_key
 from feedweir.operators.skew import Lookup, join_lookups
 from feedweir.plans.listings.ingest import open_homes
 from feedweir.plans.listings.notes import newest_notes
 from feedweir.plans.listings.schema import (
+    NOTE_ORDER,
     NOTES,
     OPT_OUT,
     PAIR,
@@ -24,7 +26,7 @@ from feedweir.plans.listings.schema import (
     read_notes,
 )
 from feedweir.sources.tables import DEFAULT_RUN_TIME, table_path
-from feedweir.storage.scratch import scratch_path
+from feedweir.storage.scratch import cut_lineage, scratch_path
 from feedweir.storage.table import Table
 
 AGENT_NOTE, LISTING_NOTE = "agent_note", "listing_note"
@@ -39,8 +41,11 @@ class CurrentNotes:
 
     @classmethod
     def of(cls, history: DataFrame) -> CurrentNotes:
-        """Reduce a notes history to what holds now."""
-        return cls(newest_notes(history, [PHONE], [OPT_OUT]), newest_notes(history, PAIR))
+        """Reduce a notes history, in one pass over it, to what holds now."""
+        noted = history.dropna(subset=[PHONE]).select(*PAIR, *NOTE_ORDER, *NOTES)
+        newest = cut_lineage(last_per_key(noted, PAIR, NOTE_ORDER))
+        by_listing = newest.dropna(subset=list(PAIR)).select(*PAIR, "note_id", *NOTES)
+        return cls(newest_notes(newest, [PHONE], [OPT_OUT]), by_listing)
 
     def attach_to(self, homes: DataFrame, row_id: str = "home_id") -> DataFrame:
         """Add the structs ``agent_note`` and ``listing_note``, null where there is none."""

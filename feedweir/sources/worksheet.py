@@ -1,18 +1,27 @@
-"""A worksheet kept as delimited text: one file, or a folder of files that each have the header."""
+"""A worksheet kept as delimited text: one file, or a folder of files that each have the header.
+
+People edit these files, and Spark's CSV reader forgives what they get wrong: an open quote silently
+swallows the rows after it. So the files are cut into cells by the strict rules of RFC 4180 here.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.errors import SchemaError
+from feedweir.errors import SchemaError, StorageError
 from feedweir.functions.text import natural_order
 from feedweir.operators.ordered import scan_keys
-from feedweir.storage.snapshots import check_replaceable, counted
+from feedweir.operators.parsing import evaluate_once
+from feedweir.storage import files
+from feedweir.storage.snapshots import counted
 
 SHEET_ROW = "sheet_row"
+# A spreadsheet has to open each file, and a task holds one whole.
+MAX_ROWS_PER_FILE = 50_000
 
 # Quotes are doubled as spreadsheets do it, so a backslash is plain text, and spaces are content.
 _DIALECT = {
@@ -27,20 +36,45 @@ _EDITABLE = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+)?+'
+# What cannot be read as a row is matched as one last piece, with nothing captured.
+_ROW = rf"\G(?:\A\uFEFF)?+(?!\z)(?:({_CELL}(?:,{_CELL})*+(?:\r\n?+|\n|\z))|[\s\S]++)"
+_CELL_OF_ROW = rf"\G,({_CELL})"
 
 
 def write_worksheet(rows: DataFrame, path: str, *, header: bool = True) -> int:
-    """Replace the worksheet in the folder ``path`` and count its rows. Null is a blank cell."""
-    check_replaceable(rows, path, "*.csv")
-    observed, observation = counted(rows)
-    writer = observed.write.mode("overwrite").options(**_EDITABLE)
-    writer.csv(path, header=header, quoteAll=True, **_DIALECT)
+    """Replace the worksheet in the folder ``path`` and count its rows. Null is a blank cell.
+
+    The new files are written aside and then take the old ones' place. Those are kept, in numbered
+    folders below ``path`` plus ``.replaced``.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if not files.holds_only(spark, path, "*.csv"):
+        raise StorageError(f"cannot replace {path}, which is not a folder of *.csv files")
+    draft, (observed, observation) = f"{path}.draft-{uuid.uuid4().hex[:8]}", counted(rows)
+    writer = observed.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_EDITABLE)
+    writer.csv(draft, header=header, quoteAll=True, **_DIALECT)
+    try:
+        if files.exists(spark, path):
+            number = max(map(int, files.list_names(spark, f"{path}.replaced")), default=0) + 1
+            files.move(spark, path, f"{path}.replaced/{number:010d}")
+        files.move(spark, draft, path)
+    finally:
+        restore_worksheet(spark, path)
     return observation.get["rows"]
 
 
+def restore_worksheet(spark: SparkSession, path: str) -> None:
+    """Put the last worksheet back, if a run was stopped just as it had set that aside."""
+    if not files.exists(spark, path):
+        for last in files.list_names(spark, f"{path}.replaced")[-1:]:
+            files.move(spark, f"{path}.replaced/{last}", path)
+
+
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """Every cell as the text that was typed, under the header's names. Blank is ``''``."""
-    return _scan(spark, path).fillna("")
+    header, rows = _scan(spark, path)
+    return rows.select(*(_typed(place).alias(name) for place, name in enumerate(header)))
 
 
 def read_worksheet(
@@ -49,28 +83,57 @@ def read_worksheet(
     columns: Sequence[str],
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The cells of ``columns``, and ``sheet_row``. Fails if the header lacks one of ``columns``.
+    """The cells of ``columns``, and ``sheet_row``.
 
-    Header names match in any case, and ``aliases`` maps other accepted names to ours. A sheet
-    with no ``sheet_row`` column of its own is numbered from 2, in the order of its files and lines.
+    Fails at once if the header lacks one of ``columns``, or if any file has an open quote or a row
+    with the wrong number of cells. Header names match in any case, and ``aliases`` maps other
+    accepted names to ours. A sheet with no ``sheet_row`` column of its own is numbered from 2, in
+    the order of its files and lines.
     """
-    cells = _scan(spark, path)
+    header, rows = _scan(spark, path)
     ours = {name.lower(): column for name, column in (aliases or {}).items()}
-    header = {ours.get(name.lower(), name.lower()): name for name in cells.columns}
-    if missing := [column for column in columns if column not in header]:
+    places = {ours.get(name.lower(), name.lower()): place for place, name in enumerate(header)}
+    if missing := [column for column in columns if column not in places]:
         raise SchemaError(f"the worksheet at {path} has no column {', '.join(missing)}")
-    wanted = [F.coalesce(f"`{header[column]}`", F.lit("")).alias(column) for column in columns]
-    if SHEET_ROW in header:
-        return cells.select(F.col(header[SHEET_ROW]).try_cast("long").alias(SHEET_ROW), *wanted)
-
-    located = cells.select(
-        natural_order("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_line"),
-        *wanted,
-    )
-    numbered = scan_keys(located, [], ["_file", "_line"], running_sum={SHEET_ROW: F.lit(1)})
+    wanted = [_typed(places[column]).alias(column) for column in columns]
+    if SHEET_ROW in places:
+        return rows.select(_typed(places[SHEET_ROW]).try_cast("long").alias(SHEET_ROW), *wanted)
+
+    located = rows.select("_file_order", "_line", *wanted)
+    numbered = scan_keys(located, [], ["_file_order", "_line"], running_sum={SHEET_ROW: F.lit(1)})
     return numbered.select((F.col(SHEET_ROW) + 1).alias(SHEET_ROW), *columns)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **_DIALECT)
+def _typed(place: int) -> Column:
+    cell = f"_cells[{place}]"
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({cell}, '"'), {inner}, {cell})""")
+
+
+def _scan(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header, and the ``_cells`` of every other row, once all files have been found sound."""
+    texts = spark.read.text(path, wholetext=True).withColumn("_file", F.col("_metadata.file_path"))
+    lines = F.regexp_extract_all("value", F.lit(_ROW))
+    # A file in another encoding would lose its accented letters, so it counts as unreadable.
+    readable = F.when(F.is_valid_utf8("value"), lines).otherwise(F.array(F.lit("")))
+    rows = texts.withColumn("_file_order", natural_order("_file")).select(
+        "_file", "_file_order", F.posexplode(readable).alias("_line", "_row")
+    )
+    cells = F.regexp_extract_all(F.concat(F.lit(","), "_row"), F.lit(_CELL_OF_ROW))
+    rows = evaluate_once(rows.where(~F.col("_row").isin("\n", "\r", "\r\n")), {"_cells": cells})
+
+    place = F.format_string("row %d of %s", F.col("_line") + 1, "_file")
+    names = F.when(F.col("_line") == 0, F.transform("_cells", lambda one: F.btrim(one, F.lit('"'))))
+    width = F.struct(F.size("_cells").alias("cells"), "_file", "_line")
+    unread = F.when(F.col("_row") == "", place)
+    broken, header, other_header, *extremes = rows.agg(
+        F.min(unread), F.min(names), F.max(names), F.min(width), F.max(width)
+    ).first()
+    if broken:
+        raise SchemaError(f"{broken} has an open or stray quote, or is not UTF-8")
+    if header is None or header != other_header:
+        raise SchemaError(f"the files of the worksheet at {path} must start with the same header")
+    for found, file, line in extremes:
+        if found != len(header):
+            raise SchemaError(f"row {line + 1} of {file} has {found} cells, not {len(header)}")
+    return header, rows.where(F.col("_line") > 0)

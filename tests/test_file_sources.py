@@ -13,8 +13,14 @@ from feedweir.errors import SchemaError
 from feedweir.plans.listings.notes import read_sheet_notes
 from feedweir.plans.movies.bronze import read_bronze
 from feedweir.sources.json_files import read_json_arrays, read_json_lines
-from feedweir.sources.worksheet import read_worksheet, write_worksheet
-from tests.support import frame, tuples
+from feedweir.sources.worksheet import (
+    read_cells,
+    read_worksheet,
+    restore_worksheet,
+    write_worksheet,
+)
+from feedweir.storage import files
+from tests.support import Stop, frame, tuples
 
 
 def test_cells_come_back_as_they_were_written(spark, either_way, tmp_path):
@@ -35,7 +41,7 @@ def test_cells_come_back_as_they_were_written(spark, either_way, tmp_path):
 def test_a_spreadsheet_download_with_the_feeds_keys_is_understood(spark, tmp_path):
     header = ["ListAgentDirectPhone", "City", "UnparsedAddress"]
     header += ["EXCLUDE_FROM_CALLS", "ALREADY_CALLED", "SEND_EMAIL", "NOTES"]
-    rows = [["007", "x", "1 Elm", "", " ", "", 'said "no",\nthen yes'], [""] * 7, ["1"] * 7]
+    rows = [["007", "x", "1 Elm", "", " ", "", 'said "no",\nthen yes'], [""] * 7, ["a\r\nb"] * 7]
     with open(tmp_path / "sheet.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([header, *rows])
     assert tuples(read_sheet_notes(spark, str(tmp_path / "sheet.csv"))) == [
@@ -49,6 +55,25 @@ def test_a_missing_column_is_named(spark, tmp_path):
         read_worksheet(spark, str(tmp_path), ["a", "notes"])
 
 
+def test_a_stop_during_an_export_leaves_the_old_sheet(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "sheet"), files.move
+    write_worksheet(spark.range(1), path)
+    with pytest.raises(Exception, match="disk full"):
+        write_worksheet(spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), 1)"), path)
+    assert tuples(read_cells(spark, path)) == [("0",)]
+
+    def only_away(spark, source, target):
+        if target == path:
+            raise Stop
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "move", only_away)
+        write_worksheet(spark.range(9), path)
+    restore_worksheet(spark, path)
+    assert tuples(read_cells(spark, path)) == [("0",)]
+
+
 def in_arrival_order(rows):
     return [row.raw_json for row in rows.orderBy("arrival").collect()]
 
@@ -73,6 +98,12 @@ def test_json_arrays_keep_their_order_and_odd_elements(spark, tmp_path):
     assert list(map(json.loads, texts)) == elements
 
 
+def test_array_elements_keep_numbers_that_no_double_holds(spark, tmp_path):
+    elements = ['{"id":9007199254740993e0}', "1e400", "9" * 42]
+    (tmp_path / "a.json").write_text(f"[{', '.join(elements)}]")
+    assert in_arrival_order(read_json_arrays(spark, str(tmp_path))) == elements
+
+
 @pytest.mark.parametrize("text", ['[{"id": 1}', '{"id": 1}', "[1] [2]"])
 def test_a_file_that_is_not_one_array_fails(spark, tmp_path, text):
     (tmp_path / "broken.json").write_text(text)

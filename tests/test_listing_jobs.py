@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from feedweir.catalog import ready_made_queries
 from feedweir.errors import SchemaError
 from feedweir.plans.listings.backfill import DailyRuns, backfill_homes
 from feedweir.plans.listings.call_list import SHEET_COLUMNS, CallListStore, run_call_list
@@ -18,9 +19,15 @@ from feedweir.plans.listings.cursor import PullStore, ingest_pulls
 from feedweir.plans.listings.ingest import IngestReport, ingest_listings, open_homes
 from feedweir.plans.listings.schema import ADDRESS, OPT_OUT, PHONE, read_notes
 from feedweir.plans.listings.sync import annotation_sync, sync_homes
-from feedweir.sources.tables import SCHEMAS
+from feedweir.sources.tables import SCHEMAS, read_table, table_path
 from feedweir.storage.table import Table
-from tests.support import Stop, at, file_states, frame, records, stop, tuples
+from tests.support import Stop, at, executed_scans, file_states, frame, records, stop, tuples
+
+HEADER = f"{PHONE},{ADDRESS},{OPT_OUT},already_called,send_email,notes"
+APPENDING_QUERIES = (
+    *("listing_ingest", "notes_capture"),
+    *("call_list_cycle", "call_list_next_day", "call_list_from_pulls"),
+)
 
 
 def listing(record_id, changed, phone, address, **members):
@@ -102,6 +109,7 @@ def test_callers_edits_carry_over_from_day_to_day(spark, tmp_path):
     sheet = edit_worksheet(store, {})
     assert (second.notes_captured, second.rows_published, sorted(sheet)) == (2, 2, ["a", "c"])
     assert (sheet["a"]["notes"], sheet["a"]["city"]) == (typed, "")
+    assert Table(spark, store.quarantine).read().count() == 1
 
     edit_worksheet(store, {"a": {"notes": ""}})
     third = run_call_list(feed, store, at("03 12:00"))
@@ -110,14 +118,56 @@ def test_callers_edits_carry_over_from_day_to_day(spark, tmp_path):
     assert (list(sheet), sheet["a"]["notes"]) == (["a"], typed)
 
 
-def test_nothing_changes_if_the_notes_cannot_be_saved(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("sheet", "complaint"),
+    [
+        (f"{PHONE},notes\n1,unsaved\n", "no column"),
+        (f'{HEADER}\n1,a,,,,"open\n2,b,x,,,\n3,c,x,,,"later"\n', "row 2 of .* has an open"),
+        (f'{HEADER}\n1,a,,,,\n2,b,x,,,"open\n', "row 3 of .* has an open"),
+        (f"{HEADER}\n1,a,,,,one, two\n", "row 2 of .* has 7 cells, not 6"),
+        (f"{HEADER}\n1,a,,,,\n2,b,x\n", "row 3 of .* has 3 cells, not 6"),
+        (f"{HEADER}\n1,a,,,,café\n", "not UTF-8"),
+    ],
+    ids=range(6),
+)
+def test_nothing_changes_if_the_notes_cannot_be_saved(spark, tmp_path, sheet, complaint):
     store = CallListStore.under(str(tmp_path))
     Path(store.worksheet).mkdir()
-    Path(store.worksheet, "sheet.csv").write_text(f"{PHONE},notes\n1,unsaved\n")
-    before = file_states(store.worksheet)
-    with pytest.raises(SchemaError):
+    Path(store.worksheet, "sheet.csv").write_text(sheet, encoding="latin-1")
+    before = file_states(tmp_path)
+    with pytest.raises(SchemaError, match=complaint):
         run_call_list(feed_of(spark, listing(1, at("01 09:00"), "1", "a")), store, at("01 12:00"))
-    assert file_states(store.worksheet) == before and not Path(store.homes).exists()
+    assert file_states(tmp_path) == before
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, test_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    days = {"sold_homes": F.to_date("ingestion_ts"), "note_history": F.to_date("ts_job")}
+    for table in (*days, "call_sheet", "listing_feed", "listing_pages"):
+        rows = read_table(spark, test_data / "sf0.001", table)
+        filed = rows.withColumn("day", days.get(table, F.lit("2024-01-31")))
+        filed.write.partitionBy("day").parquet(table_path(folder, table))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", APPENDING_QUERIES)
+def test_tables_partitioned_by_day_give_the_same_rows(
+    spark, test_data, partitioned_dir, in_threads, name
+):
+    def check(name):
+        query, session = ready_made_queries()[name], spark.newSession()
+        flat = query(session, str(test_data / "sf0.001"))
+        assert tuples(query(session, partitioned_dir)) == tuples(flat)
+
+    in_threads(check)
+
+
+def test_loading_pulls_reads_each_body_once(spark, test_data, tmp_path):
+    attempts = read_table(spark, test_data / "sf0.001", "listing_pages")
+    store = PullStore.under(spark, str(tmp_path))
+    scans = executed_scans(spark, lambda: ingest_pulls(attempts, store))
+    assert sum("body_text" in scan for scan, _ in scans) == 1
 
 
 def test_the_one_pass_backfill_equals_running_day_by_day(spark, tables, tmp_path):
