@@ -14,18 +14,34 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.catalog import ready_made_queries
 from feedweir.functions.dates import as_utc
 from feedweir.operators.checks import FAIL
 from feedweir.plans.feeds import fetch
-from feedweir.plans.listings.call_list import CallListStore, run_call_list
-from feedweir.plans.listings.cursor import PullStore, as_change_feed, ingest_pulls, pulls_of_day
+from feedweir.plans.listings.call_list import (
+    CALLERS_HEADER,
+    SHEET_COLUMNS,
+    CallListStore,
+    run_call_list,
+)
+from feedweir.plans.listings.cursor import (
+    BrokenPulls,
+    PullStore,
+    as_change_feed,
+    ingest_pulls,
+    pulls_of_day,
+)
 from feedweir.plans.listings.schema import read_notes
 from feedweir.plans.movies.backfill import backfill_gold
-from feedweir.plans.movies.bronze import read_bronze
-from feedweir.plans.movies.medallion import CHECKED, run_medallion
+from feedweir.plans.movies.bronze import newest_fetches, read_bronze
+from feedweir.plans.movies.medallion import (
+    CHECKED,
+    FETCH_FAILED,
+    recover_failed_days,
+    run_medallion,
+)
 from feedweir.plans.movies.schema import MovieLake
 from feedweir.session import build_session
 from feedweir.sources.rest import Feed
@@ -66,25 +82,42 @@ def _feed(args: Arguments) -> Feed:
 def _fetch_movies(spark: SparkSession, args: Arguments) -> int:
     """Fetch the first pages of the movie feed into movie_pages."""
     requests = fetch.movie_page_requests(spark, args.url, args.run_time.date(), args.pages)
-    return _report({"attempts": fetch.fetch_movie_pages(requests, _feed(args), args.data_dir)})
+    report = fetch.fetch_movie_pages(requests, _feed(args), args.data_dir)
+    return _report(asdict(report), needs_attention=report.failed > 0)
 
 
 def _fetch_listings(spark: SparkSession, args: Arguments) -> int:
     """Fetch the pending listings changed since yesterday into listing_pages."""
     first_id = fetch.next_id(spark, args.data_dir, "listing_pages", "pull_id")
     requests = fetch.listing_slice_requests(spark, args.url, args.run_time, args.slices, first_id)
-    return _report({"attempts": fetch.fetch_listing_pulls(requests, _feed(args), args.data_dir)})
+    report = fetch.fetch_listing_pulls(requests, _feed(args), args.data_dir)
+    return _report(asdict(report), needs_attention=report.failed > 0)
 
 
 def _movies(spark: SparkSession, args: Arguments) -> int:
     """Take the new runs in movie_pages through bronze, silver, gold, marts and checks."""
-    pages, lake = read_table(spark, args.data_dir, "movie_pages"), MovieLake.under(args.root)
+    pages = newest_fetches(fetch.read_attempts(spark, args.data_dir, "movie_pages"))
+    lake = MovieLake.under(args.root)
     runs = run_medallion(pages, lake, imported_gold=args.imported_gold, redo=args.redo)
     newest = runs[max(runs)] if runs else {}
     sound = newest.get("status") == CHECKED and newest["checks"] != FAIL
     return _report({str(run): runs[run] for run in sorted(runs)}, needs_attention=not sound)
 
 
+def _refetch_movies(spark: SparkSession, args: Arguments) -> int:
+    """Fetch again every day whose fetch failed, and merge it late into gold."""
+
+    def fetch_days(days: Sequence[date]) -> DataFrame:
+        for day in days:
+            requests = fetch.movie_page_requests(spark, args.url, day, args.pages)
+            fetch.fetch_movie_pages(requests, _feed(args), args.data_dir)
+        return fetch.read_attempts(spark, args.data_dir, "movie_pages")
+
+    runs = recover_failed_days(spark, MovieLake.under(args.root), fetch_days)
+    failing = sorted(run for run in runs if runs[run]["status"] == FETCH_FAILED)
+    return _report({"still_failing": failing}, needs_attention=bool(failing))
+
+
 def _movie_backfill(spark: SparkSession, args: Arguments) -> int:
     """Rebuild gold from archived bronze files."""
     runs = backfill_gold(read_bronze(spark, args.bronze, args.layout), MovieLake.under(args.root))
@@ -103,8 +136,12 @@ def _call_list(spark: SparkSession, args: Arguments) -> int:
     store = CallListStore.under(args.root, args.imported_homes, args.imported_notes)
     feed = read_table(spark, args.data_dir, args.source)
     if args.source == "listing_pages":
-        feed = as_change_feed(pulls_of_day(feed, args.run_time), args.run_time)
-    report = run_call_list(feed, store, args.run_time)
+        try:
+            feed = as_change_feed(pulls_of_day(feed, args.run_time, args.since), args.run_time)
+        except BrokenPulls as broken:
+            return _report({"broken_pulls": broken.counts}, needs_attention=True)
+    header = CALLERS_HEADER if args.callers_header else SHEET_COLUMNS
+    report = run_call_list(feed, store, args.run_time, header)
     return _report(asdict(report), needs_attention=report.listings.failed)
 
 
@@ -171,7 +208,8 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     fetch_movies = command("fetch-movies", _fetch_movies, data, timed, live)
-    fetch_movies.add_argument("--pages", type=int, default=3)
+    for paged in (fetch_movies, command("refetch-movies", _refetch_movies, data, root, live)):
+        paged.add_argument("--pages", type=int, default=3)
     fetch_listings = command("fetch-listings", _fetch_listings, data, timed, live)
     fetch_listings.add_argument("--slices", type=int, default=1, help="periods fetched in parallel")
     movies = command("movies", _movies, data, root)
@@ -184,6 +222,8 @@ def build_parser() -> argparse.ArgumentParser:
     call_list = command("call-list", _call_list, data, root, timed)
     sources = ("listing_feed", "listing_pages")
     call_list.add_argument("--source", choices=sources, default=sources[0], help="the input table")
+    call_list.add_argument("--since", type=_utc_time, help="take the pulls that ended from then on")
+    call_list.add_argument("--callers-header", action="store_true", help="publish the feed's names")
     call_list.add_argument("--imported-homes", help="Parquet rows to start the listing table with")
     call_list.add_argument("--imported-notes", help="Parquet rows to start the notes history with")
     alerting = command("alerts", _alerts, data, root, paced)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date, datetime
 from urllib.parse import quote, urlencode
 
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import as_utc, start_of_previous_day
+from feedweir.plans.listings.cursor import COMPLETE, decided_pages, pull_outcomes, walk_pages
 from feedweir.plans.listings.ingest import STATUS, SYSTEM
-from feedweir.sources.responses import OK
+from feedweir.plans.movies.bronze import FAILED, FETCH_NO, page_outcomes
 from feedweir.sources.rest import Feed, fetch_cursors, fetch_pages
 from feedweir.sources.tables import SCHEMAS, table_path
-from feedweir.storage.snapshots import as_struct, counted, read_snapshot, small_frame
+from feedweir.storage.snapshots import as_struct, read_snapshot, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,14 @@ MOVIE_QUERY = {
 }
 
 
+@dataclass(frozen=True)
+class FetchReport:
+    """The number of requests made, and of pages or pulls that failed in the end."""
+
+    attempts: int
+    failed: int
+
+
 def movie_page_requests(spark: SparkSession, url: str, run_date: date, pages: int) -> DataFrame:
     """One request for each of the first ``pages`` pages of the movie feed."""
     page_no = F.col("id")
@@ -67,22 +77,40 @@ def next_id(spark: SparkSession, data_dir: str, table: str, column: str) -> int:
     return (stored.agg(F.max(column)).first()[0] or 0) + 1
 
 
-def _append_attempts(attempts: DataFrame, data_dir: str, table: str) -> int:
+def read_attempts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A response table with each attempt's ``fetch_no``, which is null in files from elsewhere."""
+    return spark.read.schema(_stored_schema(table)).parquet(table_path(data_dir, table))
+
+
+def _stored_schema(table: str) -> str:
+    return f"{SCHEMAS[table]}, {FETCH_NO} bigint"
+
+
+def _append_attempts(attempts: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Store one fetch, which is numbered by its first ``response_id``, and return it as stored."""
     # Each task numbers and writes its own attempts, so a lost task is redone whole.
-    first_id = next_id(attempts.sparkSession, data_dir, table, "response_id")
-    numbered = attempts.withColumn("response_id", F.monotonically_increasing_id() + first_id)
-    unanswered = F.count_if(~F.col("http_status").eqNullSafe(OK))
-    rows, observation = counted(numbered.to(as_struct(SCHEMAS[table])), unanswered=unanswered)
-    rows.write.mode("append").parquet(table_path(data_dir, table))
-    log.info("appended to %s: %s", table, observation.get)
-    return observation.get["rows"]
+    spark = attempts.sparkSession
+    first_id = next_id(spark, data_dir, table, "response_id")
+    ids = {"response_id": F.monotonically_increasing_id() + first_id, FETCH_NO: F.lit(first_id)}
+    numbered = attempts.withColumns(ids).to(as_struct(_stored_schema(table)))
+    numbered.write.mode("append").parquet(table_path(data_dir, table))
+    return read_attempts(spark, data_dir, table).where(F.col("response_id") >= first_id)
+
+
+def _report(attempts: DataFrame, failures: DataFrame) -> FetchReport:
+    report = FetchReport(attempts.count(), failures.count())
+    log.log(logging.WARNING if report.failed else logging.INFO, "fetched: %s", report)
+    return report
 
 
-def fetch_movie_pages(requests: DataFrame, feed: Feed, data_dir: str) -> int:
-    """Fetch numbered pages into ``movie_pages``, and return the number of attempts made."""
-    return _append_attempts(fetch_pages(requests, feed), data_dir, "movie_pages")
+def fetch_movie_pages(requests: DataFrame, feed: Feed, data_dir: str) -> FetchReport:
+    """Fetch numbered pages into ``movie_pages``. They supersede earlier fetches of their day."""
+    stored = _append_attempts(fetch_pages(requests, feed), data_dir, "movie_pages")
+    return _report(stored, page_outcomes(stored).where(F.col("outcome") == FAILED))
 
 
-def fetch_listing_pulls(requests: DataFrame, feed: Feed, data_dir: str) -> int:
-    """Walk each pull's cursor into ``listing_pages``, and return the number of attempts made."""
-    return _append_attempts(fetch_cursors(requests, feed), data_dir, "listing_pages")
+def fetch_listing_pulls(requests: DataFrame, feed: Feed, data_dir: str) -> FetchReport:
+    """Walk each pull's cursor into ``listing_pages``."""
+    stored = _append_attempts(fetch_cursors(requests, feed), data_dir, "listing_pages")
+    pulls = pull_outcomes(walk_pages(decided_pages(stored)))
+    return _report(stored, pulls.where(F.col("outcome") != COMPLETE))

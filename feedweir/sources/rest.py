@@ -75,12 +75,17 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Response:
 
 @dataclass(frozen=True)
 class Feed:
-    """How to talk to one feed. ``requests_per_second`` is shared among all ``connections``."""
+    """How to talk to one feed. ``requests_per_second`` is shared among all ``connections``.
+
+    A 401 normally means a bad token, so a connection that gets one asks for nothing more. Turn off
+    ``stop_if_unauthorized`` for a feed that refuses single pages in that way.
+    """
 
     token: str = field(repr=False)
     connections: int = 4
     requests_per_second: float = 2.0
     timeout_seconds: float = 30.0
+    stop_if_unauthorized: bool = True
     transport: Callable[[str, Mapping[str, str], float], Response] = http_get
     sleep: Callable[[float], None] = time.sleep
 
@@ -152,6 +157,8 @@ def _fetch(
             for link, requested_at, response in ask(connection, request["url"]):
                 values = (link, requested_at, response.status, response.retry_after, response.body)
                 yield {**request, **dict(zip(names, values, strict=True))}
+                if response.status == UNAUTHORIZED and feed.stop_if_unauthorized:
+                    return
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = attempt_rows(batches)

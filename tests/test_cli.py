@@ -31,16 +31,31 @@ def test_an_empty_batch_of_listings_needs_attention(run):
     assert status == 1 and report["listings"]["selected"] == 0
 
 
-def test_the_call_list_can_take_the_days_pulls(run, tables):
-    def pull(number, requested_at):
-        body = json.dumps({"value": [{"UnparsedAddress": f"{number} Elm St"}, {"City": 7}]})
-        ids = {"response_id": number, "pull_id": number}
-        return {**ids, "requested_at": at(requested_at), "http_status": 200, "body_text": body}
-
-    data_dir = tables(listing_pages=[pull(1, "30 06:00"), pull(2, "31 06:00")])
-    options = ("--source", "listing_pages", "--run-time", "2024-01-31T12:00")
-    status, report = run("call-list", *options, data_dir=data_dir)
-    assert (status, report["listings"]["selected"], report["rows_published"]) == (0, 2, 1)
+def page(number, pull_id, requested_at, link=None, next_link=None):
+    body = {"value": [{"UnparsedAddress": f"{number} Elm St"}, {"City": 7}]}
+    text = json.dumps({**body, "@odata.nextLink": next_link} if next_link else body)
+    ids = {"response_id": number, "pull_id": pull_id, "page_link": link}
+    return {**ids, "requested_at": at(requested_at), "http_status": 200, "body_text": text}
+
+
+def test_a_pull_across_midnight_loads_once_and_whole(run, tables):
+    across = [page(2, 2, "29 23:59", next_link="more"), page(3, 2, "30 00:01", link="more")]
+    data_dir = tables(listing_pages=[page(1, 1, "29 06:00"), *across, page(4, 3, "31 06:00")])
+    for day, pages in ((29, 1), (30, 2), (31, 1)):
+        options = ("--source", "listing_pages", "--run-time", f"2024-01-{day}T12:00")
+        status, report = run("call-list", *options, data_dir=data_dir)
+        assert (status, report["rows_published"]) == (0, pages)
+        assert report["listings"]["selected"] == 2 * pages
+
+
+def test_a_broken_pull_stops_the_call_list_before_any_write(run, tables, tmp_path):
+    data_dir = tables(listing_pages=[page(1, 1, "31 05:00", next_link="x"), page(2, 2, "31 06:00")])
+    options = ("call-list", "--source", "listing_pages", "--run-time", "2024-01-31T12:00")
+    assert run(*options, data_dir=data_dir) == (1, {"broken_pulls": {"missing": 1}})
+    assert not list(tmp_path.iterdir())
+    status, _ = run(*options, "--since", "2024-01-31T05:30", "--callers-header", data_dir=data_dir)
+    (sheet,) = tmp_path.glob("worksheet/*.csv")
+    assert status == 0 and sheet.read_text().startswith('"CoListAgentDirectPhone",')
 
 
 def test_a_second_alert_run_adds_nothing(run):

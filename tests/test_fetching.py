@@ -12,6 +12,7 @@ from urllib.parse import unquote
 
 import pytest
 
+from feedweir import cli
 from feedweir.plans.feeds import fetch
 from feedweir.plans.listings.cursor import listing_cursor_walk
 from feedweir.plans.movies.bronze import movie_fetch_outcomes
@@ -43,7 +44,8 @@ def test_numbered_pages_are_retried_by_the_policy_that_reads_them(spark, tmp_pat
     }
     for day in (1, 2):
         requests = fetch.movie_page_requests(spark, HOST, date(2024, 1, day), pages=5)
-        assert fetch.fetch_movie_pages(requests, scripted(script), str(tmp_path)) == 11
+        report = fetch.fetch_movie_pages(requests, scripted(script), str(tmp_path))
+        assert report == fetch.FetchReport(attempts=11, failed=2)
     outcomes = movie_fetch_outcomes(spark, str(tmp_path)).where("run_date = '2024-01-02'")
     assert tuples(outcomes.drop("run_date")) == [
         (1, "supplied", 1, 200, 2, 0),
@@ -55,6 +57,35 @@ def test_numbered_pages_are_retried_by_the_policy_that_reads_them(spark, tmp_pat
     assert len({row["response_id"] for row in stored_rows(tmp_path, "movie_pages")}) == 22
 
 
+def test_a_bad_token_ends_each_connection_at_once(spark):
+    feed = Feed(TOKEN, connections=3, transport=lambda *_: Response(401))
+    requests = fetch.movie_page_requests(spark, HOST, date(2024, 1, 1), pages=200)
+    assert fetch_pages(requests, feed).count() == 3
+
+
+@pytest.mark.parametrize("recovery", ["redo", "refetch"])
+def test_a_failed_day_is_fetched_again(spark, tmp_path, monkeypatch, capsys, recovery):
+    def run(*arguments, answer=None):
+        monkeypatch.setattr(cli, "_feed", lambda _: scripted({"page=1": [answer] * 3}))
+        status = cli.main([*arguments, "--data-dir", str(tmp_path)])
+        return status, json.loads(capsys.readouterr().out)
+
+    page = Response(200, '{"results": [{"id": 1, "release_date": "2020-01-01"}]}')
+    live = ("--url", HOST, "--token-variable", "FEED_TOKEN", "--pages", "1")
+    day, root = "2024-01-05", ("--root", f"{tmp_path}/lake")
+    fetching = ("fetch-movies", *live, "--run-time", day)
+    assert run(*fetching, answer=Response(503)) == (1, {"attempts": 3, "failed": 1})
+    assert run("movies", *root)[1][day]["status"] == "fetch_failed"
+    if recovery == "redo":
+        assert run(*fetching, answer=page) == (0, {"attempts": 1, "failed": 0})
+        run("movies", *root, "--redo", day)
+    else:
+        refetching = ("refetch-movies", *live, *root)
+        assert run(*refetching, answer=Response(401)) == (1, {"still_failing": [day]})
+        assert run(*refetching, answer=page) == (0, {"still_failing": []})
+    assert run("movies", *root)[1][day]["status"] == "checked"
+
+
 def test_cursors_stop_at_their_end_a_refusal_a_loop_or_another_host(spark, tmp_path):
     def page(link=None):
         onward = {"@odata.nextLink": link} if link else {}
