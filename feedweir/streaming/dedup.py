@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+_LANES = 256
+
 
 def row_digest(rows: DataFrame) -> Column:
     """32 bytes that are equal only for rows equal in every column, with null equal to null."""
@@ -23,14 +23,9 @@ def row_digest(rows: DataFrame) -> Column:
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the first copy of each distinct row. The state holds only digests.
 
-    Spark shuffles every copy to the task that has its state. Thinning the copies out beforehand
-    keeps a storm of redeliveries from all landing there.
+    Spark shuffles every copy to the task that has its state. So the copies are first thinned out in
+    lanes, by the task that read them, which keeps a storm of redeliveries from all landing there.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch["_digest"].dictionary_encode().indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    keyed = stream.select(*columns, row_digest(stream).alias("_digest"))
-    return keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["_digest"]).drop("_digest")
+    lane = (F.spark_partition_id() % _LANES).alias("_lane")
+    keyed = stream.select(*columns, row_digest(stream).alias("_digest"), lane)
+    return keyed.dropDuplicates(["_digest", "_lane"]).dropDuplicates(["_digest"]).select(*columns)

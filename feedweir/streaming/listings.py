@@ -14,9 +14,10 @@ from feedweir.operators.ranking import last_per_key
 from feedweir.operators.skew import Lookup, join_lookups
 from feedweir.operators.validation import is_valid, valid_rows, without_valid_text
 from feedweir.plans.listings.ingest import from_our_system, is_pending
-from feedweir.plans.listings.schema import LISTING, NOTES, PAIR, has_pair, read_notes
+from feedweir.plans.listings.schema import LISTING, NOTES, PAIR, PHONE, has_pair, read_notes
 from feedweir.plans.listings.sync import CurrentNotes, is_opted_out, take_notes
 from feedweir.plans.listings.validation import listing_errors
+from feedweir.storage.buckets import Buckets
 from feedweir.storage.scratch import cached, cut_lineage, scratch_path
 from feedweir.storage.table import DELETED, KeyedTable, Table
 from feedweir.streaming.runner import run_stream, stream_for_parsing, stream_table, upsert_stream
@@ -60,10 +61,11 @@ def maintain_callable_listings(
 ) -> DataFrame:
     """Append the valid pending listings that no note rules out, and quarantine invalid ones.
 
-    ``history`` is a static notes history, which is reduced once when the job starts.
+    ``history`` is a static notes history, which is reduced once when the job starts. A batch reads
+    only the buckets of it that hold its own agents and listings.
     """
     spark, newest = feed.sparkSession, CurrentNotes.of(history)
-    notes = CurrentNotes(cut_lineage(newest.by_agent), cut_lineage(newest.by_listing))
+    by_agent, by_listing = Buckets(newest.by_agent, [PHONE]), Buckets(newest.by_listing, PAIR)
     callable_listings = Table(spark, f"{root}/table").create_if_absent(_CALLABLE_SCHEMA)
     quarantine = Table(spark, f"{root}/quarantine")
     no_notes = dict.fromkeys(NOTES, F.lit(None).cast("string"))
@@ -72,6 +74,7 @@ def maintain_callable_listings(
         with cached(batch) as records:
             quarantine.append_batch(listing_errors(records), label)
             listings = valid_rows(records).select("record_id", "listing_key", *PAIR, "list_price")
+            notes = CurrentNotes(by_agent.holding(listings), by_listing.holding(listings))
             noted = take_notes(notes.attach_to(listings.withColumns(no_notes), "record_id"))
             callable_listings.append_batch(noted.where(~is_opted_out()), label)
 

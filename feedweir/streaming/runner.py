@@ -5,18 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedweir.session import temporary_settings, unless_set
-from feedweir.sources.tables import SCHEMAS, read_table, spread_if_small, table_path
+from feedweir.sources.tables import SCHEMAS, column_names, spread_if_small, table_path
 from feedweir.storage import files
-from feedweir.storage.scratch import scratch_path
 from feedweir.storage.table import DELETED, KeyedTable, Table
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-# Each partition of a stream's state is a store to commit in every batch, so the default is one per
-# core. Spark fixes the number at a stream's first start; set it if the cluster is still to grow.
-STREAM_PARTITIONS = "spark.feedweir.streamPartitions"
 
 _STATE = "spark.sql.streaming.stateStore"
 # State has one entry per key and grows with the data, so it is kept on disk and not on the heap.
@@ -36,10 +31,11 @@ def stream_files(
     if files.is_file(spark, path):
         folder, _, name = files.absolute(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"  # The file source takes a pattern, but not a plain file.
-    limit = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = max_batch_bytes or _batch_bytes(spark)
     # By default a file is passed over if it turns up with a date a week older than the newest.
     options = {"maxBytesPerTrigger": limit, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    stream = spark.readStream.schema(schema).options(**options).parquet(path)
+    return stream.selectExpr(*column_names(schema))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,17 +49,14 @@ def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def stream_in_batches(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """One input table as a stream of about ``batches`` batches.
+    """One input table as a stream of at least ``batches`` batches, if it has that many files."""
+    path = table_path(data_dir, name)
+    share = files.usage(spark, path).total_bytes // batches + 1
+    return stream_files(spark, path, SCHEMAS[name], min(share, _batch_bytes(spark)))
 
-    A batch is made of whole files, so a table with too few of them is split up first.
-    """
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(rows.inputFiles()) < batches:
-        path = scratch_path(spark, name)
-        share = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-        rows.withColumn("share", share).write.partitionBy("share").parquet(path)
-    batch_bytes = files.usage(spark, path).total_bytes // batches + 1
-    return stream_files(spark, path, SCHEMAS[name], batch_bytes).select(rows.columns)
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def run_stream(
@@ -71,7 +64,8 @@ def run_stream(
 ) -> None:
     """Pass each batch's new or changed rows to ``write``, with a label that a replay repeats.
 
-    The position is saved only after ``write`` returns.
+    The position is saved only after ``write`` returns. Spark fixes the partitions of a stream's
+    state at its first start, to the session's ``spark.sql.shuffle.partitions``.
     """
     spark = stream.sparkSession
     writer = (
@@ -80,9 +74,8 @@ def run_stream(
         .option("checkpointLocation", f"{root}/position")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    partitions = spark.conf.get(STREAM_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    settings = {**unless_set(spark, _STATE_ON_DISK), "spark.sql.shuffle.partitions": partitions}
-    with temporary_settings(spark, settings):  # A query keeps the settings that it starts with.
+    # A query keeps the settings that it starts with.
+    with temporary_settings(spark, unless_set(spark, _STATE_ON_DISK)):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -60,10 +60,16 @@ def _gaps(signs: DataFrame) -> DataFrame:
     return gaps.where(too_long | F.isnull("resumed_at"))
 
 
+def _later(time: str, wait: timedelta) -> str:
+    return f"timestamp_micros(unix_micros({time}) + {micros(wait)}L)"
+
+
 INCIDENTS = Timeline(
     key=SERVICE,
     time="event_ts",
     start="started_at",
+    end="ended_at",
+    settled=_later("ended_at", INCIDENT_GAP),
     schema="""service_name string, started_at timestamp, ended_at timestamp, errors bigint,
               distinct_texts bigint, top_rank int""",
     condense=DataFrame.distinct,
@@ -73,6 +79,8 @@ FIRED_ALERTS = Timeline(
     key=SERVICE,
     time="published_at",
     start="published_at",
+    end=_later("published_at", COOLDOWN),
+    settled=_later("published_at", COOLDOWN),
     schema="""queue_id bigint, service_name string, published_at timestamp, text_payload string,
               suppressed bigint""",
     condense=DataFrame.distinct,
@@ -82,6 +90,8 @@ GAPS = Timeline(
     key=SERVICE,
     time="last_heard",
     start="last_heard",
+    end="last_heard",
+    settled="resumed_at",
     schema="service_name string, last_heard timestamp, resumed_at timestamp",
     condense=_outer_signs,
     derive=_gaps,

@@ -1,9 +1,11 @@
 """Results that depend on the order of a key's rows, kept right when rows arrive out of order.
 
 Spark's session windows and per-key state would put a busy key into one task, and need a watermark
-that drops late rows. Here the rows are kept in a table instead. A batch works out again the results
-of the keys that it touches, from the last result that it cannot have changed the start of. For rows
-in order that is just each key's open result.
+that drops late rows. Here the rows are kept in a table instead, and a batch works out again those
+results of its keys that were not yet settled at the time of its earliest row.
+
+Points are filed by their day, and results by the day on which they settle, with those that are
+still open apart. So a batch reads the days that it reaches back to, however long the history is.
 """
 
 from __future__ import annotations
@@ -11,15 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.ranking import first_per_key
-from feedweir.operators.skew import Lookup, join_lookups
 from feedweir.storage.scratch import cut_lineage
-from feedweir.storage.table import DELETED, KeyedTable, Table
+from feedweir.storage.table import DAY, DELETED, KeyedTable, Table, day_number
 from feedweir.streaming.runner import run_stream
 
+_NEVER = 2**62
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -29,61 +32,65 @@ class Timeline:
         key: the column whose rows belong together; null is a key like any other.
         time: the time column of the points.
         start: the time of the point at which a result starts, unique within its key.
+        end: SQL for the time up to which a result is made of points.
+        settled: SQL for the time after which no new point changes a result; null while it is open.
         schema: the columns of a result.
         condense: reduces a batch to the points that results depend on.
-        derive: turns points, which may repeat, into results. Given the points from one result's
-            start on, it must give that result and all later ones.
+        derive: turns points, which may repeat, into results. Given the points from a time on at
+            which all earlier results are settled, it must give all the others.
     """
 
     key: str
     time: str
     start: str
+    end: str
+    settled: str
     schema: str
     condense: Callable[[DataFrame], DataFrame]
     derive: Callable[[DataFrame], DataFrame]
 
     def maintain(self, stream: DataFrame, root: str, every: str | None) -> DataFrame:
         """Keep the results of ``stream`` current in a table below ``root``, and return them."""
-        spark = stream.sparkSession
+        spark, keys = stream.sparkSession, [self.key, self.start, DAY]
         points = Table(spark, f"{root}/points")
-        results = KeyedTable(spark, f"{root}/table", [self.key, self.start], self.schema)
+        results = KeyedTable(spark, f"{root}/table", keys, f"{self.schema}, {DAY} bigint")
 
         def write(batch: DataFrame, label: str) -> None:
-            points.append_batch(self.condense(batch), label)
+            filed = self.condense(batch).withColumn(DAY, day_number(self.time))
+            added = points.append_batch(filed, label, first_day=F.min(DAY))
             if results.is_new:
-                results.apply(self.derive(points.read()), label)
-            elif not results.table.is_replay(label):
-                results.apply(self._revisions(points, results.read()), label)
+                results.apply(self._filed_results(points.read()), label)
+            elif added.rows and not results.table.is_replay(label):
+                results.apply(self._revisions(points, results), label)
 
         run_stream(stream, root, write, every)
-        return results.read()
-
-    def _revisions(self, points: Table, stored: DataFrame) -> DataFrame:
-        anchors = cut_lineage(self._anchors(points.read_last_write(), stored))
-        earliest = anchors.agg(F.min(F.unix_micros("anchor"))).first()[0]
-
-        def from_anchor_on(rows: DataFrame, time: str) -> DataFrame:
-            recent = rows.where(F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("long")))
-            joined = join_lookups(recent, rows.columns, of_key=self._lookup(anchors))
-            return joined.where(F.col(time) >= F.col("of_key.anchor")).drop("of_key")
-
-        fresh = self.derive(from_anchor_on(points.read(), self.time))
-        withdrawn = from_anchor_on(stored.select(self.key, self.start), self.start)
+        return results.read().drop(DAY)
+
+    def _filed_results(self, points: DataFrame) -> DataFrame:
+        day = F.coalesce(day_number(F.expr(self.settled)), F.lit(_NEVER))
+        return self.derive(points.drop(DAY)).withColumn(DAY, day)
+
+    def _revisions(self, points: Table, results: KeyedTable) -> DataFrame:
+        recent = F.col(DAY) >= points.head.metrics["first_day"]
+        touched = self._earliest(points.read_last_write().select(self.key, self.time))
+        unsettled = self._from_on(results.read().where(recent), F.expr(self.settled), touched)
+        unsettled = cut_lineage(unsettled)
+
+        spanned = F.explode(F.sequence(day_number(self.start), day_number(F.expr(self.end))))
+        days = [day for (day,) in unsettled.select(spanned).distinct().collect()]
+        anchors = self._earliest(touched.union(unsettled.select(self.key, self.start)))
+        nearby = points.read().where(recent | F.col(DAY).isin(days))
+        fresh = self._filed_results(self._from_on(nearby, F.col(self.time), anchors))
         changes = fresh.withColumn(DELETED, F.lit(False)).unionByName(
-            withdrawn.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
-        )
-        return first_per_key(changes, [self.key, self.start], [DELETED])
-
-    def _anchors(self, new_points: DataFrame, stored: DataFrame) -> DataFrame:
-        """Per key touched, its last stored start before its new points, else their first time."""
-        touched = new_points.groupBy(self.key).agg(F.min(self.time).alias("since"))
-        starts = stored.select(self.key, self.start)
-        earlier = join_lookups(starts, [self.start], new=self._lookup(touched)).where(
-            F.col(self.start) < F.col("new.since")
+            unsettled.withColumn(DELETED, F.lit(True))
         )
-        both = touched.unionByName(earlier.drop("new"), allowMissingColumns=True)
-        anchor = F.coalesce(F.max(self.start), F.min("since"))
-        return both.groupBy(self.key).agg(anchor.alias("anchor"))
+        return first_per_key(changes, results.keys, [DELETED])
+
+    def _earliest(self, keys_and_times: DataFrame) -> DataFrame:
+        """Stored, so that adaptive execution can split a busy key when this is joined."""
+        per_key = keys_and_times.toDF("_key", "_since").groupBy("_key")
+        return cut_lineage(per_key.agg(F.min("_since").alias("_since")))
 
-    def _lookup(self, per_key: DataFrame) -> Lookup:
-        return Lookup(per_key, [self.key], match_nulls=True)
+    def _from_on(self, rows: DataFrame, time: Column, earliest: DataFrame) -> DataFrame:
+        due = time.isNull() | (time >= F.col("_since"))
+        return rows.join(earliest, F.col(self.key).eqNullSafe(F.col("_key")) & due, "semi")

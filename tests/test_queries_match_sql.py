@@ -11,7 +11,6 @@ from feedweir.plans.listings import sql as listing_sql
 from feedweir.plans.logs import sql as log_sql
 from feedweir.plans.movies import sql as movie_sql
 from feedweir.streaming import sql as stream_sql
-from feedweir.streaming.runner import STREAM_PARTITIONS
 from tests.support import KEEP_SLICES, assert_matches_sql, session_with, write_tables
 from tests.unruly import write_unruly_tables
 
@@ -32,7 +31,7 @@ SETTINGS = {
         HOT_KEY_ROWS: "20",
         **KEEP_SLICES,
     },
-    "empty": {STREAM_PARTITIONS: "1"},
+    "empty": {"spark.sql.shuffle.partitions": "1"},
 }
 
 

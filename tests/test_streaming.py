@@ -10,6 +10,7 @@ import os
 import shutil
 import threading
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -21,20 +22,17 @@ from feedweir.operators.skew import HOT_KEY_ROWS
 from feedweir.plans.listings.schema import read_notes
 from feedweir.plans.logs.sql import LOG_NORMALIZE
 from feedweir.sources.tables import DEFAULT_RUN_TIME, SCHEMAS, table_path
+from feedweir.storage.buckets import ROWS_PER_BUCKET, Buckets
 from feedweir.storage.table import Table
-from feedweir.streaming import alerts, gold, listings, log_events, services, sql
-from feedweir.streaming.runner import (
-    STREAM_PARTITIONS,
-    append_stream,
-    stream_files,
-    stream_in_batches,
-    stream_table,
-)
+from feedweir.streaming import alerts, gold, listings, log_events, runner, services, sql
+from feedweir.streaming.dedup import first_arrivals
+from feedweir.streaming.runner import append_stream, stream_files, stream_in_batches, stream_table
 from tests.support import (
     KEEP_SLICES,
     Stop,
     assert_matches_sql,
     at,
+    executed_scans,
     file_states,
     payload,
     records,
@@ -56,7 +54,7 @@ def silences(messages, root):
     return services.silences(services.maintain_gaps(heard, root), DEFAULT_RUN_TIME)
 
 
-FEW_STATE_STORES = {STREAM_PARTITIONS: "2"}
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
 LOG, FEED, HOMES, NOTES = ["log_messages"], ["listing_feed"], ["sold_homes"], ["note_history"]
 JOBS = {
     "alerts": (outbox_lines, LOG, LOG_NORMALIZE),
@@ -202,7 +200,52 @@ def test_a_file_that_turns_up_with_an_old_date_is_still_read(session, tmp_path):
     assert append_stream(queue, f"{tmp_path}/job", None).count() == 2
 
 
-def test_a_single_file_can_be_streamed_in_several_batches(session, data_dir, tmp_path):
-    stream = stream_in_batches(session, data_dir, "movie_snapshots", 3)
-    assert_matches_sql(append_stream(stream, str(tmp_path), None), "FROM movie_snapshots", data_dir)
-    assert len(Table(session, f"{tmp_path}/table").head.parts) == 3
+@pytest.mark.parametrize(("bytes_per_core", "batches"), [(runner.BATCH_BYTES_PER_CORE, 3), (1, 6)])
+def test_a_share_of_a_table_never_exceeds_the_byte_limit(
+    session, data_dir, tmp_path, monkeypatch, bytes_per_core, batches
+):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", bytes_per_core)
+    queue = Path(table_path(tmp_path, *LOG))
+    queue.mkdir()
+    for number in range(6):
+        shutil.copyfile(table_path(data_dir, *LOG), queue / f"{number}.parquet")
+    append_stream(stream_in_batches(session, tmp_path, *LOG, 3), f"{tmp_path}/job", None)
+    assert len(Table(session, f"{tmp_path}/job/table").head.parts) == batches
+
+
+def test_batches_use_the_sessions_partitions(spark, tmp_path):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    queue = deliver(session_with(spark, {setting: "2000"}), tmp_path, "05 10:00")
+
+    def note_partitions(batch, label):
+        seen.append(batch.sparkSession.conf.get(setting))
+
+    runner.run_stream(queue, f"{tmp_path}/job", note_partitions, None)
+    assert seen == ["2000"]
+
+
+def test_repeats_are_dropped_without_python(session, tmp_path, capsys):
+    first_arrivals(deliver(session, tmp_path, "05 10:00"), ["queue_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [services.maintain_incidents, services.maintain_fired_alerts, services.maintain_gaps]
+)
+def test_one_new_row_reads_no_more_after_a_tenfold_history(session, tmp_path, job):
+    def rows_read(days):
+        folder = tmp_path / str(days)
+        past = (at("30 20:00") - timedelta(n, hours=h) for n in range(days) for h in (0, 1, 2))
+        job(deliver(session, folder, *(time.isoformat() for time in past)), f"{folder}/job")
+        queue = deliver(session, folder, "30 20:05")
+        return sum(rows for _, rows in executed_scans(session, lambda: job(queue, f"{folder}/job")))
+
+    assert 0 < rows_read(30) <= rows_read(3)
+
+
+def test_a_few_keys_read_a_few_buckets(spark):
+    notes = Buckets(spark.range(20 * ROWS_PER_BUCKET), ["id"])
+    nearby = notes.holding(spark.range(7, 8))
+    assert (7,) in tuples(nearby)
+    assert sum(rows for _, rows in executed_scans(spark, nearby.collect)) < 1.2 * ROWS_PER_BUCKET
