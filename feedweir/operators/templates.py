@@ -1,9 +1,10 @@
 """Learn the templates behind free log text.
 
-Numbers, ids, paths and stack traces are known to vary and are masked outright. Names cannot be told
-by their look, so they are learned: a word is a variable if many different words turn up between
-the same neighbours, in the same place of equally long messages. Only distinct shapes take part, so
-a message that floods the log weighs no more than a rare one.
+Numbers, ids, paths, stack traces and the values of JSON are known to vary and are masked outright.
+Names cannot be told by their look, so they are learned: a run of words is a variable if many
+different runs, of whatever length, turn up between the same neighbours. Words that tell how
+something went are never part of one. Only distinct shapes take part, so a message that floods the
+log weighs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -20,59 +21,106 @@ from feedweir.storage.scratch import cut_lineage
 
 WILDCARD = "<*>"
 MIN_VARIANTS = 4
+MAX_NAME_WORDS = 8
+
+# Words that say how something went. Messages that differ in one of them are different messages.
+OUTCOME_WORDS = """
+    succeeded success successful ok passed completed finished done ended began started resumed
+    restarted recovered restored accepted allowed granted enabled opened created updated connected
+    failed failure failing error errored crashed aborted cancelled canceled killed stopped skipped
+    paused stalled stuck timed timeout expired overdue exceeded denied refused rejected bounced lost
+    missing invalid corrupt disabled closed deleted dropped disconnected unreachable unavailable
+    healthy unhealthy degraded running pending retrying up down full empty not no cannot
+""".split()
 
 _TRACE_LINE = r"\r?\n[ \t]++[^\n]*+"
 _URL_OR_PATH = r"""(?<![^\s"'=(\[])(?:[a-z]++:/)?/[^\s"',)\]]++"""
 _WORD = r"(?:<\*>|[\p{L}\p{M}\p{N}_])++"
-# The neighbours that make a word's context. The wider two allow for a variable next to it.
-_CONTEXTS = ((-1, 1), (-1, 2), (-2, 1))
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OUTCOME = "|".join(OUTCOME_WORDS)
+_JSON_VALUE = rf'(?<=":)\s*+(?:(?!"(?:{_OUTCOME})"){_JSON_STRING}|true|false|null|-?\d[\d.e+-]*+)'
+_WILDCARD_RUN = r"<\*>(?:[ '-]<\*>)++"
+# A later pass joins up what an earlier one left of names that share a first or a last word.
+_PASSES = 2
 
 
 def message_shape(text: Column | str) -> Column:
-    """The whole text in lower case, without indented trace lines, paths, numbers and spacing."""
-    untraced = F.regexp_replace(F.lower(text), _TRACE_LINE, "")
-    masked = mask_numbers(F.regexp_replace(untraced, _URL_OR_PATH, WILDCARD), WILDCARD)
-    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+    """The whole text in lower case, without indented trace lines, paths, numbers and spacing.
 
-
-def _word_contexts(shapes: DataFrame) -> DataFrame:
-    """One row per word of a shape and context of that word that has a real word to rest on."""
-
-    def contexts(word: Column, position: Column) -> Column:
-        def context(left: int, right: int) -> Column:
-            before, after = F.get("words", position + left), F.get("words", position + right)
-            parts = (F.size("words"), position, F.lit(left), F.lit(right), before, after)
-            return F.when((before != WILDCARD) | (after != WILDCARD), F.xxhash64(*parts))
-
-        hashes = F.array(*(context(*offsets) for offsets in _CONTEXTS))
-        return F.struct(position.alias("position"), word.alias("word"), hashes.alias("contexts"))
-
-    words = shapes.select("shape_id", F.inline(F.transform("words", contexts)))
-    placed = words.select("shape_id", "position", "word", F.explode("contexts").alias("context"))
-    return placed.where(F.isnotnull("context"))
+    A JSON object stands for its ``message`` if it has one, and otherwise loses its values.
+    """
+    wrapped = F.when(F.ltrim(text).startswith("{"), F.get_json_object(text, "$.message"))
+    untraced = F.regexp_replace(F.lower(F.coalesce(wrapped, text)), _TRACE_LINE, "")
+    masked = F.regexp_replace(untraced, f"{_JSON_VALUE}|{_URL_OR_PATH}", WILDCARD)
+    return F.trim(F.regexp_replace(mask_numbers(masked, WILDCARD), r"\s+", " "))
+
+
+def _runs(shapes: DataFrame) -> DataFrame:
+    """Each run of words that could be a name, from ``start`` to before ``end``, in its context."""
+    start, end, words = F.col("start"), F.col("end"), F.col("words")
+
+    def run(place: Column, length: int) -> Column:
+        inside = F.slice(words, place + 1, length)
+        before, after = F.get(words, place - 1), F.get(words, place + length)
+        # At either end of a message, a second word on the other side makes up for the missing one.
+        further = F.when(after.isNull(), F.get(words, place - 2)).when(
+            before.isNull(), F.get(words, place + length + 1)
+        )
+        anchors = F.size(F.array_remove(F.array_compact(F.array(before, after, further)), WILDCARD))
+        possible = (F.size(inside) == length) & (anchors >= min(length, 2))
+        parts = {
+            "start": place,
+            "end": place + length,
+            "context": F.xxhash64(before.isNull(), after.isNull(), before, after, further),
+            "inside": inside,
+        }
+        return F.when(possible, F.struct(*(part.alias(name) for name, part in parts.items())))
+
+    def runs_from(_: Column, place: Column) -> Column:
+        return F.array(*(run(place, length) for length in range(1, MAX_NAME_WORDS + 1)))
+
+    runs = shapes.select("shape_id", F.inline(F.flatten(F.transform(words, runs_from))))
+    return runs.where(~F.exists("inside", lambda word: word.isin(OUTCOME_WORDS))).select(
+        "shape_id",
+        start,
+        end,
+        "context",
+        F.xxhash64("inside").alias("variant"),
+        F.xxhash64(F.element_at("inside", 1)).alias("first"),
+        F.xxhash64(F.element_at("inside", -1)).alias("last"),
+    )
 
 
 def _learn(shapes: DataFrame, min_variants: int) -> DataFrame:
+    """Each ``shape_id`` with its ``shape`` after the names that one pass finds are masked."""
     shapes = evaluate_once(
         shapes,
         {"words": F.regexp_extract_all("shape", F.lit(_WORD), 0), "gaps": F.split("shape", _WORD)},
     )
-    words = _word_contexts(shapes)
-    variety = words.groupBy("context").agg(F.count_distinct("word").alias("variants"))
-    slots = Lookup(variety.where(F.col("variants") >= min_variants), ["context"])
-    variables = (
-        join_lookups(words, ["shape_id"], slot=slots)
-        .where(F.isnotnull("slot"))
-        .groupBy("shape_id")
-        .agg(F.collect_set("position").alias("variables"))
-    )
+    runs = cut_lineage(_runs(shapes))
+    # A word with which all runs begin or end belongs to the message and not to the name.
+    varies = (F.min("first") < F.max("first")) & (F.min("last") < F.max("last"))
+    is_slot = (varies & (F.count_distinct("variant") >= min_variants)).alias("is_slot")
+    slots = cut_lineage(runs.groupBy("context").agg(is_slot).where("is_slot"))
+    found = runs.join(slots, "context").groupBy("shape_id")
+    found = found.agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+
+    def is_innermost(run: Column) -> Column:
+        def lies_inside(other: Column) -> Column:
+            return (other != run) & (other["start"] >= run["start"]) & (other["end"] <= run["end"])
+
+        return ~F.exists("runs", lies_inside)
 
-    def gap_and_word(gap: Column, position: Column) -> Column:
-        word = F.when(F.array_contains("variables", position), WILDCARD)
-        return F.concat_ws("", gap, word.otherwise(F.get("words", position)))
+    def gap_and_word(gap: Column, place: Column) -> Column:
+        opens = F.array_contains("names.start", place)
+        continues = F.exists("names", lambda name: (name["start"] < place) & (place < name["end"]))
+        word = F.when(opens, WILDCARD).otherwise(F.get("words", place))
+        return F.when(continues, "").otherwise(F.concat_ws("", gap, word))
 
-    template = F.array_join(F.transform("gaps", gap_and_word), "").alias("template")
-    return shapes.join(variables, "shape_id", "left").select("shape_id", template)
+    names = found.select("shape_id", F.filter("runs", is_innermost).alias("names"))
+    masked = F.array_join(F.transform("gaps", gap_and_word), "")
+    shape = F.regexp_replace(masked, _WILDCARD_RUN, WILDCARD).alias("shape")
+    return shapes.join(names, "shape_id", "left").select("shape_id", shape)
 
 
 def with_templates(
@@ -84,6 +132,8 @@ def with_templates(
     """
     shaped = rows.withColumn("shape", message_shape(text))
     shaped = cut_lineage(shaped.withColumn("shape_id", F.unhex(F.sha2("shape", 256))))
-    shapes = cut_lineage(shaped.select("shape_id", "shape").distinct())
-    templates = Lookup(_learn(shapes, min_variants), ["shape_id"])
-    return join_lookups(shaped, spread_by, found=templates).select(*rows.columns, "found.template")
+    shapes = shaped.select("shape_id", "shape").distinct()
+    for _ in range(_PASSES):
+        shapes = _learn(cut_lineage(shapes), min_variants)
+    joined = join_lookups(shaped, spread_by, found=Lookup(shapes, ["shape_id"]))
+    return joined.select(*rows.columns, F.col("found.shape").alias("template"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -97,7 +98,7 @@ def test_templates_hide_names_paths_and_traces_but_keep_messages_apart(spark):
     names = ["ada", "bo", "cyd", "dov", "éva"]
     expected = {
         **{f"user {n} left team {n[::-1]}x today": "user <*> left team <*> today" for n in names},
-        **{f"Mail to {n} {n}son  bounced": "mail to <*> <*> bounced" for n in names},
+        **{f"Mail to {n} {n}son  bounced": "mail to <*> bounced" for n in names},
         **{f"cannot open /srv/{n}/part.json\n  in {n}, line 3": "cannot open <*>" for n in names},
         **{text: text for text in ("run began", "run ended", "disk full", "quota used up")},
         **{text: text for text in ("", "⚠")},
@@ -107,12 +108,37 @@ def test_templates_hide_names_paths_and_traces_but_keep_messages_apart(spark):
     assert dict(tuples(found)) == expected
 
 
+def test_names_of_any_length_merge_and_outcomes_never_do(spark):
+    people = ["Ada", "Bo Berg", "Cyd van Dijk", "Dov de la Cruz", "Eva Berg"]
+    clans = [f"{a} {b}" for a in ("Al", "Bea", "Cy", "Di") for b in ("Wu", "Xi", "Yu", "Zo")]
+    outcomes = ("succeeded", "failed", "started", "skipped")
+    wrapped = ({"n": n, "final": n > 0, "message": "Worker is overdue" + " " * n} for n in (0, 1))
+    calls = [{"call": f"get.{n}", "ok": n == "a", "state": s} for n in "ab" for s in outcomes[:2]]
+    expected = {
+        **{f"Invoice for {n} {end}": f"invoice for <*> {end}" for n in people for end in outcomes},
+        **{f"Assigned a ticket to {name}": "assigned a ticket to <*>" for name in people},
+        **{f"Greeted {name} warmly": "greeted <*> warmly" for name in clans},
+        **{f"nightly backup {end}": f"nightly backup {end}" for end in outcomes},
+        **{text: "worker is overdue" for text in ("worker is overdue", *map(json.dumps, wrapped))},
+        **{json.dumps(c): f'{{"call":<*>, "ok":<*>, "state": "{c["state"]}"}}' for c in calls},
+    }
+    found = with_templates(frame(spark, zip(expected), "text string"), "text", ["text"])
+    assert dict(tuples(found)) == expected
+
+
 def test_a_few_templates_cover_every_event(spark, data_dir):
     templates = records(log_template_mining(spark, data_dir))
     assert sum(row["event_count"] for row in templates) == len(run_sql(LOG_EVENTS, data_dir))
     assert 20 < len(templates) < 100
 
 
+def test_each_kind_of_stored_message_has_one_template(spark, test_data):
+    found = [row["template"] for row in records(log_template_mining(spark, test_data / "sf0.01"))]
+    for kind in ("heartbeat", "pausing", "for task", "the header", "on queue", "stopped", "began"):
+        assert sum(kind in template for template in found) == 1, kind
+    assert {"run began", "run ended after <*> ms", "task <*> stopped"} < set(found)
+
+
 @pytest.mark.parametrize(
     "query",
     [
