@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -26,19 +27,19 @@ from feedweir.llm.columns import or_empty
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# A further stretch is kept if it has this share of the text of the largest one.
+# On a page without a title, any stretch with this share of the largest one's text is kept.
 MIN_STRETCH_SHARE = 0.4
 
 # HTML elements, by what they mean for the text.
 _RAW = frozenset("script style title textarea noscript iframe noembed noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LAYOUT = frozenset("html body main article div center".split())
+_LAYOUT = frozenset("html body main article section div center".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _CONTROLS = frozenset("button select label svg canvas template object audio video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_THEIR_LIKE = frozenset("p li dt dd td th tr a".split())
 _PROSE = _HEADINGS | frozenset(
-    """p pre blockquote address section hgroup hr ul ol li dl dt dd figure figcaption details
+    """p pre blockquote address hgroup hr ul ol li dl dt dd figure figcaption details
     summary fieldset table caption thead tbody tfoot tr td th""".split()
 )
 _BLOCKS = _LAYOUT | _FURNITURE | _PROSE
@@ -67,6 +68,22 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False)
+class _Box:
+    """A layout element: its tag and class, the box around it, and its number of lines so far."""
+
+    tag: str = "body"
+    style: str = ""
+    parent: _Box | None = None
+    lines: int = 0
+
+    def continues(self, earlier: _Box) -> bool:
+        """Whether this is that box or the next of its kind, as where each paragraph has a box."""
+        alike = (self.tag, self.style, self.parent) == (earlier.tag, earlier.style, earlier.parent)
+        in_series = self.style != "" or self.tag == "section" or max(self.lines, earlier.lines) <= 1
+        return self is earlier or (alike and in_series)
+
+
 class _Line(NamedTuple):
     """A block's text, its characters outside links, and the number of its ``<article>`` or 0."""
 
@@ -74,11 +91,14 @@ class _Line(NamedTuple):
     weight: int = 0
     article: int = 0
     in_main: bool = False
+    is_title: bool = False
+    box: _Box | None = None
 
 
 class _Element(NamedTuple):
     """An open element, with what holds for the text inside it."""
 
+    box: _Box
     tag: str = ""
     dropped_by: str = ""
     in_link: bool = False
@@ -86,6 +106,14 @@ class _Element(NamedTuple):
     in_main: bool = False
 
 
+class _Stretch(NamedTuple):
+    """The lines with text between two dives, their weight, and the highest sum of a window."""
+
+    lines: list[_Line]
+    weight: int
+    peak: int
+
+
 def main_text(page: Column | str) -> Column:
     """The article of a whole HTML page of any length, its blocks joined by empty lines.
 
@@ -112,19 +140,26 @@ def article_of(page: str) -> str:
     # A page that marks its content is believed, unless the marks hold mere teasers.
     if any(one.weight >= MIN_STRETCH_SHARE * most or len(declared) == 1 for one in declared):
         stretches = declared
-    best = max(stretches, key=lambda stretch: stretch.weight)
+    return "\n\n".join(line.text for stretch in _article_among(stretches) for line in stretch.lines)
+
+
+def _article_among(stretches: list[_Stretch]) -> list[_Stretch]:
+    """The stretch that surges after the title, or else the largest, and what goes on with it."""
+    surge = min(SURGE_CHARS, max(stretch.peak for stretch in stretches))
+    surging = [stretch for stretch in stretches if stretch.peak >= surge]
+    titled = [one for one in surging if one.lines[0].is_title and len(one.lines) > 2]
+    best = max(titled or surging, key=lambda stretch: stretch.weight)
     if article := best.lines[0].article:
-        kept = (one for one in stretches if one.lines[0].article == article)
-    else:
-        surge, least = min(SURGE_CHARS, best.peak), MIN_STRETCH_SHARE * best.weight
-        kept = (one for one in stretches if one.peak >= surge and one.weight >= least)
-    return "\n\n".join(line.text for stretch in kept for line in stretch.lines if line.text)
+        return [stretch for stretch in stretches if stretch.lines[0].article == article]
+    home = max(best.lines, key=lambda line: line.weight).box
 
+    def belongs(stretch: _Stretch) -> bool:
+        if any(line.box.continues(home) for line in stretch.lines):
+            return home.tag != "body" or stretch.peak >= surge
+        is_large = stretch.peak >= surge and stretch.weight >= MIN_STRETCH_SHARE * best.weight
+        return is_large and not titled
 
-class _Stretch(NamedTuple):
-    lines: list[_Line]
-    weight: int
-    peak: int
+    return list(filter(belongs, stretches))
 
 
 def _between_dives(lines: list[_Line]) -> Iterator[_Stretch]:
@@ -135,7 +170,8 @@ def _between_dives(lines: list[_Line]) -> Iterator[_Stretch]:
         heights = list(run)
         if has_text:
             own = slice(start, start + len(heights) - WINDOW_LINES + 1)
-            yield _Stretch(lines[own], sum(weights[own]), max(heights))
+            written = [line for line in lines[own] if line.text]
+            yield _Stretch(written, sum(weights[own]), max(heights))
         start += len(heights)
 
 
@@ -143,7 +179,7 @@ class _Stripper:
     """Reads a page's tags once, in linear time, and leaves its lines."""
 
     def __init__(self) -> None:
-        self._open, self._open_tags = [_Element()], Counter()
+        self._open, self._open_tags = [_Element(_Box())], Counter()
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
         self._weight = self._layout_edges = 0
@@ -197,6 +233,9 @@ class _Stripper:
         if tag not in _VOID and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
             if tag == "article" and not element.article:
                 element = element._replace(article=len(self._lines) + 1)
+            if tag in _LAYOUT:
+                style = dict(_ATTRIBUTE.findall(attributes)).get("class", "")
+                element = element._replace(box=_Box(tag, style, element.box))
             self._open.append(element)
             self._open_tags[tag] += 1
 
@@ -215,18 +254,28 @@ class _Stripper:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            here = self._open[-1]
-            if self._lines and self._lines[-1][2:] != (here.article, here.in_main):
-                self._lines += [_Line()] * WINDOW_LINES
-            elif not here.article:
-                blanks = self._layout_edges + (self._left_prose or self._left_furniture)
-                self._lines += [_Line()] * min(blanks, WINDOW_LINES)
+            here, is_title = self._open[-1], self._open_tags["h1"] > 0
             # What stands between the links of a menu is not prose.
             weight = self._weight if 4 * self._weight >= len(text) else 0
-            self._lines.append(_Line(text, weight, here.article, here.in_main))
+            line = _Line(text, weight, here.article, here.in_main, is_title, here.box)
+            blanks = self._blanks_between(self._lines[-1], line) if self._lines else 0
+            self._lines += [*[_Line()] * blanks, line]
+            here.box.lines += 1
             self._layout_edges, self._left_prose, self._left_furniture = 0, False, False
         self._pieces, self._weight = [], 0
 
+    def _blanks_between(self, last: _Line, line: _Line) -> int:
+        """The blank lines that the markup between two lines leaves. A window of them is a dive."""
+        if (last.article, last.in_main) != (line.article, line.in_main):
+            return WINDOW_LINES
+        if line.article or last.is_title:
+            return 0
+        if line.is_title:
+            return WINDOW_LINES
+        if line.box.continues(last.box):
+            return int(self._left_furniture)
+        return min(self._layout_edges + (self._left_prose or self._left_furniture), WINDOW_LINES)
+
 
 def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
     dropped_by = parent.dropped_by
@@ -243,7 +292,8 @@ def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
             dropped_by = _announced_furniture(tag, attributes)
     in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
     in_link &= not (parent.article and parent.tag in _HEADINGS)
-    return _Element(tag, dropped_by, in_link, parent.article, parent.in_main or tag == "main")
+    in_main = parent.in_main or tag == "main"
+    return _Element(parent.box, tag, dropped_by, in_link, parent.article, in_main)
 
 
 def _announced_furniture(tag: str, attributes: str) -> str:

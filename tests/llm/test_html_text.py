@@ -25,6 +25,13 @@ LAYOUTS = {
     "no hints": f"<div><div>{LINKS}</div></div><div><p>{OTHER}</p></div><div>{BODY}</div>"
     f"<div>{LINKS}</div><div><p>{OTHER}</p></div><div>© Someone</div>",
     "a div each": f"{LINKS}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>{LINKS}",
+    "wrapped blocks": f'<div class="k1">{OTHER}</div><div><h1>{BLOCKS[0]}</h1></div>'
+    + "".join(f'<div class="k2"><p>{block}</p></div>' for block in BLOCKS[1:])
+    + f'<div class="k3"><p>{OTHER}</p></div>',
+    "bare boxes": f"{LINKS}<div>{''.join(f'<div><p>{b}</p></div>' for b in BLOCKS)}</div>{LINKS}",
+    "unnamed comments": f"<section class=a>{BODY}</section><section class=b><h2>Said</h2>"
+    + f'<div class="k"><b>Someone</b><p>{OTHER}</p></div>' * 20,
+    "interrupted": f"<div>{BODY.replace('<p>The end', LINKS + '<p>The end')}</div><p>{LINKS}©</p>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>{LINKS}</table>",
     "inserts": "<article>"
     + BODY.replace("</p>", f'</p><div class="ad"><p>{OTHER}</div><form>Join<input></form>')
