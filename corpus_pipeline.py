@@ -7,6 +7,8 @@ given, whatever further ones there are, and an empty table passes through them a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from feedweir.llm.secret_examples import starter_findings
 from feedweir.llm.secret_scan import fit_secret_forest, redact_secrets
 from feedweir.llm.sentence_pieces import PieceModel, decode, encode
 from feedweir.llm.tables import read_corpus_table
+from feedweir.session import build_session
 from feedweir.storage.scratch import scratch_table
 
 
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--out", required=True, help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session("feedweir corpus"), args.data_dir).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
