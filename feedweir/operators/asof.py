@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.ordered import scan_keys
+from feedweir.operators.skew import HotKeys
 
 
 def join_as_of(
@@ -20,6 +21,7 @@ def join_as_of(
     fact_order: tuple[str, str],
     name: str,
     direction: Literal["backward", "forward"] = "backward",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add a struct ``name`` with the nearest fact that has the same ``keys``, or null.
 
@@ -41,5 +43,5 @@ def join_as_of(
         known.select(*keys, *order, fact.alias("_fact")), allowMissingColumns=True
     )
     nearest = {"previous" if backward else "following": {name: F.col("_fact")}}
-    matched = scan_keys(timeline, keys, order, **nearest).where(F.isnull("_fact"))
+    matched = scan_keys(timeline, keys, order, hot_keys, **nearest).where(F.isnull("_fact"))
     return matched.select(*rows.columns, F.when(F.isnotnull("_time"), F.col(name)).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import micros, micros_between
-from feedweir.operators.skew import find_hot_keys
+from feedweir.operators.skew import HotKeys, hot_keys_of
 from feedweir.storage.scratch import cut_lineage
 
 Measures = Mapping[str, Column]
@@ -117,11 +117,13 @@ def in_key_order(
     keys: Sequence[str],
     order: Sequence[str],
     build: Callable[[DataFrame, KeyOrder], DataFrame],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Apply ``build`` to the ordinary keys and to the hot ones, and put the results together.
 
     ``build`` must treat each key on its own, and ``order`` must not tie within a key. Null is a
-    key like any other. With no ``keys`` the whole table is one sequence.
+    key like any other. With no ``keys`` the whole table is one sequence. ``hot_keys`` spares the
+    pass that would find them.
     """
 
     def build_sliced(hot_rows: DataFrame) -> DataFrame:
@@ -130,17 +132,23 @@ def in_key_order(
     if not keys:
         return build_sliced(rows)
     whole = KeyOrder(keys, order, sliced=False)
-    (is_hot,) = find_hot_keys(rows, keys)
+    is_hot = (hot_keys or hot_keys_of(rows, keys))[tuple(keys)]
     if is_hot is None:
         return build(rows, whole)
-    return build(rows.where(~is_hot), whole).unionByName(build_sliced(rows.where(is_hot)))
+    # Cutting ranges reads its input twice, which should not be the whole table.
+    hot_rows = cut_lineage(rows.where(is_hot))
+    return build(rows.where(~is_hot), whole).unionByName(build_sliced(hot_rows))
 
 
 def scan_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measures
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot_keys: HotKeys | None = None,
+    **measures: Measures,
 ) -> DataFrame:
     """A single :meth:`KeyOrder.scan` over every key."""
-    return in_key_order(rows, keys, order, lambda part, along: along.scan(part, **measures))
+    return in_key_order(rows, keys, order, lambda part, on: on.scan(part, **measures), hot_keys)
 
 
 def scan_large_keys(

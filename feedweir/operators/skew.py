@@ -7,7 +7,7 @@ lookups here are usually aggregates on the join key, which it leaves alone, so t
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +21,8 @@ from feedweir.session import shuffle_partitions
 HOT_KEY_ROWS = "spark.feedweir.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+HotKeys = Mapping[tuple[str, ...], Column | None]
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _HOT_KEYS_PER_PARTITION = 4
 # Salts are hashed to tasks, so a few tasks need many more salts than that to fill evenly.
@@ -59,6 +61,11 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[Column | No
     return tests
 
 
+def hot_keys_of(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+    """The answers of :func:`find_hot_keys` by key set, to hand to several steps over one table."""
+    return dict(zip(map(tuple, key_sets), find_hot_keys(rows, *key_sets), strict=True))
+
+
 def _salt(is_hot: Column, spread_by: Sequence[str], salts: int) -> Column:
     return F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
 

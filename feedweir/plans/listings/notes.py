@@ -14,7 +14,7 @@ from feedweir.functions.text import all_blank, any_text, has_text
 from feedweir.operators.asof import join_as_of
 from feedweir.operators.ordered import stretches
 from feedweir.operators.ranking import last_per_key
-from feedweir.operators.skew import Lookup, join_lookups
+from feedweir.operators.skew import Lookup, hot_keys_of, join_lookups
 from feedweir.plans.listings.schema import (
     LISTING,
     NOTE_ORDER,
@@ -120,10 +120,13 @@ def notes_as_of_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What had been noted about each stored listing, and about its agent, when it was ingested."""
     homes, notes = read_homes(spark, data_dir), read_notes(spark, data_dir)
     row_order, fact_order = ("ingestion_ts", "home_id"), ("ts_job", "note_id")
+    hot = hot_keys_of(homes.select(*PAIR).union(notes.select(*PAIR)), [PHONE], PAIR)
 
     def known_then(keys: Sequence[str], facts: DataFrame, name: str) -> DataFrame:
         rows = homes.select(*keys, *row_order)
-        found = join_as_of(rows, facts, keys, row_order=row_order, fact_order=fact_order, name=name)
+        found = join_as_of(
+            rows, facts, keys, row_order=row_order, fact_order=fact_order, name=name, hot_keys=hot
+        )
         return found.select("home_id", name)
 
     flags = notes.select(PHONE, *fact_order, has_text(OPT_OUT).alias("opted_out"))

@@ -19,7 +19,7 @@ from feedweir.plans.listings.sync import CurrentNotes, is_opted_out, take_notes
 from feedweir.plans.listings.validation import listing_errors
 from feedweir.storage.buckets import Buckets
 from feedweir.storage.scratch import cached, cut_lineage, scratch_path
-from feedweir.storage.table import DELETED, KeyedTable, Table
+from feedweir.storage.table import DAY, DELETED, KeyedTable, Table, day_number
 from feedweir.streaming.runner import run_stream, stream_for_parsing, stream_table, upsert_stream
 
 CONTACT_WITHIN = timedelta(hours=72)
@@ -108,7 +108,8 @@ def _revised_contacts(arrivals: Table) -> DataFrame:
     span = arrivals.head.metrics
     first, last = (F.lit(span[end]).cast("long") for end in ("first", "last"))
     reach = micros(CONTACT_WITHIN)
-    near = F.col("time").between(*map(F.timestamp_micros, (first - reach, last + reach)))
+    ends = [F.timestamp_micros(end) for end in (first - reach, last + reach)]
+    near = F.col("time").between(*ends) & F.col(DAY).between(*map(day_number, ends))
     touched = Lookup(arrivals.read_last_write().groupBy(*PAIR).count(), PAIR)
     related = join_lookups(arrivals.read().where(near), ["home_id", "note_id"], touched=touched)
     contacts = first_contacts(cut_lineage(related.where(F.isnotnull("touched")).drop("touched")))
@@ -132,7 +133,8 @@ def maintain_first_contacts(
     time = F.unix_micros("time")
 
     def write(batch: DataFrame, label: str) -> None:
-        arrivals.append_batch(batch, label, first=F.min(time), last=F.max(time))
+        filed = batch.withColumn(DAY, day_number("time"))
+        arrivals.append_batch(filed, label, first=F.min(time), last=F.max(time))
         if contacts.is_new:
             contacts.apply(first_contacts(arrivals.read()), label)
         elif not contacts.table.is_replay(label):
