@@ -5,7 +5,7 @@ the next, a text's ids are those of its chunks end to end. So:
 
 1. Each block of documents is reduced to its distinct chunks and the position of each occurrence.
 2. The distinct chunks of all blocks meet in hash buckets, where each is segmented exactly once.
-3. The ids go back to their blocks and are laid out by position.
+3. The ids are joined back to their blocks, which stay where they are, and laid out by position.
 
 A frequent word is sent once per block, so it makes no hot key. Chunks and ids travel packed, in one
 row per block and bucket; a row per word would shuffle several times the corpus.
@@ -33,14 +33,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedweir.llm.arrays import as_lists, byte_lengths, offsets_of, slices_within
 from feedweir.llm.columns import or_empty
 from feedweir.session import shuffle_partitions
-from feedweir.storage.scratch import scratch_table
+from feedweir.storage.scratch import bucketed_scratch_table
 
 MARKER = "▁"
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 16 * 2**20
 
 _PACKED_BYTES_AT_ONCE = 2 * 2**20
-_CHUNKS_AT_ONCE = 100_000
+_CHUNKS_AT_ONCE = 25_000
 _PROBE = " Two  words,\nthen 3 more. "
 
 # A block has one row without a bucket, which holds its layout, and one per bucket of its chunks.
@@ -51,6 +51,7 @@ _BLOCK_ROWS = pa.schema(
         "chunks": pa.binary(),
         "doc_ids": pa.list_(pa.int64()),
         "positions": pa.binary(),
+        "order": pa.binary(),
     }
 )
 _ANSWERS = pa.schema({"block": pa.string(), "bucket": pa.int32(), "ids": pa.binary()})
@@ -106,6 +107,7 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYT
         for batch in batches:
             for rows in slices_within(byte_lengths(batch["text"]), block_bytes):
                 yield _index_block(batch[rows], buckets)
+                _return_memory()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _ChunkTable(model)
@@ -114,18 +116,23 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYT
                 yield _answer(batch[rows], table)
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _lay_out_block(pa.Table.from_batches(batches), model)
+        for batch in batches:
+            for block in batch.to_struct_array():
+                yield from _lay_out_block(model, **block.as_py())
+                _return_memory()
 
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text")
     )
     # Stored, so that a task that is run again cannot cut its blocks differently.
-    blocks = scratch_table(texts.mapInArrow(index, from_arrow_schema(_BLOCK_ROWS)), "chunks")
-    requests = blocks.where(F.col("bucket").isNotNull()).select("block", "bucket", "chunks")
-    layouts = blocks.where(F.col("bucket").isNull()).select("block", "doc_ids", "positions")
+    indexed = texts.mapInArrow(index, from_arrow_schema(_BLOCK_ROWS))
+    blocks = bucketed_scratch_table(indexed, "chunks", "block")
+    requests = blocks.where("bucket IS NOT NULL").select("block", "bucket", "chunks")
+    layouts = blocks.where("bucket IS NULL").select("block", "doc_ids", "positions", "order")
     answers = requests.groupBy("bucket").applyInArrow(look_up, from_arrow_schema(_ANSWERS))
-    joined = layouts.unionByName(answers, allowMissingColumns=True)
-    return joined.groupBy("block").applyInArrow(lay_out, from_arrow_schema(_ENCODED))
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("answers")
+    joined = layouts.join(answers.groupBy("block").agg(in_order).hint("merge"), "block", "left")
+    return joined.drop("block").mapInArrow(lay_out, from_arrow_schema(_ENCODED))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -133,6 +140,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
+        _return_memory()
         lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in rows)
         return pa.array((model.processor.decode(ids) if ids else "" for ids in lists), pa.string())
 
@@ -170,17 +178,18 @@ def _split_chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _index_block(documents: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """Number the block's distinct chunks by bucket, and within a bucket by falling frequency."""
+    """Chunks are numbered as they first appear, and ``order`` has the bucket of each number."""
     counts, chunks = _split_chunks(documents["text"])
     numbered = chunks.dictionary_encode()
-    distinct, occurrences = numbered.dictionary, numbered.indices.to_numpy()
+    distinct, numbers = numbered.dictionary, numbered.indices.to_numpy() + 1
     hashes = map(xxhash.xxh32_intdigest, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    bucket_of = np.fromiter(hashes, np.int64) % buckets
-    order = np.lexsort((-np.bincount(occurrences), bucket_of))
-    positions = _pack(counts, np.argsort(order).astype(np.int32)[occurrences])
+    bucket_of = (np.fromiter(hashes, np.int64) % buckets).astype(np.int32)
+    # A first appearance has the next number in any case, so it is written as 0, which packs better.
+    numbers[np.diff(np.maximum.accumulate(numbers), prepend=np.int32(0)) > 0] = 0
+    layout = {"positions": _pack(counts, numbers), "order": _pack(counts[:0], bucket_of)}
 
-    block, distinct = uuid.uuid4().hex, distinct.take(order)
-    rows = [{"block": block, "doc_ids": documents["doc_id"].to_pylist(), "positions": positions}]
+    block, distinct = uuid.uuid4().hex, distinct.take(np.argsort(bucket_of, stable=True))
+    rows = [{"block": block, "doc_ids": documents["doc_id"].to_pylist(), **layout}]
     used, sizes = np.unique(bucket_of, return_counts=True)
     for bucket, start, size in zip(used, offsets_of(sizes), sizes, strict=False):
         packed = _pack(*_to_bytes(distinct[start : start + size]))
@@ -196,19 +205,27 @@ def _answer(requests: pa.RecordBatch, table: _ChunkTable) -> pa.RecordBatch:
     return pa.record_batch([requests["block"], requests["bucket"], packed], schema=_ANSWERS)
 
 
-def _lay_out_block(rows: pa.Table, model: PieceModel) -> Iterator[pa.RecordBatch]:
-    *answers, layout = rows.sort_by("bucket").to_pylist()
+def _lay_out_block(
+    model: PieceModel, doc_ids: list, positions: bytes, order: bytes, answers: list[bytes] | None
+) -> Iterator[pa.RecordBatch]:
     ends = pa.array([[model.processor.bos_id()], [model.processor.eos_id()]], pa.list_(pa.int32()))
-    table = pa.concat_arrays([*(as_lists(*_unpack(row["ids"], np.int32)) for row in answers), ends])
-    counts, positions = _unpack(layout["positions"], np.int32)
+    table = pa.concat_arrays([*(as_lists(*_unpack(ids, np.int32)) for ids in answers or []), ends])
+    row_of_number = np.argsort(np.argsort(_unpack(order, np.int32)[1], stable=True))
+    counts, numbers = _unpack(positions, np.int32)
+    numbers = np.where(numbers, numbers, np.cumsum(numbers == 0, dtype=np.int32))
     starts, begin_and_end = offsets_of(counts), [len(table) - 2, len(table) - 1]
     for part in slices_within(counts, _CHUNKS_AT_ONCE):
-        own, doc_ids = positions[starts[part.start] : starts[part.stop]], layout["doc_ids"][part]
+        own = row_of_number[numbers[starts[part.start] : starts[part.stop]] - 1]
         edges = np.repeat(offsets_of(counts[part]), 2)[1:-1]
-        found = table.take(np.insert(own, edges, np.tile(begin_and_end, len(doc_ids))))
+        found = table.take(np.insert(own, edges, np.resize(begin_and_end, len(edges))))
         cuts = found.offsets.take(offsets_of(counts[part] + 2))
         ids = pa.ListArray.from_arrays(cuts, found.values)
-        yield pa.record_batch([doc_ids, ids], schema=_ENCODED)
+        yield pa.record_batch([doc_ids[part], ids], schema=_ENCODED)
+
+
+def _return_memory() -> None:
+    """Arrow keeps what it has freed, which adds up over the several workers of an executor."""
+    pa.default_memory_pool().release_unused()
 
 
 def _to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
