@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweir.llm import dart_minhash, shingles
+from feedweir.llm import dart_minhash
 from feedweir.llm.arrays import as_lists, byte_lengths, slices_within
 from feedweir.llm.columns import or_empty, unused_name
+from feedweir.llm.shingles import PARITY_WORDS, count_shingles, similarities
 from feedweir.operators.graphs import connected_components, merge_components
 from feedweir.storage.scratch import scratch_table
 
@@ -132,10 +133,17 @@ def _link(crowd: DataFrame, bodies: DataFrame, likeness: Likeness) -> DataFrame:
     spread = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
     open_buckets = scratch_table(spread.where("open").select("bucket"), "open")
     unsettled = placed.join(open_buckets, "bucket").select("node", "component").distinct()
-    pairs = _prefix_join(bodies.join(unsettled, "node"), likeness)
-    further = _verified(scratch_table(pairs, "pairs"), bodies, likeness)
-    between = further.selectExpr("component_a AS a", "component_b AS b")
-    return merge_components(components, connected_components(between))
+    tokens = bodies.join(unsettled, "node").withColumn("found", _tokens("text", likeness))
+    tokens = scratch_table(tokens.select("node", "component", "found.*"), "tokens")
+    prefixes, parities = _prefixes(tokens, likeness), tokens.select("node", "parity")
+    # Meeting each token's most promising holder first leaves few nodes for the complete join.
+    for partners in (F.col("node") == F.col("favourite"), F.lit(True)):
+        prefixes = _contested(prefixes, components)
+        pairs = _prefix_join(prefixes.join(parities, "node"), partners, likeness)
+        between = _verified(pairs, bodies, likeness).select("component_a", "component_b")
+        merged = merge_components(components, connected_components(between.toDF("a", "b")))
+        components = scratch_table(merged, "linked")
+    return components
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, likeness: Likeness) -> DataFrame:
@@ -144,7 +152,7 @@ def _verified(pairs: DataFrame, bodies: DataFrame, likeness: Likeness) -> DataFr
     @F.arrow_udf("double")
     def similarity(first: pa.Array, second: pa.Array) -> pa.Array:
         def compare(*texts: pa.Array) -> pa.Array:
-            return pa.array(shingles.similarities(*texts, likeness.shingle_words))
+            return pa.array(similarities(*texts, likeness.shingle_words))
 
         return _in_slices(compare, first, second)
 
@@ -155,48 +163,70 @@ def _verified(pairs: DataFrame, bodies: DataFrame, likeness: Likeness) -> DataFr
     return spelled.where(linked).select(pairs.columns)
 
 
-def _prefix_join(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of nodes in different components, among which is every linked pair (Xiao et al., 2008).
+def _prefixes(tokens: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's rarest tokens, one of which it shares with any linked text (Xiao et al., 2008).
 
     With tokens ordered from rare to common, two texts share at most the tokens ``left`` in each
     from their first common one. ``reach`` is the size of the largest text for which that would be
-    enough.
+    enough. Tokens that only one component holds can link nothing new, and count as the rarest.
     """
-    rest = likeness.threshold - _ROUNDING
-    tokens = texts.select("node", "component", _tokens("text", likeness).alias("tokens"))
-    tokens = scratch_table(tokens.withColumn("size", F.size("tokens")), "tokens")
-    holdings = tokens.select("node", "component", "size", F.explode("tokens").alias("token"))
-    several = F.min("component") < F.max("component")
-    counted = holdings.groupBy("token").agg(F.count("*").alias("holders"), several.alias("several"))
+    least = likeness.threshold - _ROUNDING
+    holdings = tokens.selectExpr("node", "component", "size(tokens) size", "explode(tokens) token")
+    counted = holdings.groupBy("token").agg(F.count("*").alias("holders"), _in_several())
     bridging = scratch_table(counted.where("several").drop("several"), "bridging")
 
     common_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
     ranked = holdings.join(bridging, "token").withColumn("left", F.row_number().over(common_first))
-    reach = F.col("left") * (1 + rest) / rest - F.col("size")
-    prefixes = ranked.where(F.col("left") >= rest * F.col("size")).withColumn("reach", reach)
-    prefixes = scratch_table(prefixes.drop("holders", "left"), "prefixes")
+    reach = (F.col("left") * (1 + least) / least - F.col("size")).alias("reach")
+    prefixes = ranked.where(F.col("left") >= least * F.col("size"))
+    return prefixes.select("node", "token", "size", reach)
 
-    # The component that holds a token most often is only probed, so its members are not paired.
-    shares = prefixes.groupBy("token", "component").agg(
-        F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")
+
+def _in_several() -> Column:
+    return (F.min("component") < F.max("component")).alias("several")
+
+
+def _contested(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+    """The prefix tokens through which a node may yet reach another component.
+
+    A token's ``anchor`` is the component that holds it most often, and its ``favourite`` the node
+    that reaches furthest.
+    """
+    placed = prefixes.select("node", "token", "size", "reach").join(components, "node")
+    placed = scratch_table(placed, "prefixes")
+    shares = placed.groupBy("token", "component").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.max_by("node", "reach").alias("node"),
     )
     summary = shares.groupBy("token").agg(
-        F.max(F.struct("holders", "component"))["component"].alias("anchor"),
+        F.max_by("component", "holders").alias("anchor"),
+        F.max_by("node", "reach").alias("favourite"),
         F.min("size").alias("smallest"),
         F.max("reach").alias("furthest"),
-        several.alias("several"),
-    )
-    hopeful = prefixes.join(scratch_table(summary.where("several"), "anchors"), "token")
-    hopeful = scratch_table(hopeful.where("smallest <= reach AND size <= furthest"), "probes")
-    may_link = """a.token = b.token AND a.size <= b.reach AND b.size <= a.reach
-        AND (b.component = b.anchor OR a.component < b.component)"""
-    probes = hopeful.where("component != anchor").alias("a")
-    return (
-        probes.join(hopeful.alias("b"), F.expr(may_link))
-        .select("a.node", "b.node", "a.component", "b.component")
-        .toDF("a", "b", "component_a", "component_b")
-        .distinct()
+        _in_several(),
     )
+    contested = placed.join(scratch_table(summary.where("several"), "anchors"), "token")
+    return scratch_table(contested.where("smallest <= reach AND size <= furthest"), "contested")
+
+
+def _prefix_join(prefixes: DataFrame, partners: Column, likeness: Likeness) -> DataFrame:
+    """The pairs of a node and one of the ``partners``, in other components, that may be linked.
+
+    A token's anchor is only probed, so the members of a large class are never paired. Every bit in
+    which two parities differ takes a token that only one text has, which rules out most pairs.
+    """
+    spare = (1 - likeness.threshold) / (1 + likeness.threshold) + _ROUNDING
+    apart = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_WORDS))
+    may_link = f"""a.token = b.token AND a.component != b.component
+        AND a.size <= b.reach AND b.size <= a.reach AND {apart} <= {spare!r}D * (a.size + b.size)"""
+    probes = prefixes.where("component != anchor").alias("a")
+    met = probes.join(prefixes.where(partners).alias("b"), F.expr(may_link))
+    ends = [F.struct(f"{side}.node", f"{side}.component") for side in "ab"]
+    ordered = met.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    pairs = ordered.select("low.*", "high.*").toDF("a", "component_a", "b", "component_b")
+    return scratch_table(pairs.distinct(), "pairs")
 
 
 def _readable(text: str) -> Column:
@@ -210,7 +240,7 @@ def _in_slices(work: Callable[..., pa.Array], *texts: pa.Array) -> pa.Array:
 
 def _buckets(text: str, likeness: Likeness) -> Column:
     def sign(texts: pa.Array) -> pa.Array:
-        sets = shingles.count_shingles(texts, likeness.shingle_words)
+        sets = count_shingles(texts, likeness.shingle_words)
         signed = dart_minhash.signatures(sets, likeness.bands * likeness.coordinates_per_band)
         keys = dart_minhash.band_keys(signed, likeness.bands)
         return as_lists(np.full(len(keys), likeness.bands), keys.ravel())
@@ -224,10 +254,12 @@ def _buckets(text: str, likeness: Likeness) -> Column:
 
 def _tokens(text: str, likeness: Likeness) -> Column:
     def list_tokens(texts: pa.Array) -> pa.Array:
-        sets = shingles.count_shingles(texts, likeness.shingle_words)
-        return as_lists(sets.totals().astype(int), sets.tokens().view(np.int64))
+        sets = count_shingles(texts, likeness.shingle_words)
+        listed = as_lists(sets.totals().astype(int), sets.tokens().view(np.int64))
+        parity = as_lists(np.full(len(listed), PARITY_WORDS), sets.parities())
+        return pa.StructArray.from_arrays([listed, parity], ["tokens", "parity"])
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<tokens: array<bigint>, parity: array<bigint>>")
     def tokens(texts: pa.Array) -> pa.Array:
         return _in_slices(list_tokens, texts)
 

@@ -11,6 +11,8 @@ import xxhash
 
 from feedweir.llm.arrays import number_runs, offsets_of, scramble
 
+PARITY_WORDS = 16
+
 
 class WeightedSets(NamedTuple):
     """Sets laid end to end: the set that ``owner`` numbers has ``element`` with a ``weight``."""
@@ -28,6 +30,12 @@ class WeightedSets(NamedTuple):
         entry, repeat = number_runs(self.weight)
         return scramble(self.element[entry] + repeat.view(np.uint64))
 
+    def parities(self) -> np.ndarray:
+        """For each set, 64-bit words in which every token has flipped the bit that it hashes to."""
+        bits, n_sets = 64 * PARITY_WORDS, self.owner[-1] + 1
+        flipped = np.repeat(self.owner, self.weight) * bits + self.tokens().view(np.int64) % bits
+        return np.packbits(np.bincount(flipped, minlength=n_sets * bits) % 2).view(np.int64)
+
 
 def count_shingles(texts: pa.Array, width: int) -> WeightedSets:
     """Each text's runs of ``width`` words, weighted by how often they occur. No text may be null.
