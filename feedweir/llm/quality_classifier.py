@@ -14,11 +14,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.columns import let, share
+from feedweir.llm.columns import computed_once, let, share, unused_name
 from feedweir.llm.measurements import measure
 from feedweir.llm.trees import Split, Tree, training_set, trees_of
 
@@ -58,19 +57,18 @@ class RuleEnsemble:
     intercept: float
     weighted_rules: Sequence[tuple[float, Rule]] = ()
 
-    def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text of any length is of good quality.
+    def with_scores(self, documents: DataFrame) -> DataFrame:
+        """Set ``score``: the chance, from 0 to 1, that the whole ``text`` is of good quality.
 
-        A null or empty text is scored with all statistics 0. As a column expression it reads
-        nothing else and keeps every row, so repeats and other columns make no difference.
+        A text may have any length, and a null or empty one is scored with all statistics 0. Every
+        row is kept, repeats too. A column named ``score`` is replaced, and all others pass through.
         """
-
-        def log_odds(numbers: Column) -> Column:
-            terms = (weight * _holds(rule, numbers) for weight, rule in self.weighted_rules)
-            addends = F.array(F.lit(self.intercept), *terms)
-            return F.aggregate(addends, F.lit(0.0), lambda total, term: total + term)
-
-        return 1 / (1 + F.exp(-let(statistics(text), log_odds)))
+        name = unused_name(documents, "statistics")
+        terms = (f"if({_sql(rule, name)}, {weight!r}D, 0D)" for weight, rule in self.weighted_rules)
+        addends = ", ".join([f"{self.intercept!r}D", *terms])
+        log_odds = F.expr(f"aggregate(array({addends}), 0D, (total, term) -> total + term)")
+        measured = computed_once(documents, name, statistics("text"))
+        return measured.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(name)
 
     def describe(self) -> list[str]:
         """One line per rule, the weightiest first."""
@@ -115,20 +113,20 @@ def fit_rule_ensemble(
     measured = texts.select("doc_id", statistics("text").alias("statistics"), "good")
     sample = measured.orderBy(*lot, "statistics").limit(max_training_rows)
 
-    with training_set(sample, F.col("statistics"), F.col("good")) as examples:
-        total, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        rules = []
-        if 0 < good < total:
-            forest = RandomForestClassifier(
-                numTrees=n_trees, maxDepth=max_conditions, minInstancesPerNode=2, seed=0
-            )
-            trees = trees_of(forest.fit(examples))
-            rules = sorted({rule for tree in trees for rule in _paths(tree)})
-        if not rules:
-            return RuleEnsemble(math.log((good + 1) / (total - good + 1)))
-        outcomes = F.array(*(_holds(rule, F.col("numbers")) for rule in rules))
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-5)
-        fitted = lasso.fit(examples.withColumn("features", array_to_vector(outcomes)))
+    examples = training_set(sample, F.col("statistics"), F.col("good"))
+    total, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    rules = []
+    if 0 < good < total:
+        forest = RandomForestClassifier(
+            numTrees=n_trees, maxDepth=max_conditions, maxBins=256, minInstancesPerNode=2, seed=0
+        )
+        rules = sorted({rule for tree in trees_of(forest.fit(examples)) for rule in _paths(tree)})
+    if not rules:
+        return RuleEnsemble(math.log((good + 1) / (total - good + 1)))
+    holding = ", ".join(_sql(rule, "numbers") for rule in rules)
+    outcomes = F.expr(f"transform(array({holding}), holds -> double(holds))")
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=50, tol=1e-5)
+    fitted = lasso.fit(training_set(examples, outcomes, F.col("label")))
     weighted = zip(fitted.coefficients.toArray().tolist(), rules, strict=True)
     return RuleEnsemble(fitted.intercept, tuple(pair for pair in weighted if pair[0]))
 
@@ -143,8 +141,6 @@ def _paths(tree: Tree, so_far: Rule = ()) -> Iterator[Rule]:
             yield from _paths(branch, rule)
 
 
-def _holds(rule: Rule, numbers: Column) -> Column:
-    met = F.lit(True)
-    for statistic, above, threshold in rule:
-        met &= numbers[statistic] > threshold if above else numbers[statistic] <= threshold
-    return met.cast("double")
+def _sql(rule: Rule, array: str) -> str:
+    tests = (f"{array}[{n}] {'>' if above else '<='} {limit!r}D" for n, above, limit in rule)
+    return " AND ".join(tests)

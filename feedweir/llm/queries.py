@@ -107,8 +107,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
     documents = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
-    score = fit_rule_ensemble(documents, labels.where(~held_out)).score("text")
-    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    model = fit_rule_ensemble(documents, labels.where(~held_out))
+    scored = model.with_scores(documents).select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
 
 

@@ -45,10 +45,10 @@ def fit_secret_forest(
     texts = [or_empty(name) for name in ("candidate", "before", "after", "path")]
     labelled = findings.where(F.col("is_secret").isNotNull())
     sample = labelled.orderBy(F.xxhash64(*texts, "is_secret")).limit(max_training_rows)
-    with training_set(sample, features(*texts), F.col("is_secret")) as examples:
-        if examples.isEmpty():
-            return (1.0,)
-        return trees_of(RandomForestClassifier(numTrees=n_trees, maxDepth=8, seed=0).fit(examples))
+    examples = training_set(sample, features(*texts), F.col("is_secret"))
+    if examples.isEmpty():
+        return (1.0,)
+    return trees_of(RandomForestClassifier(numTrees=n_trees, maxDepth=8, seed=0).fit(examples))
 
 
 def scan_secrets(

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 
-from feedweir.storage.scratch import cached
+from feedweir.storage.scratch import cut_lineage
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -29,8 +28,7 @@ class Split:
 Tree = Split | float
 
 
-@contextmanager
-def training_set(sample: DataFrame, features: Column, label: Column) -> Iterator[DataFrame]:
+def training_set(sample: DataFrame, features: Column, label: Column) -> DataFrame:
     """``features`` and ``label`` of a sample whose size the caller has bounded.
 
     Learners draw their random numbers by partition and position, so the rows are put into one
@@ -38,8 +36,8 @@ def training_set(sample: DataFrame, features: Column, label: Column) -> Iterator
     """
     examples = sample.select(features.alias("numbers"), label.cast("double").alias("label"))
     ordered = examples.repartition(1).sortWithinPartitions("numbers", "label")
-    with cached(ordered.withColumn("features", array_to_vector("numbers"))) as held:
-        yield held
+    # Learners run hundreds of small jobs, each of which would otherwise ship the whole plan.
+    return cut_lineage(ordered.withColumn("features", array_to_vector("numbers")))
 
 
 def trees_of(ensemble: Any) -> tuple[Tree, ...]:

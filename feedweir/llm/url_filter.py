@@ -87,11 +87,11 @@ def fit_url_model(
     model = UrlModel(None, counts.select("suffix", figures.alias("suffix_figures")), rate)
 
     sample = known.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_training_rows)
-    with training_set(_with_numbers(sample, model), F.col("numbers"), F.col("blocked")) as examples:
-        if examples.select("label").distinct().count() < 2:
-            return model
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=4, stepSize=0.3, seed=0)
-        return UrlModel(booster.fit(examples), model.suffixes, rate)
+    examples = training_set(_with_numbers(sample, model), F.col("numbers"), F.col("blocked"))
+    if examples.select("label").distinct().count() < 2:
+        return model
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=4, stepSize=0.3, seed=0)
+    return UrlModel(booster.fit(examples), model.suffixes, rate)
 
 
 def judge_urls(

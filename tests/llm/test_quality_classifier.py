@@ -23,14 +23,14 @@ def test_rules_are_few_and_carry_over(spark, awkward):
     labels = [(n, int(n % 3 > 0)) for n in range(300)] + [(None, 1), (1, None), (1, 1), (9999, 0)]
     model = fit_rule_ensemble(texts, frame(spark, labels, LABELS), max_training_rows=200)
     assert any("capital_share" in line for line in model.describe())
-    scored = texts.select("doc_id", model.score("text"))
-    assert not uses_python(scored)
-    assert all((score >= 0.7) == (n % 3 > 0) for n, score in tuples(scored))
+    scored = model.with_scores(texts)
+    assert scored.columns == texts.columns and not uses_python(scored)
+    assert all((score >= 0.7) == (n % 3 > 0) for n, score in tuples(scored, "doc_id", "score"))
 
     reordered = frame(spark, labels[::-1], LABELS)
     assert fit_rule_ensemble(texts.repartition(5), reordered, max_training_rows=200) == model
 
-    scores = dict(tuples(awkward.select("text", model.score("text"))))
+    scores = dict(tuples(model.with_scores(awkward), "text", "score"))
     assert scores[None] == scores[""] and all(0 < score < 1 for score in scores.values())
 
 
@@ -39,13 +39,13 @@ def test_rules_are_few_and_carry_over(spark, awkward):
 )
 def test_without_both_kinds_every_text_scores_alike(spark, awkward, labels, expected):
     model = fit_rule_ensemble(awkward, frame(spark, labels, LABELS))
-    scores = [score for (score,) in tuples(awkward.select(model.score("text")))]
+    scores = [score for (score,) in tuples(model.with_scores(awkward), "score")]
     assert scores == pytest.approx([expected] * len(awkward_rows()))
 
 
 def test_no_documents(spark, no_documents):
     model = fit_rule_ensemble(no_documents, frame(spark, [(1, 1), (2, 0)], LABELS))
-    assert tuples(no_documents.select(model.score("text"))) == []
+    assert tuples(model.with_scores(no_documents)) == []
 
 
 def test_held_out_accuracy_on_the_stored_corpus(spark, corpus_dir):
