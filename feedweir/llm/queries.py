@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,7 @@ from feedweir.llm.near_duplicates import duplicate_classes
 from feedweir.llm.quality_classifier import fit_rule_ensemble
 from feedweir.llm.secret_examples import starter_findings
 from feedweir.llm.secret_scan import fit_secret_forest, redacted, scan_secrets
-from feedweir.llm.sentence_pieces import PieceModel, decode, encode
+from feedweir.llm.sentence_pieces import PieceModel, encode
 from feedweir.llm.tables import read_corpus_table
 from feedweir.llm.url_filter import (
     ALLOW,
@@ -45,18 +42,12 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(rows: pa.Array) -> pa.Array:
-        digests = (hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows)
-        return pa.array(digests, pa.string())
-
-    model = PieceModel.load(model_path)
-    return encode(read_corpus_table(spark, data_dir, "documents"), model).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return encode(documents, PieceModel.load(model_path), ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

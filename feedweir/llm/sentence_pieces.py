@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -55,7 +55,7 @@ _BLOCK_ROWS = pa.schema(
     }
 )
 _ANSWERS = pa.schema({"block": pa.string(), "bucket": pa.int32(), "ids": pa.binary()})
-_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
+_FORMS = {"ids": pa.list_(pa.int32()), "packed_ids": pa.binary(), "decoded": pa.string()}
 
 
 class PieceModel:
@@ -92,9 +92,22 @@ class PieceModel:
             parts.append(as_lists(np.fromiter(map(len, found), np.int64), flat))
         return pa.concat_arrays(parts)
 
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids. Null is read as no ids."""
+        lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in rows)
+        return pa.array((self.processor.decode(ids) if ids else "" for ids in lists), pa.string())
+
 
-def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id`` and the ``ids`` of its whole ``text``, between the begin and the end id.
+def encode(
+    documents: DataFrame,
+    model: PieceModel,
+    forms: Sequence[str] = ("ids",),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``doc_id`` and the ids of its whole ``text``, between the begin and the end id.
+
+    ``forms`` names the columns to give: ``ids`` as an array, ``packed_ids`` as little-endian 32-bit
+    numbers for a training loader, and ``decoded``, the text that the ids decode to.
 
     A null or empty text gives just those two ids, and a text over ``block_bytes`` is a block of its
     own. Every row gives one row, null ids and repeats too, and no rows give none. Other columns are
@@ -102,6 +115,7 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYT
     time.
     """
     buckets = shuffle_partitions(documents.sparkSession)
+    schema = pa.schema({"doc_id": pa.int64()} | {form: _FORMS[form] for form in forms})
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,21 +132,23 @@ def encode(documents: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYT
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_struct_array():
-                yield from _lay_out_block(model, **block.as_py())
+                for doc_ids, ids in _lay_out_block(model, **block.as_py()):
+                    columns = [doc_ids, *(_in_form(ids, form, model) for form in forms)]
+                    yield pa.record_batch(columns, schema=schema)
                 _return_memory()
 
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text")
     )
-    # Stored, so that a task that is run again cannot cut its blocks differently.
     indexed = texts.mapInArrow(index, from_arrow_schema(_BLOCK_ROWS))
+    # Stored, so that a task that is run again cannot cut its blocks differently.
     blocks = bucketed_scratch_table(indexed, "chunks", "block")
     requests = blocks.where("bucket IS NOT NULL").select("block", "bucket", "chunks")
     layouts = blocks.where("bucket IS NULL").select("block", "doc_ids", "positions", "order")
     answers = requests.groupBy("bucket").applyInArrow(look_up, from_arrow_schema(_ANSWERS))
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "ids")))["ids"].alias("answers")
     joined = layouts.join(answers.groupBy("block").agg(in_order).hint("merge"), "block", "left")
-    return joined.drop("block").mapInArrow(lay_out, from_arrow_schema(_ENCODED))
+    return joined.drop("block").mapInArrow(lay_out, from_arrow_schema(schema))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -140,9 +156,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        _return_memory()
-        lists = (row.values.to_numpy().tolist() if row.is_valid else [] for row in rows)
-        return pa.array((model.processor.decode(ids) if ids else "" for ids in lists), pa.string())
+        return model.decode(rows)
 
     return decoded(ids)
 
@@ -207,7 +221,7 @@ def _answer(requests: pa.RecordBatch, table: _ChunkTable) -> pa.RecordBatch:
 
 def _lay_out_block(
     model: PieceModel, doc_ids: list, positions: bytes, order: bytes, answers: list[bytes] | None
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[list, pa.ListArray]]:
     ends = pa.array([[model.processor.bos_id()], [model.processor.eos_id()]], pa.list_(pa.int32()))
     table = pa.concat_arrays([*(as_lists(*_unpack(ids, np.int32)) for ids in answers or []), ends])
     row_of_number = np.argsort(np.argsort(_unpack(order, np.int32)[1], stable=True))
@@ -219,8 +233,13 @@ def _lay_out_block(
         edges = np.repeat(offsets_of(counts[part]), 2)[1:-1]
         found = table.take(np.insert(own, edges, np.resize(begin_and_end, len(edges))))
         cuts = found.offsets.take(offsets_of(counts[part] + 2))
-        ids = pa.ListArray.from_arrays(cuts, found.values)
-        yield pa.record_batch([doc_ids[part], ids], schema=_ENCODED)
+        yield doc_ids[part], pa.ListArray.from_arrays(cuts, found.values)
+
+
+def _in_form(ids: pa.ListArray, form: str, model: PieceModel) -> pa.Array:
+    if form == "packed_ids":
+        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids])
+    return model.decode(ids) if form == "decoded" else ids
 
 
 def _return_memory() -> None:

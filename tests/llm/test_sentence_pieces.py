@@ -28,7 +28,8 @@ def whole(model, text):
 
 @pytest.mark.parametrize("block_bytes", [100, sentence_pieces.BLOCK_BYTES])
 def test_awkward_rows_encode_and_decode_like_whole_texts(awkward, model, block_bytes):
-    encoded = encode(awkward, model, block_bytes).withColumn("text", decode("ids", model))
+    encoded = encode(awkward, model, ["ids", "decoded"], block_bytes)
+    assert encoded.where(decode("ids", model) != encoded["decoded"]).isEmpty()
     ids = [(doc_id, whole(model, text)) for doc_id, text, *_ in awkward_rows()]
     expected = [(doc_id, tuple(own), model.processor.decode(own)) for doc_id, own in ids]
     assert Counter((n, tuple(own), text) for n, own, text in tuples(encoded)) == Counter(expected)
