@@ -18,7 +18,7 @@ from feedweir.llm.quality_rules import keep_passing
 from feedweir.llm.queries import SOURCE_WEIGHT_CYCLE
 from feedweir.llm.secret_examples import starter_findings
 from feedweir.llm.secret_scan import fit_secret_forest, redact_secrets
-from feedweir.llm.sentence_pieces import PieceModel, decode, encode
+from feedweir.llm.sentence_pieces import PieceModel, encode
 from feedweir.llm.tables import read_corpus_table
 from feedweir.session import build_session
 from feedweir.storage.scratch import scratch_table
@@ -53,12 +53,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has only the begin and the end id, and a repeated row comes again.
     """
-    model = PieceModel.load()
-    return encode(docs, model).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "decoded_sha256": F.sha2(decode("ids", model), 256),
-        }
+    return encode(docs, PieceModel.load(), ["ids", "decoded"]).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
