@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.columns import WORD, join_with_nulls, or_empty, unused_name
-from feedweir.operators.ordered import scan_keys
+from feedweir.operators.ordered import scan_keys, scan_large_keys
 from feedweir.storage.scratch import scratch_table
 from feedweir.storage.snapshots import small_frame
 
@@ -102,7 +102,8 @@ def plan_mixture(
     sources = scratch_table(sources, "targets")
 
     drawn = sized.withColumn("lot", F.xxhash64(F.lit(seed), "identity"))
-    lined_up = scan_keys(drawn, ["source"], ["lot", "identity"], running_sum={"end": F.col("size")})
+    ends = {"end": F.col("size")}
+    lined_up = scan_large_keys(drawn, ["source"], ["lot", "identity"], running_sum=ends)
     placed = lined_up.select(
         F.monotonically_increasing_id().alias("row"),
         "identity.doc_id",
@@ -158,7 +159,7 @@ def schedule(sources: DataFrame) -> DataFrame:
         .where("point >= low AND point < high")
     )
     landed = scratch_table(landed.select("source", "blocks", "slot"), "slots")
-    ranked = scan_keys(landed, ["source"], ["slot"], running_sum={"rank": F.lit(1)})
+    ranked = scan_large_keys(landed, ["source"], ["slot"], running_sum={"rank": F.lit(1)})
     filled = ranked.where("rank <= blocks").selectExpr("slot", "source", "rank - 1 AS block")
 
     given = landed.groupBy("source").agg(F.count("*").alias("given"))
