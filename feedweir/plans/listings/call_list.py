@@ -28,7 +28,6 @@ from feedweir.sources.worksheet import (
 )
 from feedweir.storage import files
 from feedweir.storage.scratch import cut_lineage, scratch_path
-from feedweir.storage.snapshots import write_snapshot
 from feedweir.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -120,8 +119,9 @@ def run_call_list(
     homes = open_homes(spark, store.homes, store.imported_homes)
     ingested = ingest_listings(feed, homes, Table(spark, store.quarantine), run_time)
     stored = sync_homes(homes, history.read(), run_time)
-    listed = write_snapshot(call_list(homes.read()), store.call_list)
-    return CycleReport(captured, ingested, stored, publish(listed, store.worksheet, header))
+    listed = Table(spark, store.call_list)
+    listed.replace(call_list(homes.read()))
+    return CycleReport(captured, ingested, stored, publish(listed.read(), store.worksheet, header))
 
 
 def sheet_changes(old: DataFrame, new: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -165,7 +165,7 @@ def _run_from_tables(data_dir: str, feed: DataFrame, *run_times: datetime) -> Da
     store = _store_over_tables(data_dir, read_table(spark, data_dir, "call_sheet"))
     for run_time in run_times:
         run_call_list(feed, store, run_time)
-    return spark.read.parquet(store.call_list)
+    return Table(spark, store.call_list).read()
 
 
 def call_list_cycle(
