@@ -11,12 +11,20 @@ from typing import NamedTuple
 
 CONTEXT_CHARS = 48
 
+# An armoured private key, whose line breaks are escapes if it stands in JSON. One that is cut off
+# ends with its last line of Base64, so that the prose after it stays.
+_KEY_LABEL, _BREAK = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----", r"(?:\s|\\[nr])"
+_KEY_FILE = (
+    rf"-----BEGIN {_KEY_LABEL}"
+    rf"(?:{_BREAK}+(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]{{0,80}}){{0,3}}"
+    rf"(?:[A-Za-z0-9+/=\s\\]*-----END {_KEY_LABEL}|(?:{_BREAK}*[A-Za-z0-9+/=]{{16,}})+)"
+)
+
 # Each alternative captures the candidate in a group that is named for its kind. The pattern keeps
 # to the syntax that RE2 shares with Python, so that Arrow can tell which texts need a closer look.
 CANDIDATE = "|".join(
     (
-        r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*"
-        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
+        f"(?P<private_key>{_KEY_FILE})",
         r"://[^\s/:@]{1,64}:(?P<url_password>[^\s/@]{4,})@",
         r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|credentials?|key)"
         r"""["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}["']?(?P<assigned>[^\s"',;]{6,})""",
@@ -76,9 +84,12 @@ def find_candidates(text: str, path: str) -> Iterator[Candidate]:
     """The candidates of a text in order. They never overlap."""
     place = 0
     while found := _CANDIDATE.search(text, place):
+        if found.lastgroup == "long_token":
+            found = _assigned_to(text, *found.span("long_token")) or found
+        # Unlike other values, a key file goes on after its first space.
+        if found["assigned"] == "-----BEGIN":
+            found = _CANDIDATE.match(text, found.start("assigned")) or found
         (start, end), place = found.span(found.lastgroup), found.end()
-        if found.lastgroup == "long_token" and (named := _assigned_to(text, start, end)):
-            found, (start, end), place = named, named.span("assigned"), named.end()
         before = text[max(start - CONTEXT_CHARS, 0) : start]
         numbers = describe(text[start:end], before, text[end : end + CONTEXT_CHARS], path)
         yield Candidate(start, end - start, found.lastgroup, list(numbers.values()))
