@@ -63,6 +63,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_FORM_START = re.compile(r"<form(?=[\s>])", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -113,6 +114,11 @@ class _Stretch(NamedTuple):
     weight: int
     peak: int
 
+    @property
+    def is_titled(self) -> bool:
+        """Whether this is the page's title with several lines below it."""
+        return self.lines[0].is_title and len(self.lines) > 2
+
 
 def main_text(page: Column | str) -> Column:
     """The article of a whole HTML page of any length, its blocks joined by empty lines.
@@ -132,7 +138,7 @@ def main_text(page: Column | str) -> Column:
 
 def article_of(page: str) -> str:
     """What :func:`main_text` gives for one page."""
-    stretches = list(_between_dives(_Stripper().lines_of(page)))
+    stretches = _stretches_of(page) or _stretches_in_form(page)
     if not stretches:
         return ""
     most = max(stretch.weight for stretch in stretches)
@@ -143,11 +149,21 @@ def article_of(page: str) -> str:
     return "\n\n".join(line.text for stretch in _article_among(stretches) for line in stretch.lines)
 
 
+def _stretches_of(page: str) -> list[_Stretch]:
+    return list(_between_dives(_Stripper().lines_of(page)))
+
+
+def _stretches_in_form(page: str) -> list[_Stretch]:
+    """Some sites wrap the whole page in a form. It is read if text surges there after a title."""
+    stretches = _stretches_of(_FORM_START.sub("<div", page, count=1))
+    return stretches if any(one.is_titled and one.peak >= SURGE_CHARS for one in stretches) else []
+
+
 def _article_among(stretches: list[_Stretch]) -> list[_Stretch]:
     """The stretch that surges after the title, or else the largest, and what goes on with it."""
     surge = min(SURGE_CHARS, max(stretch.peak for stretch in stretches))
     surging = [stretch for stretch in stretches if stretch.peak >= surge]
-    titled = [one for one in surging if one.lines[0].is_title and len(one.lines) > 2]
+    titled = [one for one in surging if one.is_titled]
     best = max(titled or surging, key=lambda stretch: stretch.weight)
     if article := best.lines[0].article:
         return [stretch for stretch in stretches if stretch.lines[0].article == article]
@@ -228,7 +244,9 @@ class _Stripper:
             self._close("p")
         if tag in _ENDED_BY_THEIR_LIKE and self._open[-1].tag == tag:
             self._close(tag)
-        element = _inside(self._open[-1], tag, attributes)
+        # Highlighters name the parts of a listing, as in "hljs-comment".
+        highlights = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        element = _inside(self._open[-1], tag, "" if highlights else attributes)
         self._edge(element)
         if tag not in _VOID and (tag in _BLOCKS or tag == "a" or not attributes.endswith("/")):
             if tag == "article" and not element.article:
@@ -279,9 +297,8 @@ class _Stripper:
 
 def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
     dropped_by = parent.dropped_by
-    heads_article = tag in _HEADINGS and parent.article and dropped_by == "header"
     # Some sites wrap the whole page in a form, or in an element that is named for its sidebar.
-    if heads_article or tag == "main" or (tag, dropped_by) == ("article", "form"):
+    if tag == "main" or (tag, dropped_by) == ("article", "form"):
         dropped_by = ""
     if not dropped_by and tag not in ("html", "body", "main"):
         if tag in _FURNITURE or tag in _CONTROLS:
@@ -290,6 +307,10 @@ def _inside(parent: _Element, tag: str, attributes: str) -> _Element:
             dropped_by = "comment"
         elif attributes:
             dropped_by = _announced_furniture(tag, attributes)
+    heads_content = (tag in _HEADINGS and parent.article) or (tag == "h1" and parent.in_main)
+    if heads_content and dropped_by == "header":
+        own_word = _announced_furniture(tag, attributes)
+        dropped_by = "" if own_word == "header" else own_word
     in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
     in_link &= not (parent.article and parent.tag in _HEADINGS)
     in_main = parent.in_main or tag == "main"

@@ -40,6 +40,9 @@ LAYOUTS = {
     + f"{BODY.partition('</h1>')[2]}</article>",
     "teasers": f"<div>{BODY}</div>" + f"<article>{OTHER}</article>" * 3,
     "in a form": f"<form><article>{BODY}</article><p>{OTHER}</form>",
+    "all in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><footer>{OTHER}</footer></form>",
+    "named heading": f"<article>{BODY.replace('<h1>', '<h1 class=post-header>')}</article>",
+    "headed main": f"<main><header>{BODY.replace('</h1>', '</h1>By someone</header>')}</main>",
     "unseen": f'<script>a="</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}</p>'
     f'<p style="display: none">{OTHER}</p><style>p::after{{content:"<p>x"}}</style>',
 }
@@ -62,8 +65,10 @@ def test_layouts(layout, spacing):
         ("<div><p>equal</p></div><div><p>sizes</p></div>", "equal\n\nsizes"),
         (f"<nav>Home</nav>{LINKS}<footer>{OTHER}</footer>", ""),
         ("<script>never closed <p>text", ""),
+        ('<pre><code>x = 1 <span class="hljs-comment"># why</span></code></pre>', "x = 1 # why"),
+        (f"<form><h1>Sign in</h1><p>{OTHER}</p><input></form>", ""),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_text_within_blocks(page, text):
     assert article_of(page) == text
