@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.operators.gates import INVALID, TOTAL, VALID, within_tolerance
@@ -39,13 +39,16 @@ def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_accounts(validated: DataFrame) -> DataFrame:
     """Each run's verdict at the gate, and what cleaning does with each of its records."""
-    movie, copies, has_date = F.col("id"), F.col("copies"), F.col("has_date")
-    per_movie = validated.groupBy("run_date", F.when(is_valid(), movie).alias("id")).agg(
-        F.count("*").alias("copies"),
-        F.min_by(F.isnotnull("release_date"), "arrival").alias("has_date"),
+    per_movie = validated.groupBy("run_date", F.when(is_valid(), F.col("id")).alias("id")).agg(
+        F.count("*").alias("copies"), F.min_by("release_date", "arrival").alias("release_date")
     )
-    valid = movie.isNotNull()
-    per_run = per_movie.groupBy("run_date").agg(
+    return _accounts(per_movie, F.isnotnull("id"))
+
+
+def _accounts(firsts: DataFrame, valid: Column) -> DataFrame:
+    """Add up rows that each stand for some ``copies``, and have the first one's release date."""
+    copies, has_date = F.col("copies"), F.isnotnull("release_date")
+    per_run = firsts.groupBy("run_date").agg(
         F.sum(copies).alias(TOTAL),
         F.sum(F.when(valid, copies).otherwise(0)).alias(VALID),
         F.sum(F.when(~valid, copies).otherwise(0)).alias(INVALID),
@@ -82,19 +85,23 @@ def dated(movies: DataFrame) -> DataFrame:
     return movies.dropna(subset=["release_date"])
 
 
-def clean(valid: DataFrame) -> DataFrame:
-    """Silver rows. Repeats go first, so a movie whose first copy is undated is lost."""
-    return dated(with_defaults(first_copies(valid)))
+def _without_repeats(validated: DataFrame) -> DataFrame:
+    """Every reject, and the first valid record of each run and movie with its ``copies``."""
+    reject = F.when(~is_valid(), F.col("arrival"))
+    records = without_valid_text(validated).withColumn("reject", reject)
+    keys = ["run_date", "id", "reject", "raw_json"]
+    return first_per_key(records, keys, ["arrival"], copies=F.count("*")).drop("reject")
 
 
 def build_silver(bronze: DataFrame, lake: MovieLake) -> list[Row]:
     """Quarantine every run's rejects, and replace the silver snapshot of each run that passes.
 
-    Returns the :func:`run_accounts`, oldest first. A run without records has none and writes
-    nothing.
+    Repeats go before undated movies, so a movie whose first copy is undated is lost. The counts
+    and both outputs share one shuffle of the records. Returns the :func:`run_accounts`, oldest
+    first. A run without records has none and writes nothing.
     """
-    with cached(without_valid_text(MOVIE.validate(bronze))) as records:
-        runs = sorted(run_accounts(records).collect())
+    with cached(_without_repeats(MOVIE.validate(bronze))) as records:
+        runs = sorted(_accounts(records, is_valid()).collect())
         for run in runs:
             log.log(logging.INFO if run.passed else logging.WARNING, "gated %s", run.asDict())
         side_by_side(
@@ -114,7 +121,8 @@ def _write_quarantine(records: DataFrame, runs: list[Row], lake: MovieLake) -> N
 def _write_snapshots(records: DataFrame, runs: list[Row], lake: MovieLake) -> None:
     of_runs = records.where(F.col("run_date").isin([run.run_date for run in runs]))
     all_undated = [run.run_date for run in runs if not run.cleaned]
-    replace_partitions(clean(valid_rows(of_runs)), lake.silver, "run_date", emptied=all_undated)
+    movies = valid_rows(of_runs).select("run_date", *MOVIE.columns)
+    replace_partitions(dated(with_defaults(movies)), lake.silver, "run_date", emptied=all_undated)
 
 
 def read_silver(spark: SparkSession, lake: MovieLake) -> DataFrame:

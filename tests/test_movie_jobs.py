@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from itertools import permutations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedweir.errors import GateError
 from feedweir.operators import checks
-from feedweir.plans.movies import backfill, marts, medallion
+from feedweir.plans.movies import backfill, marts, medallion, silver
 from feedweir.plans.movies.bronze import land_bronze, read_bronze
 from feedweir.plans.movies.gold import gold_movies, load_gold, open_gold
 from feedweir.plans.movies.quality import MOVIE_CHECKS
@@ -76,6 +77,22 @@ def test_cleaning_drops_repeats_before_undated_movies_and_a_rerun_replaces_it(sp
     assert read_silver(spark, lake).isEmpty()
 
 
+def test_cleaning_accounts_for_every_record_and_writes_without_regrouping(spark, lake, monkeypatch):
+    def write(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace_partitions(rows, *args, **options)
+
+    plans, replace_partitions = [], silver.replace_partitions
+    monkeypatch.setattr(silver, "replace_partitions", write)
+    broken, undated = movie(1, adult="perhaps"), movie(2, release_date=None)
+    records = [broken, broken, undated, *map(movie, range(40)), movie(1)]
+    (run,) = build_silver(bronze(spark, {1: records}), lake)
+    assert (run.invalid_records, run.repeats_dropped, run.undated_dropped) == (2, 2, 1)
+    assert read_silver(spark, lake).count() == run.cleaned == 39
+    assert tuples(spark.read.parquet(lake.quarantine), "arrival") == [(0,), (1,)]
+    assert len(plans) == 2 and not re.search(r"\bAggregate\b", "".join(plans))
+
+
 def test_gold_refuses_a_snapshot_with_a_movie_twice_and_stays_whole(spark, lake):
     def snapshot(*titles):
         rows = [(1, day(1), title, 0, 1.0, None, 5) for title in titles]
