Read the old worksheet once in worksheet_republish

Symptom: worksheet_republish checked, parsed and numbered the callers' old worksheet twice, once for the comparison and once more inside the job to save its notes.
Evidence: On 0.05 GB of tables, 9 of 55 stages scanned worksheet text; 6 of them were over the old sheet, and the job's own read repeated 9 stages.
Fix: read_sheet_notes can return further columns and run_call_list accepts a sheet that has just been read, so the saved notes and the comparison come from one copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 876 s, shuffle 3.78 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 220 MB; at 6 GB of input CPU 3308 -> 2602 s, shuffle 22.80 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 19.96 -> 10.60 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1144 -> 852 s, shuffle 3.82 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 220 MB.

@@ -98,7 +98,12 @@ def publish(listed: DataFrame, path: str, header: Sequence[str] = SHEET_COLUMNS)
 
 
 def run_call_list(
-    feed: DataFrame, store: CallListStore, run_time: datetime, header: Sequence[str] = SHEET_COLUMNS
+    feed: DataFrame,
+    store: CallListStore,
+    run_time: datetime,
+    header: Sequence[str] = SHEET_COLUMNS,
+    *,
+    sheet: DataFrame | None = None,
 ) -> CycleReport:
     """Save the worksheet's notes, ingest listings, sync, and publish a new worksheet.
 
@@ -106,12 +111,14 @@ def run_call_list(
     error stops the run, so the worksheet is never replaced while it holds unsaved notes. There is
     nothing to save if no worksheet has been published yet. An empty batch of listings is reported
     and the run goes on. A stopped run can simply be run again.
+
+    If all of the store's worksheet has just been read, pass it as ``sheet`` to spare a second read.
     """
-    spark, sheet = feed.sparkSession, None
+    spark = feed.sparkSession
     restore_worksheet(spark, store.worksheet)
-    if files.list_names(spark, store.worksheet):
+    if sheet is None and files.list_names(spark, store.worksheet):
         sheet = read_sheet_notes(spark, store.worksheet)
-    else:
+    if sheet is None:
         log.warning("there is no worksheet at %s, so no notes are captured", store.worksheet)
     history = open_notes(spark, store.notes, store.imported_notes)
     captured = 0 if sheet is None else capture_notes(sheet, history, run_time)
@@ -208,8 +215,8 @@ def worksheet_republish(
     rows = read_table(spark, data_dir, "call_sheet").orderBy(SHEET_ROW)
     store = _store_over_tables(data_dir, rows.select(*SHEET_COLUMNS).toDF(*CALLERS_HEADER))
     aliases = dict(zip(CALLERS_HEADER, SHEET_COLUMNS, strict=True))
-    old = cut_lineage(read_worksheet(spark, store.worksheet, SHEET_COLUMNS, aliases))
+    old = cut_lineage(read_sheet_notes(spark, store.worksheet, *SHEET_COLUMNS))
     feed = read_for_parsing(spark, data_dir, "listing_feed")
-    run_call_list(feed, store, run_time, CALLERS_HEADER)
+    run_call_list(feed, store, run_time, CALLERS_HEADER, sheet=old)
     new = read_worksheet(spark, store.worksheet, SHEET_COLUMNS, aliases)
     return sheet_changes(old, new, CALLERS_HEADER)

@@ -41,10 +41,13 @@ def open_notes(spark: SparkSession, path: str, imported: str | None = None) -> T
     return Table(spark, path).create_if_absent(NOTES_SCHEMA, imported)
 
 
-def read_sheet_notes(spark: SparkSession, path: str) -> DataFrame:
-    """The phone, address and notes of each worksheet row. Its header may use the feed's keys."""
+def read_sheet_notes(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The phone, address, notes and any further ``columns`` of each worksheet row.
+
+    The worksheet's header may use the feed's keys.
+    """
     aliases = {field.key: field.name for field in LISTING.fields}
-    return read_worksheet(spark, path, [*PAIR, *NOTES], aliases)
+    return read_worksheet(spark, path, list(dict.fromkeys((*PAIR, *NOTES, *columns))), aliases)
 
 
 def annotated_rows(sheet: DataFrame) -> DataFrame:

@@ -148,8 +148,10 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: Path | str) -> None:
     assert_same_rows(records(rows), expected.to_pylist())
 
 
-def executed_scans(spark: SparkSession, action: Callable[[], object]) -> list[tuple[str, int]]:
-    """The description and the rows read of every Parquet scan that ``action`` runs."""
+def executed_scans(
+    spark: SparkSession, action: Callable[[], object], source: str = "parquet"
+) -> list[tuple[str, int]]:
+    """The description and the rows read of every scan of ``source`` that ``action`` runs."""
     store = spark._jsparkSession.sharedState().statusStore()
     listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -163,7 +165,7 @@ def executed_scans(spark: SparkSession, action: Callable[[], object]) -> list[tu
     for number in [n for execution in executions() if (n := execution.executionId()) > before]:
         figures = {pair._1(): pair._2() for pair in listed(store.executionMetrics(number).toList())}
         for node in listed(store.planGraph(number).allNodes()):
-            if node.name().startswith("Scan parquet"):
+            if node.name().startswith(f"Scan {source}"):
                 (rows,) = (m for m in listed(node.metrics()) if m.name() == "number of output rows")
                 if read := figures.get(rows.accumulatorId()):
                     scans[number, rows.accumulatorId()] = node.desc(), int(read.replace(",", ""))

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from feedweir.catalog import ready_made_queries
 from feedweir.errors import SchemaError
 from feedweir.plans.listings.backfill import DailyRuns, backfill_homes
-from feedweir.plans.listings.call_list import SHEET_COLUMNS, CallListStore, run_call_list
+from feedweir.plans.listings.call_list import (
+    SHEET_COLUMNS,
+    CallListStore,
+    run_call_list,
+    worksheet_republish,
+)
 from feedweir.plans.listings.cursor import PullStore, ingest_pulls
 from feedweir.plans.listings.ingest import IngestReport, ingest_listings, open_homes
+from feedweir.plans.listings.notes import read_sheet_notes
 from feedweir.plans.listings.schema import ADDRESS, OPT_OUT, PHONE, read_notes
 from feedweir.plans.listings.sync import annotation_sync, sync_homes
 from feedweir.sources.tables import SCHEMAS, read_table, table_path
@@ -48,6 +54,11 @@ def note(note_id, phone, address, noted, **notes):
     return {"note_id": note_id, PHONE: phone, ADDRESS: address, "ts_job": noted, **notes}
 
 
+def sheet_row(number, phone, address, **cells):
+    blank = dict.fromkeys(SHEET_COLUMNS, "")
+    return {**blank, "sheet_row": number, PHONE: phone, ADDRESS: address, **cells}
+
+
 def edit_worksheet(store, edits):
     """Type into the published files as a caller would, and return their rows by address."""
     sheet = {}
@@ -140,6 +151,29 @@ def test_nothing_changes_if_the_notes_cannot_be_saved(spark, tmp_path, sheet, co
     assert file_states(tmp_path) == before
 
 
+def test_republishing_reads_the_old_and_the_new_worksheet_once_each(spark, tables, tmp_path):
+    sheet = [
+        sheet_row(2, "1", "a", notes="overruled"),
+        *2 * [sheet_row(3, "1", "a", notes="keen")],
+        sheet_row(4, "2", "b", exclude_from_calls="x"),
+        sheet_row(5, None, None, notes="belongs to no listing"),
+    ]
+    homes = [home(1, "1", "a", "01 06:00"), home(2, "2", "b"), home(3, None, "c")]
+    data_dir, changes = tables(call_sheet=sheet, sold_homes=homes), []
+
+    def republish():
+        changes.extend(tuples(worksheet_republish(spark, data_dir)))
+
+    scans = executed_scans(spark, republish, "text")
+    assert changes == [
+        ("b", "removed", ["ListAgentDirectPhone", "UnparsedAddress", "EXCLUDE_FROM_CALLS"]),
+        ("c", "added", ["UnparsedAddress"]),
+    ]
+    (tmp_path / "sheet.csv").write_text(f"{HEADER}\n1,a,,,,\n")
+    one_read = executed_scans(spark, lambda: tuples(read_sheet_notes(spark, str(tmp_path))), "text")
+    assert len(scans) == 2 * len(one_read) > 0
+
+
 @pytest.fixture(scope="module")
 def partitioned_dir(spark, test_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("partitioned")
