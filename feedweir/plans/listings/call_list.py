@@ -27,7 +27,7 @@ from feedweir.sources.worksheet import (
     write_worksheet,
 )
 from feedweir.storage import files
-from feedweir.storage.scratch import cut_lineage, scratch_path
+from feedweir.storage.scratch import scratch_path
 from feedweir.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -215,7 +215,7 @@ def worksheet_republish(
     rows = read_table(spark, data_dir, "call_sheet").orderBy(SHEET_ROW)
     store = _store_over_tables(data_dir, rows.select(*SHEET_COLUMNS).toDF(*CALLERS_HEADER))
     aliases = dict(zip(CALLERS_HEADER, SHEET_COLUMNS, strict=True))
-    old = cut_lineage(read_sheet_notes(spark, store.worksheet, *SHEET_COLUMNS))
+    old = read_sheet_notes(spark, store.worksheet, *SHEET_COLUMNS)
     feed = read_for_parsing(spark, data_dir, "listing_feed")
     run_call_list(feed, store, run_time, CALLERS_HEADER, sheet=old)
     new = read_worksheet(spark, store.worksheet, SHEET_COLUMNS, aliases)

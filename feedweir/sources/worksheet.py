@@ -17,6 +17,7 @@ from feedweir.functions.text import natural_order
 from feedweir.operators.ordered import scan_keys
 from feedweir.operators.parsing import evaluate_once
 from feedweir.storage import files
+from feedweir.storage.scratch import cut_lineage, scratch_table
 from feedweir.storage.snapshots import counted
 
 SHEET_ROW = "sheet_row"
@@ -88,7 +89,7 @@ def read_worksheet(
     Fails at once if the header lacks one of ``columns``, or if any file has an open quote or a row
     with the wrong number of cells. Header names match in any case, and ``aliases`` maps other
     accepted names to ours. A sheet with no ``sheet_row`` column of its own is numbered from 2, in
-    the order of its files and lines.
+    the order of its files and lines. The files are read once, now, so they may then be replaced.
     """
     header, rows = _scan(spark, path)
     ours = {name.lower(): column for name, column in (aliases or {}).items()}
@@ -98,10 +99,24 @@ def read_worksheet(
     wanted = [_typed(places[column]).alias(column) for column in columns]
     if SHEET_ROW in places:
         return rows.select(_typed(places[SHEET_ROW]).try_cast("long").alias(SHEET_ROW), *wanted)
-
-    located = rows.select("_file_order", "_line", *wanted)
-    numbered = scan_keys(located, [], ["_file_order", "_line"], running_sum={SHEET_ROW: F.lit(1)})
-    return numbered.select((F.col(SHEET_ROW) + 1).alias(SHEET_ROW), *columns)
+    return _numbered(rows).select(SHEET_ROW, *wanted)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``sheet_row``. A file's rows are in order already, so only the files are sorted."""
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    ends = scan_keys(
+        sizes.withColumns({"_sheet": F.lit(0), "_file_order": natural_order("_file")}),
+        ["_sheet"],
+        ["_file_order", "_file"],
+        # At one row per file, a sheet does not have to be cut into slices.
+        hot_keys={("_sheet",): None},
+        running_sum={"_end": F.col("_rows")},
+    )
+    shifts = ends.select("_file", (F.col("_end") + 1 - F.col("_last_id")).alias("_shift"))
+    # Once Spark knows how small this side is, it joins it without shuffling the rows.
+    shifted = rows.join(scratch_table(shifts, "sheet-files"), "_file")
+    return shifted.withColumn(SHEET_ROW, F.col("_id") + F.col("_shift"))
 
 
 def _typed(place: int) -> Column:
@@ -111,14 +126,16 @@ def _typed(place: int) -> Column:
 
 
 def _scan(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header, and the ``_cells`` of every other row, once all files have been found sound."""
+    """The header, and the ``_cells`` of every other row, once all files have been found sound.
+
+    The files are checked in the pass that copies their cells to scratch space. One task reads a
+    whole ``_file``, so ``_id`` goes up by one from each of its rows to the next.
+    """
     texts = spark.read.text(path, wholetext=True).withColumn("_file", F.col("_metadata.file_path"))
     lines = F.regexp_extract_all("value", F.lit(_ROW))
     # A file in another encoding would lose its accented letters, so it counts as unreadable.
     readable = F.when(F.is_valid_utf8("value"), lines).otherwise(F.array(F.lit("")))
-    rows = texts.withColumn("_file_order", natural_order("_file")).select(
-        "_file", "_file_order", F.posexplode(readable).alias("_line", "_row")
-    )
+    rows = texts.select("_file", F.posexplode(readable).alias("_line", "_row"))
     cells = F.regexp_extract_all(F.concat(F.lit(","), "_row"), F.lit(_CELL_OF_ROW))
     rows = evaluate_once(rows.where(~F.col("_row").isin("\n", "\r", "\r\n")), {"_cells": cells})
 
@@ -126,9 +143,12 @@ def _scan(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     names = F.when(F.col("_line") == 0, F.transform("_cells", lambda one: F.btrim(one, F.lit('"'))))
     width = F.struct(F.size("_cells").alias("cells"), "_file", "_line")
     unread = F.when(F.col("_row") == "", place)
-    broken, header, other_header, *extremes = rows.agg(
-        F.min(unread), F.min(names), F.max(names), F.min(width), F.max(width)
-    ).first()
+    checks = F.struct(F.min(unread), F.min(names), F.max(names), F.min(width), F.max(width))
+    observed, observation = counted(rows, checks=checks)
+    body = observed.where(F.col("_line") > 0).withColumn("_id", F.monotonically_increasing_id())
+    copied = cut_lineage(body.select("_file", "_id", "_cells"))
+
+    broken, header, other_header, *extremes = observation.get["checks"]
     if broken:
         raise SchemaError(f"{broken} has an open or stray quote, or is not UTF-8")
     if header is None or header != other_header:
@@ -136,4 +156,4 @@ def _scan(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     for found, file, line in extremes:
         if found != len(header):
             raise SchemaError(f"row {line + 1} of {file} has {found} cells, not {len(header)}")
-    return header, rows.where(F.col("_line") > 0)
+    return header, copied

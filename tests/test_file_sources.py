@@ -20,7 +20,7 @@ from feedweir.sources.worksheet import (
     write_worksheet,
 )
 from feedweir.storage import files
-from tests.support import Stop, frame, tuples
+from tests.support import Stop, frame, session_with, tuples
 
 
 def test_cells_come_back_as_they_were_written(spark, either_way, tmp_path):
@@ -49,6 +49,29 @@ def test_a_spreadsheet_download_with_the_feeds_keys_is_understood(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_rows_are_numbered_past_blank_lines_repeats_and_empty_files(spark, tmp_path, tasks):
+    texts = {2: "a,b\n1,\n\n\r\n1,\n,\n", 3: "a,b\n", 4: "", 10: 'a,b\n\n"2\n\n",', 11: "a,b\n3,\n"}
+    for number, text in texts.items():
+        (tmp_path / f"part-{number}.csv").write_text(text, newline="")
+    session = session_with(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+    numbered = tuples(read_worksheet(session, str(tmp_path), ["a"]))
+    assert numbered == list(enumerate(["1", "1", "", "2\n\n", "3"], 2))
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["\n\n"], ["a,b\n1,2\n", "a,c\n1,2\n"]], ids=range(4))
+def test_files_without_one_common_header_are_refused(spark, tmp_path, texts):
+    for number, text in enumerate(texts):
+        (tmp_path / f"part-{number}.csv").write_text(text)
+    with pytest.raises(SchemaError, match="same header"):
+        read_worksheet(spark, str(tmp_path), ["a"])
+
+
+def test_a_header_alone_is_an_empty_worksheet(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("a,b\n")
+    assert tuples(read_worksheet(spark, str(tmp_path), ["a"])) == []
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text("a,b\n1,2\n")
     with pytest.raises(SchemaError, match="no column notes"):

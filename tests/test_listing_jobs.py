@@ -17,6 +17,7 @@ from feedweir.plans.listings.backfill import DailyRuns, backfill_homes
 from feedweir.plans.listings.call_list import (
     SHEET_COLUMNS,
     CallListStore,
+    call_list_next_day,
     run_call_list,
     worksheet_republish,
 )
@@ -174,6 +175,18 @@ def test_republishing_reads_the_old_and_the_new_worksheet_once_each(spark, table
     assert len(scans) == 2 * len(one_read) > 0
 
 
+def test_each_days_run_scans_its_worksheet_once(spark, tables):
+    sheet = [sheet_row(2, "1", "a", notes=' "keen",\n'), sheet_row(3, "2", "b", notes="")]
+    homes = [*2 * [home(1, "1", "a")], home(2, "2", "b"), home(3, None, None, None)]
+    data_dir, listed = tables(call_sheet=sheet, sold_homes=homes), []
+
+    def run_two_days():
+        listed.extend(tuples(call_list_next_day(spark, data_dir), ADDRESS, "notes"))
+
+    assert len(executed_scans(spark, run_two_days, "text")) == 2
+    assert listed == [(None, None), ("a", ' "keen",\n')]
+
+
 @pytest.fixture(scope="module")
 def partitioned_dir(spark, test_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("partitioned")
