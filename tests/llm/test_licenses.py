@@ -12,7 +12,7 @@ from feedweir.llm.license_templates import BASE_PHRASES, NOTICES, phrase
 from feedweir.llm.licenses import scan_licenses
 from feedweir.llm.queries import license_findings
 from tests.llm.corpora import awkward_rows, documents, numbered, prose
-from tests.support import stored_rows, tuples
+from tests.support import executed_scans, stored_rows, tuples
 
 
 def searched(text):
@@ -66,6 +66,21 @@ def test_no_rows_and_useless_templates(no_documents):
         scan_licenses(no_documents, [phrase("mit", "MIT")])
 
 
+def test_every_row_gets_its_own_word_count(spark):
+    texts = [None, "", "?!", "mit", "MIT license", "see the MIT license", "cc by nc", "İ \u212a ß"]
+    texts += [f"a{chr(code)}b" for code in range(256)]
+    rows = [(doc_id, text, None, None, None) for doc_id in (None, 1, 1) for text in texts]
+    found = tuples(scan_licenses(documents(spark, rows)), "doc_id", "n_words")
+    assert Counter(found) == Counter((doc_id, searched(text)[0]) for doc_id, text, *_ in rows)
+
+
+def test_each_text_is_read_once(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    numbered(spark, ["under the MIT license", prose(1), None]).write.parquet(path)
+    scans = executed_scans(spark, lambda: tuples(scan_licenses(spark.read.parquet(path))))
+    assert [rows for _, rows in scans] == [3]
+
+
 def test_the_stored_corpus(spark, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(corpus_dir, "documents")}
     found = tuples(license_findings(spark, corpus_dir))
